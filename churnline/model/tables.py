@@ -189,3 +189,6 @@ REQUESTS = Table(
         Field("new_row", "string"),
     ),
 )
+
+# Newer messages have a later `sent_at`; of two sent at once, the later arrival is the newer.
+NEWEST_LAST = ("sent_at", "message_id")
