@@ -41,6 +41,7 @@ def reprocess_errors(store: TableStore, destination: TableStore, load: Load) ->
     it added a `new_customer`. The load is named after the errors that it takes, so running this
     again on the same table loads nothing twice.
     """
+    loader = TableLoader(store)
     errors = store.read(ERRORS)
     judged = _judge(errors)
     loadable = judged.where("outcome = 'loaded'")
@@ -49,7 +50,7 @@ def reprocess_errors(store: TableStore, destination: TableStore, load: Load) ->
 
     name = loadable.selectExpr("hex(nvl(bit_xor(xxhash64(id, content)), 0))").first()[0]
     records = loadable.selectExpr("id AS message_id", *LEAVES, REASON)
-    TableLoader(store).load_checked(records, replace(load, id=f"errors-{name}"))
+    loader.load_checked(records, replace(load, id=f"errors-{name}"))
     settled = judged.where("outcome IN ('loaded', 'duplicate')")
     destination.write_new({ERRORS: errors.join(settled, "id", "left_anti")})
 

@@ -75,8 +75,8 @@ def flat_schema(leaves: Collection[str] = LEAVES) -> str:
 
 
 def nested_schema(leaves: Collection[str] = LEAVES) -> str:
-    """DDL of the nested record, cut down to the key and the given leaves."""
-    fields = [flat_schema([KEY])]
+    """DDL of the nested record, cut down to the given leaves."""
+    fields = [flat_schema([KEY])] if KEY in leaves else []
     for group, members in GROUPS.items():
         if wanted := [leaf for leaf in members if leaf in leaves]:
             fields.append(f"{group} struct<{flat_schema(wanted)}>")

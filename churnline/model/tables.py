@@ -18,6 +18,7 @@ class Field:
     width: int | None = None
     required: bool = False
     unique: bool = False
+    indexed: bool = False
     stamped: bool = False
     default: str | None = None
 
@@ -70,7 +71,7 @@ CUSTOMERS = Table(
 def _child_table(name: str, key: str, *fields: Field) -> Table:
     return Table(
         name,
-        (Field(key, "bigint"), Field("customer_id", "bigint"), *fields),
+        (Field(key, "bigint"), Field("customer_id", "bigint", indexed=True), *fields),
         ForeignKey("customer_id", CUSTOMERS, cascade=True),
     )
 
@@ -117,15 +118,15 @@ FEATURES = _child_table(
     Field("multiple_lines", "boolean"),
     Field("family_plan", "boolean"),
     Field("premium_support", "boolean"),
-    Field("churn", "boolean"),
+    Field("churn", "boolean", indexed=True),
 )
 ERRORS = Table(
     "data_quality_errors",
     (
         Field("id", "bigint"),
-        Field("batch_id", "bigint"),
-        Field("error_reason", "string", width=255),
-        Field("error_timestamp", "timestamp_ntz", stamped=True),
+        Field("batch_id", "bigint", indexed=True),
+        Field("error_reason", "string", width=255, indexed=True),
+        Field("error_timestamp", "timestamp_ntz", indexed=True, stamped=True),
         Field("raw_data", "string"),
         Field("created_at", "timestamp_ntz", stamped=True),
     ),
@@ -155,6 +156,7 @@ PROJECTS = Table(
 
 CHILD_TABLES = (SUBSCRIPTIONS, USAGE, SUPPORT, PAYMENTS, FEATURES)
 CUSTOMER_TABLES = (CUSTOMERS, *CHILD_TABLES)
+STORED_TABLES = (*CUSTOMER_TABLES, ERRORS, USERS, PROJECTS)
 
 # Apart from customer_id, no column name occurs in two of the six tables.
 CUSTOMER_FIELDS = {field.name: field for table in CUSTOMER_TABLES for field in table.fields}

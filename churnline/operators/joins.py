@@ -41,11 +41,11 @@ class KeySet:
 
     def present(self, rows: DataFrame, column: str, row_id: str) -> DataFrame:
         """The rows whose `column` is in the set."""
-        return self._join(rows, self._keys.toDF(column), "left_semi", row_id)
+        return self._join(rows, self._keys.toDF(column), "left_semi", row_id).select(rows.columns)
 
     def absent(self, rows: DataFrame, column: str, row_id: str) -> DataFrame:
         """The rows whose `column` is null or not in the set."""
-        return self._join(rows, self._keys.toDF(column), "left_anti", row_id)
+        return self._join(rows, self._keys.toDF(column), "left_anti", row_id).select(rows.columns)
 
     def mark(self, rows: DataFrame, column: str, row_id: str, flag: str) -> DataFrame:
         """All rows, with `flag` true where `column` is in the set and null elsewhere."""

@@ -166,8 +166,9 @@ def _read_members(column: str) -> Column:
 
     def check(leaf: Column, root: Column, groups: Column) -> Column:
         group, name = leaf["group"], leaf["name"]
-        written = F.when(group == "", root[name]).otherwise(groups[group][name])
-        return let(written, lambda value: _check_leaf(name, leaf["type"], value, root[group]))
+        written = F.when(name == KEY, root[name]).otherwise(groups[group][name])
+        around = F.when(name != KEY, root[group])
+        return let(written, lambda value: _check_leaf(name, leaf["type"], value, around))
 
     def gather(checked: Column) -> Column:
         cleaned = F.concat(F.lit("{"), F.array_join(checked["member"], ","), F.lit("}"))

@@ -51,6 +51,8 @@ def approx_heavy_senders(spark: SparkSession, data: Data) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({KEY}, {HEAVY_COUNTERS}) AS senders"),
             F.count("*").alias("messages"),
         )
+        # A constant group gives no row for an empty topic, where combining no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(senders, {HEAVY_COUNTERS}) AS senders"),
             F.sum("messages").alias("keyed_messages"),

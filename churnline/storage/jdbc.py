@@ -51,12 +51,16 @@ class JdbcStore(TableStore):
             return database.has_table(table.name)
 
     def create(self, table: Table) -> None:
-        self.execute(create_table_sql(table, self.text_type))
+        with self._transaction() as database:
+            database.run(create_table_sql(table, self.text_type))
+            for name in (field.name for field in table.fields if field.indexed):
+                database.run(f'CREATE INDEX {table.name}_by_{name} ON {table.name} ("{name}")')
 
-    def execute(self, statement: str) -> None:
-        """Run one SQL statement in the database."""
+    def create_view(self, name: str, query: str) -> None:
+        """Define a view in the database, unless it has one of this name."""
         with self._transaction() as database:
-            database.run(statement)
+            if not database.has_table(name):
+                database.run(f"CREATE VIEW {name} AS {query}")
 
     def read(self, table: Table) -> DataFrame:
         """Read in parallel, by ranges of the key."""
