@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from churnline.ml.features import ATTRIBUTES, Term, learn_terms, number
-from churnline.ml.logistic import LogisticModel, fit_logistic
+from churnline.ml.features import ATTRIBUTES, Feature, Slope, design_matrix, learn_features, number
+from churnline.ml.logistic import LogisticModel, examples_of, fit_logistic, fit_weights
 from churnline.ml.risk import customer_attributes
 from churnline.model.record import KEY
 from churnline.storage import Data, open_store
@@ -32,10 +32,10 @@ def discount_retention_effect(
     off the bill. `offer` marks those with a gain who have neither left nor a discount already.
     """
     customers = customer_attributes(open_store(spark, data))
-    terms = learn_terms(customers, [name for name in ATTRIBUTES if name != DISCOUNT])
-    propensity = fit_logistic(customers, terms, label=DISCOUNT).probability()
+    features = learn_features(customers, [name for name in ATTRIBUTES if name != DISCOUNT])
+    propensity = fit_logistic(customers, features, DISCOUNT).probability()
     customers = materialize(customers.withColumn("propensity", propensity))
-    without, with_discount = _fit_both_arms(customers.where(f"{DISCOUNT} IS NOT NULL"), terms)
+    without, with_discount = _fit_both_arms(customers.where(f"{DISCOUNT} IS NOT NULL"), features)
 
     kept_share = f"(1 - risk_with) * {number(1 - discount_rate)} - (1 - risk_without)"
     risks = {"risk_without": without.probability(), "risk_with": with_discount.probability()}
@@ -54,18 +54,20 @@ def discount_retention_effect(
     )
 
 
-def _fit_both_arms(customers: DataFrame, terms: list[Term]) -> list[LogisticModel]:
+def _fit_both_arms(customers: DataFrame, features: list[Feature]) -> list[LogisticModel]:
     """Fit one model with interactions, and split it into those without and with a discount."""
-    arm = f"if({DISCOUNT}, 0.5D, -0.5D)"
-    crossed = [Term(DISCOUNT, f"{arm} * {number(INTERACTION_SCALE)} * {t.sql}") for t in terms]
-    weight = f"if({DISCOUNT}, 1 - propensity, propensity)"
-    joint = fit_logistic(customers, [Term(DISCOUNT, arm), *terms, *crossed], weight=weight)
-    shared, differing = np.reshape(joint.weights[1:], (2, -1))
-    return [
-        LogisticModel(
-            terms,
-            (shared + side * INTERACTION_SCALE * differing).tolist(),
-            joint.intercept + side * joint.weights[0],
-        )
-        for side in (-0.5, 0.5)
-    ]
+    # The first interaction is with the constant. It is the discount's own effect, and not scaled.
+    scales = np.array([1.0] + [INTERACTION_SCALE] * sum(feature.size for feature in features))
+
+    def design(values: np.ndarray) -> np.ndarray:
+        inputs, arm = design_matrix(features, values[:, :-1]), values[:, -1:]
+        return np.hstack([inputs, inputs * arm * scales])
+
+    with_arm = [*features, Slope(DISCOUNT, f"if({DISCOUNT}, 0.5D, -0.5D)")]
+    overlap = f"if({DISCOUNT}, 1 - propensity, propensity)"
+    # With a mean weight of 1, the data count as much against the penalties as without weights.
+    (mean,) = customers.selectExpr(f"nvl(avg({overlap}), 1D)").first()
+    weight = f"{overlap} / {number(mean)}"
+    fitted = fit_weights(examples_of(customers, with_arm, "churn", weight), design)
+    shared, differing = fitted.reshape(2, -1)
+    return [LogisticModel.of(features, shared + arm * scales * differing) for arm in (-0.5, 0.5)]

@@ -1,11 +1,15 @@
-"""Model inputs, written as SQL so that one definition serves training, batches and streams."""
+"""Model inputs.
+
+A feature reads one number per row in SQL. For fitting, `expand` turns a batch of these numbers into
+`size` columns; for scoring, `effect` writes the weighted sum of these columns as SQL.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import pairwise
-from typing import NamedTuple
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from churnline.model.record import KEY, LEAVES
@@ -21,72 +25,127 @@ KNOTS = (0.005, 0.25, 0.75, 0.995)
 MIN_LEVEL_SHARE = 0.01
 
 
-class Term(NamedTuple):
-    """One input of a model: a SQL expression, never null, that depends on one attribute."""
+@dataclass(frozen=True)
+class Slope:
+    """An effect in proportion to the value."""
 
     attribute: str
-    sql: str
+    value: str
+    size = 1
 
+    def expand(self, values: np.ndarray) -> np.ndarray:
+        return values[:, None]
 
-def number(value: float) -> str:
-    """A SQL literal for exactly this double."""
-    return f"({float(value)!r}D)"
+    def effect(self, weights: np.ndarray) -> str:
+        return weighted_sum(weights, [self.value])
 
 
-def weighted_sum(weights: Iterable[float], expressions: Iterable[str]) -> str:
-    """SQL for the sum of each expression times its weight."""
-    products = [f"{number(w)} * {sql}" for w, sql in zip(weights, expressions, strict=True)]
-    return f"({' + '.join(products or ['0D'])})"
+@dataclass(frozen=True)
+class Curve:
+    """An effect that rises by one weight between each two knots, and is flat outside them."""
 
+    attribute: str
+    value: str
+    knots: Sequence[float]
 
-def standardized(rows: DataFrame, expressions: Sequence[str]) -> list[str]:
-    """SQL for each expression less its mean, over its population standard deviation in `rows`.
+    @property
+    def size(self) -> int:
+        return len(self.knots) - 1
+
+    def expand(self, values: np.ndarray) -> np.ndarray:
+        return ((values[:, None] - self.knots[:-1]) / np.diff(self.knots)).clip(0, 1)
+
+    def effect(self, weights: np.ndarray) -> str:
+        # A broken line is a sum of distances to its knots. That form compiles to very little code.
+        bends = np.diff(weights / np.diff(self.knots), prepend=0, append=0)
+        distances = [f"abs({self.value} - {number(knot)})" for knot in self.knots]
+        return f"({number(weights.sum() / 2)} + {weighted_sum(bends / 2, distances)})"
+
+
+@dataclass(frozen=True)
+class Levels:
+    """One weight for each of the values 1 to `size`; the value 0 has no effect."""
+
+    attribute: str
+    value: str
+    size: int
+
+    def expand(self, values: np.ndarray) -> np.ndarray:
+        return values[:, None] == np.arange(1, self.size + 1)
+
+    def effect(self, weights: np.ndarray) -> str:
+        return f"get(array({', '.join(map(number, [0, *weights]))}), int({self.value}))"
 
-    An expression that is constant becomes 0.
-    """
-    summaries = rows.selectExpr(
-        *(
-            f"struct(min({sql}) < max({sql}), avg(double({sql})), stddev_pop(double({sql})))"
-            for sql in expressions
-        )
-    ).first()
-    return [
-        f"((double({sql}) - {number(mean)}) / {number(deviation)})" if varies else "0D"
-        for sql, (varies, mean, deviation) in zip(expressions, summaries, strict=True)
-    ]
 
+Feature = Slope | Curve | Levels
 
-def learn_terms(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> list[Term]:
-    """Inputs between 0 and 1 for the given attributes. Churn plays no part in choosing them.
 
-    A number becomes ramps between its quantiles, so that implausible values do no harm, and reads
-    as the median when null. Spellings of a category that differ in case or padding count as one.
+def design_matrix(features: Sequence[Feature], values: np.ndarray) -> np.ndarray:
+    """A column of ones and the features' columns, from one column of `values` per feature."""
+    columns = [feature.expand(column) for feature, column in zip(features, values.T, strict=True)]
+    return np.hstack([np.ones((len(values), 1)), *columns])
+
+
+def learn_features(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> list[Feature]:
+    """Features whose columns all lie between 0 and 1. Churn plays no part in choosing them.
+
+    A number gets a curve, so that implausible values do no harm, and reads as the median when it
+    is null. Spellings of a category that differ in case or padding count as one.
     """
     kinds = {name: CUSTOMER_FIELDS[name].type for name in attributes}
     flags = [name for name in attributes if kinds[name] == "boolean"]
-    levels = {name: f"lower(trim({name}))" for name in attributes if kinds[name] == "string"}
-    numbers = [name for name in attributes if name not in flags and name not in levels]
+    texts = {name: f"lower(trim({name}))" for name in attributes if kinds[name] == "string"}
+    numbers = [name for name in attributes if name not in flags and name not in texts]
+    features: list[Feature] = [Slope(name, f"if({name}, 1D, 0D)") for name in flags]
 
     shares = ", ".join(map(number, [0.5, *KNOTS]))
     count, *quantiles = customers.selectExpr(
         "count(*)", *(f"percentile_approx(double({n}), array({shares}), 1000)" for n in numbers)
     ).first()
-    terms = [Term(name, f"if({name}, 1D, 0D)") for name in flags]
     for name, found in zip(numbers, quantiles, strict=True):
         median, *knots = found or [0.0]
-        value = f"nvl(double({name}), {number(median)})"
-        for low, high in pairwise(sorted(set(knots))):
-            ramp = f"least(greatest(({value} - {number(low)}) * {number(1 / (high - low))}, 0D), 1D)"
-            terms.append(Term(name, ramp))
+        if len(knots := sorted(set(knots))) > 1:
+            features.append(Curve(name, f"nvl(double({name}), {number(median)})", knots))
 
     # In hexadecimal, any text can be written into SQL without escaping.
-    found_levels = ", ".join(f"'{name}', hex({sql})" for name, sql in levels.items())
-    common = (
-        customers.selectExpr(f"explode(map({found_levels})) AS (attribute, level)")
+    spelt = ", ".join(f"'{name}', hex({text})" for name, text in texts.items())
+    common = sorted(
+        customers.selectExpr(f"stack({len(texts)}, {spelt}) AS (attribute, level)")
         .groupBy("attribute", "level")
         .count()
-        .where(f"level IS NOT NULL AND count >= {count * MIN_LEVEL_SHARE}")
+        .where(f"level IS NOT NULL AND count >= {number(count * MIN_LEVEL_SHARE)}")
+        .collect()
     )
-    for name, level, _ in sorted(common.collect()):
-        terms.append(Term(name, f"if({levels[name]} = string(X'{level}'), 1D, 0D)"))
-    return terms
+    for name, text in texts.items():
+        if levels := [f"string(X'{row.level}')" for row in common if row.attribute == name]:
+            position = f"nvl(array_position(array({', '.join(levels)}), {text}), 0)"
+            features.append(Levels(name, position, len(levels)))
+    return features
+
+
+def standardized(rows: DataFrame, expressions: Sequence[str]) -> list[str]:
+    """SQL for each expression less its mean, over its population standard deviation in `rows`.
+
+    An expression that is constant becomes 0.
+    """
+    summaries = rows.selectExpr(
+        *(
+            f"struct(min({sql}) < max({sql}), avg(double({sql})), stddev_pop(double({sql})))"
+            for sql in expressions
+        )
+    ).first()
+    return [
+        f"((double({sql}) - {number(mean)}) / {number(deviation)})" if varies else "0D"
+        for sql, (varies, mean, deviation) in zip(expressions, summaries, strict=True)
+    ]
+
+
+def number(value: float) -> str:
+    """A SQL literal for exactly this double."""
+    return f"({float(value)!r}D)"
+
+
+def weighted_sum(weights: Iterable[float], expressions: Iterable[str]) -> str:
+    """SQL for the sum of each expression times its weight."""
+    products = [f"{number(w)} * {sql}" for w, sql in zip(weights, expressions, strict=True)]
+    return f"({' + '.join(products)})"

@@ -1,83 +1,127 @@
-"""Logistic regression, fitted with MLlib and applied as a plain column expression."""
+"""Logistic regression: fitted in a few passes, and applied as a plain column expression."""
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnline.ml.features import Term, number, weighted_sum
+from churnline.ml import features as feature_code
+from churnline.ml.features import Feature, design_matrix, number
+from churnline.ml.newton import minimise
 
-# The default penalty amounts to a normal prior with this deviation on each weight.
-PRIOR_DEVIATION = 0.5
+# The features' code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(feature_code)
+
+# The default penalties amount to normal priors with these standard deviations.
+WEIGHT_PRIOR = 0.5
+INTERCEPT_PRIOR = 10.0
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    terms: Sequence[Term]
-    weights: Sequence[float]
+    """The log odds are the intercept plus one SQL expression per attribute."""
+
     intercept: float
+    effects: dict[str, str]
+
+    @classmethod
+    def of(cls, features: Sequence[Feature], weights: np.ndarray) -> LogisticModel:
+        """The model with one weight per column of `design_matrix`."""
+        own = np.split(weights, np.cumsum([1, *(feature.size for feature in features)]))[1:]
+        return cls(float(weights[0]), {f.attribute: f.effect(w) for f, w in zip(features, own)})
 
     def log_odds(self) -> Column:
-        effects = weighted_sum(self.weights, (term.sql for term in self.terms))
-        return F.expr(f"{number(self.intercept)} + {effects}")
+        return F.expr(" + ".join([number(self.intercept), *self.effects.values()]))
 
     def probability(self) -> Column:
         return sigmoid(self.log_odds())
 
-    def effect_of(self, attribute: str) -> str:
-        """SQL for one attribute's part of the log odds."""
-        own = [i for i, term in enumerate(self.terms) if term.attribute == attribute]
-        return weighted_sum((self.weights[i] for i in own), (self.terms[i].sql for i in own))
-
     def to_json(self) -> str:
-        return json.dumps(vars(self))
+        return json.dumps(asdict(self))
 
     @classmethod
     def from_json(cls, text: str) -> LogisticModel:
-        saved = json.loads(text)
-        return cls([Term(*term) for term in saved["terms"]], saved["weights"], saved["intercept"])
+        return cls(**json.loads(text))
 
 
 def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_logistic(
-    rows: DataFrame,
-    terms: Sequence[Term],
-    label: str = "churn",
-    weight: str = "1D",
-    penalty: float | None = None,
-    tolerance: float = 1e-4,
-) -> LogisticModel:
-    """Minimise the mean log loss plus `penalty` times the sum of the squared weights.
+def examples_of(
+    rows: DataFrame, features: Sequence[Feature], label: str, weight: str = "1", fold: str = "-1"
+) -> DataFrame:
+    """The rows with a known label as doubles: label, weight, fold, and each feature's value."""
+    columns = [label, weight, fold, *(feature.value for feature in features)]
+    labelled = rows.where(f"{label} IS NOT NULL")
+    return labelled.selectExpr(*(f"double({sql}) AS c{i}" for i, sql in enumerate(columns)))
 
-    Rows with a null `label` are left out. Unless both labels occur, the model is a constant.
+
+def fit_logistic(rows: DataFrame, features: Sequence[Feature], label: str) -> LogisticModel:
+    """The model of a boolean column, under the default penalties."""
+    (weights,) = fit_weights(examples_of(rows, features, label), partial(design_matrix, features))
+    return LogisticModel.of(features, weights)
+
+
+def fit_weights(
+    examples: DataFrame,
+    design: Callable[[np.ndarray], np.ndarray],
+    folds: int = 1,
+    penalties: Sequence[float] | None = None,
+    last_step: float = 0.02,
+) -> np.ndarray:
+    """Minimise the summed log loss plus each weight's square times its penalty.
+
+    Row k of the result is fitted without the examples of fold k. All folds share the same passes.
     """
-    labelled = rows.where(f"{label} IS NOT NULL")
-    count, positives = labelled.selectExpr("count(*)", f"count_if({label})").first()
-    if positives in (0, count):
-        log_odds = math.log((positives + 0.5) / (count - positives + 0.5))
-        return LogisticModel(terms, [0.0] * len(terms), log_odds)
-
-    examples = labelled.select(
-        array_to_vector(F.expr(f"array({', '.join(t.sql for t in terms)})")).alias("features"),
-        F.expr(f"double({label}) AS label"),
-        F.expr(f"{weight} AS weight"),
-    )
-    fitted = LogisticRegression(
-        # MLlib's penalty is half of `regParam` times the sum of squares.
-        regParam=1 / (count * PRIOR_DEVIATION**2) if penalty is None else 2 * penalty,
-        standardization=False,
-        weightCol="weight",
-        maxIter=500,
-        tol=tolerance,
-    ).fit(examples)
-    return LogisticModel(terms, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    size = design(np.zeros((1, len(examples.columns) - 3))).shape[1]
+    priors = np.array([INTERCEPT_PRIOR] + [WEIGHT_PRIOR] * (size - 1))
+    strength = 1 / (2 * priors**2) if penalties is None else np.array(penalties)
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, gradient, hessian = _sum_derivatives(examples, design, weights)
+        return (
+            loss + np.sum(strength * weights**2),
+            gradient + 2 * strength * weights,
+            hessian + 2 * np.diag(strength),
+        )
+
+    return minimise(objective, np.zeros((folds, size)), last_step)
+
+
+def _sum_derivatives(
+    examples: DataFrame, design: Callable[[np.ndarray], np.ndarray], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass: each task sums its own rows with matrix products, and Spark adds up the tasks."""
+    folds, size = weights.shape
+    shape = (folds, 1 + size + size * (size + 1) // 2)
+
+    def sum_partition(batches):
+        sums, upper = np.zeros(shape), np.triu_indices(size)
+        for batch in batches:
+            columns = np.column_stack(batch.columns)
+            (label, weight, fold), inputs = columns[:, :3].T, design(columns[:, 3:])
+            for k, log_odds in enumerate(weights @ inputs.T):
+                counted, risk = weight * (fold != k), 0.5 + 0.5 * np.tanh(log_odds / 2)
+                scaled = inputs * np.sqrt(counted * risk * (1 - risk))[:, None]
+                loss = counted @ (np.logaddexp(0, log_odds) - label * log_odds)
+                gradient = (counted * (risk - label)) @ inputs
+                sums[k] += np.concatenate([[loss], gradient, (scaled.T @ scaled)[upper]])
+        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
+
+    per_task = examples.mapInArrow(sum_partition, "entry bigint, value double")
+    entries, values = per_task.groupBy("entry").sum("value").toArrow().columns
+    totals = np.zeros(shape)
+    totals.flat[entries.to_numpy()] = values.to_numpy()
+    rows, columns = np.triu_indices(size)
+    hessian = np.zeros((folds, size, size))
+    hessian[:, rows, columns] = hessian[:, columns, rows] = totals[:, 1 + size :]
+    return totals[:, 0].sum(), totals[:, 1 : 1 + size], hessian

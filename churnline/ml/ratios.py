@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnline.ml.features import Term, number, standardized, weighted_sum
-from churnline.ml.logistic import fit_logistic
+from churnline.ml.features import Slope, design_matrix, number, standardized, weighted_sum
+from churnline.ml.logistic import examples_of, fit_weights
+from churnline.ml.newton import minimise
 from churnline.operators.sequences import Sequences, total
 from churnline.plans.churn_view import VIEW_NUMBERS
 from churnline.plans.current import complete_customers
@@ -31,7 +33,6 @@ HAZARD_INPUTS = (
 
 # Newton's method squares its error, so a step this small leaves about 1e-10.
 LAST_STEP = 1e-5
-MAX_STEPS = 200
 
 
 def churn_odds_ratios(spark: SparkSession, data: Data) -> DataFrame:
@@ -40,9 +41,14 @@ def churn_odds_ratios(spark: SparkSession, data: Data) -> DataFrame:
     count, leavers = customers.agg(*churn_counts()).first()
     weights = {}
     if 0 < leavers < count:
-        terms = list(map(Term, VIEW_NUMBERS, standardized(customers, VIEW_NUMBERS)))
-        model = fit_logistic(customers, terms, penalty=PENALTY, tolerance=1e-12)
-        weights = {"intercept": model.intercept, **dict(zip(VIEW_NUMBERS, model.weights))}
+        features = list(map(Slope, VIEW_NUMBERS, standardized(customers, VIEW_NUMBERS)))
+        (fitted,) = fit_weights(
+            examples_of(customers, features, "churn"),
+            partial(design_matrix, features),
+            penalties=[0] + [PENALTY * count] * len(features),
+            last_step=LAST_STEP,
+        )
+        weights = dict(zip(["intercept", *VIEW_NUMBERS], fitted))
     return _ratios(spark, weights, "odds_ratio").selectExpr("*", f"{count}L AS customers")
 
 
@@ -65,19 +71,8 @@ def _ratios(spark: SparkSession, weights: dict[str, float], name: str) -> DataFr
 
 
 def fit_cox(rows: DataFrame, inputs: Sequence[str], time: str, event: str) -> np.ndarray:
-    """The penalised Cox weights, with Breslow ties, by Newton's method with step halving."""
-    objective = _CoxObjective(rows, inputs, time, event)
-    weights, step, best = np.zeros(len(inputs)), np.zeros(len(inputs)), np.inf
-    for _ in range(MAX_STEPS):
-        loss, gradient, hessian = objective.at(weights + step)
-        if loss <= best + 1e-12:
-            weights, best = weights + step, loss
-            step = -np.linalg.solve(hessian, gradient)
-        else:
-            step = step / 2
-        if np.abs(step).max() < LAST_STEP:
-            return weights + step
-    raise ArithmeticError(f"The Cox model did not converge in {MAX_STEPS} steps")
+    """The weights that maximise the penalised partial likelihood, with Breslow ties."""
+    return minimise(_CoxObjective(rows, inputs, time, event).at, np.zeros(len(inputs)), LAST_STEP)
 
 
 class _CoxObjective:

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnline.ml.features import ATTRIBUTES, learn_terms, number
-from churnline.ml.logistic import LogisticModel, fit_logistic, sigmoid
+from churnline.ml.features import ATTRIBUTES, design_matrix, learn_features, number
+from churnline.ml.logistic import LogisticModel, examples_of, fit_logistic, fit_weights, sigmoid
 from churnline.model.record import KEY
 from churnline.operators.joins import union_all
 from churnline.operators.sequences import Sequences
-from churnline.plans.current import current_values, labelled_customers
+from churnline.plans.current import current_values
 from churnline.reports.churn_rates import churn_counts
 from churnline.storage import Data, TableStore, open_store
-from churnline.workspace import in_parallel, materialize
+from churnline.workspace import materialize, materialize_for_passes
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +41,12 @@ class Quality:
 
 def customer_attributes(store: TableStore) -> DataFrame:
     """Every customer's current attributes and churn, materialized for the passes of a fit."""
-    return materialize(current_values(store, [*ATTRIBUTES, "churn"]))
+    return materialize_for_passes(current_values(store, [*ATTRIBUTES, "churn"]), KEY)
 
 
 def learn_churn(customers: DataFrame) -> LogisticModel:
     """The churn model of those of the customers whose churn is known."""
-    return fit_logistic(customers, learn_terms(customers))
+    return fit_logistic(customers, learn_features(customers), "churn")
 
 
 def measure_quality(scores: DataFrame) -> Quality | None:
@@ -76,16 +77,17 @@ def churn_risk_scores(spark: SparkSession, data: Data) -> DataFrame:
 
 def churn_model_lift(spark: SparkSession, data: Data) -> DataFrame:
     """The leavers in each tenth of the customers, ranked by their cross-validated risk."""
-    labelled = labelled_customers(open_store(spark, data), ATTRIBUTES)
-    customers = materialize(labelled.withColumn("fold", F.pmod(F.xxhash64(KEY), FOLDS)))
-    terms = learn_terms(customers)
+    labelled = customer_attributes(open_store(spark, data)).where("churn IS NOT NULL")
+    customers = labelled.withColumn("fold", F.pmod(F.xxhash64(KEY), FOLDS))
+    features = learn_features(customers)
+    examples = examples_of(customers, features, "churn", fold="fold")
+    fitted = fit_weights(examples, partial(design_matrix, features), FOLDS)
 
     def score(fold: int) -> DataFrame:
-        model = fit_logistic(customers.where(f"fold != {fold}"), terms)
-        own = customers.where(f"fold = {fold}")
-        return own.select(KEY, "churn", (-model.log_odds()).alias("safety"))
+        safety = -LogisticModel.of(features, fitted[fold]).log_odds()
+        return customers.where(f"fold = {fold}").select(KEY, "churn", safety.alias("safety"))
 
-    scores = materialize(union_all(in_parallel(spark, score, range(FOLDS))))
+    scores = materialize(union_all(map(score, range(FOLDS))))
     everyone, leavers = scores.agg(*churn_counts()).first()
     return (
         Sequences(scores, [], ["safety", KEY])
@@ -105,19 +107,26 @@ def churn_risk_explanations(spark: SparkSession, data: Data) -> DataFrame:
     """
     customers = customer_attributes(open_store(spark, data))
     model = learn_churn(customers)
-    effects = {name: model.effect_of(name) for name in ATTRIBUTES}
-    means = customers.selectExpr(*(f"nvl(avg({sql}), 0D)" for sql in effects.values())).first()
-
-    staying = customers.where("churn IS NOT TRUE").withColumn("log_odds", model.log_odds())
-    threshold = staying.select(F.percentile_approx("log_odds", 1 - HIGH_RISK_SHARE)).first()[0]
+    effects = {name: f"effect_of_{name}" for name in model.effects}
+    log_odds = F.col("log_odds")
+    scored = materialize(
+        customers.selectExpr(
+            "*", *(f"{model.effects[name]} AS {column}" for name, column in effects.items())
+        ).selectExpr("*", f"{' + '.join([number(model.intercept), *effects.values()])} AS log_odds")
+    )
+    staying = "churn IS NOT TRUE"
+    threshold, *means = scored.selectExpr(
+        f"percentile_approx(log_odds, {number(1 - HIGH_RISK_SHARE)}) FILTER (WHERE {staying})",
+        *(f"nvl(avg({column}), 0D)" for column in effects.values()),
+    ).first()
     reasons = ", ".join(
-        f"struct({sql} - {number(mean)} AS effect, '{name}' AS attribute, string({name}) AS value)"
-        for (name, sql), mean in zip(effects.items(), means, strict=True)
+        f"struct({column} - {number(mean)} AS effect, '{name}' AS attribute, string({name}) AS value)"
+        for (name, column), mean in zip(effects.items(), means, strict=True)
     )
     strongest = f"slice(sort_array(array({reasons}), false), 1, {REASONS_PER_CUSTOMER})"
-    log_odds = F.col("log_odds")
     return (
-        staying.where(log_odds >= F.lit(threshold))
+        scored.where(staying)
+        .where(log_odds >= F.lit(threshold))
         .selectExpr(KEY, "log_odds", f"posexplode({strongest}) AS (position, reason)")
         .where("reason.effect > 0")
         .select(

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnline.model.tables import LANDING_FILES
-from churnline.sources.scans import file_stream_options, spread, stream_parquet
+from churnline.sources.scans import file_stream_options, stream_parquet
 from churnline.storage import Data, ParquetStore, open_store
 from churnline.storage.folders import Location
+from churnline.workspace import spread
 
 _JSON_FILES = {"pathGlobFilter": "*.[jJ][sS][oO][nN]", "recursiveFileLookup": "true"}
 
@@ -77,7 +78,7 @@ def _marked_text(text: str) -> str:
 
 def stored_files(spark: SparkSession, data: Data) -> DataFrame:
     """The `landing_files` table, ready to be split on all cores."""
-    return spread(open_store(spark, data).read(LANDING_FILES), LANDING_FILES)
+    return spread(open_store(spark, data).read(LANDING_FILES), LANDING_FILES.key)
 
 
 def stored_file_stream(

@@ -1,4 +1,4 @@
-"""Reading tables whose rows are costly to process: messages and files."""
+"""Folders as streams."""
 
 from __future__ import annotations
 
@@ -6,17 +6,7 @@ from pyspark.sql import DataFrame
 
 from churnline.model.tables import Table
 from churnline.storage.folders import LoadFolder, Location
-
-
-def spread(rows: DataFrame, table: Table, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan stays as it is.
-
-    JSON compresses so well that a single split can hold a minute of parsing. A stream cannot tell
-    its splits, so it is judged by `like`, a batch read of the same files.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores, table.key) if 0 < splits <= cores // 2 else rows
+from churnline.workspace import spread
 
 
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
@@ -36,4 +26,4 @@ def stream_parquet(location: Location, table: Table, files_per_batch: int | None
         path = f"{folder}{slash}{{{name}}}"
     options = file_stream_options(files_per_batch)
     stream = location.spark.readStream.load(path, "parquet", table.schema, **options)
-    return spread(stream, table, like=LoadFolder(location, table.schema).read())
+    return spread(stream, table.key, like=LoadFolder(location, table.schema).read())

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from churnline.model.load import Load
 from churnline.model.tables import MESSAGES
-from churnline.sources.scans import spread, stream_parquet
+from churnline.sources.scans import stream_parquet
 from churnline.storage import Data, ParquetStore, open_store
 from churnline.storage.folders import LoadFolder, Location
+from churnline.workspace import spread
 
 # Kafka orders messages only within a partition, so its ids interleave the partitions' offsets.
 MAX_KAFKA_PARTITIONS = 2**16
@@ -130,4 +131,4 @@ def stored_topic(
 
 def stored_messages(spark: SparkSession, data: Data) -> DataFrame:
     """The `topic_messages` table, ready to be parsed on all cores."""
-    return spread(open_store(spark, data).read(MESSAGES), MESSAGES)
+    return spread(open_store(spark, data).read(MESSAGES), MESSAGES.key)

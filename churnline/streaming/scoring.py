@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnline.functions.flags import reported_churn
+from churnline.ml.features import ATTRIBUTES
 from churnline.ml.logistic import LogisticModel
 from churnline.ml.risk import customer_attributes, learn_churn
 from churnline.model.load import Load
@@ -18,6 +19,8 @@ from churnline.storage.folders import LoadFolder, Location
 from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_batches
 from churnline.workspace import new_run_folder
 
+_SHOWN = ("message_id", KEY, "reported_churn")
+
 
 def message_scores(spark: SparkSession, output: str) -> LoadFolder:
     """The scores that `start_scoring` writes."""
@@ -25,12 +28,15 @@ def message_scores(spark: SparkSession, output: str) -> LoadFolder:
     return LoadFolder(Location(spark, output) / "scores", schema)
 
 
-def score_messages(messages: DataFrame, model: LogisticModel) -> DataFrame:
-    """The risk of each accepted message, whose leaves are first converted as for storing."""
-    records = accepted_records(messages).withColumn("reported_churn", reported_churn(F.col("churn")))
-    return with_stored_values(records).select(
-        "message_id", KEY, "reported_churn", model.probability().alias("risk")
-    )
+def model_inputs(messages: DataFrame) -> DataFrame:
+    """The accepted messages, converted like the stored rows from which the model learns."""
+    reported = reported_churn(F.col("churn"))
+    records = accepted_records(messages).withColumn("reported_churn", reported)
+    return with_stored_values(records.selectExpr(*_SHOWN, *ATTRIBUTES))
+
+
+def score(inputs: DataFrame, model: LogisticModel) -> DataFrame:
+    return inputs.select(*_SHOWN, model.probability().alias("risk"))
 
 
 def start_scoring(
@@ -44,8 +50,11 @@ def start_scoring(
     model = _kept_model(store, Location(store.spark, output) / "model")
     scores = message_scores(store.spark, output)
     scores.location.create_folder()
-    stream = score_messages(topic.read_stream(), model)
-    return start_batches(stream, scores.append, checkpoint, interval)
+
+    def append_scores(inputs: DataFrame, load: Load) -> None:
+        scores.append(score(inputs, model), load)
+
+    return start_batches(model_inputs(topic.read_stream()), append_scores, checkpoint, interval)
 
 
 def _kept_model(store: TableStore, location: Location) -> LogisticModel:

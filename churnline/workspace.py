@@ -47,6 +47,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of stored rows that have too few splits; large inputs stay as they are.
+
+    This pays before costly work on each row: JSON compresses so well that one split can hold a
+    minute of parsing. A stream cannot tell its splits, so `like` is a batch read of its files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if 0 < splits <= cores // 2 else rows
+
+
+def materialize_for_passes(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize` rows that many passes will read, with a share for every core."""
+    stored = materialize(rows)
+    shared = spread(stored, key)
+    return stored if shared is stored else materialize(shared)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during the block. Lost blocks are computed again."""

@@ -108,7 +108,7 @@ def test_scoring_keeps_its_model_across_restarts(spark, data_root, tmp_path, mon
     monkeypatch.setattr(scoring, "learn_churn", learn_and_remember)
     output = run_roughly(spark, scoring.start_scoring, folder, tmp_path, monkeypatch)
     (model,) = learned
-    at_once = scoring.score_messages(FolderTopic(spark, tmp_path / "topic").read(), model)
+    at_once = scoring.score(scoring.model_inputs(FolderTopic(spark, tmp_path / "topic").read()), model)
     assert_same_rows(rows_of(scoring.message_scores(spark, output).read()), rows_of(at_once))
 
 
