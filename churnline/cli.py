@@ -63,22 +63,22 @@ def load_files(spark: SparkSession, options: Namespace) -> int:
 def watch_folder(spark: SparkSession, options: Namespace) -> None:
     """Publish each JSON file once as it lands in a folder."""
     files = LandingFolder(spark, options.input).file_stream(options.files_per_batch)
-    query = start_folder_watch(files, _topic(spark, options), options.output, *_pace(options))
-    query.awaitTermination()
+    topic = _topic(spark, options)
+    start_folder_watch(files, topic, options.output, *_pace(options)).awaitTermination()
 
 
 def load_tables(spark: SparkSession, options: Namespace) -> None:
     """Load a topic into the six customer tables, setting bad messages aside."""
     topic, store = _topic(spark, options), _tables(spark, options)
-    query = start_table_load(topic, store, options.checkpoint, options.interval, options.keep_keyless)
-    query.awaitTermination()
+    pace = (options.checkpoint, options.interval)
+    start_table_load(topic, store, *pace, options.keep_keyless).awaitTermination()
 
 
 def export_profiles(spark: SparkSession, options: Namespace) -> None:
     """Write a flat profile of every message to a folder of JSON lines."""
     topic = _topic(spark, options)
-    query = profiles.start_profile_export(topic, options.output, *_pace(options), options.afresh)
-    query.awaitTermination()
+    stream = profiles.start_profile_export(topic, options.output, *_pace(options), options.afresh)
+    stream.awaitTermination()
 
 
 def follow(spark: SparkSession, options: Namespace) -> None:
@@ -194,7 +194,7 @@ def _parser() -> ArgumentParser:
         ArgumentParser(add_help=False) for _ in range(7)
     )
     repeated = {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"}
-    files.add_argument("--input", required=True, help="folder of JSON files")
+    files.add_argument("--input", required=True, help="folder of JSON files, or one such file")
     topic.add_argument("--topic", required=True, help="a folder, or with --brokers a Kafka topic")
     topic.add_argument("--brokers", help="Kafka bootstrap servers")
     topic.add_argument("--kafka-option", **repeated, help="such as maxOffsetsPerTrigger=1000000")
@@ -215,7 +215,7 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="churnline", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *groups: ArgumentParser) -> ArgumentParser:

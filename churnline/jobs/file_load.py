@@ -72,6 +72,7 @@ def publish_folder(
 ) -> DataFrame:
     """`publish_files` for a folder, in which files of JSON lines may be of any size."""
     large = F.col("file_size") > whole_file_bytes
+    # One row per large file, which is less than the listing that Spark holds anyway.
     kinds = _may_be_one_value(folder.lines().where(large)).collect()
     if all(one_value for _, one_value in kinds):
         return publish_files(folder.files(), topic)
@@ -105,7 +106,9 @@ def with_total(counts: DataFrame) -> DataFrame:
     sums = [f"nvl(sum({name}), 0) AS {name}" for name in _COUNTS if name in per_file.columns]
     return union_all([per_file, per_file.selectExpr(*sums)]).selectExpr(
         "*",
-        "CASE WHEN failed > 0 THEN 'failed' WHEN files > 0 THEN 'clean' ELSE 'empty' END AS outcome",
+        """CASE WHEN failed > 0 THEN 'failed'
+                WHEN files > 0 THEN 'clean'
+                ELSE 'empty' END AS outcome""",
     )
 
 

@@ -38,8 +38,8 @@ def reprocess_errors(store: TableStore, destination: TableStore, load: Load) ->
     """Load the sound records of the error table into `store`, and write the rest to `destination`.
 
     Returns each error's `outcome` (unreadable, missing_key, unfit, duplicate or loaded) and whether
-    it added a `new_customer`. The load is named after the errors that it takes, so running this
-    again on the same table loads nothing twice.
+    it added a `new_customer`. The written table is meant to replace the old one. Until then a rerun
+    loads nothing twice, because the load is named after the errors that it takes.
     """
     loader = TableLoader(store)
     errors = store.read(ERRORS)
@@ -50,7 +50,7 @@ def reprocess_errors(store: TableStore, destination: TableStore, load: Load) ->
 
     name = loadable.selectExpr("hex(nvl(bit_xor(xxhash64(id, content)), 0))").first()[0]
     records = loadable.selectExpr("id AS message_id", *LEAVES, REASON)
-    loader.load_checked(records, replace(load, id=f"errors-{name}"))
+    loader.write(records, replace(load, id=f"errors-{name}"))
     settled = judged.where("outcome IN ('loaded', 'duplicate')")
     destination.write_new({ERRORS: errors.join(settled, "id", "left_anti")})
 

@@ -9,7 +9,7 @@ from churnline.storage import JdbcStore, TableStore
 
 
 def create_schema(store: TableStore) -> None:
-    """Create the tables that are absent. A database also gets the churn view, for its own clients."""
+    """Create the tables that are absent. A database also gets the churn view."""
     store.create_missing(STORED_TABLES)
     if isinstance(store, JdbcStore):
         columns = ", ".join(f'"{name}"' for name in VIEW_COLUMNS)
@@ -19,4 +19,5 @@ def create_schema(store: TableStore) -> None:
 
 def copy_tables(store: TableStore, destination: TableStore) -> None:
     """Copy all stored tables. A scan packs small files together, so this also compacts them."""
-    destination.write_new({table: store.read(table) for table in STORED_TABLES if store.exists(table)})
+    present = filter(store.exists, STORED_TABLES)
+    destination.write_new({table: store.read(table) for table in present})

@@ -14,6 +14,7 @@ from churnline.model.tables import CHILD_TABLES, CUSTOMER_TABLES, CUSTOMERS, ERR
 from churnline.operators.constraints import REASON, conform_to_table, split_rejected
 from churnline.operators.keys import (
     assign_surrogate_keys,
+    extent_of,
     highest_keys,
     insert_if_absent,
     number_rows,
@@ -52,16 +53,20 @@ class TableLoader:
         # Read once and then counted on, so that no batch scans the child tables.
         self._last_keys = highest_keys(store, [*CHILD_TABLES, ERRORS])
 
-    def load(self, messages: DataFrame, load: Load) -> LoadReport:
-        """Load rows with `message_id` and `value`. They are read and parsed once."""
-        checked = validate_messages(messages.select("message_id", "value"), self._keep_keyless)
+    def check(self, messages: DataFrame) -> DataFrame:
+        """Parse and validate rows with `message_id` and `value`, from a table or a stream."""
+        return validate_messages(messages.select("message_id", "value"), self._keep_keyless)
+
+    def write(self, checked: DataFrame, load: Load) -> LoadReport:
+        """Store the rows from `check`. They are read and parsed once for all seven tables."""
         with cached(checked):
-            return self.load_checked(checked, load)
+            return self._write_cached(checked, load)
 
-    def load_checked(self, checked: DataFrame, load: Load) -> LoadReport:
-        """Load cached or materialized rows from `validate_messages`."""
-        parsed, failed = checked.selectExpr("count(*)", f"count({REASON})").first()
-        numbered, ids_used = number_rows(checked, "message_id", self._store.ids_per_row)
+    def _write_cached(self, checked: DataFrame, load: Load) -> LoadReport:
+        summary = checked.selectExpr(extent_of("message_id"), f"count({REASON})")
+        extent, failed = summary.first()
+        parsed = extent.rows
+        numbered, ids_used = number_rows(checked, "message_id", self._store.ids_per_row, extent)
         last_keys = self._last_keys
         self._last_keys = {table: key + ids_used for table, key in last_keys.items()}
 

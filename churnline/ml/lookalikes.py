@@ -81,8 +81,8 @@ def _match_in_cells(seekers: DataFrame, targets: DataFrame) -> DataFrame:
         if left.num_rows:
             points, queries = (kdtree.as_points(side, _AXES) for side in (right, left))
             found, distances = kdtree.nearest(points, queries)
-        matched = left.select([KEY, *_AXES]).append_column("match_id", right["match_id"].take(found))
-        return matched.append_column("distance", pa.array(distances))
+        own = {name: left[name] for name in (KEY, *_AXES)}
+        return pa.table({**own, "match_id": right["match_id"].take(found), "distance": distances})
 
     seekers, targets, keys = salted(materialize(seekers), targets, ["cell"], KEY)
     cells = seekers.groupBy(*keys).cogroup(targets.groupBy(*keys))

@@ -67,7 +67,8 @@ def churn_hazard_ratios(spark: SparkSession, data: Data) -> DataFrame:
 
 def _ratios(spark: SparkSession, weights: dict[str, float], name: str) -> DataFrame:
     entries = ", ".join(f"'{term}', exp({number(weight)})" for term, weight in weights.items())
-    return spark.sql(f"SELECT explode(CAST(map({entries}) AS map<string, double>)) AS (term, {name})")
+    ratios = f"CAST(map({entries}) AS map<string, double>)"
+    return spark.sql(f"SELECT explode({ratios}) AS (term, {name})")
 
 
 def fit_cox(rows: DataFrame, inputs: Sequence[str], time: str, event: str) -> np.ndarray:

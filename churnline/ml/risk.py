@@ -120,7 +120,8 @@ def churn_risk_explanations(spark: SparkSession, data: Data) -> DataFrame:
         *(f"nvl(avg({column}), 0D)" for column in effects.values()),
     ).first()
     reasons = ", ".join(
-        f"struct({column} - {number(mean)} AS effect, '{name}' AS attribute, string({name}) AS value)"
+        f"""struct({column} - {number(mean)} AS effect,
+                   '{name}' AS attribute, string({name}) AS value)"""
         for (name, column), mean in zip(effects.items(), means, strict=True)
     )
     strongest = f"slice(sort_array(array({reasons}), false), 1, {REASONS_PER_CUSTOMER})"

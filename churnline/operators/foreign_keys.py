@@ -27,10 +27,12 @@ def cascade_delete(
     """
     stored = tables[parent].select(parent.key)
     doomed = KeySet(materialize(stored.join(keys.toDF(parent.key).distinct(), parent.key, "semi")))
-    return {
-        table: doomed.absent(rows, table.key if table == parent else table.foreign_key.column, table.key)
-        for table, rows in tables.items()
-    }
+
+    def remaining(table: Table) -> DataFrame:
+        column = table.key if table == parent else table.foreign_key.column
+        return doomed.absent(tables[table], column, table.key)
+
+    return {table: remaining(table) for table in tables}
 
 
 def restrict_delete(

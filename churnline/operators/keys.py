@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnline.model.tables import Table
@@ -26,7 +26,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "min_by")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     """An aggregate, not a window: each task passes on one row per key, however hot the key is."""
     others = {name: kind for name, kind in rows.dtypes if name not in keys}
     grouped = rows.groupBy(*keys)
@@ -59,14 +61,21 @@ def highest_keys(store: TableStore, tables: Iterable[Table]) -> dict[Table, int]
     return {table: max(found.get(position, 0), 0) for position, table in enumerate(tables)}
 
 
-def number_rows(rows: DataFrame, order: str, ids_per_row: int) -> tuple[DataFrame, int]:
+def extent_of(order: str) -> str:
+    """A SQL aggregate: the number of `rows`, and the `first` and `last` value of `order`."""
+    return f"struct(count(*) AS rows, nvl(min({order}), 1) AS first, nvl(max({order}), 0) AS last)"
+
+
+def number_rows(
+    rows: DataFrame, order: str, ids_per_row: int, extent: Row | None = None
+) -> tuple[DataFrame, int]:
     """Add `ORDINAL`, a positive number that rises with the unique integer column `order`.
 
     Returns the rows and the highest number. The gaps of `order` are kept, which needs no shuffle,
-    unless that would use up more than `ids_per_row` numbers per row. `rows` is scanned repeatedly.
+    unless that would use up more than `ids_per_row` numbers per row. `rows` is scanned repeatedly;
+    a caller who has computed `extent_of(order)` saves one scan by passing it.
     """
-    summary = rows.selectExpr("count(*)", f"nvl(min({order}), 1)", f"nvl(max({order}), 0)")
-    count, first, last = summary.first()
+    count, first, last = extent or rows.selectExpr(extent_of(order)).first()[0]
     span = last - first + 1
     if span <= count * ids_per_row:
         return rows.withColumn(ORDINAL, F.col(order) - first + 1), span

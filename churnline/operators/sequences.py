@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -108,8 +108,10 @@ class Sequences:
             return None
         group = group_hash(self._keys)
         point = F.struct(group.alias("_group"), *self._order)
-        points = sample.rows.select(point.alias("point")).repartition(1).sortWithinPartitions("point")
-        drawn = points.select("point._group", F.to_json("point")).collect()
+        points = sample.rows.select(point.alias("point"))
+        # Points travel as JSON, so that Spark alone decides how values of any type are ordered.
+        ascending = points.repartition(1).sortWithinPartitions("point")
+        drawn = ascending.select("point._group", F.to_json("point")).collect()
         cuts = {
             hashed: [text for _, text in members][sample.per_piece :: sample.per_piece]
             for hashed, members in groupby(drawn, itemgetter(0))
@@ -123,7 +125,7 @@ class Sequences:
         return F.when(group.isin(hot), position).otherwise(_UNCUT)
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]):
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

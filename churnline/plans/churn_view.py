@@ -96,7 +96,7 @@ def join_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def _count_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    keys = union_all(rows.selectExpr(KEY, f"{i} AS source") for i, rows in enumerate(tables.values()))
+    keys = union_all(tables[t].selectExpr(KEY, f"{i} AS source") for i, t in enumerate(tables))
     counts = [F.expr(f"count_if(source = {i}) AS {ROW_COUNTS[t]}") for i, t in enumerate(tables)]
     return drop_null_keys(keys).groupBy(KEY).agg(*counts)
 

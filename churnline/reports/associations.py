@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
 
@@ -105,8 +106,8 @@ def churn_risk_combinations(spark: SparkSession, data: Data) -> DataFrame:
     )
 
     # A set can be common only if all its traits are, and at most 100 values of a trait can be.
-    singles = _by_attribute(profiles, TRAITS, ["customers", "churned"]).groupBy("attribute", "value")
-    frequent = singles.agg(*summed_counts()).where(common).collect()
+    singles = _by_attribute(profiles, TRAITS, ["customers", "churned"])
+    frequent = singles.groupBy("attribute", "value").agg(*summed_counts()).where(common).collect()
     labels = {}
     for name in TRAITS:
         value = F.col(name).cast("string")
@@ -114,7 +115,7 @@ def churn_risk_combinations(spark: SparkSession, data: Data) -> DataFrame:
         labels[name] = F.when(kept, F.concat(F.lit(f"{name}="), value))
 
     sets = ", ".join(
-        f"array{chosen}".replace(",)", ")")
+        f"array({', '.join(map(str, chosen))})"
         for size in range(1, MAX_TRAITS + 1)
         for chosen in combinations(range(len(TRAITS)), size)
     )
@@ -137,7 +138,7 @@ def churn_risk_combinations(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _by_attribute(rows: DataFrame, attributes, kept: list[str]) -> DataFrame:
+def _by_attribute(rows: DataFrame, attributes: Sequence[str], kept: list[str]) -> DataFrame:
     """One row of `attribute`, its `value` as text and the `kept` columns per non-null value."""
     texts = rows.selectExpr(*kept, *(f"string({name}) AS {name}" for name in attributes))
     return texts.unpivot(kept, list(attributes), "attribute", "value").where("value IS NOT NULL")

@@ -122,7 +122,7 @@ def daily_load_balance(spark: SparkSession, data: Data) -> DataFrame:
         for field in table.fields
         if field.stamped
     )
-    counts = [F.expr(f"count_if(source = {i}) AS {name}") for i, name in enumerate(counted.values())]
+    counts = [F.expr(f"count_if(source = {i}) AS {counted[t]}") for i, t in enumerate(counted)]
     empty = ", ".join(f"if({name} = 0, '{table.name}', NULL)" for table, name in children.items())
     return (
         days.where("load_day IS NOT NULL")

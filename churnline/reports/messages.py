@@ -36,7 +36,8 @@ def batch_table_counts(spark: SparkSession, data: Data) -> DataFrame:
     """For each ten seconds of sending, the messages parsed and the rows offered to the tables."""
     return (
         read_records(stored_messages(spark, data), [KEY, *PERSONAL_LEAVES])
-        .groupBy(F.window("sent_at", "10 seconds").start.alias("batch_start"), KEY, *PERSONAL_LEAVES)
+        .withColumn("batch_start", F.window("sent_at", "10 seconds").start)
+        .groupBy("batch_start", KEY, *PERSONAL_LEAVES)
         .agg(F.expr("count(*) AS messages"), F.expr("count_if(NOT blank) AS parsed"))
         .groupBy("batch_start")
         .agg(
@@ -85,7 +86,8 @@ def plan_history(spark: SparkSession, data: Data) -> DataFrame:
     reports = materialize(records.select(KEY, *NEWEST_LAST, *terms))
     timelines = Sequences(reports, [KEY], NEWEST_LAST)
     unchanged = " AND ".join(f"{name} <=> previous.{name}" for name in terms)
-    marked = timelines.with_previous(reports, terms).selectExpr("*", f"int(NOT ({unchanged})) AS new")
+    compared = timelines.with_previous(reports, terms)
+    marked = compared.selectExpr("*", f"int(NOT ({unchanged})) AS new")
     numbered = timelines.preceding(marked, earlier=total(F.col("new")))
     # The first message of a period also ends the one before it, so no join is needed for that.
     roles = """inline(array(struct(earlier + new AS version, true AS own),

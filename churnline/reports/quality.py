@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,18 +177,21 @@ def incoming_data_drift(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _by_field(rows: DataFrame, names) -> DataFrame:
+def _by_field(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row of `field` and `value` for each finite number in the named columns."""
     doubles = rows.selectExpr(*(f"double({name}) AS {name}" for name in names))
-    return doubles.unpivot([], list(names), "field", "value").where("abs(value) < double('Infinity')")
+    values = doubles.unpivot([], list(names), "field", "value")
+    return values.where("abs(value) < double('Infinity')")
 
 
 def _decile_cuts(counts: DataFrame) -> DataFrame:
     """Per field, the smallest values with at least one, two, ... nine tenths at or below them."""
-    running = Sequences(counts, ["field"], ["value"]).preceding(counts, lower=total(F.col("stored")))
+    ascending = Sequences(counts, ["field"], ["value"])
+    running = ascending.preceding(counts, lower=total(F.col("stored")))
     sizes = counts.groupBy("field").agg(F.sum("stored").alias("size"))
+    reached = f"(lower + stored) * {DRIFT_BINS}"
     cuts = [
-        F.expr(f"min(value) FILTER (WHERE (lower + stored) * {DRIFT_BINS} >= {k} * size) AS cut_{k}")
+        F.expr(f"min(value) FILTER (WHERE {reached} >= {k} * size) AS cut_{k}")
         for k in range(1, DRIFT_BINS)
     ]
     return running.join(F.broadcast(sizes), "field").groupBy("field").agg(*cuts)

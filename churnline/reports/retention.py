@@ -93,7 +93,11 @@ def plan_migration_matrix(spark: SparkSession, data: Data) -> DataFrame:
     return (
         lookup_join(movers, churn, [KEY], "left", SUBSCRIPTIONS.key)
         .groupBy("from_plan", "to_plan", KEY, "churn")
-        .agg(*map(F.expr, ["count(*) AS moves", "sum(change) AS change", "count(change) AS priced"]))
+        .agg(
+            F.count("*").alias("moves"),
+            F.sum("change").alias("change"),
+            F.count("change").alias("priced"),
+        )
         .groupBy("from_plan", "to_plan")
         .agg(
             F.sum("moves").alias("moves"),

@@ -30,7 +30,10 @@ def approx_distinct_customers(spark: SparkSession, data: Data) -> DataFrame:
     return (
         keyed_records(stored_messages(spark, data), [])
         .groupBy(F.to_date("sent_at").alias("day"))
-        .agg(F.count("*").alias("messages"), F.hll_sketch_agg(KEY, DISTINCT_SKETCH_BITS).alias("ids"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.hll_sketch_agg(KEY, DISTINCT_SKETCH_BITS).alias("ids"),
+        )
         .selectExpr(periods, "messages", "ids")
         .groupBy("period", "period_start")
         .agg(

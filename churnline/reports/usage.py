@@ -73,13 +73,15 @@ def usage_drop_alerts(spark: SparkSession, data: Data) -> DataFrame:
             F.sum("data_usage_gb").alias("gb"),
             F.min("data_usage_gb").alias("lowest"),
         )
-        .withColumns({"baseline_rows": F.sum("rows").over(before), "used": F.sum("gb").over(before)})
+        .withColumn("baseline_rows", F.sum("rows").over(before))
+        .withColumn("used", F.sum("gb").over(before))
         .where("2 * baseline_rows * lowest < used")
     )
     return (
         lookup_join(readings, low_days, [KEY, "usage_month"], "inner", USAGE.key)
         .where("2 * baseline_rows * data_usage_gb < used")
-        .selectExpr(*readings.columns, "baseline_rows", "double(used) / baseline_rows AS baseline_gb")
+        .withColumn("baseline_gb", F.expr("double(used) / baseline_rows"))
+        .select(*readings.columns, "baseline_rows", "baseline_gb")
     )
 
 
@@ -90,7 +92,8 @@ def approx_usage_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     shares = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
     summaries = ", ".join(
         f"""struct('{name}' AS measure, count({name}) AS readings,
-                   percentile_approx(double({name}), array({shares}), {QUANTILE_ACCURACY}) AS found)"""
+                   percentile_approx(double({name}), array({shares}), {QUANTILE_ACCURACY})
+                       AS found)"""
         for name in MEASURES
     )
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnline.model.tables import LANDING_FILES
-from churnline.sources.scans import file_stream_options, stream_parquet
+from churnline.sources.scans import file_stream_options, in_utc, stream_parquet
 from churnline.storage import Data, ParquetStore, open_store
 from churnline.storage.folders import Location
 from churnline.workspace import spread
@@ -23,7 +23,7 @@ _FILE_PATH = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_path"
 
 
 class LandingFolder:
-    """Reads a folder of real files, whole or line by line."""
+    """Reads the files of a folder, or one file, whole or line by line."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -57,14 +57,16 @@ class LandingFolder:
     def _as_text(self, found: DataFrame) -> DataFrame:
         return self._top_level(found).selectExpr(
             _FILE_PATH,
-            "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at",
+            f"{in_utc('modificationTime')} AS modified_at",
             f"{_marked_text('CAST(content AS string)')} AS content",
             "_metadata.file_size",
         )
 
     def _top_level(self, found: DataFrame) -> DataFrame:
         """A filter on file metadata, so that files in subfolders are never opened."""
-        depth = len(re.split("/+", self._location.qualified())) + 1
+        depth = len(re.split("/+", self._location.qualified()))
+        if not self._location.is_file():
+            depth += 1
         return found.where(F.size(F.split("_metadata.file_path", "/+")) == depth)
 
 

@@ -1,4 +1,4 @@
-"""Folders as streams."""
+"""What the topic and the file sources have in common."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from churnline.storage.folders import LoadFolder, Location
 from churnline.workspace import spread
 
 
+def in_utc(instant: str) -> str:
+    """SQL for a timestamp column as a time without zone in UTC, whatever the session's zone."""
+    return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
+
+
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
     """Options for a file stream that takes every new file, however old its modification time."""
     options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}

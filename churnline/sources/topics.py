@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnline.model.load import Load
 from churnline.model.tables import MESSAGES
-from churnline.sources.scans import stream_parquet
+from churnline.sources.scans import in_utc, stream_parquet
 from churnline.storage import Data, ParquetStore, open_store
 from churnline.storage.folders import LoadFolder, Location
 from churnline.workspace import spread
@@ -80,7 +80,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
         f"`offset` * {MAX_KAFKA_PARTITIONS} + `partition` AS message_id",
         "`partition` AS topic_partition",
         "`offset` AS topic_offset",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_millis(`timestamp`) * INTERVAL '0.001' SECOND AS sent_at",
+        f"{in_utc('`timestamp`')} AS sent_at",
         "value",
     )
 

@@ -41,20 +41,22 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def labels(self, kind: str) -> list[str]:
-        """The labels of the subfolders named `<kind>=<label>`."""
-        found = self._files.listStatus(self._path) if self.exists() else []
-        names = (status.getPath().getName().partition("=") for status in found)
-        return [label for prefix, _, label in names if prefix == kind]
+    def count(self, pattern: str) -> int:
+        """The number of entries in this folder whose name matches a glob pattern."""
+        return len(self._matching(pattern))
 
     def generations(self) -> list[int]:
         """The numbers of the subfolders made by `generation`, newest first."""
-        return sorted(map(int, self.labels("generation")), reverse=True)
+        names = (status.getPath().getName() for status in self._matching("generation=*"))
+        return sorted((int(name.removeprefix("generation=")) for name in names), reverse=True)
 
     def generation(self, number: int) -> Location:
         """The subfolder for one version of something that is rebuilt instead of overwritten."""
         return self / f"generation={number}"
 
+    def _matching(self, pattern: str):
+        return self._files.globStatus((self / pattern)._path) or []
+
 
 class LoadFolder:
     """A data set that grows by one subfolder per load.
@@ -74,7 +76,7 @@ class LoadFolder:
 
     def count(self) -> int:
         """The number of loads."""
-        return len(self.location.labels("load"))
+        return self.location.count("load=*")
 
     def has(self, load: Load) -> bool:
         return self._place_of(load).exists()

@@ -149,7 +149,8 @@ class _Transaction:
     def has_table(self, name: str) -> bool:
         catalog = self._connection.getMetaData()
         stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-        with closing(catalog.getTables(None, self._connection.getSchema(), stored_name, None)) as found:
+        schema = self._connection.getSchema()
+        with closing(catalog.getTables(None, schema, stored_name, None)) as found:
             return found.next()
 
     def _prepare(self, sql: str, parameters: tuple[str, ...]):

@@ -62,7 +62,7 @@ class KeyedTable:
 
     def _current(self) -> tuple[int, LoadFolder]:
         """The newest generation whose first write has finished."""
-        finished = (number for number in self._location.generations() if self._loads(number).count())
+        finished = (n for n in self._location.generations() if self._loads(n).count())
         generation = next(finished, 0)
         return generation, self._loads(generation)
 

@@ -33,7 +33,7 @@ RUN_GAP = "10 minutes"
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming aggregate, `count`, whose changed rows are merged into a table after each batch."""
+    """A streaming aggregate, `count`, whose changed rows go to a table after each batch."""
 
     count: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
@@ -113,7 +113,7 @@ def count_slots(messages: DataFrame) -> DataFrame:
 
 
 def join_slots(slots: DataFrame) -> DataFrame:
-    """Join slots into runs. Unlike a session window, this sorts a partition's slots, not its rows."""
+    """Join slots into runs. A session window would instead sort all rows of a partition."""
     in_time = Window.partitionBy("topic_partition").orderBy("slot")
     pause = F.col("first_at") > F.lag("last_at").over(in_time) + F.expr(f"INTERVAL {RUN_GAP}")
     return (

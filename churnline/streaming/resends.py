@@ -35,9 +35,11 @@ def start_resend_filter(
     def keep_new(batch: DataFrame, load: Load) -> None:
         with cached(batch):
             if count := batch.count():
-                kept.append(insert_if_absent(batch, kept.read(), "digest", "message_id", count), load)
+                new = insert_if_absent(batch, kept.read(), "digest", "message_id", count)
+                kept.append(new, load)
 
-    return start_batches(messages.withColumn("digest", digest(value)), keep_new, checkpoint, interval)
+    digested = messages.withColumn("digest", digest(value))
+    return start_batches(digested, keep_new, checkpoint, interval)
 
 
 def stream_drop_resends(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,4 +47,5 @@ def stream_drop_resends(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "resends")
     topic, output = stored_topic(spark, folder), f"{run}/kept"
     start_resend_filter(topic, output, f"{run}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
-    return read_records(FolderTopic(spark, output).read(), [KEY]).select("message_id", "sent_at", KEY)
+    kept = FolderTopic(spark, output).read()
+    return read_records(kept, [KEY]).select("message_id", "sent_at", KEY)

@@ -34,7 +34,8 @@ def start_batches(
             raise RuntimeError("The query id is not visible; PYSPARK_PIN_THREAD must not be false")
         handle(batch, Load(f"{query_id}-{batch_id}", batch_id))
 
-    trigger = {"availableNow": True} if interval == UNTIL_CAUGHT_UP else {"processingTime": interval}
+    catching_up = interval == UNTIL_CAUGHT_UP
+    trigger = {"availableNow": True} if catching_up else {"processingTime": interval}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", str(checkpoint))

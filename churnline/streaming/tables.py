@@ -30,7 +30,7 @@ def start_table_load(
     """
     interval = interval or (AS_SOON_AS_POSSIBLE if keep_keyless else DEFAULT_INTERVAL)
     loader = TableLoader(store, keep_keyless)
-    return start_batches(topic.read_stream(), loader.load, checkpoint, interval)
+    return start_batches(loader.check(topic.read_stream()), loader.write, checkpoint, interval)
 
 
 def stream_to_tables(spark: SparkSession, folder: str) -> DataFrame:

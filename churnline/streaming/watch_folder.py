@@ -18,7 +18,8 @@ from churnline.workspace import new_run_folder
 
 def handled_files(spark: SparkSession, report: str) -> LoadFolder:
     """The row that `start_folder_watch` writes for each file."""
-    schema = "file_path string, modified_at timestamp_ntz, layout string, sent bigint, failed bigint"
+    schema = """file_path string, modified_at timestamp_ntz,
+                layout string, sent bigint, failed bigint"""
     return LoadFolder(Location(spark, report), schema)
 
 
@@ -51,5 +52,5 @@ def stream_watch_folder(spark: SparkSession, folder: str) -> DataFrame:
         handled_files(spark, f"{run}/report")
         .read()
         .groupBy(F.to_date("modified_at").alias("landing_day"))
-        .agg(F.count("*").alias("files"), F.sum("sent").alias("sent"), F.sum("failed").alias("failed"))
+        .agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in ("sent", "failed")))
     )

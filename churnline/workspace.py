@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of stored rows that have too few splits; large inputs stay as they are.
+    """Give every core a share of stored rows that have few splits; others stay as they are.
 
     This pays before costly work on each row: JSON compresses so well that one split can hold a
     minute of parsing. A stream cannot tell its splits, so `like` is a batch read of its files.

@@ -26,8 +26,8 @@ ODD_VALUES = [
     '{ "age": 3, "x": [[], {"y": "}"}] }',
     "1" * 1200,
 ]
-NOT_JSON = "+INF -INF +Infinity INF nan oops 01 1. .5 +1 - 'a' [1,] {,} True 1_0 [1} \"\\x\"".split()
-NOT_JSON += ['"a\tb"', '"open', "", "1 2", '{"a" 1}', "/**/1", "NaNa", "nulls", "1\x0c"]
+NOT_JSON = "+INF -INF +Infinity INF nan oops 01 1. .5 +1 - 'a' [1,] {,} True 1_0 [1}".split()
+NOT_JSON += ['"\\x"', '"a\tb"', '"open', "", "1 2", '{"a" 1}', "/**/1", "NaNa", "nulls", "1\x0c"]
 
 _ORDINARY = {"bigint": "7000000001", "int": "42", "double": "59.995", "string": '"Premium"'}
 

@@ -78,7 +78,8 @@ def test_requests_are_applied_on_top_of_a_base(spark, tmp_path, run):
     with pytest.raises(SystemExit, match="--destination"):
         run(f"apply-requests delete_user {places}")
     assert run(f"apply-requests delete_user {places} --destination ~/new") == 0
-    assert rows_of(ParquetStore(spark, tmp_path / "new").read(USERS), "id", "nombre") == [(2, "Ana")]
+    users = ParquetStore(spark, tmp_path / "new").read(USERS)
+    assert rows_of(users, "id", "nombre") == [(2, "Ana")]
 
 
 def test_help_lists_every_query(capsys):

@@ -32,14 +32,16 @@ def test_distinct_customers(spark, folder, senders):
             periods[period].append(customer)
     found = {row[:2]: row[2:] for row in rows_of(approx_distinct_customers(spark, folder))}
     assert found == {
-        period: (len(ids), pytest.approx(len(set(ids)), rel=0.05)) for period, ids in periods.items()
+        period: (len(ids), pytest.approx(len(set(ids)), rel=0.05))
+        for period, ids in periods.items()
     }
 
 
 def test_heavy_senders(spark, folder, senders):
     exact, keyed = Counter(customer for _, customer in senders), len(senders)
     found = rows_of(approx_heavy_senders(spark, folder))
-    assert {row[0] for row in found} >= {key for key, n in exact.items() if n > 0.01 * keyed} != set()
+    heavy = {customer for customer, count in exact.items() if count > 0.01 * keyed}
+    assert heavy and heavy <= {row[0] for row in found}
     for customer, estimate, keyed_messages in found:
         assert exact[customer] >= 0.005 * keyed
         assert abs(estimate - exact[customer]) <= 0.001 * keyed

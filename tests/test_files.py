@@ -159,7 +159,8 @@ def test_large_line_files_are_shared_among_tasks(spark, inbox, topic):
     expected = {name: brute_force.split_file(content) for name, content in contents.items()}
     assert sent_to(topic) == sorted(value for _, found, _ in expected.values() for value in found)
     assert rows_of(counts) == sorted(
-        (name, layout, len(found), len(failed)) for name, (layout, found, failed) in expected.items()
+        (name, layout, len(found), len(failed))
+        for name, (layout, found, failed) in expected.items()
     )
 
 

@@ -104,7 +104,8 @@ def test_inserting_users(spark, store_of, at_both_sizes):
 def test_inserting_projects(spark, store_of, at_both_sizes):
     store = store_of(registry_users=[{"id": 5}], registry_projects=[{"id": 900}])
     named = {"nombre_proyecto": "P"}
-    bad_dates = ["2023-02-29", "2024-1-01", "2024-01-01\n", "2024-01-01 00:00", "0000-01-01", "", 2024]
+    bad_dates = ["2023-02-29", "2024-1-01", "2024-01-01\n", "2024-01-01 00:00"]
+    bad_dates += ["0000-01-01", "", 2024]
     new_rows = [
         named | {"fecha_fin": "2024-02-29"},
         named | {"estado": None, "fecha_inicio": "1500-01-01"},
@@ -125,7 +126,8 @@ def test_inserting_projects(spark, store_of, at_both_sizes):
 
 
 def test_a_user_with_a_project_is_not_deleted(spark, store_of):
-    store = store_of(registry_users=[{}] * 3, registry_projects=[{"usuario_id": n} for n in (1, 1, 9)])
+    projects = [{"usuario_id": owner} for owner in (1, 1, 9)]
+    store = store_of(registry_users=[{}] * 3, registry_projects=projects)
     destination = new_store(spark, "test")
     outcomes = registry.delete_users(ids(spark, 1, 2, 2, 9, None), store, destination)
     assert rows_of(outcomes) == [(1, 2, "refused"), (2, 0, "deleted"), (9, 1, "not_found")]

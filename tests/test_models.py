@@ -103,8 +103,8 @@ def test_odds_ratios_minimise_the_penalised_loss(spark, folder):
 def test_hazard_ratios_minimise_the_penalised_loss(spark, folder):
     customers = current(folder, [*HAZARD_INPUTS, "tenure_months", "churn"])
     customers = customers[customers.tenure_months >= 0]
-    inputs, time = standardize(customers[list(HAZARD_INPUTS)]), customers.tenure_months.to_numpy(int)
-    events = np.flatnonzero(customers.churn)
+    inputs = standardize(customers[list(HAZARD_INPUTS)])
+    time, events = customers.tenure_months.to_numpy(int), np.flatnonzero(customers.churn)
 
     def loss(weights):
         score = inputs @ weights
@@ -141,7 +141,7 @@ def test_segments_are_settled_and_beat_equal_groups(spark, folder):
     np.testing.assert_allclose(found.distance, distances[range(len(points)), own], atol=1e-9)
     assert (distances.argmin(axis=1) == own).mean() >= 0.99
     groups = np.array_split(points[np.argsort(customers.data_usage_gb, kind="stable")], 5)
-    assert sum(found.distance**2) <= sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+    assert sum(found.distance**2) <= sum(len(group) * group.var(axis=0).sum() for group in groups)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
@@ -233,8 +233,8 @@ def test_a_message_score_ignores_the_id_and_the_reported_churn(spark, tmp_path):
 
 def test_explanations_name_the_planted_causes(spark, tmp_path):
     random = np.random.default_rng(5)
-    rows = []
-    for cause in random.choice(["payment_method", "family_plan", "none"], 4000, p=[0.06, 0.06, 0.88]):
+    rows, causes = [], ["payment_method", "family_plan", "none"]
+    for cause in random.choice(causes, 4000, p=[0.06, 0.06, 0.88]):
         rows.append(
             {
                 "cause": cause,

@@ -11,9 +11,8 @@ from churnline.catalog import QUERIES
 from churnline.sql_statements import statement
 from tests.support import assert_matches_sql, data_folder, physical_plan
 
-STATED = sorted(
-    path.stem for path in Path(churnline.__file__).parent.glob("*/sql/*.sql") if path.stem in QUERIES
-)
+SQL_FILES = Path(churnline.__file__).parent.glob("*/sql/*.sql")
+STATED = sorted(path.stem for path in SQL_FILES if path.stem in QUERIES)
 
 # Columns whose exact values are free; the tests of their jobs cover them.
 FREE_COLUMNS = {

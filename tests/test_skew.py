@@ -111,7 +111,9 @@ def crowded_folder(tmp_path_factory) -> str:
     topic = [
         message(
             number,
-            record(pick(ids), plan_type=pick(plans), billing_cycle=pick(plans), churn=pick([0, 1, 2])),
+            record(
+                pick(ids), plan_type=pick(plans), billing_cycle=pick(plans), churn=pick([0, 1, 2])
+            ),
             minute=pick([0, 0, 0, 10, 10.5, 30]),
             partition=pick([0, 0, 1]),
         )

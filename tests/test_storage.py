@@ -84,7 +84,8 @@ def test_a_database_and_a_folder_get_the_same_load(spark, tmp_path, database):
     for store in (folder, database):
         create_schema(store)
         for _ in range(2):
-            TableLoader(store).load(frame(spark, MESSAGES, messages(values)), load)
+            loader = TableLoader(store)
+            loader.write(loader.check(frame(spark, MESSAGES, messages(values))), load)
     for table in (*CUSTOMER_TABLES, ERRORS):
         assert rows_of(database.read(table)) == rows_of(folder.read(table))
     own_view = spark.read.jdbc(database.url, "churn_analysis")

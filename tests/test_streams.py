@@ -42,7 +42,10 @@ def kept_messages(spark, output):
 STREAMS = {
     "stream_to_json": (ignoring_tables(profiles.start_profile_export), profiles.read_profiles),
     "stream_drop_resends": (ignoring_tables(resends.start_resend_filter), kept_messages),
-    "stream_hourly_churn": (ignoring_tables(monitors.HOURLY_CHURN.start), monitors.HOURLY_CHURN.read),
+    "stream_hourly_churn": (
+        ignoring_tables(monitors.HOURLY_CHURN.start),
+        monitors.HOURLY_CHURN.read,
+    ),
     "stream_quality_monitor": (ignoring_tables(monitors.QUALITY.start), monitors.QUALITY.read),
     "stream_load_runs": (
         ignoring_tables(monitors.TRAFFIC.start),
@@ -108,7 +111,8 @@ def test_scoring_keeps_its_model_across_restarts(spark, data_root, tmp_path, mon
     monkeypatch.setattr(scoring, "learn_churn", learn_and_remember)
     output = run_roughly(spark, scoring.start_scoring, folder, tmp_path, monkeypatch)
     (model,) = learned
-    at_once = scoring.score(scoring.model_inputs(FolderTopic(spark, tmp_path / "topic").read()), model)
+    inputs = scoring.model_inputs(FolderTopic(spark, tmp_path / "topic").read())
+    at_once = scoring.score(inputs, model)
     assert_same_rows(rows_of(scoring.message_scores(spark, output).read()), rows_of(at_once))
 
 
@@ -143,7 +147,8 @@ def test_a_keyed_table_keeps_the_newest_rows_across_generations(spark, tmp_path)
     table = KeyedTable(location, schema, ["id"], ["version"], merges_per_generation=2)
     start = spark.createDataFrame([(1, 0, "start"), (None, 0, "start")], schema)
     table.create(start)
-    for number, row in enumerate([(1, 5, "new"), (1, 3, "late"), (2, 1, "other"), (None, 1, "null")]):
+    changes = [(1, 5, "new"), (1, 3, "late"), (2, 1, "other"), (None, 1, "null")]
+    for number, row in enumerate(changes):
         for _ in range(2):
             table.merge(spark.createDataFrame([row], schema), Load(str(number)))
         table.create(start)

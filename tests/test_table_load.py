@@ -54,6 +54,10 @@ class FailingStore(ParquetStore):
         return super().append(table, rows, load)
 
 
+def load_batch(loader: TableLoader, batch, load: Load):
+    return loader.write(loader.check(batch), load)
+
+
 def catch_up(store, tmp_path: Path, checkpoint: str = "checkpoint") -> list[int]:
     """Load the topic a file at a time, and return the ids of the batches that ran."""
     topic = FolderTopic(store.spark, tmp_path / "topic", files_per_batch=1)
@@ -72,7 +76,7 @@ def test_a_load_adds_ids_defaults_and_errors(spark, tmp_path):
     values = [record(2, gender="x" * 11), record(2, age=20), record(1, age=30), record(2, age=21)]
     batch = frame(spark, MESSAGES, reversed(messages([*values, None]))).repartition(3)
 
-    report = TableLoader(store).load(batch, Load(batch_id=7, time=LOAD_TIME))
+    report = load_batch(TableLoader(store), batch, Load(batch_id=7, time=LOAD_TIME))
 
     assert report.parsed == 4
     assert report.written == {"customers": 1, ERRORS.name: 1} | {t.name: 3 for t in CHILD_TABLES}
@@ -83,7 +87,9 @@ def test_a_load_adds_ids_defaults_and_errors(spark, tmp_path):
     usage = rows_of(store.read(USAGE), "usage_id", KEY, "usage_month")
     assert [row[1:] for row in usage] == [(1, None), *((n, date(2024, 3, 10)) for n in (2, 1, 2))]
     assert rows_of(store.read(SUBSCRIPTIONS), "start_date") == [(None,)] * 3
-    assert rows_of(store.read(ERRORS)) == [(1, 7, "value_too_long", LOAD_TIME, values[0], LOAD_TIME)]
+    assert rows_of(store.read(ERRORS)) == [
+        (1, 7, "value_too_long", LOAD_TIME, values[0], LOAD_TIME)
+    ]
 
 
 def test_ids_stay_small_and_ordered_when_message_ids_are_far_apart(spark, tmp_path):
@@ -91,15 +97,17 @@ def test_ids_stay_small_and_ordered_when_message_ids_are_far_apart(spark, tmp_pa
     loader = TableLoader(store)
     far_apart = [message(n, record(n), minute=0) for n in (2**63 - 1, -(2**63), 5)]
     for _ in range(2):
-        loader.load(frame(spark, MESSAGES, far_apart), Load())
+        load_batch(loader, frame(spark, MESSAGES, far_apart), Load())
     expected = list(enumerate([-(2**63), 5, 2**63 - 1] * 2, start=1))
     assert rows_of(store.read(PAYMENTS), PAYMENTS.key, KEY) == expected
 
 
 def test_keyless_messages_can_be_kept(spark, tmp_path):
     store = ParquetStore(spark, tmp_path)
-    values = ["oops", record(None, payment_failures=2), record(None, gender="x" * 11), record(1), " "]
-    TableLoader(store, keep_keyless=True).load(frame(spark, MESSAGES, messages(values)), Load())
+    keyless = ["oops", record(None, payment_failures=2), record(None, gender="x" * 11)]
+    values = [*keyless, record(1), " "]
+    loader = TableLoader(store, keep_keyless=True)
+    load_batch(loader, frame(spark, MESSAGES, messages(values)), Load())
     assert rows_of(store.read(CUSTOMERS), KEY) == [(1,)]
     assert rows_of(store.read(PAYMENTS), KEY, "payment_failures", "discount_applied") == [
         (None, None, False),
@@ -113,7 +121,7 @@ def test_an_empty_batch_writes_nothing(spark, tmp_path):
     loader = TableLoader(ParquetStore(spark, tmp_path))
     before = set(tmp_path.rglob("*"))
     for values in ([], [None, " "]):
-        assert loader.load(frame(spark, MESSAGES, messages(values)), Load()).parsed == 0
+        assert load_batch(loader, frame(spark, MESSAGES, messages(values)), Load()).parsed == 0
     assert set(tmp_path.rglob("*")) == before
 
 
