@@ -13,6 +13,7 @@ from churnline.reports import (
     associations,
     churn_rates,
     delivery,
+    integrity,
     messages,
     quality,
     retention,
@@ -75,10 +76,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         churn_rates.revenue_lost_to_churn,
         churn_rates.churn_by_support_experience,
         churn_rates.churn_by_payment_behaviour,
-        delivery.check_foreign_keys,
         delivery.daily_load_balance,
         delivery.reconcile_files_with_topic,
         delivery.topic_partition_audit,
+        integrity.check_foreign_keys,
+        integrity.check_table_rules,
         messages.customer_key_conflicts,
         messages.parse_records,
         messages.batch_table_counts,

@@ -16,7 +16,7 @@ from churnline.operators.skew import PIECE, salted
 
 BROADCAST_KEYS_SETTING = "spark.churnline.broadcastKeys"
 
-# Only ids and digests are broadcast under this limit, so it amounts to a few tens of megabytes.
+# Only ids and digests are broadcast under this limit, so it amounts to about 100 MB at most.
 DEFAULT_BROADCAST_KEYS = 1_000_000
 
 

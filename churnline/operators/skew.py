@@ -9,12 +9,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_ROWS_SETTING = "spark.churnline.pieceRows"
 DEFAULT_PIECE_ROWS = 100_000
+MIN_PIECE_ROWS = 10_000
+PIECES_PER_CORE = 4
 
 # Beyond this many, pieces grow instead of multiplying. That bounds what is collected or broadcast.
 MAX_PIECES = 20_000
@@ -24,10 +27,16 @@ PIECE = "_piece"
 
 
 def piece_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is worth cutting."""
+    """The configured number of rows that is a fair share for one task."""
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
+def piece_size(spark: SparkSession, total: int) -> int:
+    """The rows per piece for an input of `total` rows; fewer if that keeps all cores busy."""
+    balanced = total // (PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(piece_rows(spark), max(balanced, MIN_PIECE_ROWS))
+
+
 def in_few_partitions(rows: DataFrame, count: int) -> DataFrame:
     """Merge the partitions of `count` cached rows, so that a small batch writes few files."""
     return rows.coalesce(max(1, math.ceil(count / piece_rows(rows.sparkSession))))
@@ -44,7 +53,7 @@ class PieceSample:
 def sample_pieces(rows: DataFrame, min_pieces: int = 1) -> PieceSample | None:
     """A sample of bounded size, or None if all of `rows` is a single piece."""
     total = rows.count()
-    wanted = min(piece_rows(rows.sparkSession), total // min_pieces)
+    wanted = min(piece_size(rows.sparkSession, total), total // min_pieces)
     size = max(wanted, total // MAX_PIECES, 1)
     if total <= size:
         return None
@@ -64,7 +73,9 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         return {}
     counts = sample.rows.groupBy(group_hash(keys)).count()
     hot = counts.where(F.col("count") > sample.per_piece).collect()
-    return {group: math.ceil(hits / sample.per_piece) for group, hits in hot}
+    # `by_group` searches its entries in order, so the largest groups come first.
+    largest_first = sorted(hot, key=itemgetter("count"), reverse=True)
+    return {group: math.ceil(hits / sample.per_piece) for group, hits in largest_first}
 
 
 def by_group(values: Mapping[int, int], keys: Sequence[str], otherwise: int) -> Column:

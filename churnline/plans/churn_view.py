@@ -12,7 +12,7 @@ from churnline.model.record import KEY
 from churnline.model.tables import CHILD_TABLES, CUSTOMER_FIELDS, CUSTOMER_TABLES, CUSTOMERS, Table
 from churnline.operators.joins import union_all
 from churnline.operators.records import drop_null_keys
-from churnline.operators.skew import MAX_PIECES, PIECE, by_group, group_hash, piece_rows
+from churnline.operators.skew import MAX_PIECES, PIECE, by_group, group_hash, piece_size
 from churnline.plans.current import current_values
 from churnline.storage import Data, TableStore, open_store
 
@@ -58,8 +58,9 @@ def churn_analysis(spark: SparkSession, data: Data) -> DataFrame:
     """
     store = open_store(spark, data)
     tables = {table: store.read(table) for table in CUSTOMER_TABLES}
-    large = _large_customers(tables)
-    view = _join_in_pieces(tables, large) if large else join_tables(tables)
+    size = piece_size(spark, tables[CUSTOMERS].count())
+    large = _large_customers(tables, size)
+    view = _join_in_pieces(tables, large, size) if large else join_tables(tables)
     view.createOrReplaceTempView(VIEW_NAME)
     return view
 
@@ -101,8 +102,8 @@ def _count_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return drop_null_keys(keys).groupBy(KEY).agg(*counts)
 
 
-def _large_customers(tables: Mapping[Table, DataFrame]) -> dict[int, list[int]]:
-    """Child row counts, by `group_hash`, of the customers with too many view rows for one task.
+def _large_customers(tables: Mapping[Table, DataFrame], size: int) -> dict[int, list[int]]:
+    """Child row counts, by `group_hash`, of the customers with more than `size` view rows.
 
     These are counted, not sampled: forty rows in each table already make a hundred million.
     """
@@ -110,7 +111,7 @@ def _large_customers(tables: Mapping[Table, DataFrame]) -> dict[int, list[int]]:
     factors = [f"greatest({ROW_COUNTS[table]}, 1)" for table in CHILD_TABLES]
     view_rows = F.expr(" * ".join(["1D", *factors]))
     largest = (
-        counts.where(view_rows > piece_rows(counts.sparkSession))
+        counts.where(view_rows > size)
         .select(view_rows.alias("view_rows"), group_hash([KEY]), F.array(*map(F.expr, factors)))
         .orderBy(F.desc("view_rows"))
         .take(MAX_SHARED_CUSTOMERS)
@@ -118,19 +119,23 @@ def _large_customers(tables: Mapping[Table, DataFrame]) -> dict[int, list[int]]:
     return {customer: sizes for _, customer, sizes in largest}
 
 
-def _join_in_pieces(tables: Mapping[Table, DataFrame], large: dict[int, list[int]]) -> DataFrame:
+def _join_in_pieces(
+    tables: Mapping[Table, DataFrame], large: dict[int, list[int]], size: int
+) -> DataFrame:
     """Scatter a large customer's rows of their largest table, and copy their other rows along."""
-    size = piece_rows(tables[CUSTOMERS].sparkSession)
     piece_counts = {
-        customer: min(math.ceil(math.prod(sizes) / size), max(sizes), MAX_PIECES)
-        for customer, sizes in large.items()
+        customer: min(math.ceil(math.prod(counts) / size), max(counts), MAX_PIECES)
+        for customer, counts in large.items()
     }
     pieces = by_group(piece_counts, [KEY], otherwise=1)
-    largest = {customer: sizes.index(max(sizes)) for customer, sizes in large.items()}
+    largest = {customer: counts.index(max(counts)) for customer, counts in large.items()}
     scattered_table = by_group(largest, [KEY], otherwise=-1)
     every_piece = F.sequence(F.lit(0), pieces - 1)
 
     view = tables[CUSTOMERS].withColumn(PIECE, F.explode(every_piece))
+    # Spark sizes tasks by their input. A fixed number keeps it from merging pieces that multiply.
+    tasks = int(view.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    view = view.repartition(tasks, KEY, PIECE)
     for position, table in enumerate(CHILD_TABLES):
         own_piece = F.array(F.pmod(F.hash(table.key), pieces))
         placed = F.when(scattered_table == position, own_piece).otherwise(every_piece)

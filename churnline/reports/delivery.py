@@ -7,19 +7,9 @@ from pyspark.sql import functions as F
 
 from churnline.functions.text import digest
 from churnline.model.record import LEAF_TYPES
-from churnline.model.tables import (
-    CHILD_TABLES,
-    CUSTOMERS,
-    MESSAGES,
-    PAYMENTS,
-    PROJECTS,
-    SUPPORT,
-    USAGE,
-    USERS,
-)
+from churnline.model.tables import CUSTOMERS, MESSAGES, PAYMENTS, SUPPORT, USAGE
 from churnline.operators.files import file_values, loadable_files, split_files
-from churnline.operators.foreign_keys import orphans
-from churnline.operators.joins import KeySet, lookup_join, union_all
+from churnline.operators.joins import lookup_join, union_all
 from churnline.operators.records import keyed_records
 from churnline.operators.sequences import Sequences, highest
 from churnline.sources.landing import stored_files
@@ -130,17 +120,3 @@ def daily_load_balance(spark: SparkSession, data: Data) -> DataFrame:
         .agg(*counts)
         .selectExpr("*", f"nullif(concat_ws(',', {empty}), '') AS empty_tables")
     )
-
-
-def check_foreign_keys(spark: SparkSession, data: Data) -> DataFrame:
-    """Child rows whose customer is missing, and projects whose owner is."""
-    store = open_store(spark, data)
-    parents = {table: KeySet(store.read(table).select(table.key)) for table in (CUSTOMERS, USERS)}
-    return union_all(
-        orphans(store.read(table), table, parents[table.foreign_key.parent]).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.key} AS row_id",
-            f"{table.foreign_key.column} AS missing_id",
-        )
-        for table in (*CHILD_TABLES, PROJECTS)
-    )

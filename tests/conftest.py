@@ -14,6 +14,9 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # Many short queries gain nothing from the JVM's optimizing compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    java_options += f" -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
         "local[*]",
         {
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
             # No result may depend on the zone, so the tests use one with an odd offset.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": java_options,
         },
     )
     session.sparkContext.setLogLevel("OFF")

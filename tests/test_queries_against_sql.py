@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 
 import pytest
 
 import churnline
 from churnline.catalog import QUERIES
 from churnline.sql_statements import statement
+from tests.crowded import crowded_tables
 from tests.support import assert_matches_sql, data_folder, physical_plan
 
 SQL_FILES = Path(churnline.__file__).parent.glob("*/sql/*.sql")
@@ -36,11 +38,21 @@ def test_on_sample_data(spark, data_root, name):
     check(spark, name, data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("crowded"), **crowded_tables(Random(3)))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_with_hot_keys_cut_and_no_broadcasts(spark, data_root, as_if_large, name):
     check(spark, name, data_root / "sf0.001")
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_ties_repeats_and_extreme_values(spark, crowded, as_if_large, name):
+    check(spark, name, crowded)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, tmp_path, name):
     check(spark, name, data_folder(tmp_path))

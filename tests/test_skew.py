@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from random import Random
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,9 +15,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     data_folder,
-    message,
     physical_plan,
-    record,
     rows_of,
     settings,
 )
@@ -101,65 +96,3 @@ def test_the_view_shares_out_customers_who_are_large_in_any_table(spark, tmp_pat
     view = QUERIES["churn_analysis"](spark, folder)
     assert PIECE in physical_plan(view)
     assert_matches_sql(view, statement("churn_analysis"), folder)
-
-
-@pytest.fixture(scope="module")
-def crowded_folder(tmp_path_factory) -> str:
-    """Few customers, times and values: full of ties, repeats and long runs."""
-    pick = Random(3).choice
-    ids, plans = [1, 1, 1, 2, 3, None], ["A", "A", "A", "a", "", None]
-    topic = [
-        message(
-            number,
-            record(
-                pick(ids), plan_type=pick(plans), billing_cycle=pick(plans), churn=pick([0, 1, 2])
-            ),
-            minute=pick([0, 0, 0, 10, 10.5, 30]),
-            partition=pick([0, 0, 1]),
-        )
-        | {"topic_offset": pick(range(-130, 260))}
-        for number in range(600)
-    ]
-    children = [
-        {
-            "customer_id": pick(ids),
-            "plan_type": pick(plans),
-            "monthly_charges": pick([1, 2.5, None]),
-            "data_usage_gb": pick([-1, 0, 1, 2, 4, None]),
-            "usage_month": date(2023, 1, 1) + timedelta(days=pick([0, 1, 1, 1, 90, 91, 92, 300])),
-            "churn": pick([True, False, None]),
-        }
-        for _ in range(600)
-    ]
-    return data_folder(
-        tmp_path_factory.mktemp("crowded"),
-        topic_messages=topic,
-        landing_files=[{"file_path": f"{n}.json", "content": record(1)} for n in range(100)],
-        customers=[{"customer_id": 2}],
-        subscriptions=children,
-        usage_data=children,
-        additional_features=children,
-    )
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "check_foreign_keys",
-        "customer_key_conflicts",
-        "incoming_data_drift",
-        "monthly_usage_trend",
-        "plan_history",
-        "plan_migration_matrix",
-        "reconcile_files_with_topic",
-        "remove_replayed_rows",
-        "stream_billing_changes",
-        "stream_churn_transitions",
-        "stream_drop_resends",
-        "topic_partition_audit",
-        "upsert_customers",
-        "usage_drop_alerts",
-    ],
-)
-def test_queries_on_crowded_data(spark, crowded_folder, name):
-    assert_matches_sql(QUERIES[name](spark, crowded_folder), statement(name), crowded_folder)
