@@ -15,7 +15,8 @@ from churnline.workspace import new_run_folder
 
 def publish_customers(store: TableStore, topic: Topic) -> None:
     """Send one nested JSON record per customer, made of their current values."""
-    customers = current_values(store, LEAVES[1:])
+    # Shuffled joins are partitioned like this already; after broadcasts it spreads the encoding.
+    customers = current_values(store, LEAVES[1:]).repartition(KEY)
     topic.publish(customers.select(encode_record().alias("value")), Load())
 
 

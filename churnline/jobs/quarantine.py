@@ -23,7 +23,6 @@ from churnline.workspace import cached, materialize
 
 def quarantine(messages: DataFrame, store: TableStore, load: Load) -> DataFrame:
     """Append the messages that a load would reject to the error table, and return them."""
-    store.create_missing([ERRORS])
     _, rejected = split_rejected(validate_messages(messages))
     rejected = materialize(rejected.select("message_id", REASON, "raw_data"))
     numbered, ids_used = number_rows(rejected, "message_id", store.ids_per_row)
@@ -76,7 +75,9 @@ def _judge(errors: DataFrame) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data: Data) -> DataFrame:
     """Check the whole topic against the table rules, and record each rejected message."""
     store = LayeredStore(open_store(spark, data), new_store(spark, "quarantine"))
-    return quarantine(stored_messages(spark, data), store, Load())
+    store.create_missing([ERRORS])
+    (next_batch,) = store.read(ERRORS).selectExpr("nvl(max(batch_id) + 1, 0)").first()
+    return quarantine(stored_messages(spark, data), store, Load(batch_id=next_batch))
 
 
 def reprocess_quarantine(spark: SparkSession, data: Data) -> DataFrame:

@@ -23,7 +23,7 @@ from churnline.operators.foreign_keys import restrict_delete
 from churnline.operators.joins import KeySet
 from churnline.operators.keys import assign_surrogate_keys, highest_keys, number_rows
 from churnline.storage import Data, LayeredStore, TableStore, new_store, open_store
-from churnline.workspace import cached, materialize
+from churnline.workspace import materialize
 
 # The columns that an insert request gives in its JSON object.
 USER_COLUMNS = ("nombre", "email")
@@ -32,14 +32,14 @@ PROJECT_COLUMNS = ("nombre_proyecto", "descripcion", "fecha_inicio", "fecha_fin"
 
 def insert_users(requests: DataFrame, store: TableStore, load: Load) -> DataFrame:
     """Append the requested users whose email is still free; returns each request's `outcome`."""
-    with cached(_checked_rows(requests, USERS, USER_COLUMNS)) as rows:
-        checked = check_unique(rows, "email", store.read(USERS), "request_id", "email_exists")
-        return _insert(checked, USERS, ["id", *USER_COLUMNS], store, load)
+    rows = _checked_rows(requests, USERS, USER_COLUMNS)
+    checked = check_unique(rows, "email", store.read(USERS), "request_id", "email_exists")
+    return _insert(checked, USERS, ["id", *USER_COLUMNS], store, load)
 
 
 def insert_projects(requests: DataFrame, store: TableStore, load: Load) -> DataFrame:
     """Append the requested projects that meet the table's rules; returns each `outcome`."""
-    rows = materialize(_checked_rows(requests, PROJECTS, PROJECT_COLUMNS))
+    rows = _checked_rows(requests, PROJECTS, PROJECT_COLUMNS)
     owners = KeySet(store.read(USERS).select(USERS.key))
     checked = check_foreign_key(rows, "usuario_id", owners, "request_id", "unknown_user")
     return _insert(checked, PROJECTS, PROJECTS.columns, store, load)
@@ -56,7 +56,8 @@ def _checked_rows(requests: DataFrame, table: Table, columns: Sequence[str]) ->
     """The requested rows in their stored types, each with the first column rule that it breaks."""
     fields = [field for field in table.fields if field.name in columns]
     checked = check_fields(read_new_rows(requests, fields), fields)
-    return checked.withColumns({field.name: F.expr(stored_value(field)) for field in fields})
+    stored = {field.name: F.expr(stored_value(field)) for field in fields}
+    return materialize(checked.withColumns(stored))
 
 
 def _insert(

@@ -98,22 +98,20 @@ def learn_features(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     numbers = [name for name in attributes if name not in flags and name not in texts]
     features: list[Feature] = [Slope(name, f"if({name}, 1D, 0D)") for name in flags]
 
-    shares = ", ".join(map(number, [0.5, *KNOTS]))
-    count, *quantiles = customers.selectExpr(
-        "count(*)", *(f"percentile_approx(double({n}), array({shares}), 1000)" for n in numbers)
-    ).first()
+    quantiles = customers.approxQuantile(numbers, [0.5, *KNOTS], relativeError=0.001)
     for name, found in zip(numbers, quantiles, strict=True):
         median, *knots = found or [0.0]
         if len(knots := sorted(set(knots))) > 1:
             features.append(Curve(name, f"nvl(double({name}), {number(median)})", knots))
 
+    enough = number(customers.count() * MIN_LEVEL_SHARE)
     # In hexadecimal, any text can be written into SQL without escaping.
     spelt = ", ".join(f"'{name}', hex({text})" for name, text in texts.items())
     common = sorted(
         customers.selectExpr(f"stack({len(texts)}, {spelt}) AS (attribute, level)")
         .groupBy("attribute", "level")
         .count()
-        .where(f"level IS NOT NULL AND count >= {number(count * MIN_LEVEL_SHARE)}")
+        .where(f"level IS NOT NULL AND count >= {enough}")
         .collect()
     )
     for name, text in texts.items():

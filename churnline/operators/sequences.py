@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from churnline.operators.skew import group_hash, sample_pieces
+from churnline.operators.skew import MAX_SAMPLE, group_hash, sample_pieces
 
 _SLICE = "_slice"
 _UNCUT = -1
@@ -110,8 +110,7 @@ class Sequences:
         point = F.struct(group.alias("_group"), *self._order)
         points = sample.rows.select(point.alias("point"))
         # Points travel as JSON, so that Spark alone decides how values of any type are ordered.
-        ascending = points.repartition(1).sortWithinPartitions("point")
-        drawn = ascending.select("point._group", F.to_json("point")).collect()
+        drawn = points.orderBy("point").select("point._group", F.to_json("point")).take(MAX_SAMPLE)
         cuts = {
             hashed: [text for _, text in members][sample.per_piece :: sample.per_piece]
             for hashed, members in groupby(drawn, itemgetter(0))

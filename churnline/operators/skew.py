@@ -22,6 +22,7 @@ PIECES_PER_CORE = 4
 # Beyond this many, pieces grow instead of multiplying. That bounds what is collected or broadcast.
 MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 8
+MAX_SAMPLE = 2 * MAX_PIECES * SAMPLES_PER_PIECE
 
 PIECE = "_piece"
 
@@ -54,7 +55,7 @@ def sample_pieces(rows: DataFrame, min_pieces: int = 1) -> PieceSample | None:
     """A sample of bounded size, or None if all of `rows` is a single piece."""
     total = rows.count()
     wanted = min(piece_size(rows.sparkSession, total), total // min_pieces)
-    size = max(wanted, total // MAX_PIECES, 1)
+    size = max(wanted, math.ceil(total / MAX_PIECES), 1)
     if total <= size:
         return None
     per_piece = min(SAMPLES_PER_PIECE, size)
