@@ -5,20 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from churnline.operators.joins import BROADCAST_KEYS_SETTING
-from churnline.operators.skew import PIECE_ROWS_SETTING
 from churnline.session import build_session
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # Many short queries gain nothing from the JVM's optimizing compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    java_options += f" -Dderby.stream.error.file={scratch}/derby.log"
+    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -41,13 +38,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: hot keys are cut and nothing is broadcast."""
-    large = {
-        PIECE_ROWS_SETTING: "16",
-        BROADCAST_KEYS_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -18,11 +18,20 @@ import pyarrow.parquet as pq
 from churnline.model import tables
 from churnline.model.record import GROUP_OF
 from churnline.model.tables import MESSAGES, Table
+from churnline.operators.joins import BROADCAST_KEYS_SETTING
+from churnline.operators.skew import PIECE_ROWS_SETTING
 
 ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, Table)]
 
 START = datetime(2024, 1, 1)
 
+# Make small data take the paths of large data: hot keys are cut and nothing is broadcast.
+AS_IF_LARGE = {
+    PIECE_ROWS_SETTING: "16",
+    BROADCAST_KEYS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

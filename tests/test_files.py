@@ -133,6 +133,13 @@ def test_only_json_files_directly_in_the_folder_are_read(spark, inbox):
     ]
 
 
+def test_a_single_file_can_be_loaded(spark, inbox, topic):
+    (inbox / "a.json").write_text("[1, 2]")
+    (inbox / "b.json").write_text("[3]")
+    file_load.publish_folder(LandingFolder(spark, inbox / "a.json"), topic)
+    assert sent_to(topic) == ["1", "2"]
+
+
 def test_a_line_that_is_not_utf8_fails_alone(spark, inbox, topic):
     (inbox / "a.json").write_bytes('"é"\n'.encode() + b'"\xe9"\n2')
     counts = file_load.publish_folder(LandingFolder(spark, inbox), topic)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -11,7 +12,7 @@ import churnline
 from churnline.catalog import QUERIES
 from churnline.sql_statements import statement
 from tests.crowded import crowded_tables
-from tests.support import assert_matches_sql, data_folder, physical_plan
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, physical_plan, settings
 
 SQL_FILES = Path(churnline.__file__).parent.glob("*/sql/*.sql")
 STATED = sorted(path.stem for path in SQL_FILES if path.stem in QUERIES)
@@ -24,35 +25,30 @@ FREE_COLUMNS = {
     "registry_insert_users": ["id"],
 }
 
+SETTINGS_BY_DATA = {"sf0.01": {}, "sf0.001": AS_IF_LARGE, "crowded": AS_IF_LARGE, "empty": {}}
 
-def check(spark, name: str, folder) -> None:
-    result = QUERIES[name](spark, str(folder))
+
+def check(spark, name: str, folder: str) -> None:
+    result = QUERIES[name](spark, folder)
     assert_matches_sql(result, statement(name), folder, ignoring=FREE_COLUMNS.get(name, []))
     plan = physical_plan(result)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert unwanted not in plan
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
-
-@pytest.fixture(scope="module")
-def crowded(tmp_path_factory) -> str:
-    return data_folder(tmp_path_factory.mktemp("crowded"), **crowded_tables(Random(3)))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_with_hot_keys_cut_and_no_broadcasts(spark, data_root, as_if_large, name):
-    check(spark, name, data_root / "sf0.001")
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_ties_repeats_and_extreme_values(spark, crowded, as_if_large, name):
-    check(spark, name, crowded)
+@pytest.fixture(scope="module", params=SETTINGS_BY_DATA)
+def checks(request, spark, data_root, tmp_path_factory):
+    """The checks of the selected queries on one data set, run side by side to use all cores."""
+    built = {"crowded": crowded_tables(Random(3)), "empty": {}}
+    folder = str(data_root / request.param)
+    if request.param in built:
+        folder = data_folder(tmp_path_factory.mktemp(request.param), **built[request.param])
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [params["name"] for params in selected if params["checks"] == request.param]
+    with settings(spark, SETTINGS_BY_DATA[request.param]), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(check, spark, name, folder) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, data_folder(tmp_path))
+def test_query_equals_its_sql(checks, name):
+    checks[name].result()

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from churnline.jobs.table_load import TableLoader
@@ -164,6 +165,29 @@ def test_a_restart_finishes_the_interrupted_batch(spark, tmp_path, table):
         assert len(set(keys)) == len(keys)
 
 
+def test_retried_tasks_and_lost_caches_change_nothing(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    class ForgetfulStore(ParquetStore):
+        def append(self, table, rows, load):
+            spark.catalog.clearCache()
+            return super().append(table, rows, load)
+
+    values = [(record(number % 3, tenure_months=number),) for number in range(30)]
+    topic, store = FolderTopic(spark, tmp_path / "topic"), ForgetfulStore(spark, tmp_path)
+    topic.publish(unreliable(spark.createDataFrame(values, "value string").coalesce(2)), Load())
+    load_batch(TableLoader(store), unreliable(topic.read()), Load())
+    assert rows_of(rows_per_customer(store)) == [(n, 1, 10, 10, 10, 10, 10) for n in range(3)]
+    loaded = rows_of(store.read(SUBSCRIPTIONS), SUBSCRIPTIONS.key, "tenure_months")
+    assert loaded == list(enumerate(range(30), start=1))
+
+
 def test_a_new_checkpoint_replays_the_topic(spark, tmp_path):
     deliver(tmp_path / "topic", messages([record(1)]))
     store = ParquetStore(spark, tmp_path / "tables")
