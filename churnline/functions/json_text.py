@@ -3,7 +3,7 @@
 JSON here is the standard grammar plus the numbers NaN, Infinity and -Infinity. Spark's readers are
 too forgiving for loading: they ignore whatever follows the first value, and they respell the parts
 they return, so that NaN comes back as the string "NaN" and the string "7" as 7. This module lets
-`from_json` judge the syntax, and takes the parts from the source text itself.
+`from_json` check the syntax, and takes the parts from the source text itself.
 """
 
 from __future__ import annotations

@@ -42,23 +42,23 @@ def reprocess_errors(store: TableStore, destination: TableStore, load: Load) ->
     """
     loader = TableLoader(store)
     errors = store.read(ERRORS)
-    judged = _judge(errors)
-    loadable = judged.where("outcome = 'loaded'")
+    classified = _classify(errors)
+    loadable = classified.where("outcome = 'loaded'")
     firsts = loadable.groupBy(KEY).agg(F.min("id").alias("id"))
     founders = materialize(firsts.join(store.read(CUSTOMERS), KEY, "left_anti"))
 
     name = loadable.selectExpr("hex(nvl(bit_xor(xxhash64(id, content)), 0))").first()[0]
     records = loadable.selectExpr("id AS message_id", *LEAVES, REASON)
     loader.write(records, replace(load, id=f"errors-{name}"))
-    settled = judged.where("outcome IN ('loaded', 'duplicate')")
+    settled = classified.where("outcome IN ('loaded', 'duplicate')")
     destination.write_new({ERRORS: errors.join(settled, "id", "left_anti")})
 
-    return judged.join(founders.selectExpr("id", "true AS founder"), "id", "left").selectExpr(
+    return classified.join(founders.selectExpr("id", "true AS founder"), "id", "left").selectExpr(
         "id", KEY, "outcome", "founder IS TRUE AS new_customer"
     )
 
 
-def _judge(errors: DataFrame) -> DataFrame:
+def _classify(errors: DataFrame) -> DataFrame:
     """Each error's leaves, the digest of its `content` and its `outcome`."""
     records = validate_records(read_records(errors.select("id", "raw_data"), column="raw_data"))
     with cached(records.withColumn("content", digest(F.col("raw_data"))).drop("raw_data")) as rows:

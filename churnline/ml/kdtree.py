@@ -75,8 +75,14 @@ def nearest(points: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.nda
         pair, place = np.nonzero(apart == distances[rows, None])
         found[rows[pair]] = members[pair, place]
 
-    for rows in np.array_split(np.arange(len(queries)), len(queries) // 1024 + 1):
+    for rows in _in_blocks(len(queries), 1_024):
         search(rows, tree.leaf_of(queries[rows]))
         among, leaves = tree.other_leaves_within(queries[rows], distances[rows])
-        search(rows[among], leaves)
+        for pairs in _in_blocks(len(leaves), 8_192):
+            search(rows[among[pairs]], leaves[pairs])
     return found, distances
+
+
+def _in_blocks(count: int, size: int) -> list[np.ndarray]:
+    """The positions up to `count`, in blocks that keep the working arrays small."""
+    return np.array_split(np.arange(count), count // size + 1)

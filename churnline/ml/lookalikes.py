@@ -38,7 +38,9 @@ def nearest_churned_customer(spark: SparkSession, data: Data) -> DataFrame:
     customers = materialize(complete_customers(open_store(spark, data), [*LIKENESS, "churn"]))
     scaled = standardized(customers, LIKENESS)
     # A rotation keeps all distances, and lets a cut pass between customers who share a value.
-    rotation, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(len(_AXES), len(_AXES))))
+    # It is slight, so that the cells' boxes stay tight around the data.
+    tilt = np.random.default_rng(0).normal(scale=1e-3, size=(len(_AXES), len(_AXES)))
+    rotation, _ = np.linalg.qr(np.eye(len(_AXES)) + tilt)
     points = customers.selectExpr(
         KEY, "churn", *(f"{weighted_sum(row, scaled)} AS {x}" for row, x in zip(rotation, _AXES))
     )

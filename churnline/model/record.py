@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 KEY = "customer_id"
 
@@ -69,15 +69,15 @@ def leaf_path(leaf: str) -> str:
     return leaf if leaf == KEY else f"{GROUP_OF[leaf]}.{leaf}"
 
 
-def flat_schema(leaves: Collection[str] = LEAVES) -> str:
+def flat_schema(leaves: Collection[str] = LEAVES, types: Mapping[str, str] = LEAF_TYPES) -> str:
     """DDL of a row that has the given leaves as its columns."""
-    return ", ".join(f"{leaf} {LEAF_TYPES[leaf]}" for leaf in leaves)
+    return ", ".join(f"{leaf} {types[leaf]}" for leaf in leaves)
 
 
-def nested_schema(leaves: Collection[str] = LEAVES) -> str:
+def nested_schema(leaves: Collection[str] = LEAVES, types: Mapping[str, str] = LEAF_TYPES) -> str:
     """DDL of the nested record, cut down to the given leaves."""
-    fields = [flat_schema([KEY])] if KEY in leaves else []
+    fields = [flat_schema([KEY], types)] if KEY in leaves else []
     for group, members in GROUPS.items():
         if wanted := [leaf for leaf in members if leaf in leaves]:
-            fields.append(f"{group} struct<{flat_schema(wanted)}>")
+            fields.append(f"{group} struct<{flat_schema(wanted, types)}>")
     return ", ".join(fields)

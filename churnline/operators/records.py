@@ -14,9 +14,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnline.functions import json_text
+from churnline.functions.exact_record import may_be_respelt, may_mislead, read_exactly
 from churnline.functions.flags import yes_or_no
-from churnline.functions.json_text import CORRUPT, let
+from churnline.functions.json_text import (
+    CORRUPT,
+    begins_with_object,
+    may_misspell_infinity,
+    parse_object,
+)
 from churnline.functions.text import decode_value
 from churnline.model.record import (
     GROUP_OF,
@@ -26,15 +31,10 @@ from churnline.model.record import (
     LEAVES,
     PROFILE_LEAVES,
     YES_NO_LEAVES,
-    flat_schema,
     leaf_path,
     nested_schema,
 )
 
-# How `from_json` spells a fraction, a zero, NaN or a container that it finds in a text leaf. It is
-# looked for in the text leaves of a record, each put behind a line break.
-_RESPELT = r'\n(?:-?[0-9]+[.]|0(?!\S)|[\[{"])'
-
 
 def read_records(
     messages: DataFrame, leaves: Sequence[str] = LEAVES, column: str = "value"
@@ -48,7 +48,7 @@ def read_records(
     strict syntax check, and the very few that Spark may have misread are read member by member.
     """
     kept = [f"`{name}`" for name in messages.columns]
-    quick = json_text.parse_object(decode_value(F.col(column)), nested_schema(leaves))
+    quick = parse_object(decode_value(F.col(column)), nested_schema(leaves))
     flags = ["blank", "malformed", "mistyped"]
     return (
         messages.select("*", quick.alias("_quick"))
@@ -61,9 +61,30 @@ def read_records(
     )
 
 
-def mistyped_leaves(column: str = "value") -> Column:
-    """For a row of `read_records`, the names of the leaves that were lost to a wrong type."""
-    return F.when(F.col("mistyped"), _read_members(column)["mistyped"]).otherwise(F.array())
+def with_mistyped_leaves(records: DataFrame, column: str = "value") -> DataFrame:
+    """Add `mistyped_leaves`, the names of the lost leaves, to records that have all leaves.
+
+    A leaf was lost if it is null although it, or a group that is no object, can be read as text.
+    """
+    text, mistyped = decode_value(F.col(column)), F.col("mistyped")
+    schemas = {
+        "_leaves": nested_schema(types=dict.fromkeys(LEAVES, "string")),
+        "_groups": ", ".join(f"{group} string" for group in GROUPS),
+    }
+    as_text = {name: F.when(mistyped, parse_object(text, ddl)) for name, ddl in schemas.items()}
+
+    def name_if_lost(leaf: str) -> str:
+        lost = f"{leaf} IS NULL AND _leaves.{leaf_path(leaf)} IS NOT NULL"
+        if group := GROUP_OF.get(leaf):
+            lost += f" OR _leaves.{group} IS NULL AND _groups.{group} IS NOT NULL"
+        return f"if({lost}, '{leaf}', NULL)"
+
+    names = (
+        F.when(~mistyped, F.array())
+        .when(may_mislead(text), _exact_reading(column)["mistyped"])
+        .otherwise(F.expr(f"array_compact(array({', '.join(map(name_if_lost, LEAVES))}))"))
+    )
+    return records.withColumns(as_text).withColumn("mistyped_leaves", names).drop(*as_text)
 
 
 def keyed_records(messages: DataFrame, leaves: Sequence[str] = LEAVES) -> DataFrame:
@@ -129,72 +150,17 @@ def _verdict(leaves: Sequence[str]) -> list[str]:
     ]
 
 
-def _may_mislead(text: Column) -> Column:
-    """Whether `from_json` may misread a well-formed record.
-
-    It keeps the earlier value when a name comes again with a wrong type, and it takes the strings
-    "NaN" and "Infinity" for numbers. An escaped ASCII character could hide either.
-    """
-    names = F.regexp_extract_all(text, F.lit(rf'"(\w+)"{json_text.SPACE}:'), 1)
-    repeats_name = F.size(F.array_distinct(names)) < F.size(names)
-    return repeats_name | text.rlike(r'["\\](?:NaN|[+-]?I[Nn][Ff]|u00[2-7])')
-
-
-# The next two are cached because a stream needs the same large expressions for every batch.
+# These large expressions take a second to build, and a stream needs them for every batch.
 @cache
 def _second_look(column: str) -> tuple[Column, Column]:
     """`_malformed`, and `_exact` where the quick reading cannot be trusted."""
     text, suspect = decode_value(F.col(column)), F.col("_suspect")
-    needs_check = suspect | ~F.is_valid_utf8(text) | json_text.may_misspell_infinity(text)
-    malformed = F.when(needs_check, ~json_text.begins_with_object(text)).otherwise(False)
-    misread = F.col("_texts").rlike(_RESPELT) | F.when(suspect, _may_mislead(text))
-    return malformed.alias("_malformed"), F.when(misread, _read_members(column)).alias("_exact")
+    needs_check = suspect | ~F.is_valid_utf8(text) | may_misspell_infinity(text)
+    malformed = F.when(needs_check, ~begins_with_object(text)).otherwise(False)
+    misread = may_be_respelt(F.col("_texts")) | F.when(suspect, may_mislead(text))
+    return malformed.alias("_malformed"), F.when(misread, _exact_reading(column)).alias("_exact")
 
 
 @cache
-def _read_members(column: str) -> Column:
-    """Struct of the `leaves` and the `mistyped` names of a well-formed record."""
-    structs = ", ".join(
-        f"struct('{GROUP_OF.get(leaf, '')}' AS group, '{leaf}' AS name, '{kind}' AS type)"
-        for leaf, kind in LEAF_TYPES.items()
-    )
-    declared = F.expr(f"array({structs})")
-
-    def check_all(root: Column) -> Column:
-        groups = F.transform_values(root, lambda _, value: json_text.object_members(value))
-        return let(groups, lambda maps: F.transform(declared, lambda leaf: check(leaf, root, maps)))
-
-    def check(leaf: Column, root: Column, groups: Column) -> Column:
-        group, name = leaf["group"], leaf["name"]
-        written = F.when(name == KEY, root[name]).otherwise(groups[group][name])
-        around = F.when(name != KEY, root[group])
-        return let(written, lambda value: _check_leaf(name, leaf["type"], value, around))
-
-    def gather(checked: Column) -> Column:
-        cleaned = F.concat(F.lit("{"), F.array_join(checked["member"], ","), F.lit("}"))
-        return F.struct(
-            json_text.parse_object(cleaned, flat_schema()).alias("leaves"),
-            F.filter(checked, lambda leaf: leaf["mistyped"])["name"].alias("mistyped"),
-        )
-
-    members = json_text.object_members(decode_value(F.col(column)))
-    return let(let(members, check_all), gather)
-
-
-def _check_leaf(name: Column, kind: Column, value: Column, group_value: Column) -> Column:
-    """Whether a leaf is mistyped, and else the JSON member from which Spark reads it correctly."""
-    present = value != "null"
-    suits = (
-        F.when(kind == "int", value.try_cast("int").isNotNull())
-        .when(kind == "bigint", value.try_cast("bigint").isNotNull())
-        .when(kind == "double", json_text.json_type(value) == "number")
-        .otherwise(True)
-    )
-    needs_quotes = (kind == "string") & ~value.startswith('"')
-    literal = F.when(needs_quotes, json_text.quote(value)).otherwise(value)
-    bad_group = ~json_text.json_type(group_value).isin("object", "null")
-    return F.struct(
-        name.alias("name"),
-        ((present & ~suits) | bad_group).alias("mistyped"),
-        F.when(present & suits, F.concat(F.lit('"'), name, F.lit('":'), literal)).alias("member"),
-    )
+def _exact_reading(column: str) -> Column:
+    return read_exactly(decode_value(F.col(column)))

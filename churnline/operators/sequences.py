@@ -19,6 +19,7 @@ from churnline.operators.skew import MAX_SAMPLE, group_hash, sample_pieces
 
 _SLICE = "_slice"
 _UNCUT = -1
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,8 @@ class Sequences:
         point = F.struct(group.alias("_group"), *self._order)
         points = sample.rows.select(point.alias("point"))
         # Points travel as JSON, so that Spark alone decides how values of any type are ordered.
-        drawn = points.orderBy("point").select("point._group", F.to_json("point")).take(MAX_SAMPLE)
+        as_json = F.to_json("point", _EXACT_JSON)
+        drawn = points.orderBy("point").select("point._group", as_json).take(MAX_SAMPLE)
         cuts = {
             hashed: [text for _, text in members][sample.per_piece :: sample.per_piece]
             for hashed, members in groupby(drawn, itemgetter(0))
@@ -119,7 +121,8 @@ class Sequences:
         if not hot:
             return None
         texts = [text for hashed in hot for text in cuts[hashed]]
-        literal = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(points.schema[0].dataType))
+        array_type = ArrayType(points.schema["point"].dataType)
+        literal = F.from_json(F.lit(f"[{','.join(texts)}]"), array_type, _EXACT_JSON)
         position = _count_up_to(F.sort_array(literal), len(texts), point)
         return F.when(group.isin(hot), position).otherwise(_UNCUT)
 

@@ -21,7 +21,7 @@ from churnline.model.record import GROUPS, KEY, LEAF_TYPES, LEAVES, YES_NO_LEAVE
 from churnline.model.tables import CUSTOMER_FIELDS, SUBSCRIPTIONS, USAGE
 from churnline.operators.constraints import violations
 from churnline.operators.joins import union_all
-from churnline.operators.records import keyed_records, mistyped_leaves, read_records
+from churnline.operators.records import keyed_records, read_records, with_mistyped_leaves
 from churnline.operators.sequences import Sequences, total
 from churnline.sources.topics import stored_messages
 from churnline.storage import Data, open_store
@@ -40,14 +40,14 @@ def record_field_profile(spark: SparkSession, data: Data) -> DataFrame:
     def unfit(leaf: str) -> str:
         return " OR ".join(violations(CUSTOMER_FIELDS[leaf], LEAF_TYPES[leaf]).values()) or "false"
 
-    # Most records are complete, so few distinct patterns are left to take apart leaf by leaf.
+    # Each record becomes bit masks with one bit per leaf. Most records are complete, so few
+    # distinct patterns are left to take apart leaf by leaf.
     empty = " + ".join(f"if({leaf} IS NULL, {2**i}, 0)" for i, leaf in enumerate(LEAVES))
     too_large = " + ".join(f"if({unfit(leaf)}, {2**i}, 0)" for i, leaf in enumerate(LEAVES))
     patterns = (
-        read_records(stored_messages(spark, data))
+        with_mistyped_leaves(read_records(stored_messages(spark, data)))
         .where("NOT (blank OR malformed)")
-        .select(F.expr(f"{empty} AS empty"), F.expr(f"{too_large} AS too_large"), mistyped_leaves())
-        .toDF("empty", "too_large", "wrong")
+        .selectExpr(f"{empty} AS empty", f"{too_large} AS too_large", "mistyped_leaves AS wrong")
         .groupBy("empty", "too_large", "wrong")
         .count()
     )

@@ -89,13 +89,16 @@ class FolderTopic:
     """A topic kept as Parquet: an export of a Kafka topic, or a link between two jobs.
 
     Newer files must hold higher ids. Gaps in ids and offsets do no harm. `files_per_batch` limits
-    the size of a stream's batches, and publishing takes each load exactly once.
+    the size of a stream's batches, and publishing, by one job at a time, takes each load once.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self.spark = spark
         self.files_per_batch = files_per_batch
         self._location = Location(spark, path)
+        self._loads = LoadFolder(self._location, MESSAGES.schema)
+        self._highest_id = -1
+        self._last_load: Load | None = None
 
     def read(self, extra_columns: str = "") -> DataFrame:
         """`extra_columns` is the DDL of any columns that were published beside `value`."""
@@ -107,11 +110,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         """Each task writes a new topic partition, so ids follow the order of `messages`."""
-        self._location.create_folder()
-        first = self.read().selectExpr("coalesce(max(message_id), -1)").first()[0] >> _ROW_BITS
-        numbered = messages.withColumn(
-            "message_id", F.monotonically_increasing_id() + ((first + 1) << _ROW_BITS)
-        )
+        first_id = self._next_partition() << _ROW_BITS
+        numbered = messages.withColumn("message_id", F.monotonically_increasing_id() + first_id)
         rows = numbered.selectExpr(
             "* EXCEPT (value)",
             f"CAST(shiftright(message_id, {_ROW_BITS}) AS int) AS topic_partition",
@@ -119,7 +119,16 @@ class FolderTopic:
             f"{load.time_sql} AS sent_at",
             "CAST(value AS binary) AS value",
         )
-        LoadFolder(self._location, MESSAGES.schema).append(rows, load)
+        self._loads.append(rows, load)
+        self._last_load = load
+
+    def _next_partition(self) -> int:
+        """Only the first call scans the whole topic; later ones look at the last load."""
+        self._location.create_folder()
+        unseen = self._loads.read(only=self._last_load)
+        (highest,) = unseen.selectExpr("nvl(max(message_id), -1)").first()
+        self._highest_id = max(self._highest_id, highest)
+        return (self._highest_id >> _ROW_BITS) + 1
 
 
 def stored_topic(

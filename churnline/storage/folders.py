@@ -70,9 +70,11 @@ class LoadFolder:
         self.schema = schema
         self.file_format = file_format
 
-    def read(self) -> DataFrame:
-        reader = self.location.spark.read.option("recursiveFileLookup", True)
-        return reader.load(self.location.path, self.file_format, self.schema)
+    def read(self, only: Load | None = None) -> DataFrame:
+        """The rows of all loads, or `only` those of one."""
+        place = self._place_of(only) if only else self.location
+        reader = place.spark.read.option("recursiveFileLookup", True)
+        return reader.load(place.path, self.file_format, self.schema)
 
     def count(self) -> int:
         """The number of loads."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ class JdbcStore(TableStore):
         self.url = url
         self.options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
         self.text_type = text_type
+        self._ledger_lock = Lock()
 
     def exists(self, table: Table) -> bool:
         with self._transaction() as database:
@@ -74,14 +76,16 @@ class JdbcStore(TableStore):
         return rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
 
     def append(self, table: Table, rows: DataFrame, load: Load) -> bool:
-        self.create_missing([FINISHED_LOADS])
+        with self._ledger_lock:
+            self.create_missing([FINISHED_LOADS])
         load_key = f"{table.name}/{load.id}"
         with self._transaction() as database:
             finished = f'SELECT count(*) FROM {FINISHED_LOADS.name} WHERE "load_key" = ?'
             if database.numbers(finished, load_key) != [0]:
                 return False
         columns = ", ".join(f'"{name}"' for name in table.columns)
-        with self._staged(table, rows) as staging, self._transaction() as database:
+        staged = self._staged(table, rows.selectExpr(*map(_without_nul, table.fields)))
+        with staged as staging, self._transaction() as database:
             database.run(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}")
             database.run(f"INSERT INTO {FINISHED_LOADS.name} VALUES (?)", load_key)
         return True
@@ -96,7 +100,7 @@ class JdbcStore(TableStore):
         for _ in range(STAGING_ATTEMPTS):
             staging = f"staging_{uuid4().hex}"
             try:
-                rows.select(*table.columns).write.jdbc(self.url, staging, properties=self.options)
+                rows.write.jdbc(self.url, staging, properties=self.options)
                 with self._transaction() as database:
                     staged, keys = database.numbers(
                         f'SELECT count(*), count(DISTINCT "{table.key}") FROM {staging}'
@@ -160,6 +164,13 @@ class _Transaction:
         return statement
 
 
+def _without_nul(field: Field) -> str:
+    """SQL that puts U+FFFD for U+0000 in text. PostgreSQL would refuse the whole load over one."""
+    if field.type != "string":
+        return field.name
+    return f"replace({field.name}, char(0), '\N{REPLACEMENT CHARACTER}') AS {field.name}"
+
+
 def create_table_sql(table: Table, text_type: str = "TEXT") -> str:
     """Standard `CREATE TABLE` with the declared types, keys and defaults."""
 

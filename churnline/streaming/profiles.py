@@ -28,9 +28,9 @@ def start_profile_export(
     the checkpoint at the earliest message; earlier generations no longer count and may be deleted.
     """
     messages = topic.read_stream()
-    folder = Location(messages.sparkSession, output)
-    generations = folder.generations()
-    generation = generations[0] + afresh if generations else 0
+    folder, progress = (Location(messages.sparkSession, path) for path in (output, checkpoint))
+    used = [*folder.generations(), *progress.generations()]
+    generation = max(used, default=-1) + 1 if afresh else max(used, default=0)
     lines = _lines(folder, generation)
     lines.location.create_folder()
 
@@ -38,8 +38,7 @@ def start_profile_export(
         if not batch.isEmpty():
             lines.append(flat_profiles(batch), load)
 
-    progress = Location(messages.sparkSession, checkpoint).generation(generation)
-    return start_batches(messages, write, progress.path, interval)
+    return start_batches(messages, write, progress.generation(generation).path, interval)
 
 
 def read_profiles(spark: SparkSession, output: str) -> DataFrame:

@@ -171,6 +171,16 @@ def test_large_line_files_are_shared_among_tasks(spark, inbox, topic):
     )
 
 
+def test_large_line_files_and_subfolders_are_never_read_whole(spark, inbox, topic):
+    (inbox / "archive").mkdir()
+    for name in ("lines.json", "archive/lines.json"):
+        (inbox / name).write_text("{}\n" * 100)
+    (inbox / "small.json").write_text("[1]")
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
+        counts = file_load.publish_folder(LandingFolder(spark, inbox), topic, whole_file_bytes=50)
+    assert rows_of(counts, "file_path", "sent") == [("lines.json", 100), ("small.json", 1)]
+
+
 def test_an_empty_folder_is_reported_and_a_missing_one_raises(spark, inbox, topic):
     total = file_load.log_total(file_load.publish_folder(LandingFolder(spark, inbox), topic))
     assert (total.files, total.sent, total.outcome) == (0, 0, "empty")

@@ -18,7 +18,7 @@ from churnline.operators.normalize import (
     validate_messages,
     with_stored_values,
 )
-from churnline.operators.records import keyed_records, mistyped_leaves, read_records
+from churnline.operators.records import keyed_records, read_records, with_mistyped_leaves
 from churnline.reports.quality import record_field_profile, schema_drift_report
 from churnline.sql_statements import statement
 from tests import brute_force
@@ -56,8 +56,8 @@ def test_records_equal_brute_force(spark, odd_messages, leaves):
 
 def test_mistyped_leaves_are_named(spark):
     values = [record(1, age="7", churn=1), '{"payments": []}', record(1), "oops"]
-    read = read_records(frame(spark, MESSAGES, messages(values)))
-    assert [names for _, names in rows_of(read.select("message_id", mistyped_leaves()))] == [
+    read = with_mistyped_leaves(read_records(frame(spark, MESSAGES, messages(values))))
+    assert [names for _, names in rows_of(read, "message_id", "mistyped_leaves")] == [
         ["age"],
         ["payment_method", "payment_failures", "discount_applied"],
         [],

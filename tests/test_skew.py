@@ -29,7 +29,8 @@ def facts(spark):
     return spark.range(3000).selectExpr(
         "id",
         "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id DIV 9 END AS key",
-        "if(id % 3 = 0, 0, hash(id) % 50) AS time",
+        """TIMESTAMP_NTZ '2024-01-01 00:00:00.123456'
+           + if(id % 3 = 0, 0, hash(id) % 50) * INTERVAL 1 SECOND AS time""",
         "nullif(hash(id, 1) % 100, 5) AS amount",
     )
 

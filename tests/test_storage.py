@@ -93,6 +93,11 @@ def test_a_database_and_a_folder_get_the_same_load(spark, tmp_path, database):
     assert own_view.count() == 2**5 + 1
 
 
+def test_text_sent_to_a_database_holds_no_nul(spark, database):
+    database.write_new({CUSTOMERS: frame(spark, CUSTOMERS, [{"gender": "a\0b"}])})
+    assert rows_of(database.read(CUSTOMERS), "gender") == [("a\N{REPLACEMENT CHARACTER}b",)]
+
+
 def test_the_database_enforces_its_keys_on_a_whole_load(spark, database):
     create_schema(database)
     rows = frame(spark, PAYMENTS, [{"customer_id": None}, {"customer_id": 404}])

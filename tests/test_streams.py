@@ -117,10 +117,10 @@ def test_scoring_keeps_its_model_across_restarts(spark, data_root, tmp_path, mon
 
 
 def test_profiles_resume_or_start_afresh(spark, tmp_path):
-    def export(afresh: bool) -> list[str]:
-        job = (FolderTopic(spark, tmp_path / "topic"), tmp_path / "out", tmp_path / "checkpoint")
+    def export(afresh: bool, output: Path = tmp_path / "out") -> list[str]:
+        job = (FolderTopic(spark, tmp_path / "topic"), output, tmp_path / "checkpoint")
         profiles.start_profile_export(*job, UNTIL_CAUGHT_UP, afresh).awaitTermination()
-        files = profiles.read_profiles(spark, tmp_path / "out").inputFiles()
+        files = profiles.read_profiles(spark, output).inputFiles()
         return [line for (line,) in rows_of(spark.read.text(files))]
 
     deliver(tmp_path / "topic", [])
@@ -132,6 +132,7 @@ def test_profiles_resume_or_start_afresh(spark, tmp_path):
     both = ['{"customer_id":1,"churn":2}', "{}"]
     assert [export(afresh) for afresh in (False, True, False)] == [both] * 3
     assert Location(spark, tmp_path / "out").generations() == [1, 0]
+    assert export(afresh=True, output=tmp_path / "elsewhere") == both
 
 
 def test_a_gap_of_exactly_ten_minutes_continues_a_run(spark, tmp_path):
