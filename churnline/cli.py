@@ -6,8 +6,10 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from churnline.catalog import QUERIES
 from churnline.jobs import chains, export, file_load, maintenance, quarantine, registry, schema
@@ -18,7 +20,8 @@ from churnline.session import build_session
 from churnline.sources.landing import LandingFolder
 from churnline.sources.topics import FolderTopic, KafkaTopic, Topic
 from churnline.storage import JdbcStore, LayeredStore, ParquetStore, TableStore
-from churnline.streaming import alerts, live_analysis, monitors, profiles, resends, scoring
+from churnline.streaming import alerts, monitors, profiles, resends, scoring
+from churnline.streaming.live_analysis import read_live_analysis, start_live_analysis
 from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP
 from churnline.streaming.tables import start_table_load
 from churnline.streaming.watch_folder import start_folder_watch
@@ -26,17 +29,24 @@ from churnline.streaming.watch_folder import start_folder_watch
 # Read from the environment so that it shows in no process list.
 PASSWORD_VARIABLE = "CHURNLINE_DB_PASSWORD"
 
-TOPIC_STREAMS = {
-    "hourly-churn": monitors.HOURLY_CHURN.start,
-    "quality": monitors.QUALITY.start,
-    "traffic": monitors.TRAFFIC.start,
-    "drop-resends": resends.start_resend_filter,
-}
-TOPIC_AND_TABLE_STREAMS = {
-    "live-analysis": live_analysis.start_live_analysis,
-    "churn-transitions": alerts.start_churn_transitions,
-    "billing-changes": alerts.start_billing_changes,
-    "scoring": scoring.start_scoring,
+
+class Stream(NamedTuple):
+    """How a stream is started and how its output is read."""
+
+    start: Callable[..., StreamingQuery]
+    read: Callable[[SparkSession, str], DataFrame]
+    needs_tables: bool = False
+
+
+STREAMS = {
+    "hourly-churn": Stream(monitors.HOURLY_CHURN.start, monitors.HOURLY_CHURN.read),
+    "quality": Stream(monitors.QUALITY.start, monitors.QUALITY.read),
+    "load-runs": Stream(monitors.TRAFFIC.start, monitors.read_load_runs),
+    "drop-resends": Stream(resends.start_resend_filter, resends.read_kept),
+    "live-analysis": Stream(start_live_analysis, read_live_analysis, needs_tables=True),
+    "transitions": Stream(alerts.start_transitions, alerts.read_transitions, needs_tables=True),
+    "billing": Stream(alerts.start_billing_changes, alerts.read_billing_changes, needs_tables=True),
+    "scoring": Stream(scoring.start_scoring, scoring.read_scores, needs_tables=True),
 }
 
 
@@ -83,11 +93,15 @@ def export_profiles(spark: SparkSession, options: Namespace) -> None:
 
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Run a monitor, filter or alert on a topic."""
-    sources = [_topic(spark, options)]
-    if options.stream in TOPIC_AND_TABLE_STREAMS:
+    stream, sources = STREAMS[options.stream], [_topic(spark, options)]
+    if stream.needs_tables:
         sources.append(_tables(spark, options))
-    start = (TOPIC_STREAMS | TOPIC_AND_TABLE_STREAMS)[options.stream]
-    start(*sources, options.output, *_pace(options)).awaitTermination()
+    stream.start(*sources, options.output, *_pace(options)).awaitTermination()
+
+
+def show(spark: SparkSession, options: Namespace) -> None:
+    """Read what a followed stream has found so far."""
+    _present(STREAMS[options.stream].read(spark, options.output), options)
 
 
 def build_analysis(spark: SparkSession, options: Namespace) -> None:
@@ -210,7 +224,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument(
         "--until-caught-up", dest="interval", action="store_const", const=UNTIL_CAUGHT_UP
     )
-    output.add_argument("--output", required=True, help="folder to write to")
+    output.add_argument("--output", required=True, help="the folder that the job writes to")
     result.add_argument("--result", help="write the result to this Parquet folder; else show it")
 
     parser = ArgumentParser(prog="churnline", description=__doc__)
@@ -234,9 +248,8 @@ def _parser() -> ArgumentParser:
     add(export_profiles, topic, output, stream).add_argument(
         "--afresh", action="store_true", help="rebuild from the earliest message; else resume"
     )
-    add(follow, topic, tables, output, stream).add_argument(
-        "stream", choices=[*TOPIC_STREAMS, *TOPIC_AND_TABLE_STREAMS]
-    )
+    add(follow, topic, tables, output, stream).add_argument("stream", choices=STREAMS)
+    add(show, output, result).add_argument("stream", choices=STREAMS)
     add(build_analysis, files, output, result)
     add(create_schema, tables)
     add(export_customers, tables, topic)

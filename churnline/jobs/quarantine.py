@@ -14,7 +14,7 @@ from churnline.model.record import KEY, LEAVES
 from churnline.model.tables import CUSTOMERS, ERRORS
 from churnline.operators.constraints import REASON, conform_to_table, split_rejected
 from churnline.operators.keys import assign_surrogate_keys, highest_keys, number_rows
-from churnline.operators.normalize import validate_messages, validate_records
+from churnline.operators.normalize import validate_messages, validate_records, with_stored_values
 from churnline.operators.records import read_records
 from churnline.sources.topics import stored_messages
 from churnline.storage import Data, LayeredStore, TableStore, new_store, open_store
@@ -48,7 +48,7 @@ def reprocess_errors(store: TableStore, destination: TableStore, load: Load) ->
     founders = materialize(firsts.join(store.read(CUSTOMERS), KEY, "left_anti"))
 
     name = loadable.selectExpr("hex(nvl(bit_xor(xxhash64(id, content)), 0))").first()[0]
-    records = loadable.selectExpr("id AS message_id", *LEAVES, REASON)
+    records = with_stored_values(loadable.selectExpr("id AS message_id", *LEAVES, REASON))
     loader.write(records, replace(load, id=f"errors-{name}"))
     settled = classified.where("outcome IN ('loaded', 'duplicate')")
     destination.write_new({ERRORS: errors.join(settled, "id", "left_anti")})

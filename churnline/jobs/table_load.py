@@ -19,7 +19,7 @@ from churnline.operators.keys import (
     insert_if_absent,
     number_rows,
 )
-from churnline.operators.normalize import validate_messages, with_stored_flags
+from churnline.operators.normalize import validate_messages, with_stored_values
 from churnline.operators.records import drop_null_keys
 from churnline.operators.skew import in_few_partitions
 from churnline.storage import TableStore
@@ -54,8 +54,9 @@ class TableLoader:
         self._last_keys = highest_keys(store, [*CHILD_TABLES, ERRORS])
 
     def check(self, messages: DataFrame) -> DataFrame:
-        """Parse and validate rows with `message_id` and `value`, from a table or a stream."""
-        return validate_messages(messages.select("message_id", "value"), self._keep_keyless)
+        """Parse, validate and convert rows with `message_id` and `value`; works on streams too."""
+        checked = validate_messages(messages.select("message_id", "value"), self._keep_keyless)
+        return with_stored_values(checked)
 
     def write(self, checked: DataFrame, load: Load) -> LoadReport:
         """Store the rows from `check`. They are read and parsed once for all seven tables."""
@@ -71,7 +72,7 @@ class TableLoader:
         self._last_keys = {table: key + ids_used for table, key in last_keys.items()}
 
         accepted, rejected = split_rejected(numbered)
-        offered = dict.fromkeys(CHILD_TABLES, (with_stored_flags(accepted), parsed - failed))
+        offered = dict.fromkeys(CHILD_TABLES, (accepted, parsed - failed))
         offered[ERRORS] = (rejected.withColumn("batch_id", F.lit(load.batch_id)), failed)
 
         def add_rows(table: Table) -> tuple[str, int]:

@@ -50,15 +50,11 @@ def accepted_records(messages: DataFrame) -> DataFrame:
     return split_rejected(validate_records(read_records(messages)))[0]
 
 
-def with_stored_flags(records: DataFrame) -> DataFrame:
-    """Turn the Yes/No, churn and discount leaves into booleans."""
-    flags = [leaf for leaf in records.columns if leaf in STORED_FLAGS]
-    return records.withColumns({leaf: STORED_FLAGS[leaf](F.col(leaf)) for leaf in flags})
-
-
 def with_stored_values(records: DataFrame) -> DataFrame:
-    """Convert every leaf of accepted records to the type of its stored column."""
-    return with_stored_flags(records).selectExpr(
+    """Convert every leaf to the type of its stored column; flags become booleans."""
+    leaves = [name for name in records.columns if name in STORED_FLAGS]
+    flags = {leaf: STORED_FLAGS[leaf](F.col(leaf)) for leaf in leaves}
+    return records.withColumns(flags).selectExpr(
         *(
             f"{stored_value(CUSTOMER_FIELDS[name])} AS {name}" if name in LEAVES else name
             for name in records.columns

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets longer methods, which the models' expressions can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of the table load nearly fills the default cache of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,14 +22,12 @@ from churnline.streaming.keyed_table import KeyedTable
 from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_batches
 from churnline.workspace import cached, new_run_folder
 
-
-def transition_events(spark: SparkSession, output: str) -> LoadFolder:
-    """The events that `start_churn_transitions` writes."""
-    schema = "message_id bigint, customer_id bigint, sent_at timestamp_ntz, transition string"
-    return LoadFolder(Location(spark, output) / "events", schema)
+TRANSITION = "message_id bigint, customer_id bigint, sent_at timestamp_ntz, transition string"
+BILLING_CHANGE = f"""message_id bigint, customer_id bigint, stored_plan string, new_plan string,
+    stored_charges {AMOUNT}, new_charges {AMOUNT}, charge_change decimal(11,2)"""
 
 
-def start_churn_transitions(
+def start_transitions(
     topic: Topic,
     store: TableStore,
     output: str,
@@ -41,7 +39,7 @@ def start_churn_transitions(
     A status starts as the customer's stored churn, and follows their messages in order of arrival.
     It is kept in a table, because per-key state would give a hot customer to a single task.
     """
-    events = transition_events(store.spark, output)
+    events = _events(store.spark, output, TRANSITION)
     events.location.create_folder()
     statuses = KeyedTable(
         Location(store.spark, output) / "statuses",
@@ -79,13 +77,6 @@ def _transitions(reports: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def billing_events(spark: SparkSession, output: str) -> LoadFolder:
-    """The events that `start_billing_changes` writes."""
-    schema = f"""message_id bigint, customer_id bigint, stored_plan string, new_plan string,
-                 stored_charges {AMOUNT}, new_charges {AMOUNT}, charge_change decimal(11,2)"""
-    return LoadFolder(Location(spark, output) / "events", schema)
-
-
 def start_billing_changes(
     topic: Topic,
     store: TableStore,
@@ -97,7 +88,7 @@ def start_billing_changes(
 
     The subscriptions are taken as they were at the first start. A null differs from nothing.
     """
-    events = billing_events(store.spark, output)
+    events = _events(store.spark, output, BILLING_CHANGE)
     events.location.create_folder()
     baseline = LoadFolder(
         Location(store.spark, output) / "baseline",
@@ -128,13 +119,27 @@ def start_billing_changes(
     return start_batches(offers, raise_events, checkpoint, interval)
 
 
+def read_transitions(spark: SparkSession, output: str) -> DataFrame:
+    """The events that `start_transitions` has written."""
+    return _events(spark, output, TRANSITION).read()
+
+
+def read_billing_changes(spark: SparkSession, output: str) -> DataFrame:
+    """The events that `start_billing_changes` has written."""
+    return _events(spark, output, BILLING_CHANGE).read()
+
+
+def _events(spark: SparkSession, output: str, schema: str) -> LoadFolder:
+    return LoadFolder(Location(spark, output) / "events", schema)
+
+
 def stream_churn_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of a data folder's topic which show that a customer left or came back."""
     run = new_run_folder(spark, "transitions")
     topic, store = stored_topic(spark, folder), open_store(spark, folder)
-    query = start_churn_transitions(topic, store, run, f"{run}/checkpoint", UNTIL_CAUGHT_UP)
+    query = start_transitions(topic, store, run, f"{run}/checkpoint", UNTIL_CAUGHT_UP)
     query.awaitTermination()
-    return transition_events(spark, run).read()
+    return read_transitions(spark, run)
 
 
 def stream_billing_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,4 +148,4 @@ def stream_billing_changes(spark: SparkSession, folder: str) -> DataFrame:
     topic, store = stored_topic(spark, folder), open_store(spark, folder)
     query = start_billing_changes(topic, store, run, f"{run}/checkpoint", UNTIL_CAUGHT_UP)
     query.awaitTermination()
-    return billing_events(spark, run).read()
+    return read_billing_changes(spark, run)

@@ -150,6 +150,11 @@ TRAFFIC = Monitor(
 )
 
 
+def read_load_runs(spark: SparkSession, output: str) -> DataFrame:
+    """The runs in the output of the `TRAFFIC` monitor."""
+    return join_slots(TRAFFIC.read(spark, output))
+
+
 def stream_hourly_churn(spark: SparkSession, folder: str) -> DataFrame:
     """The share of messages that report churn, per hour and plan."""
     return HOURLY_CHURN.catch_up(spark, folder)

@@ -42,10 +42,15 @@ def start_resend_filter(
     return start_batches(digested, keep_new, checkpoint, interval)
 
 
+def read_kept(spark: SparkSession, output: str) -> DataFrame:
+    """The id, time and customer of each kept message."""
+    kept = FolderTopic(spark, output).read()
+    return read_records(kept, [KEY]).select("message_id", "sent_at", KEY)
+
+
 def stream_drop_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Filter a data folder's topic, and list the kept messages with their customers."""
     run = new_run_folder(spark, "resends")
     topic, output = stored_topic(spark, folder), f"{run}/kept"
     start_resend_filter(topic, output, f"{run}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
-    kept = FolderTopic(spark, output).read()
-    return read_records(kept, [KEY]).select("message_id", "sent_at", KEY)
+    return read_kept(spark, output)

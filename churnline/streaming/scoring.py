@@ -22,12 +22,6 @@ from churnline.workspace import new_run_folder
 _SHOWN = ("message_id", KEY, "reported_churn")
 
 
-def message_scores(spark: SparkSession, output: str) -> LoadFolder:
-    """The scores that `start_scoring` writes."""
-    schema = "message_id bigint, customer_id bigint, reported_churn boolean, risk double"
-    return LoadFolder(Location(spark, output) / "scores", schema)
-
-
 def model_inputs(messages: DataFrame) -> DataFrame:
     """The accepted messages, converted like the stored rows from which the model learns."""
     reported = reported_churn(F.col("churn"))
@@ -36,6 +30,7 @@ def model_inputs(messages: DataFrame) -> DataFrame:
 
 
 def score(inputs: DataFrame, model: LogisticModel) -> DataFrame:
+    """The `risk` of each row of `model_inputs`."""
     return inputs.select(*_SHOWN, model.probability().alias("risk"))
 
 
@@ -48,7 +43,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each batch's scores. The model is learned at the first start and kept in `output`."""
     model = _kept_model(store, Location(store.spark, output) / "model")
-    scores = message_scores(store.spark, output)
+    scores = _scores(store.spark, output)
     scores.location.create_folder()
 
     def append_scores(inputs: DataFrame, load: Load) -> None:
@@ -57,6 +52,16 @@ def start_scoring(
     return start_batches(model_inputs(topic.read_stream()), append_scores, checkpoint, interval)
 
 
+def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The scores that `start_scoring` has written."""
+    return _scores(spark, output).read()
+
+
+def _scores(spark: SparkSession, output: str) -> LoadFolder:
+    schema = "message_id bigint, customer_id bigint, reported_churn boolean, risk double"
+    return LoadFolder(Location(spark, output) / "scores", schema)
+
+
 def _kept_model(store: TableStore, location: Location) -> LogisticModel:
     saved, load = LoadFolder(location, "value string", "text"), Load(id="start")
     if saved.has(load):
@@ -71,4 +76,4 @@ def stream_churn_scoring(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "scoring")
     topic, store = stored_topic(spark, folder), open_store(spark, folder)
     start_scoring(topic, store, run, f"{run}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
-    return message_scores(spark, run).read()
+    return read_scores(spark, run)

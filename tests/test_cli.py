@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from uuid import uuid4
 
 import pytest
 
@@ -10,10 +11,9 @@ from churnline.cli import main
 from churnline.model.record import KEY
 from churnline.model.tables import CUSTOMERS, ERRORS, PAYMENTS, USERS
 from churnline.sources.topics import FolderTopic
-from churnline.storage import ParquetStore
-from churnline.streaming.alerts import transition_events
+from churnline.storage import ParquetStore, open_store
 from churnline.streaming.profiles import read_profiles
-from tests.support import data_folder, record, rows_of
+from tests.support import data_folder, deliver, messages, record, rows_of
 
 
 @pytest.fixture
@@ -30,11 +30,12 @@ def test_from_files_to_reports(spark, tmp_path, run):
     for command in [
         "load-tables --tables ~/data --checkpoint ~/load",
         "export-profiles --output ~/profiles --checkpoint ~/export",
-        "follow churn-transitions --tables ~/data --output ~/alerts --checkpoint ~/follow",
+        "follow transitions --tables ~/data --output ~/alerts --checkpoint ~/follow",
     ]:
         assert run(f"{command} {topic} --until-caught-up") == 0
     for command in [
         "query churn_analysis_current --data ~/data --result ~/current",
+        "show transitions --output ~/alerts --result ~/events",
         "remove-copies --tables ~/data --destination ~/clean",
         f"merge-customers {topic} --tables ~/data --destination ~/clean",
         "reprocess-errors --tables ~/data --destination ~/clean",
@@ -45,13 +46,24 @@ def test_from_files_to_reports(spark, tmp_path, run):
 
     assert rows_of(spark.read.parquet(f"{tmp_path}/current"), KEY, "churn") == [(1, False)]
     assert read_profiles(spark, tmp_path / "profiles").count() == 3
-    events = transition_events(spark, tmp_path / "alerts").read()
+    events = spark.read.parquet(f"{tmp_path}/events")
     assert [row[-1] for row in rows_of(events)] == ["churned", "returned"]
     copy = ParquetStore(spark, tmp_path / "copy")
     assert [copy.read(table).count() for table in (CUSTOMERS, PAYMENTS, ERRORS)] == [1, 1, 1]
     assert FolderTopic(spark, tmp_path / "exported").read().count() == 1
 
 
+def test_a_topic_is_streamed_into_a_database(spark, tmp_path, run):
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    database = f"--tables {url} --text-type CLOB --jdbc-option batchsize=2"
+    assert run(f"create-schema {database}") == 0
+    for first_id in (10, 500):
+        deliver(tmp_path / "in", messages([record(1), record(first_id)], first_id))
+        assert run(f"load-tables --topic ~/in {database} --checkpoint ~/c --until-caught-up") == 0
+    payments = open_store(spark, url).read(PAYMENTS)
+    assert rows_of(payments, PAYMENTS.key, KEY) == [(1, 1), (2, 10), (3, 1), (4, 500)]
+
+
 def test_a_refused_line_fails_the_load_but_not_the_other_lines(spark, tmp_path, run):
     (tmp_path / "a.json").write_text("1\noops\n2")
     assert run("load-files --input ~ --topic ~/values --result ~/report") == 1

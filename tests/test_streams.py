@@ -8,14 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from churnline.cli import STREAMS, Stream
 from churnline.model.load import Load
-from churnline.model.record import KEY
-from churnline.operators.records import read_records
 from churnline.sources.topics import FolderTopic
 from churnline.sql_statements import statement
 from churnline.storage import ParquetStore
 from churnline.storage.folders import LoadFolder, Location
-from churnline.streaming import alerts, live_analysis, monitors, profiles, resends, scoring
+from churnline.streaming import monitors, profiles, scoring
 from churnline.streaming.keyed_table import KeyedTable
 from churnline.streaming.runner import UNTIL_CAUGHT_UP
 from tests.support import (
@@ -29,44 +28,21 @@ from tests.support import (
     rows_of,
 )
 
-
-def ignoring_tables(start):
-    return lambda topic, _, *rest: start(topic, *rest)
-
-
-def kept_messages(spark, output):
-    return read_records(FolderTopic(spark, output).read()).select("message_id", "sent_at", KEY)
-
-
-# How each stream is started, and how its output is read.
-STREAMS = {
-    "stream_to_json": (ignoring_tables(profiles.start_profile_export), profiles.read_profiles),
-    "stream_drop_resends": (ignoring_tables(resends.start_resend_filter), kept_messages),
-    "stream_hourly_churn": (
-        ignoring_tables(monitors.HOURLY_CHURN.start),
-        monitors.HOURLY_CHURN.read,
-    ),
-    "stream_quality_monitor": (ignoring_tables(monitors.QUALITY.start), monitors.QUALITY.read),
-    "stream_load_runs": (
-        ignoring_tables(monitors.TRAFFIC.start),
-        lambda *place: monitors.join_slots(monitors.TRAFFIC.read(*place)),
-    ),
-    "stream_refresh_churn_analysis": (
-        live_analysis.start_live_analysis,
-        live_analysis.read_live_analysis,
-    ),
-    "stream_churn_transitions": (
-        alerts.start_churn_transitions,
-        lambda *place: alerts.transition_events(*place).read(),
-    ),
-    "stream_billing_changes": (
-        alerts.start_billing_changes,
-        lambda *place: alerts.billing_events(*place).read(),
-    ),
+# The SQL statement of what each stream must end up with.
+EXPECTED = {
+    "hourly-churn": "stream_hourly_churn",
+    "quality": "stream_quality_monitor",
+    "load-runs": "stream_load_runs",
+    "drop-resends": "stream_drop_resends",
+    "live-analysis": "stream_refresh_churn_analysis",
+    "transitions": "stream_churn_transitions",
+    "billing": "stream_billing_changes",
+    "profiles": "stream_to_json",
 }
+ALL_STREAMS = STREAMS | {"profiles": Stream(profiles.start_profile_export, profiles.read_profiles)}
 
 
-def run_roughly(spark, start, folder: Path, tmp_path: Path, monkeypatch) -> str:
+def run_roughly(spark, stream: Stream, folder: Path, tmp_path: Path, monkeypatch) -> str:
     """Run a stream in three batches, crashing it after each write of the second one."""
     rows = pq.read_table(folder / "topic_messages.parquet").sort_by("message_id").to_pylist()
     for part in (rows[:200], rows[200:400], rows[400:]):
@@ -82,9 +58,10 @@ def run_roughly(spark, start, folder: Path, tmp_path: Path, monkeypatch) -> str:
     monkeypatch.setattr(LoadFolder, "append", append_and_crash)
     topic = FolderTopic(spark, tmp_path / "topic", files_per_batch=1)
     places = (str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    sources = [topic, ParquetStore(spark, folder)] if stream.needs_tables else [topic]
     for crashes in range(4):
         try:
-            start(topic, ParquetStore(spark, folder), *places, UNTIL_CAUGHT_UP).awaitTermination()
+            stream.start(*sources, *places, UNTIL_CAUGHT_UP).awaitTermination()
         except StreamingQueryException as failure:
             assert "power cut" in str(failure)
         else:
@@ -93,12 +70,11 @@ def run_roughly(spark, start, folder: Path, tmp_path: Path, monkeypatch) -> str:
     raise AssertionError("The stream never got past its second batch")
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", EXPECTED)
 def test_crashes_and_batches_change_nothing(spark, data_root, tmp_path, monkeypatch, name):
-    start, read = STREAMS[name]
-    folder = data_root / "sf0.001"
-    output = run_roughly(spark, start, folder, tmp_path, monkeypatch)
-    assert_matches_sql(read(spark, output), statement(name), folder)
+    stream, folder = ALL_STREAMS[name], data_root / "sf0.001"
+    output = run_roughly(spark, stream, folder, tmp_path, monkeypatch)
+    assert_matches_sql(stream.read(spark, output), statement(EXPECTED[name]), folder)
 
 
 def test_scoring_keeps_its_model_across_restarts(spark, data_root, tmp_path, monkeypatch):
@@ -109,11 +85,11 @@ def test_scoring_keeps_its_model_across_restarts(spark, data_root, tmp_path, mon
         return learned[-1]
 
     monkeypatch.setattr(scoring, "learn_churn", learn_and_remember)
-    output = run_roughly(spark, scoring.start_scoring, folder, tmp_path, monkeypatch)
+    output = run_roughly(spark, STREAMS["scoring"], folder, tmp_path, monkeypatch)
     (model,) = learned
     inputs = scoring.model_inputs(FolderTopic(spark, tmp_path / "topic").read())
     at_once = scoring.score(inputs, model)
-    assert_same_rows(rows_of(scoring.message_scores(spark, output).read()), rows_of(at_once))
+    assert_same_rows(rows_of(scoring.read_scores(spark, output)), rows_of(at_once))
 
 
 def test_profiles_resume_or_start_afresh(spark, tmp_path):
