@@ -107,19 +107,23 @@ def object_members(text: Column) -> Column:
     Of a name given twice, the last counts. Any other JSON value gives an empty map.
     """
 
-    def first_of_each_name(members: Column) -> Column:
-        return F.map_from_entries(
-            F.filter(members, lambda m, i: F.array_position(members["name"], m["name"]) == i + 1)
-        )
-
-    last_to_first = F.transform(
-        F.reverse(F.regexp_extract_all(text, F.lit(_MEMBER), 1)),
-        lambda member: F.struct(
+    def last_of_each_name(by_name: Column) -> Column:
+        def is_last(member: Column, i: Column) -> Column:
+            name = member["name"]
+            return name.isNotNull() & ~name.eqNullSafe(F.get(by_name, i + 1)["name"])
+
+        kept = F.filter(by_name, is_last)
+        return F.map_from_entries(F.transform(kept, lambda m: F.struct(m["name"], m["value"])))
+
+    members = F.transform(
+        F.regexp_extract_all(text, F.lit(_MEMBER), 1),
+        lambda member, position: F.struct(
             unquote(F.regexp_extract(member, _MEMBER_NAME, 1)).alias("name"),
+            position.alias("position"),
             F.regexp_replace(member, _MEMBER_NAME, "").alias("value"),
         ),
     )
-    return let(last_to_first, first_of_each_name)
+    return let(F.sort_array(members), last_of_each_name)
 
 
 def unquote(string: Column) -> Column:

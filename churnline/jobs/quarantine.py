@@ -13,7 +13,7 @@ from churnline.model.load import Load
 from churnline.model.record import KEY, LEAVES
 from churnline.model.tables import CUSTOMERS, ERRORS
 from churnline.operators.constraints import REASON, conform_to_table, split_rejected
-from churnline.operators.keys import assign_surrogate_keys, highest_keys, number_rows
+from churnline.operators.keys import assign_surrogate_keys, number_rows
 from churnline.operators.normalize import validate_messages, validate_records, with_stored_values
 from churnline.operators.records import read_records
 from churnline.sources.topics import stored_messages
@@ -26,7 +26,7 @@ def quarantine(messages: DataFrame, store: TableStore, load: Load) -> DataFrame:
     _, rejected = split_rejected(validate_messages(messages))
     rejected = materialize(rejected.select("message_id", REASON, "raw_data"))
     numbered, ids_used = number_rows(rejected, "message_id", store.ids_per_row)
-    errors = assign_surrogate_keys(numbered, ERRORS, highest_keys(store, [ERRORS])[ERRORS])
+    errors = assign_surrogate_keys(numbered, ERRORS, store.highest_keys([ERRORS])[ERRORS])
     if ids_used:
         rows = errors.withColumn("batch_id", F.lit(load.batch_id))
         store.append(ERRORS, conform_to_table(rows, ERRORS, load), load)

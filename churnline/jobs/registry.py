@@ -21,7 +21,7 @@ from churnline.operators.constraints import (
 )
 from churnline.operators.foreign_keys import restrict_delete
 from churnline.operators.joins import KeySet
-from churnline.operators.keys import assign_surrogate_keys, highest_keys, number_rows
+from churnline.operators.keys import assign_surrogate_keys, number_rows
 from churnline.storage import Data, LayeredStore, TableStore, new_store, open_store
 from churnline.workspace import materialize
 
@@ -64,7 +64,7 @@ def _insert(
     checked: DataFrame, table: Table, shown: Sequence[str], store: TableStore, load: Load
 ) -> DataFrame:
     numbered, _ = number_rows(materialize(checked), "request_id", store.ids_per_row)
-    keyed = assign_surrogate_keys(numbered, table, highest_keys(store, [table])[table])
+    keyed = assign_surrogate_keys(numbered, table, store.highest_keys([table])[table])
     accepted, _ = split_rejected(keyed)
     if not accepted.isEmpty():
         store.append(table, conform_to_table(accepted, table, load), load)

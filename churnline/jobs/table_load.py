@@ -9,16 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnline.model.load import Load
-from churnline.model.record import KEY, PERSONAL_LEAVES
 from churnline.model.tables import CHILD_TABLES, CUSTOMER_TABLES, CUSTOMERS, ERRORS, Table
 from churnline.operators.constraints import REASON, conform_to_table, split_rejected
-from churnline.operators.keys import (
-    assign_surrogate_keys,
-    extent_of,
-    highest_keys,
-    insert_if_absent,
-    number_rows,
-)
+from churnline.operators.keys import assign_surrogate_keys, extent_of, number_rows
 from churnline.operators.normalize import validate_messages, with_stored_values
 from churnline.operators.records import drop_null_keys
 from churnline.operators.skew import in_few_partitions
@@ -51,7 +44,7 @@ class TableLoader:
         self._keep_keyless = keep_keyless
         store.create_missing([*CUSTOMER_TABLES, ERRORS])
         # Read once and then counted on, so that no batch scans the child tables.
-        self._last_keys = highest_keys(store, [*CHILD_TABLES, ERRORS])
+        self._last_keys = store.highest_keys([*CHILD_TABLES, ERRORS])
 
     def check(self, messages: DataFrame) -> DataFrame:
         """Parse, validate and convert rows with `message_id` and `value`; works on streams too."""
@@ -61,40 +54,38 @@ class TableLoader:
     def write(self, checked: DataFrame, load: Load) -> LoadReport:
         """Store the rows from `check`. They are read and parsed once for all seven tables."""
         with cached(checked):
-            return self._write_cached(checked, load)
-
-    def _write_cached(self, checked: DataFrame, load: Load) -> LoadReport:
-        summary = checked.selectExpr(extent_of("message_id"), f"count({REASON})")
-        extent, failed = summary.first()
-        parsed = extent.rows
-        numbered, ids_used = number_rows(checked, "message_id", self._store.ids_per_row, extent)
-        last_keys = self._last_keys
-        self._last_keys = {table: key + ids_used for table, key in last_keys.items()}
-
-        accepted, rejected = split_rejected(numbered)
-        offered = dict.fromkeys(CHILD_TABLES, (accepted, parsed - failed))
-        offered[ERRORS] = (rejected.withColumn("batch_id", F.lit(load.batch_id)), failed)
-
-        def add_rows(table: Table) -> tuple[str, int]:
-            rows, count = offered[table]
-            keyed = assign_surrogate_keys(rows, table, last_keys[table])
-            return table.name, self._append(table, keyed, count, load)
-
-        written = {CUSTOMERS.name: self._add_customers(accepted, parsed - failed, load)}
-        written.update(in_parallel(self._store.spark, add_rows, offered))
-        log.info("Batch %d: parsed %d messages, wrote %s", load.batch_id, parsed, written)
-        return LoadReport(parsed, written)
+            extent, failed = checked.selectExpr(extent_of("message_id"), f"count({REASON})").first()
+            passed = extent.rows - failed
+            numbered, ids_used = number_rows(checked, "message_id", self._store.ids_per_row, extent)
+            after = self._reserve_ids(ids_used)
+            accepted, rejected = split_rejected(numbered)
+
+            offered = dict.fromkeys(CHILD_TABLES, (accepted, passed))
+            offered[ERRORS] = (rejected.withColumn("batch_id", F.lit(load.batch_id)), failed)
+
+            def add(table: Table) -> tuple[str, int]:
+                return table.name, self._add_rows(table, *offered[table], after[table], load)
+
+            # Customers come first, so that no child row is ever without its parent.
+            written = {CUSTOMERS.name: self._add_customers(accepted, passed, load)}
+            written.update(in_parallel(self._store.spark, add, offered))
+        log.info("Batch %d: parsed %d messages, wrote %s", load.batch_id, extent.rows, written)
+        return LoadReport(extent.rows, written)
+
+    def _reserve_ids(self, count: int) -> dict[Table, int]:
+        """Take the next `count` ids of every table; returns the ids after which they begin."""
+        before = self._last_keys
+        self._last_keys = {table: key + count for table, key in before.items()}
+        return before
 
     def _add_customers(self, accepted: DataFrame, count: int, load: Load) -> int:
         if count == 0:
             return 0
-        offered = drop_null_keys(accepted.select("message_id", KEY, *PERSONAL_LEAVES))
-        stored = self._store.read(CUSTOMERS)
-        with cached(insert_if_absent(offered, stored, KEY, "message_id", count)) as new:
-            return self._append(CUSTOMERS, new, new.count(), load)
+        rows = conform_to_table(drop_null_keys(accepted), CUSTOMERS, load, "message_id")
+        return self._store.append_absent(CUSTOMERS, rows, "message_id", count, load)
 
-    def _append(self, table: Table, rows: DataFrame, count: int, load: Load) -> int:
+    def _add_rows(self, table: Table, rows: DataFrame, count: int, after: int, load: Load) -> int:
         if count == 0:
             return 0
-        conformed = conform_to_table(in_few_partitions(rows, count), table, load)
-        return count if self._store.append(table, conformed, load) else 0
+        keyed = assign_surrogate_keys(in_few_partitions(rows, count), table, after)
+        return count if self._store.append(table, conform_to_table(keyed, table, load), load) else 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnline.ml import features as feature_code
 from churnline.ml.features import Feature, design_matrix, number
-from churnline.ml.newton import minimise
+from churnline.ml.newton import GOOD_FOR_SCORING, minimise
 
 # The features' code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(feature_code)
@@ -76,7 +76,7 @@ def fit_weights(
     design: Callable[[np.ndarray], np.ndarray],
     folds: int = 1,
     penalties: Sequence[float] | None = None,
-    last_step: float = 0.02,
+    last_step: float = GOOD_FOR_SCORING,
 ) -> np.ndarray:
     """Minimise the summed log loss plus each weight's square times its penalty.
 

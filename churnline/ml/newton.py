@@ -12,6 +12,10 @@ import numpy as np
 
 MAX_STEPS = 200
 
+# Values for `last_step`. They leave errors of about 1e-10 and 1e-4 in the weights.
+PRECISE = 1e-5
+GOOD_FOR_SCORING = 0.02
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
 

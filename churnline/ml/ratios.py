@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
-from itertools import combinations_with_replacement
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from churnline.ml.features import Slope, design_matrix, number, standardized, weighted_sum
+from churnline.ml.cox import fit_cox
+from churnline.ml.features import Slope, design_matrix, number, standardized
 from churnline.ml.logistic import examples_of, fit_weights
-from churnline.ml.newton import minimise
-from churnline.operators.sequences import Sequences, total
+from churnline.ml.newton import PRECISE
 from churnline.plans.churn_view import VIEW_NUMBERS
 from churnline.plans.current import complete_customers
 from churnline.reports.churn_rates import churn_counts
@@ -31,9 +27,6 @@ HAZARD_INPUTS = (
     "payment_failures",
 )
 
-# Newton's method squares its error, so a step this small leaves about 1e-10.
-LAST_STEP = 1e-5
-
 
 def churn_odds_ratios(spark: SparkSession, data: Data) -> DataFrame:
     """Odds ratios from a logistic model of churn on the view's eight standardized numbers."""
@@ -46,7 +39,7 @@ def churn_odds_ratios(spark: SparkSession, data: Data) -> DataFrame:
             examples_of(customers, features, "churn"),
             partial(design_matrix, features),
             penalties=[0] + [PENALTY * count] * len(features),
-            last_step=LAST_STEP,
+            last_step=PRECISE,
         )
         weights = dict(zip(["intercept", *VIEW_NUMBERS], fitted))
     return _ratios(spark, weights, "odds_ratio").selectExpr("*", f"{count}L AS customers")
@@ -61,7 +54,8 @@ def churn_hazard_ratios(spark: SparkSession, data: Data) -> DataFrame:
     weights = {}
     if events:
         inputs = standardized(customers, HAZARD_INPUTS)
-        weights = dict(zip(HAZARD_INPUTS, fit_cox(customers, inputs, "tenure_months", "churn")))
+        fitted = fit_cox(customers, inputs, "tenure_months", "churn", PENALTY)
+        weights = dict(zip(HAZARD_INPUTS, fitted))
     return _ratios(spark, weights, "hazard_ratio").selectExpr("*", f"{events}L AS events")
 
 
@@ -69,66 +63,3 @@ def _ratios(spark: SparkSession, weights: dict[str, float], name: str) -> DataFr
     entries = ", ".join(f"'{term}', exp({number(weight)})" for term, weight in weights.items())
     ratios = f"CAST(map({entries}) AS map<string, double>)"
     return spark.sql(f"SELECT explode({ratios}) AS (term, {name})")
-
-
-def fit_cox(rows: DataFrame, inputs: Sequence[str], time: str, event: str) -> np.ndarray:
-    """The weights that maximise the penalised partial likelihood, with Breslow ties."""
-    return minimise(_CoxObjective(rows, inputs, time, event).at, np.zeros(len(inputs)), LAST_STEP)
-
-
-class _CoxObjective:
-    """The loss and its derivatives, each time from one pass that is reduced to a row per time."""
-
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], time: str, event: str):
-        self._names = [f"x{i}" for i in range(len(inputs))]
-        self._pairs = list(combinations_with_replacement(range(len(inputs)), 2))
-        self._rows = rows.selectExpr(
-            f"-{time} AS latest_first",
-            f"int({event}) AS event",
-            *(f"{sql} AS {name}" for sql, name in zip(inputs, self._names)),
-        )
-        self._count, *observed = self._rows.selectExpr(
-            "count(*)", *(f"sum(event * {name})" for name in self._names)
-        ).first()
-        self._observed = np.array(observed)
-        unweighted = materialize(self._moments_by_time(np.zeros(len(inputs))))
-        self._risk_sets = Sequences(unweighted, ["moment"], ["latest_first"])
-
-    def at(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        size = len(weights)
-        means = [f"m{1 + i} / m0" for i in range(size)]
-        covariances = [
-            f"(m{1 + size + k} / m0 - ({means[i]}) * ({means[j]}))"
-            for k, (i, j) in enumerate(self._pairs)
-        ]
-        parts = ["ln(m0)", *means, *covariances]
-        at_risk = [f"sum(if(moment = {k}, later + value, 0)) AS m{k}" for k in range(len(parts))]
-        log_totals, *sums = (
-            self._risk_sets.preceding(self._moments_by_time(weights), later=total(F.col("value")))
-            .where("events > 0")
-            .groupBy("latest_first", "events")
-            .agg(*map(F.expr, at_risk))
-            .selectExpr(*(f"sum(events * {part})" for part in parts))
-            .first()
-        )
-        hessian = np.zeros((size, size))
-        for (i, j), value in zip(self._pairs, sums[size:]):
-            hessian[i, j] = hessian[j, i] = value
-        return (
-            (log_totals - self._observed @ weights) / self._count + PENALTY * weights @ weights,
-            (sums[:size] - self._observed) / self._count + 2 * PENALTY * weights,
-            hessian / self._count + 2 * PENALTY * np.eye(size),
-        )
-
-    def _moments_by_time(self, weights: np.ndarray) -> DataFrame:
-        """Per time, the hazard-weighted sums of 1, of each input and of each product of two."""
-        factors = ["1", *self._names, *(f"x{i} * x{j}" for i, j in self._pairs)]
-        # The bounds keep the exponential finite and above 0 when a trial step goes too far.
-        hazard = f"exp(least(greatest({weighted_sum(weights, self._names)}, -600D), 600D))"
-        sums = ", ".join(f"sum(hazard * {factor})" for factor in factors)
-        return (
-            self._rows.selectExpr("*", f"{hazard} AS hazard")
-            .groupBy("latest_first")
-            .agg(F.expr("sum(event) AS events"), F.expr(f"array({sums}) AS sums"))
-            .selectExpr("latest_first", "events", "posexplode_outer(sums) AS (moment, value)")
-        )

@@ -106,12 +106,14 @@ def default_value(field: Field, load: Load) -> str:
     return f"CAST({'NULL' if field.default is None else repr(field.default)} AS {field.type})"
 
 
-def conform_to_table(rows: DataFrame, table: Table, load: Load) -> DataFrame:
-    """Give accepted rows the table's columns and types. Defaults never replace a given null."""
+def conform_to_table(rows: DataFrame, table: Table, load: Load, *kept: str) -> DataFrame:
+    """Give accepted rows the table's columns and types, and of their others only those `kept`.
+
+    Defaults fill omitted columns, and never replace a given null.
+    """
     given = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"{stored_value(f) if f.name in given else default_value(f, load)} AS {f.name}"
-            for f in table.fields
-        )
-    )
+    columns = [
+        f"{stored_value(f) if f.name in given else default_value(f, load)} AS {f.name}"
+        for f in table.fields
+    ]
+    return rows.selectExpr(*columns, *kept)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnline.model.tables import Table
-from churnline.operators.joins import narrow_to, union_all
+from churnline.operators.joins import narrow_to
 from churnline.operators.sequences import Sequences
-from churnline.storage import TableStore
 from churnline.workspace import materialize
 
 ORDINAL = "ordinal"
@@ -50,17 +49,6 @@ def insert_if_absent(
     return first_per_key(rows, [key], [order]).join(taken, key, "left_anti")
 
 
-def highest_keys(store: TableStore, tables: Iterable[Table]) -> dict[Table, int]:
-    """The id after which each table's new ids begin: its highest stored key, and at least 0."""
-    tables = list(tables)
-    keys = union_all(
-        store.read(table).selectExpr(f"{position} AS position", f"{table.key} AS id")
-        for position, table in enumerate(tables)
-    )
-    found = dict(keys.groupBy("position").max("id").collect())
-    return {table: max(found.get(position, 0), 0) for position, table in enumerate(tables)}
-
-
 def extent_of(order: str) -> str:
     """A SQL aggregate: the number of `rows`, and the `first` and `last` value of `order`."""
     return f"struct(count(*) AS rows, nvl(min({order}), 1) AS first, nvl(max({order}), 0) AS last)"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from threading import Lock
 from uuid import uuid4
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnline.model.load import Load
 from churnline.model.tables import Field, Table
+from churnline.operators.keys import first_per_key
 from churnline.storage.stores import TableStore
 
 log = logging.getLogger(__name__)
@@ -66,9 +67,7 @@ class JdbcStore(TableStore):
 
     def read(self, table: Table) -> DataFrame:
         """Read in parallel, by ranges of the key."""
-        key = f'"{table.key}"'
-        with self._transaction() as database:
-            lowest, highest = database.numbers(f"SELECT min({key}), max({key}) FROM {table.name}")
+        lowest, highest = self._key_range(table)
         ranges = int(self.options.get("numPartitions", self.spark.sparkContext.defaultParallelism))
         rows = self.spark.read.jdbc(
             self.url, table.name, table.key, lowest, highest, ranges, properties=self.options
@@ -76,19 +75,44 @@ class JdbcStore(TableStore):
         return rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
 
     def append(self, table: Table, rows: DataFrame, load: Load) -> bool:
+        if self._has_taken(table, load):
+            return False
+        self._insert(table, rows, load)
+        return True
+
+    # The database answers the next two from its index, without sending all its keys to Spark.
+    def append_absent(
+        self, table: Table, rows: DataFrame, order: str, count: int, load: Load
+    ) -> int:
+        if self._has_taken(table, load):
+            return 0
+        taken = f'SELECT 1 FROM {table.name} kept WHERE kept."{table.key}" = staged."{table.key}"'
+        firsts = first_per_key(rows, [table.key], [order])
+        return self._insert(table, firsts, load, where=f"NOT EXISTS ({taken})")
+
+    def highest_keys(self, tables: Sequence[Table]) -> dict[Table, int]:
+        return {table: max(self._key_range(table)[1], 0) for table in tables}
+
+    def _key_range(self, table: Table) -> list[int]:
+        key = f'"{table.key}"'
+        with self._transaction() as database:
+            return database.numbers(f"SELECT min({key}), max({key}) FROM {table.name}")
+
+    def _has_taken(self, table: Table, load: Load) -> bool:
         with self._ledger_lock:
             self.create_missing([FINISHED_LOADS])
-        load_key = f"{table.name}/{load.id}"
         with self._transaction() as database:
             finished = f'SELECT count(*) FROM {FINISHED_LOADS.name} WHERE "load_key" = ?'
-            if database.numbers(finished, load_key) != [0]:
-                return False
+            return database.numbers(finished, _load_key(table, load)) != [0]
+
+    def _insert(self, table: Table, rows: DataFrame, load: Load, where: str = "1 = 1") -> int:
         columns = ", ".join(f'"{name}"' for name in table.columns)
         staged = self._staged(table, rows.selectExpr(*map(_without_nul, table.fields)))
         with staged as staging, self._transaction() as database:
-            database.run(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}")
-            database.run(f"INSERT INTO {FINISHED_LOADS.name} VALUES (?)", load_key)
-        return True
+            chosen = f"SELECT {columns} FROM {staging} staged WHERE {where}"
+            inserted = database.run(f"INSERT INTO {table.name} ({columns}) {chosen}")
+            database.run(f"INSERT INTO {FINISHED_LOADS.name} VALUES (?)", _load_key(table, load))
+        return inserted
 
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
@@ -139,9 +163,10 @@ class _Transaction:
     def __init__(self, connection):
         self._connection = connection
 
-    def run(self, sql: str, *parameters: str) -> None:
+    def run(self, sql: str, *parameters: str) -> int:
+        """Returns the number of rows changed."""
         with closing(self._prepare(sql, parameters)) as statement:
-            statement.execute()
+            return statement.executeLargeUpdate()
 
     def numbers(self, sql: str, *parameters: str) -> list[int]:
         """The one row of integers that a query returns; null reads as 0."""
@@ -164,6 +189,10 @@ class _Transaction:
         return statement
 
 
+def _load_key(table: Table, load: Load) -> str:
+    return f"{table.name}/{load.id}"
+
+
 def _without_nul(field: Field) -> str:
     """SQL that puts U+FFFD for U+0000 in text. PostgreSQL would refuse the whole load over one."""
     if field.type != "string":

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnline.model.load import Load
 from churnline.model.tables import Table
+from churnline.operators.joins import union_all
+from churnline.operators.keys import insert_if_absent
+from churnline.operators.skew import in_few_partitions
 from churnline.storage.folders import LoadFolder, Location
-from churnline.workspace import in_parallel
+from churnline.workspace import cached, in_parallel
 
 
 class TableStore(ABC):
@@ -38,6 +41,26 @@ class TableStore(ABC):
     def append(self, table: Table, rows: DataFrame, load: Load) -> bool:
         """Add all of `rows` or none. Returns false if the table has taken this load already."""
 
+    def append_absent(
+        self, table: Table, rows: DataFrame, order: str, count: int, load: Load
+    ) -> int:
+        """Append the first row, by `order`, of each key that the table lacks; returns how many.
+
+        `count` is at least the number of `rows`.
+        """
+        with cached(insert_if_absent(rows, self.read(table), table.key, order, count)) as new:
+            added = new.count()
+            return added if added and self.append(table, in_few_partitions(new, added), load) else 0
+
+    def highest_keys(self, tables: Sequence[Table]) -> dict[Table, int]:
+        """The id after which each table's new ids begin: its highest key, and at least 0."""
+        keys = union_all(
+            self.read(table).selectExpr(f"{position} AS position", f"{table.key} AS id")
+            for position, table in enumerate(tables)
+        )
+        found = dict(keys.groupBy("position").max("id").collect())
+        return {table: max(found.get(position, 0), 0) for position, table in enumerate(tables)}
+
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Create those of the tables that are absent. Parents must come before their children."""
         for table in tables:

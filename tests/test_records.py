@@ -107,6 +107,12 @@ def test_long_and_deep_texts(spark):
     ]
 
 
+def test_a_record_with_very_many_fields(spark, tmp_path):
+    wide = json.dumps({f"field {number}": number for number in range(200_000)})
+    report = schema_drift_report(spark, data_folder(tmp_path, topic_messages=messages([wide])))
+    assert report.count() == 200_000
+
+
 def test_filters_do_not_repeat_the_parse(spark, data_root):
     stored = spark.read.parquet(f"{data_root}/sf0.001/topic_messages.parquet")
     once = physical_plan(read_records(stored, [KEY, "age"])).count("from_json")

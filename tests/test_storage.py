@@ -50,6 +50,15 @@ def test_a_load_is_taken_once(spark, store):
     assert rows_of(store.read(CUSTOMERS)) == rows_of(rows)
 
 
+def test_only_the_first_row_of_each_new_key_is_added(spark, store):
+    store.write_new({CUSTOMERS: frame(spark, CUSTOMERS, [{"age": 50}])})
+    offered = [{"customer_id": key, "age": age} for key, age in [(1, 10), (7, 30), (7, 20)]]
+    rows = frame(spark, CUSTOMERS, offered)
+    assert [store.append_absent(CUSTOMERS, rows, "age", 3, Load()) for _ in range(2)] == [1, 0]
+    assert rows_of(store.read(CUSTOMERS), "customer_id", "age") == [(1, 50), (7, 20)]
+    assert store.highest_keys([CUSTOMERS]) == {CUSTOMERS: 7}
+
+
 def test_a_failed_load_leaves_nothing_and_can_be_redone(spark, store):
     store.create_missing([CUSTOMERS])
     rows = frame(spark, CUSTOMERS, [{}] * 20).repartition(4)
