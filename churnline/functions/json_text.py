@@ -65,7 +65,8 @@ def parse_object(text: Column, schema: str = "", depth: int = MAX_DEPTH) -> Colu
 
 def may_misspell_infinity(text: Column) -> Column:
     """Whether a text may hold +INF, -INF or +Infinity, which only Spark takes for numbers."""
-    return text.contains("INF") | text.contains("+Inf")
+    # Few records have a capital I, so most are scanned only once.
+    return text.contains("I") & (text.contains("INF") | text.contains("+Inf"))
 
 
 def _is_well_formed(text: Column, depth: int) -> Column:

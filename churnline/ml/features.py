@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnline.model.record import KEY, LEAVES
 from churnline.model.tables import CUSTOMER_FIELDS
@@ -94,7 +95,7 @@ def learn_features(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     """
     kinds = {name: CUSTOMER_FIELDS[name].type for name in attributes}
     flags = [name for name in attributes if kinds[name] == "boolean"]
-    texts = {name: f"lower(trim({name}))" for name in attributes if kinds[name] == "string"}
+    texts = [name for name in attributes if kinds[name] == "string"]
     numbers = [name for name in attributes if name not in flags and name not in texts]
     features: list[Feature] = [Slope(name, f"if({name}, 1D, 0D)") for name in flags]
 
@@ -104,23 +105,28 @@ def learn_features(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
         if len(knots := sorted(set(knots))) > 1:
             features.append(Curve(name, f"nvl(double({name}), {number(median)})", knots))
 
-    enough = number(customers.count() * MIN_LEVEL_SHARE)
-    # In hexadecimal, any text can be written into SQL without escaping.
-    spelt = ", ".join(f"'{name}', hex({text})" for name, text in texts.items())
-    common = sorted(
-        customers.selectExpr(f"stack({len(texts)}, {spelt}) AS (attribute, level)")
-        .groupBy("attribute", "level")
-        .count()
-        .where(f"level IS NOT NULL AND count >= {enough}")
-        .collect()
-    )
-    for name, text in texts.items():
-        if levels := [f"string(X'{row.level}')" for row in common if row.attribute == name]:
-            position = f"nvl(array_position(array({', '.join(levels)}), {text}), 0)"
+    common = _common_levels(customers, texts)
+    for name in texts:
+        if levels := [f"string(X'{level}')" for attribute, level in common if attribute == name]:
+            position = f"nvl(array_position(array({', '.join(levels)}), lower(trim({name}))), 0)"
             features.append(Levels(name, position, len(levels)))
     return features
 
 
+def _common_levels(customers: DataFrame, texts: list[str]) -> list[tuple[str, str]]:
+    """Each attribute's common values, in hexadecimal so that they go into SQL without escaping."""
+    spellings = customers.unpivot([], texts, "attribute", "text").groupBy("attribute", "text")
+    return sorted(
+        spellings.count()
+        .where("text IS NOT NULL")
+        .groupBy("attribute", F.expr("hex(lower(trim(text))) AS level"))
+        .agg(F.sum("count").alias("customers"))
+        .where(F.col("customers") >= customers.count() * MIN_LEVEL_SHARE)
+        .drop("customers")
+        .collect()
+    )
+
+
 def standardized(rows: DataFrame, expressions: Sequence[str]) -> list[str]:
     """SQL for each expression less its mean, over its population standard deviation in `rows`.
 
