@@ -37,7 +37,7 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         """`keys` has one column. It is counted here, and scanned again for each use."""
         self._keys = keys
-        self._few = _can_broadcast(keys, keys.count())
+        self._few = can_broadcast(keys, keys.count())
 
     def present(self, rows: DataFrame, column: str, row_id: str) -> DataFrame:
         """The rows whose `column` is in the set."""
@@ -64,7 +64,7 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) ->
 
     A batch of more rows than can be broadcast leaves the table as it is.
     """
-    if not _can_broadcast(batch, batch_rows):
+    if not can_broadcast(batch, batch_rows):
         return stored
     return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
 
@@ -74,6 +74,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _can_broadcast(keys: DataFrame, count: int) -> bool:
+def build_side(narrow: DataFrame) -> DataFrame:
+    """Prepare stored rows of a fixed width for a join with much wider ones.
+
+    They are counted, and broadcast if few. Otherwise both sides are shuffled and the narrow one
+    is hashed, so that the wide one needs no sort.
+    """
+    few = can_broadcast(narrow, narrow.count())
+    return narrow.hint("broadcast" if few else "shuffle_hash")
+
+
+def can_broadcast(keys: DataFrame, count: int) -> bool:
+    """Whether `count` rows of a fixed width are within the session's limit for a broadcast."""
     limit = keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
     return count <= int(limit)

@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -47,6 +48,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to a new Parquet folder and read them from there.
+
+    Nothing needs the shuffles that led to the table any more, so Spark is asked to release their
+    disk space at once instead of at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, but compressed, and later scans read only the columns they need."""
+    return write_table(rows, new_run_folder(rows.sparkSession, name))
+
+
 def spread(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of stored rows that have few splits; others stay as they are.
 
