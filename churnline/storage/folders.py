@@ -30,6 +30,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
