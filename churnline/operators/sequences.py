@@ -123,7 +123,7 @@ class Sequences:
         texts = [text for hashed in hot for text in cuts[hashed]]
         array_type = ArrayType(points.schema["point"].dataType)
         literal = F.from_json(F.lit(f"[{','.join(texts)}]"), array_type, _EXACT_JSON)
-        position = _count_up_to(F.sort_array(literal), len(texts), point)
+        position = count_up_to(F.sort_array(literal), len(texts), point)
         return F.when(group.isin(hot), position).otherwise(_UNCUT)
 
 
@@ -131,7 +131,7 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+def count_up_to(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most `value`, by binary search."""
     steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))])
 
