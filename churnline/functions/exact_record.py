@@ -14,6 +14,9 @@ from churnline.model.record import GROUP_OF, KEY, LEAF_TYPES, flat_schema
 # How `from_json` spells a fraction, a zero, NaN or a container that it finds in a text leaf.
 _RESPELT = r'-?[0-9]+[.][0-9E-]+|0|"(?:NaN|-?Infinity)"|\[[^\n]*\]|\{[^\n]*\}'
 
+# `from_json` gives up at a text leaf that is nested 1,000 deep, and at a much longer name.
+_NEVER_GIVES_UP_BYTES = 2_000
+
 
 def may_be_respelt(texts: Column) -> Column:
     """Whether any of the text leaves, each put behind a line break, may differ from its source."""
@@ -24,11 +27,13 @@ def may_mislead(text: Column) -> Column:
     """Whether `from_json` may give a wrong number, or a wrong group, for a well-formed record.
 
     It keeps the earlier value when a name comes again with a wrong type, and it takes the strings
-    "NaN" and "Infinity" for numbers. An escaped ASCII character could hide either.
+    "NaN" and "Infinity" for numbers. An escaped ASCII character could hide either. In a long
+    record it may also have stopped early.
     """
     names = F.regexp_extract_all(text, F.lit(rf'"(\w+)"{SPACE}:'), 1)
     repeats_name = let(names, lambda found: F.size(F.array_distinct(found)) < F.size(found))
-    return repeats_name | text.rlike(r'["\\](?:NaN|[+-]?I[Nn][Ff]|u00[2-7])')
+    long = F.octet_length(text) > _NEVER_GIVES_UP_BYTES
+    return long | repeats_name | text.rlike(r'["\\](?:NaN|[+-]?I[Nn][Ff]|u00[2-7])')
 
 
 def read_exactly(text: Column) -> Column:

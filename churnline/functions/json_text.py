@@ -13,22 +13,28 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text nested deeper than this is not taken as JSON (RFC 8259, section 9). A record has depth 2.
-MAX_DEPTH = 64
-
 CORRUPT = "_corrupt"
 
 _READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": CORRUPT,
+    "maxNestingDepth": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
 }
 
+# The one limit of Spark's reader that no option lifts.
+_READER_NAME_LIMIT = 50_000
+
 # Repeated groups are possessive, so matching takes linear time and no stack on long texts.
 SPACE = r"[ \t\r\n]*+"
 STRING = r'"[^"\\]*(?:"|(?:\\.[^"\\]*+)++")'
 SCALAR = rf"(?:{STRING}|[\w.+-]++)"
+_NEXT_VALID_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NEXT_LONE_SURROGATE = (
+    r"\G((?:[^\\]++|\\u(?i:d[89ab])..\\u(?i:d[c-f])..|\\(?!u(?i:d[89a-f])).)*+)"
+    r"\\u(?i:d([89a-f]))(..)"
+)
 
 
 def _container(depth: int) -> str:
@@ -36,11 +42,11 @@ def _container(depth: int) -> str:
     return rf'[\[{{](?:{STRING}|[^"\[\]{{}}]+{inner})*+[\]}}]'
 
 
-# These find where a value ends; they do not check what is inside it.
-_VALUE = f"(?:{SCALAR}|{_container(MAX_DEPTH)})"
-_ONE_VALUE = rf"\A{SPACE}{_VALUE}{SPACE}\z"
-_ELEMENT = rf"\G{SPACE}[\[,]{SPACE}({_VALUE})"
-_MEMBER = rf"\G{SPACE}[{{,]{SPACE}({STRING}{SPACE}:{SPACE}{_VALUE})"
+# A shortcut to the ends of values that are nested like records. At a deeper one these capture an
+# empty string, and the brackets are counted instead.
+_SHALLOW_VALUE = f"(?:{SCALAR}|{_container(4)})"
+_ELEMENT = rf"\G{SPACE}[\[,]{SPACE}({_SHALLOW_VALUE}|(?=[\[{{]))"
+_MEMBER = rf'\G{SPACE}[{{,]{SPACE}({STRING}{SPACE}:{SPACE}{_SHALLOW_VALUE}|(?="))'
 _MEMBER_NAME = rf"\A({STRING}){SPACE}:{SPACE}"
 
 
@@ -54,13 +60,23 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(rf"\A{SPACE}\z")
 
 
-def parse_object(text: Column, schema: str = "", depth: int = MAX_DEPTH) -> Column:
+def parse_object(text: Column, schema: str) -> Column:
     """`from_json` of the object that begins a text, with the field `CORRUPT` set on any problem.
 
     The result is null for a blank text.
     """
-    fields = ", ".join(filter(None, [schema, f"{CORRUPT} string"]))
-    return F.from_json(text, fields, {**_READER_OPTIONS, "maxNestingDepth": str(depth)})
+    return F.from_json(_pair_surrogates(text), f"{schema}, {CORRUPT} string", _READER_OPTIONS)
+
+
+def _pair_surrogates(text: Column) -> Column:
+    """Turn each escaped surrogate that lacks its partner into a private-use character of its own.
+
+    UTF-8 can't hold a lone surrogate, and Spark would read every one of them as a question mark.
+    They end up between U+10E000 and U+10FCFF instead, where no ordinary text has characters.
+    """
+    paired = F.regexp_replace(text, _NEXT_LONE_SURROGATE, r"$1\\udbf$2\\udc$3")
+    escapes = text.contains("\\") & (text.contains("\\ud") | text.contains("\\uD"))
+    return F.when(escapes, paired).otherwise(text)
 
 
 def may_misspell_infinity(text: Column) -> Column:
@@ -69,22 +85,37 @@ def may_misspell_infinity(text: Column) -> Column:
     return text.contains("I") & (text.contains("INF") | text.contains("+Inf"))
 
 
-def _is_well_formed(text: Column, depth: int) -> Column:
-    # Turning a letter of these words into an escape breaks the syntax unless it is in a string.
-    escaped = F.regexp_replace(text, r"(?<=I)N(?=F)|(?<=\+)I", rf"\\u{ord('x'):04x}")
-    strict = F.when(may_misspell_infinity(text), escaped).otherwise(text)
-    return parse_object(strict, depth=depth)[CORRUPT].isNull()
+def _for_syntax_check(text: Column) -> Column:
+    """A text that Spark's reader accepts exactly where the original is valid."""
+    # Emptying the valid strings leaves no name too long for the reader.
+    emptied = F.regexp_replace(text, _NEXT_VALID_STRING, '$1""')
+    # What is then left of these words lies outside strings.
+    strict = F.regexp_replace(emptied, r"INF|\+I", "?")
+    doubtful = may_misspell_infinity(text) | (F.octet_length(text) > _READER_NAME_LIMIT)
+    return F.when(doubtful, strict).otherwise(text)
+
+
+def _is_read_as_object(*pieces: Column | str) -> Column:
+    text = F.concat(*map(F.lit, pieces))
+    return F.from_json(text, f"{CORRUPT} string", _READER_OPTIONS)[CORRUPT].isNull()
 
 
 def begins_with_object(text: Column) -> Column:
     """Whether a text is UTF-8 and begins with a complete JSON object, whatever follows it."""
-    return ~is_blank(text) & F.is_valid_utf8(text) & _is_well_formed(text, MAX_DEPTH)
+    return ~is_blank(text) & F.is_valid_utf8(text) & _is_read_as_object(_for_syntax_check(text))
 
 
 def is_json(text: Column) -> Column:
-    """Whether a text is exactly one JSON value, with nothing but JSON white space around it."""
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return text.rlike(_ONE_VALUE) & _is_well_formed(wrapped, MAX_DEPTH + 1)
+    """Whether a text is exactly one JSON value, with nothing but JSON white space around it.
+
+    Nothing else is valid both after a name and inside an array: what may follow a value in the
+    one place may not in the other.
+    """
+
+    def fits_both_places(strict: Column) -> Column:
+        return _is_read_as_object('{"":', strict, "}") & _is_read_as_object('{"":[', strict, "]}")
+
+    return F.when(text.isNotNull(), let(_for_syntax_check(text), fits_both_places))
 
 
 def json_type(value: Column) -> Column:
@@ -99,7 +130,54 @@ def json_type(value: Column) -> Column:
 
 def array_elements(array: Column) -> Column:
     """The elements of a valid JSON array, each exactly as it is written."""
-    return F.regexp_extract_all(array, F.lit(_ELEMENT), 1)
+    return _parts(array, _ELEMENT)
+
+
+def _parts(container: Column, shortcut: str) -> Column:
+    """The elements or members of the valid container that begins a text, at any depth."""
+    counted = _parts_by_depth(container)
+    return let(
+        F.regexp_extract_all(container, F.lit(shortcut), 1),
+        lambda found: F.when(F.array_contains(found, ""), counted).otherwise(found),
+    )
+
+
+def _parts_by_depth(container: Column) -> Column:
+    """Cut at the commas before which as many brackets have closed as have opened."""
+    space = F.lit(" \t\r\n")
+
+    def comma_places(inside: Column, brackets: str) -> Column:
+        """For each comma, the number of commas and of these brackets before it."""
+        marks = F.split(F.regexp_replace(inside, rf'{STRING}|[^",{brackets}]++', ""), "")
+        return F.array_compact(F.transform(marks, lambda mark, place: F.when(mark == ",", place)))
+
+    def cut(inside: Column) -> Column:
+        # Valid JSON never holds U+0001, so it can stand for the commas that separate parts.
+        commas = F.zip_with(
+            comma_places(inside, r"\[{"),
+            comma_places(inside, r"\]}"),
+            lambda opened, closed: F.when(opened == closed, "\x01").otherwise(","),
+        )
+        between = F.regexp_extract_all(inside, F.lit(rf'(?:{STRING}|[^",]++)++'), 0)
+        marked = F.zip_with(between, commas, lambda text, comma: F.concat_ws("", text, comma))
+        return F.transform(F.split(F.array_join(marked, ""), "\x01"), lambda p: F.btrim(p, space))
+
+    return let(_inside(F.ltrim(container, space)), cut)
+
+
+def _inside(container: Column) -> Column:
+    """What lies between a text's first character, a bracket, and the bracket that closes it."""
+
+    def count(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        depth, length = state["depth"] + step, state["length"] + F.length(token)
+        moved = F.struct(depth.alias("depth"), length.alias("length"))
+        return F.when(state["depth"] > 0, moved).otherwise(state)
+
+    rest = F.substr(container, F.lit(2))
+    tokens = F.regexp_extract_all(rest, F.lit(rf'[\[\]{{}}]|(?:{STRING}|[^"\[\]{{}}]++)++'), 0)
+    closed = F.aggregate(tokens, F.expr("struct(1 AS depth, 0 AS length)"), count)
+    return F.left(rest, closed["length"] - 1)
 
 
 def object_members(text: Column) -> Column:
@@ -117,7 +195,7 @@ def object_members(text: Column) -> Column:
         return F.map_from_entries(F.transform(kept, lambda m: F.struct(m["name"], m["value"])))
 
     members = F.transform(
-        F.regexp_extract_all(text, F.lit(_MEMBER), 1),
+        _parts(text, _MEMBER),
         lambda member, position: F.struct(
             unquote(F.regexp_extract(member, _MEMBER_NAME, 1)).alias("name"),
             position.alias("position"),
@@ -130,7 +208,7 @@ def object_members(text: Column) -> Column:
 def unquote(string: Column) -> Column:
     """The text that a JSON string literal stands for."""
     unescaped = F.from_json(
-        F.concat(F.lit("["), string, F.lit("]")), "array<string>", _READER_OPTIONS
+        F.concat(F.lit("["), _pair_surrogates(string), F.lit("]")), "array<string>", _READER_OPTIONS
     )
     return F.when(string.contains("\\"), F.get(unescaped, 0)).otherwise(F.btrim(string, F.lit('"')))
 

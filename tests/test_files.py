@@ -83,6 +83,18 @@ def test_a_large_array_is_split_whole(spark):
     assert split_files(files).first()["values"] == values
 
 
+@pytest.mark.parametrize(
+    "odd",
+    ['{"x": ' + "[1, " * 5000 + '"],"' + "]" * 5000 + "}", json.dumps({"n" * 60_000: 1})],
+    ids=["deep", "long name"],
+)
+def test_one_unusual_element_costs_an_array_nothing(spark, odd):
+    values = [record(number) for number in range(1000)]
+    values.insert(500, odd)
+    files = frame(spark, LANDING_FILES, landed([f"[ {' , '.join(values)}\n]"]))
+    assert split_files(files).first()["values"] == values
+
+
 def test_splitting_needs_no_shuffle(spark, data_root):
     files = ParquetStore(spark, data_root / "sf0.001").read(LANDING_FILES)
     assert "Exchange" not in physical_plan(split_files(files))

@@ -8,7 +8,6 @@ from random import Random
 
 import pytest
 
-from churnline.functions.json_text import MAX_DEPTH
 from churnline.jobs.export import export_customer_records
 from churnline.model.record import GROUPS, KEY, LEAVES
 from churnline.model.tables import CHILD_TABLES, CUSTOMERS, FEATURES, MESSAGES
@@ -97,16 +96,32 @@ def test_long_and_deep_texts(spark):
     def nested(depth: int) -> str:
         return '{"customer_id": 1, "x": ' + "[" * (depth - 1) + "]" * (depth - 1) + "}"
 
-    values = [record(1, gender=1.5, location=long), nested(MAX_DEPTH), nested(MAX_DEPTH + 1)]
-    read = read_records(frame(spark, MESSAGES, messages([*values, "[" * 100_000])))
-    assert rows_of(read, "message_id", "malformed", KEY, "location") == [
-        (1, False, 1, long),
-        (2, False, 1, None),
-        (3, True, None, None),
-        (4, True, None, None),
+    values = [record(1, gender=1.5, location=long), nested(65), nested(5000), "[" * 100_000]
+    deep_leaf = '[{"a,":' * 2500 + '"]"' + ", \"b\": 1}]" * 2500
+    values += [record(1, location="?").replace('"?"', deep_leaf) + '], "customer_id": 2}']
+    values += [json.dumps({"n" * 60_000: 0, KEY: 1, "personal_info": {"location": "INF"}})]
+    values += [values[-1].replace("n" * 9, "\t", 1), nested(5000).replace("]", "}", 1)]
+    read = read_records(frame(spark, MESSAGES, messages(values)))
+    assert rows_of(read, "message_id", "malformed", "mistyped", KEY, "location") == [
+        (1, False, False, 1, long),
+        (2, False, False, 1, None),
+        (3, False, False, 1, None),
+        (4, True, False, None, None),
+        (5, False, False, 1, deep_leaf),
+        (6, False, False, 1, "INF"),
+        (7, True, False, None, None),
+        (8, True, False, None, None),
     ]
 
 
+def test_lone_surrogates_stay_apart_from_each_other_and_from_other_text(spark):
+    written = [r"\ud800", r"\uD801", r"\udc00", "?", r"�", r"😀", r"\\ud800"]
+    values = [record(1, gender="_").replace('"_"', f'"{text}"') for text in written]
+    read = read_records(frame(spark, MESSAGES, messages(values)))
+    genders = [gender for _, gender in rows_of(read, "message_id", "gender")]
+    assert genders == ["\U0010e000", "\U0010e001", "\U0010f000", "?", "�", "😀", r"\ud800"]
+
+
 def test_a_record_with_very_many_fields(spark, tmp_path):
     wide = json.dumps({f"field {number}": number for number in range(200_000)})
     report = schema_drift_report(spark, data_folder(tmp_path, topic_messages=messages([wide])))
