@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from churnline.model.record import KEY
 from churnline.model.tables import CHILD_TABLES, CUSTOMER_FIELDS, CUSTOMER_TABLES, CUSTOMERS, Table
 from churnline.operators.joins import union_all
 from churnline.operators.records import drop_null_keys
-from churnline.operators.skew import MAX_PIECES, PIECE, by_group, group_hash, piece_size
+from churnline.operators.skew import MAX_PIECES, PIECE, piece_rows
 from churnline.plans.current import current_values
 from churnline.storage import Data, TableStore, open_store
 
@@ -46,9 +45,6 @@ VIEW_NUMBERS = tuple(name for name in VIEW_COLUMNS[1:-1] if name not in VIEW_CAT
 # The name under which each table's rows are counted: subscription_rows, usage_rows and so on.
 ROW_COUNTS = {table: table.key.replace("_id", "_rows") for table in CUSTOMER_TABLES}
 
-# This many of the largest customers are shared among tasks; the others are joined unshared.
-MAX_SHARED_CUSTOMERS = 1_000
-
 
 def churn_analysis(spark: SparkSession, data: Data) -> DataFrame:
     """Every customer with every combination of their child rows, also as a temporary view.
@@ -58,9 +54,7 @@ def churn_analysis(spark: SparkSession, data: Data) -> DataFrame:
     """
     store = open_store(spark, data)
     tables = {table: store.read(table) for table in CUSTOMER_TABLES}
-    size = piece_size(spark, tables[CUSTOMERS].count())
-    large = _large_customers(tables, size)
-    view = _join_in_pieces(tables, large, size) if large else join_tables(tables)
+    view = _join_in_pieces(tables, large_customers(tables, piece_rows(spark)))
     view.createOrReplaceTempView(VIEW_NAME)
     return view
 
@@ -102,46 +96,40 @@ def _count_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return drop_null_keys(keys).groupBy(KEY).agg(*counts)
 
 
-def _large_customers(tables: Mapping[Table, DataFrame], size: int) -> dict[int, list[int]]:
-    """Child row counts, by `group_hash`, of the customers with more than `size` view rows.
+def large_customers(tables: Mapping[Table, DataFrame], size: int) -> DataFrame:
+    """Each customer with over `size` view rows: their `pieces`, and their `largest` child table.
 
     These are counted, not sampled: forty rows in each table already make a hundred million.
     """
     counts = _count_rows({table: tables[table] for table in CHILD_TABLES})
     factors = [f"greatest({ROW_COUNTS[table]}, 1)" for table in CHILD_TABLES]
-    view_rows = F.expr(" * ".join(["1D", *factors]))
-    largest = (
-        counts.where(view_rows > size)
-        .select(view_rows.alias("view_rows"), group_hash([KEY]), F.array(*map(F.expr, factors)))
-        .orderBy(F.desc("view_rows"))
-        .take(MAX_SHARED_CUSTOMERS)
+    view_rows, most = " * ".join(["1D", *factors]), f"greatest({', '.join(factors)})"
+    return counts.where(f"{view_rows} > {size}").selectExpr(
+        KEY,
+        f"int(ceil(least({view_rows} / {size}, {most}, {MAX_PIECES}))) AS pieces",
+        f"array_position(array({', '.join(factors)}), {most}) - 1 AS largest",
     )
-    return {customer: sizes for _, customer, sizes in largest}
-
-
-def _join_in_pieces(
-    tables: Mapping[Table, DataFrame], large: dict[int, list[int]], size: int
-) -> DataFrame:
-    """Scatter a large customer's rows of their largest table, and copy their other rows along."""
-    piece_counts = {
-        customer: min(math.ceil(math.prod(counts) / size), max(counts), MAX_PIECES)
-        for customer, counts in large.items()
-    }
-    pieces = by_group(piece_counts, [KEY], otherwise=1)
-    largest = {customer: counts.index(max(counts)) for customer, counts in large.items()}
-    scattered_table = by_group(largest, [KEY], otherwise=-1)
+
+
+def _join_in_pieces(tables: Mapping[Table, DataFrame], large: DataFrame) -> DataFrame:
+    """Scatter a large customer's rows of their largest table, and copy their other rows along.
+
+    Spark broadcasts `large` once it has seen how small that is, and a filter on the customer
+    reaches the counts as well as the tables.
+    """
+    pieces = F.coalesce("pieces", F.lit(1))
     every_piece = F.sequence(F.lit(0), pieces - 1)
 
-    view = tables[CUSTOMERS].withColumn(PIECE, F.explode(every_piece))
+    view = tables[CUSTOMERS].join(large, KEY, "left").withColumn(PIECE, F.explode(every_piece))
     # Spark sizes tasks by their input. A fixed number keeps it from merging pieces that multiply.
     tasks = int(view.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     view = view.repartition(tasks, KEY, PIECE)
     for position, table in enumerate(CHILD_TABLES):
-        own_piece = F.array(F.pmod(F.hash(table.key), pieces))
-        placed = F.when(scattered_table == position, own_piece).otherwise(every_piece)
-        rows = tables[table].withColumn(PIECE, F.explode(placed))
+        scattered = F.col("largest").eqNullSafe(position)
+        placed = F.when(scattered, F.array(F.pmod(F.hash(table.key), pieces))).otherwise(every_piece)
+        rows = tables[table].join(large, KEY, "left").withColumn(PIECE, F.explode(placed))
         # A piece to which no row was scattered must not look like a customer without rows.
-        view = view.join(rows, [KEY, PIECE], "left").where(
-            F.col(table.key).isNotNull() | (scattered_table != position)
+        view = view.join(rows.drop("pieces", "largest"), [KEY, PIECE], "left").where(
+            F.col(table.key).isNotNull() | ~scattered
         )
     return view.selectExpr(*VIEW_COLUMNS)

@@ -10,6 +10,7 @@ from churnline.catalog import QUERIES
 from churnline.operators.joins import KeySet, lookup_join, narrow_to
 from churnline.operators.sequences import Sequences, highest, product, total
 from churnline.operators.skew import PIECE, PIECE_ROWS_SETTING, salted
+from churnline.plans.churn_view import churn_analysis
 from churnline.sql_statements import statement
 from tests.support import (
     assert_matches_sql,
@@ -97,3 +98,18 @@ def test_the_view_shares_out_customers_who_are_large_in_any_table(spark, tmp_pat
     view = QUERIES["churn_analysis"](spark, folder)
     assert PIECE in physical_plan(view)
     assert_matches_sql(view, statement("churn_analysis"), folder)
+
+
+def test_the_view_is_lazy_and_splits_any_number_of_large_customers(spark, tmp_path):
+    def rows(count: int) -> list[dict]:
+        return [{"customer_id": customer} for customer in range(1, 1501) for _ in range(count)]
+
+    folder = data_folder(tmp_path, customers=[{}] * 1500, usage_data=rows(30), payments=rows(16))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "defining the view")
+    view = churn_analysis(spark, folder)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("defining the view") == []
+
+    placed = view.withColumn("task", F.spark_partition_id()).groupBy("customer_id")
+    shares = placed.agg(F.count("*").alias("rows"), (F.count_distinct("task") > 1).alias("shared"))
+    assert rows_of(shares.groupBy("rows", "shared").count()) == [(30 * 16, True, 1500)]
