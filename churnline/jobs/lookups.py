@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnline.functions.text import digest
@@ -21,15 +21,15 @@ from churnline.workspace import in_parallel, materialize, new_run_folder
 CUSTOMERS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
 
-# Up to this many ids are written into the query, which lets Spark skip buckets and row groups.
-MAX_LITERAL_IDS = 1_000
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class CustomerLayout:
     """The six tables in the catalog as `<prefix>_<table>`, bucketed and sorted by customer.
 
-    Equal bucketing also lets them be joined without a shuffle.
+    Each bucket is also a partition, so a lookup of any number of customers opens only the folders
+    that hold them. Equal bucketing lets the tables be joined without a shuffle.
     """
 
     spark: SparkSession
@@ -40,36 +40,43 @@ class CustomerLayout:
         buckets = max(MIN_BUCKETS, math.ceil(store.read(CUSTOMERS).count() / CUSTOMERS_PER_BUCKET))
 
         def write_table(table: Table) -> None:
-            writer = _by_bucket(store.read(table), table, buckets).write
+            rows = _by_bucket(store.read(table), table, buckets)
+            writer = rows.withColumn(_BUCKET, _bucket(buckets)).write.partitionBy(_BUCKET)
             writer.bucketBy(buckets, KEY).sortBy(KEY).saveAsTable(
                 self._name(table), format="parquet", path=f"{folder}/{table.name}.parquet"
             )
 
         in_parallel(self.spark, write_table, CUSTOMER_TABLES)
 
-    def tables(self) -> dict[Table, DataFrame]:
-        return {table: self.spark.table(self._name(table)) for table in CUSTOMER_TABLES}
+    def tables(self, where: str = "true") -> dict[Table, DataFrame]:
+        stored = {table: self.spark.table(self._name(table)) for table in CUSTOMER_TABLES}
+        return {table: rows.where(where).drop(_BUCKET) for table, rows in stored.items()}
 
     def fetch(self, ids: DataFrame) -> dict[Table, DataFrame]:
         """Each table's rows for the customers in the one column of `ids`."""
-        wanted = materialize(ids.toDF(KEY).dropna().distinct())
-        if wanted.count() <= MAX_LITERAL_IDS:
-            listed = ", ".join(f"{customer:d}L" for (customer,) in wanted.collect()) or "NULL"
-            return {t: rows.where(f"{KEY} IN ({listed})") for t, rows in self.tables().items()}
-        keys = KeySet(wanted)
-        return {t: keys.present(rows, KEY, t.key) for t, rows in self.tables().items()}
+        wanted = materialize(ids.select(ids[0].cast("bigint").alias(KEY)).dropna().distinct())
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._name(CUSTOMERS)}")
+        buckets = int(described.where("col_name = 'Num Buckets'").first()["data_type"])
+        needed = [str(bucket) for (bucket,) in wanted.select(_bucket(buckets)).distinct().collect()]
+        keys, tables = KeySet(wanted), self.tables(f"{_BUCKET} IN ({', '.join(needed) or -1})")
+        return {table: keys.present(rows, KEY, table.key) for table, rows in tables.items()}
 
     def _name(self, table: Table) -> str:
         return f"{self.prefix}_{table.name}"
 
 
+def _bucket(buckets: int) -> Column:
+    """The bucket that Spark gives a row's customer."""
+    return F.pmod(F.hash(KEY), buckets)
+
+
 def _by_bucket(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
     """One task, and so one file, per bucket; a hot customer's rows are shared among several."""
     hot = {} if table.key == KEY else hot_groups(rows, [KEY])
     if not hot:
         return rows.repartition(buckets, KEY)
     piece = F.pmod(F.hash(table.key), by_group(hot, [KEY], otherwise=1))
-    return rows.repartition(buckets + sum(hot.values()), F.pmod(F.hash(KEY), buckets), piece)
+    return rows.repartition(buckets + sum(hot.values()), _bucket(buckets), piece)
 
 
 def write_features_by_churn(features: DataFrame, path: str) -> DataFrame:
