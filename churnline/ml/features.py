@@ -22,7 +22,7 @@ ATTRIBUTES = tuple(leaf for leaf in LEAVES if leaf not in (KEY, "churn"))
 # A number's effect may bend at these quantiles, and is flat beyond the outer two.
 KNOTS = (0.005, 0.25, 0.75, 0.995)
 
-# Rarer values of a category get no weight of their own, which allows 100 values at most.
+# Values of a category with this share are fitted jointly, 100 at most. `rare_levels` adds the rest.
 MIN_LEVEL_SHARE = 0.01
 
 

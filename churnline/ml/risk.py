@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnline.ml.features import ATTRIBUTES, design_matrix, learn_features, number
 from churnline.ml.logistic import LogisticModel, examples_of, fit_logistic, fit_weights, sigmoid
+from churnline.ml.rare_levels import with_rare_levels
 from churnline.model.record import KEY
 from churnline.operators.joins import union_all
 from churnline.operators.sequences import Sequences
@@ -46,7 +47,8 @@ def customer_attributes(store: TableStore) -> DataFrame:
 
 def learn_churn(customers: DataFrame) -> LogisticModel:
     """The churn model of those of the customers whose churn is known."""
-    return fit_logistic(customers, learn_features(customers), "churn")
+    model = fit_logistic(customers, learn_features(customers), "churn")
+    return with_rare_levels(model, customers, "churn")
 
 
 def measure_quality(scores: DataFrame) -> Quality | None:
@@ -84,7 +86,8 @@ def churn_model_lift(spark: SparkSession, data: Data) -> DataFrame:
     fitted = fit_weights(examples, partial(design_matrix, features), FOLDS)
 
     def score(fold: int) -> DataFrame:
-        safety = -LogisticModel.of(features, fitted[fold]).log_odds()
+        model = LogisticModel.of(features, fitted[fold])
+        safety = -with_rare_levels(model, customers.where(f"fold != {fold}"), "churn").log_odds()
         return customers.where(f"fold = {fold}").select(KEY, "churn", safety.alias("safety"))
 
     scores = materialize(union_all(map(score, range(FOLDS))))

@@ -253,6 +253,19 @@ def test_explanations_name_the_planted_causes(spark, tmp_path):
             assert main_reason[customer] == row["cause"]
 
 
+def test_explanations_name_a_cause_that_few_customers_share(spark, tmp_path):
+    random = np.random.default_rng(7)
+    places = [f"Place {number % 200}" for number in range(12_000)]
+    rows = [
+        {"location": place, "churn": bool(random.random() < (0.5 if place == "Place 7" else 0.1))}
+        for place in places
+    ]
+    found = by_customer(churn_risk_explanations(spark, customer_folder(tmp_path, rows)))
+    named = found[found.effect > 1]
+    assert set(named.attribute) == {"location"} and set(named.value) == {"Place 7"}
+    assert len(named) == sum(row == {"location": "Place 7", "churn": False} for row in rows)
+
+
 def test_a_planted_discount_effect_is_found_despite_confounding(spark, tmp_path):
     random, size = np.random.default_rng(6), 20_000
     unhappy, responsive = random.random((2, size)) < 0.5
