@@ -24,11 +24,14 @@ from churnline.streaming import alerts, monitors, profiles, resends, scoring
 from churnline.streaming.live_analysis import read_live_analysis, start_live_analysis
 from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP
 from churnline.streaming.tables import start_table_load
-from churnline.streaming.watch_folder import start_folder_watch
+from churnline.streaming.watch_folder import watch_landing_folder
+from churnline.workspace import new_run_folder
 
 # Read from the environment so that it shows in no process list.
 PASSWORD_VARIABLE = "CHURNLINE_DB_PASSWORD"
 
+SHOWN_ROWS = 100
+
 
 class Stream(NamedTuple):
     """How a stream is started and how its output is read."""
@@ -63,18 +66,19 @@ def load_files(spark: SparkSession, options: Namespace) -> int:
     """Publish the JSON files of a folder to a topic. Fails if any line was refused."""
     folder, topic = LandingFolder(spark, options.input), _topic(spark, options)
     if options.raw_lines:
-        counts = file_load.publish_raw_lines(folder.lines(), topic)
+        counts = file_load.publish_raw_lines(folder.parts(as_lines=True), topic)
     else:
-        counts = file_load.publish_folder(folder, topic)
-    _present(file_load.with_total(counts), options)
+        counts, failed_lines = file_load.publish_folder(folder, topic)
+        if options.failed_lines or not failed_lines.isEmpty():
+            _keep(failed_lines, options.failed_lines)
+    _keep(file_load.with_total(counts), options.result)
     return 1 if file_load.log_total(counts).failed else 0
 
 
 def watch_folder(spark: SparkSession, options: Namespace) -> None:
     """Publish each JSON file once as it lands in a folder."""
-    files = LandingFolder(spark, options.input).file_stream(options.files_per_batch)
-    topic = _topic(spark, options)
-    start_folder_watch(files, topic, options.output, *_pace(options)).awaitTermination()
+    folder, topic = LandingFolder(spark, options.input), _topic(spark, options)
+    watch_landing_folder(folder, topic, options.output, *_pace(options), options.files_per_batch)
 
 
 def load_tables(spark: SparkSession, options: Namespace) -> None:
@@ -106,7 +110,7 @@ def show(spark: SparkSession, options: Namespace) -> None:
 
 def build_analysis(spark: SparkSession, options: Namespace) -> None:
     """Go from a folder of JSON files, through a topic and six tables, to the churn view."""
-    files = LandingFolder(spark, options.input).files()
+    files = LandingFolder(spark, options.input).parts()
     _present(chains.build_analysis(files, options.output), options)
 
 
@@ -125,12 +129,13 @@ def apply_requests(spark: SparkSession, options: Namespace) -> None:
     store = _tables(spark, options)
     requests = requests_of(_store(spark, options, "requests"), options.type)
     if options.type == "insert_user":
-        _present(registry.insert_users(requests, store, Load()), options)
+        _keep(registry.insert_users(requests, store, Load()), options.result)
     elif options.type == "insert_project":
-        _present(registry.insert_projects(requests, store, Load()), options)
+        _keep(registry.insert_projects(requests, store, Load()), options.result)
     elif options.type == "delete_user":
         destination = _store(spark, options, "destination")
-        _present(registry.delete_users(requests.select("usuario_id"), store, destination), options)
+        outcomes = registry.delete_users(requests.select("usuario_id"), store, destination)
+        _keep(outcomes, options.result)
     else:
         destination = _store(spark, options, "destination")
         maintenance.delete_customers(requests.select(KEY), store, destination)
@@ -140,13 +145,13 @@ def merge_customers(spark: SparkSession, options: Namespace) -> None:
     """Write the customer table with the newest personal data from a topic."""
     store, destination = _tables(spark, options), _store(spark, options, "destination")
     merged = maintenance.merge_customers(_topic(spark, options).read(), store, destination, Load())
-    _present(merged.groupBy("change_type").count(), options)
+    _keep(merged.groupBy("change_type").count(), options.result)
 
 
 def reprocess_errors(spark: SparkSession, options: Namespace) -> None:
     """Load the sound records of the error table, and write those that still fail."""
     store, destination = _tables(spark, options), _store(spark, options, "destination")
-    _present(quarantine.reprocess_errors(store, destination, Load()), options)
+    _keep(quarantine.reprocess_errors(store, destination, Load()), options.result)
 
 
 def remove_copies(spark: SparkSession, options: Namespace) -> None:
@@ -179,7 +184,7 @@ def _store(spark: SparkSession, options: Namespace, role: str) -> TableStore:
     connection = dict(options.jdbc_option)
     if PASSWORD_VARIABLE in os.environ:
         connection["password"] = os.environ[PASSWORD_VARIABLE]
-    return JdbcStore(spark, place, connection, options.text_type)
+    return JdbcStore(spark, place, connection, options.text_type, dict(options.table_name))
 
 
 def _tables(spark: SparkSession, options: Namespace) -> TableStore:
@@ -195,7 +200,16 @@ def _present(result: DataFrame, options: Namespace) -> None:
     if options.result:
         result.write.parquet(options.result)
     else:
-        result.show()
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+def _keep(report: DataFrame, path: str | None) -> None:
+    """Save the whole report of a job that changed data, which no second run could give again."""
+    spark = report.sparkSession
+    path = path or new_run_folder(spark, "report")
+    report.write.parquet(path)
+    spark.read.parquet(path).show(SHOWN_ROWS, truncate=False)
+    print(f"The whole table is in {path}")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -218,6 +232,7 @@ def _parser() -> ArgumentParser:
     tables.add_argument("--base", help="read-only tables that those in --tables continue")
     tables.add_argument("--jdbc-option", **repeated, help=f"the password is ${PASSWORD_VARIABLE}")
     tables.add_argument("--text-type", default="TEXT", help="the database's type for long text")
+    tables.add_argument("--table-name", **repeated, help="such as registry_users=accounts")
     destination.add_argument("--destination", help="data folder or JDBC URL for the new tables")
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     stream.add_argument("--interval", help='time between batches, such as "30 seconds"')
@@ -225,7 +240,7 @@ def _parser() -> ArgumentParser:
         "--until-caught-up", dest="interval", action="store_const", const=UNTIL_CAUGHT_UP
     )
     output.add_argument("--output", required=True, help="the folder that the job writes to")
-    result.add_argument("--result", help="write the result to this Parquet folder; else show it")
+    result.add_argument("--result", help="write the result to this Parquet folder")
 
     parser = ArgumentParser(prog="churnline", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -238,9 +253,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(load_files, files, topic, result).add_argument(
-        "--raw-lines", action="store_true", help="send each line without parsing it"
-    )
+    load = add(load_files, files, topic, result)
+    load.add_argument("--raw-lines", action="store_true", help="send each line without parsing it")
+    load.add_argument("--failed-lines", help="write the refused lines to this Parquet folder")
     add(watch_folder, files, topic, output, stream)
     add(load_tables, topic, tables, stream).add_argument(
         "--keep-keyless", action="store_true", help="also load messages without a customer id"

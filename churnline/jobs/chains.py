@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnline.jobs.file_load import log_total, publish_files
+from churnline.jobs.file_load import ORIGIN, log_total, publish_files
 from churnline.model.load import Load
-from churnline.model.tables import LANDING_FILES, MESSAGES
+from churnline.model.tables import MESSAGES
 from churnline.operators.files import array_values, loadable_files
 from churnline.plans.churn_view import churn_analysis
 from churnline.sources.landing import stored_files
 from churnline.sources.topics import FolderTopic
-from churnline.storage import Data, ParquetStore, open_store
+from churnline.storage import Data, ParquetStore
 from churnline.streaming.profiles import read_profiles, start_profile_export
 from churnline.streaming.runner import UNTIL_CAUGHT_UP
 from churnline.streaming.tables import start_table_load
@@ -22,22 +22,21 @@ def build_analysis(files: DataFrame, folder: str) -> DataFrame:
     """Publish `files`, load their messages into tables, and return the churn view of these.
 
     `folder` gets the topic, the tables and the progress; a later call adds further files to them.
-    Messages are sent in the order of the files' paths, which decides a customer's first record.
+    A customer's first record is that of the first file by path. The messages carry their path, and
+    are loaded in one batch, so no content has to be sorted for that.
     """
     spark = files.sparkSession
     store = ParquetStore(spark, folder)
-    topic = FolderTopic(spark, store.path(MESSAGES))
-    tasks = max(files.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    by_path = loadable_files(files).repartitionByRange(tasks, "file_path")
-    log_total(publish_files(by_path.sortWithinPartitions("file_path"), topic))
-    start_table_load(topic, store, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    topic = FolderTopic(spark, store.path(MESSAGES), bounded=False, extra_columns=ORIGIN)
+    log_total(publish_files(loadable_files(files), topic))
+    job = (topic, store, f"{folder}/checkpoint", UNTIL_CAUGHT_UP)
+    start_table_load(*job, first_by="struct(file_path, message_id)").awaitTermination()
     return churn_analysis(spark, store)
 
 
 def files_to_churn_analysis(spark: SparkSession, data: Data) -> DataFrame:
     """The churn view of six new tables that are loaded from the landed files alone."""
-    files = open_store(spark, data).read(LANDING_FILES)
-    return build_analysis(files, new_run_folder(spark, "files-to-analysis"))
+    return build_analysis(stored_files(spark, data), new_run_folder(spark, "files-to-analysis"))
 
 
 def array_files_to_json(spark: SparkSession, data: Data) -> DataFrame:

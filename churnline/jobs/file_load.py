@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnline.functions.json_text import json_type
-from churnline.functions.text import is_filler, strip
 from churnline.model.load import Load
 from churnline.model.record import KEY
 from churnline.operators import files as file_ops
@@ -23,81 +23,49 @@ from churnline.workspace import cached, materialize, new_run_folder
 
 log = logging.getLogger(__name__)
 
-# Above this size, a file of JSON lines is shared among tasks instead of being read by one.
-WHOLE_FILE_BYTES = 64 * 2**20
+# What a folder topic keeps beside each published value: its file, and its place in its part of it.
+ORIGIN = "file_path string, position bigint"
 
 _COUNTS = ("files", "sent", "failed", "raw_lines")
 
 
+class FolderReport(NamedTuple):
+    """A row per file, and a row per refused line with its number."""
+
+    counts: DataFrame
+    failed_lines: DataFrame
+
+
 @contextmanager
 def published_files(files: DataFrame, topic: Topic, load: Load) -> Iterator[DataFrame]:
-    """Publish each JSON value of `files`. In the block, the counts per file need no new read."""
+    """Publish each JSON value of `files`. In the block, the split files need no new read."""
     with cached(file_ops.split_files(files).drop("content")) as split:
         topic.publish(file_ops.file_values(split), load)
-        yield file_ops.file_counts(split)
+        yield split
 
 
 def publish_files(files: DataFrame, topic: Topic) -> DataFrame:
     """Publish each JSON value of `files`; returns `layout`, `sent` and `failed` per file."""
-    with published_files(files, topic, Load()) as counts:
-        return materialize(counts.select("file_path", "layout", "sent", "failed"))
-
-
-def publish_json_lines(lines: DataFrame, topic: Topic) -> DataFrame:
-    """The same for files that are given line by line, as `file_path` and `line`."""
-    stripped = lines.select("file_path", strip(F.col("line")).alias("line"))
-    judged = stripped.where(~is_filler(F.col("line"))).select(
-        "file_path", file_ops.line_value(F.col("line")).alias("value")
-    )
-    with cached(judged):
-        topic.publish(judged.dropna(), Load())
-        counts = judged.groupBy("file_path").agg(
-            F.lit("lines").alias("layout"),
-            F.expr("count(value) AS sent"),
-            F.expr("count_if(value IS NULL) AS failed"),
-        )
-        return materialize(counts)
+    with published_files(files, topic, Load()) as split:
+        return materialize(file_ops.file_counts(split))
 
 
-def publish_raw_lines(lines: DataFrame, topic: Topic) -> DataFrame:
-    """Publish each stripped, non-blank line without parsing it; returns `sent` per file."""
-    with cached(file_ops.raw_values(lines)) as messages:
-        topic.publish(messages, Load())
-        counts = messages.groupBy("file_path").count()
-        return materialize(counts.selectExpr("file_path", "count AS sent", "0L AS failed"))
-
-
-def publish_folder(
-    folder: LandingFolder, topic: Topic, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """`publish_files` for a folder, in which files of JSON lines may be of any size."""
-    large = F.col("file_size") > whole_file_bytes
-    # One row per large file, which is less than the listing that Spark holds anyway.
-    kinds = _may_be_one_value(folder.lines().where(large)).collect()
-    if all(one_value for _, one_value in kinds):
-        return publish_files(folder.files(), topic)
-    by_line = large & ~F.col("file_path").isin([path for path, one_value in kinds if one_value])
-    return union_all(
-        [
-            publish_files(folder.files().where(~by_line), topic),
-            publish_json_lines(folder.lines().where(by_line), topic),
-        ]
-    )
+def publish_folder(folder: LandingFolder, topic: Topic) -> FolderReport:
+    """`publish_files` for a folder. No file, however large or damaged, stops the others."""
+    with published_files(folder.parts(), topic, Load()) as split:
+        counts, failed = file_ops.file_counts(split), file_ops.failed_lines(split)
+        return FolderReport(materialize(counts), materialize(failed))
 
 
-def _may_be_one_value(lines: DataFrame) -> DataFrame:
-    """Per file, whether it has a single line or begins with a container that goes on."""
-    first = F.col("first")
-    return (
-        lines.withColumns({"line": strip(F.col("line")), "place": F.monotonically_increasing_id()})
-        .where("first_split AND line != ''")
-        .groupBy("file_path")
-        .agg(F.min_by("line", "place").alias("first"), F.count("*").alias("lines"))
-        .select(
-            "file_path",
-            (F.col("lines") == 1) | (first.rlike(r"^[\[{]") & file_ops.line_value(first).isNull()),
+def publish_raw_lines(files: DataFrame, topic: Topic) -> DataFrame:
+    """Publish each stripped, non-blank line without parsing it; returns `sent` for every file."""
+    with cached(files.select("file_path", file_ops.raw_lines().alias("values"))) as split:
+        topic.publish(file_ops.file_values(split), Load())
+        counts = split.groupBy("file_path").agg(
+            F.expr("nvl(sum(array_size(values)), 0) AS sent"),
+            F.expr("count_if(values IS NULL) AS failed"),
         )
-    )
+        return materialize(counts)
 
 
 def with_total(counts: DataFrame) -> DataFrame:
@@ -122,11 +90,9 @@ def log_total(counts: DataFrame) -> Row:
 
 def files_to_topic(spark: SparkSession, data: Data) -> DataFrame:
     """Publish every JSON value of the landed files to a new topic, and return its messages."""
-    topic = FolderTopic(spark, new_run_folder(spark, "files-to-topic"))
+    topic = FolderTopic(spark, new_run_folder(spark, "files-to-topic"), extra_columns=ORIGIN)
     log_total(publish_files(file_ops.loadable_files(stored_files(spark, data)), topic))
-    messages = topic.read("file_path string, position bigint").selectExpr(
-        "file_path", "position", "CAST(value AS string) AS value"
-    )
+    messages = topic.read().selectExpr("file_path", "position", "CAST(value AS string) AS value")
     return read_records(messages, [KEY]).select(
         "file_path", "position", json_type(F.col("value")).alias("json_type"), KEY, "value"
     )
@@ -134,17 +100,18 @@ def files_to_topic(spark: SparkSession, data: Data) -> DataFrame:
 
 def lines_to_topic(spark: SparkSession, data: Data) -> DataFrame:
     """Publish every non-blank line of the landed files to a new topic, and return its messages."""
-    topic = FolderTopic(spark, new_run_folder(spark, "lines-to-topic"))
+    topic = FolderTopic(spark, new_run_folder(spark, "lines-to-topic"), extra_columns=ORIGIN)
     files = file_ops.loadable_files(stored_files(spark, data))
-    log_total(publish_raw_lines(file_ops.file_lines(files), topic))
-    return topic.read("file_path string").selectExpr("file_path", "CAST(value AS string) AS value")
+    log_total(publish_raw_lines(files, topic))
+    return topic.read().selectExpr("file_path", "CAST(value AS string) AS value")
 
 
 def file_load_report(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run of both loaders: what each file would send and fail, and the totals."""
     files = file_ops.loadable_files(stored_files(spark, data))
-    split = file_ops.split_files(files).withColumn("raw_lines", file_ops.raw_line_count())
-    report = with_total(materialize(file_ops.file_counts(split)))
+    raw_lines = F.array_size(file_ops.raw_lines()).cast("bigint")
+    split = file_ops.split_files(files).withColumn("raw_lines", raw_lines)
+    report = with_total(materialize(file_ops.file_counts(split, "raw_lines")))
     return report.select("file_path", "layout", *_COUNTS, "outcome")
 
 

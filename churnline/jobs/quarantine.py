@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from churnline.functions.text import digest
 from churnline.jobs.table_load import TableLoader
 from churnline.model.load import Load
-from churnline.model.record import KEY, LEAVES
-from churnline.model.tables import CUSTOMERS, ERRORS
+from churnline.model.record import KEY
+from churnline.model.tables import CUSTOMERS, ERRORS, FINISHED_RETRIES, RETRIED_ERRORS
 from churnline.operators.constraints import REASON, conform_to_table, split_rejected
 from churnline.operators.keys import assign_surrogate_keys, number_rows
-from churnline.operators.normalize import validate_messages, validate_records, with_stored_values
+from churnline.operators.normalize import validate_messages, validate_records
 from churnline.operators.records import read_records
 from churnline.sources.topics import stored_messages
 from churnline.storage import Data, LayeredStore, TableStore, new_store, open_store
@@ -36,21 +36,39 @@ def quarantine(messages: DataFrame, store: TableStore, load: Load) -> DataFrame:
 def reprocess_errors(store: TableStore, destination: TableStore, load: Load) -> DataFrame:
     """Load the sound records of the error table into `store`, and write the rest to `destination`.
 
-    Returns each error's `outcome` (unreadable, missing_key, unfit, duplicate or loaded) and whether
-    it added a `new_customer`. The written table is meant to replace the old one. Until then a rerun
-    loads nothing twice, because the load is named after the errors that it takes.
+    Returns each error's `outcome` (unreadable, missing_key, unfit, duplicate, loaded_before or
+    loaded) and whether it added a `new_customer`. The written table is meant to replace the old one.
+
+    No error is ever loaded twice. An attempt notes its errors in `store` before it loads them, and
+    one that was cut short is completed by the next run.
     """
     loader = TableLoader(store)
+    store.create_missing([RETRIED_ERRORS, FINISHED_RETRIES])
     errors = store.read(ERRORS)
-    classified = _classify(errors)
+    keyed = errors.withColumn("error_key", F.xxhash64("id", "created_at", "raw_data"))
+
+    def carry_out(attempt: int) -> None:
+        named = replace(load, id=f"retry-{attempt}")
+        taken = keyed.join(store.read(RETRIED_ERRORS).where(f"attempt = {attempt}"), "error_key")
+        messages = taken.selectExpr("id AS message_id", "0 AS topic_partition", "raw_data AS value")
+        loader.write(loader.check(messages), named)
+        store.append(FINISHED_RETRIES, store.spark.sql(f"SELECT {attempt}L AS attempt"), named)
+
+    begun, finished = (
+        store.read(table).selectExpr("nvl(max(attempt), 0)").first()[0]
+        for table in (RETRIED_ERRORS, FINISHED_RETRIES)
+    )
+    if begun > finished:
+        carry_out(begun)
+
+    classified = _classify(keyed, store.read(RETRIED_ERRORS))
     loadable = classified.where("outcome = 'loaded'")
     firsts = loadable.groupBy(KEY).agg(F.min("id").alias("id"))
     founders = materialize(firsts.join(store.read(CUSTOMERS), KEY, "left_anti"))
-
-    name = loadable.selectExpr("hex(nvl(bit_xor(xxhash64(id, content)), 0))").first()[0]
-    records = with_stored_values(loadable.selectExpr("id AS message_id", *LEAVES, REASON))
-    loader.write(records, replace(load, id=f"errors-{name}"))
-    settled = classified.where("outcome IN ('loaded', 'duplicate')")
+    if not loadable.isEmpty():
+        store.append(RETRIED_ERRORS, loadable.selectExpr("*", f"{begun + 1}L AS attempt"), Load())
+        carry_out(begun + 1)
+    settled = classified.where("outcome IN ('loaded', 'loaded_before', 'duplicate')")
     destination.write_new({ERRORS: errors.join(settled, "id", "left_anti")})
 
     return classified.join(founders.selectExpr("id", "true AS founder"), "id", "left").selectExpr(
@@ -58,18 +76,21 @@ def reprocess_errors(store: TableStore, destination: TableStore, load: Load) ->
     )
 
 
-def _classify(errors: DataFrame) -> DataFrame:
-    """Each error's leaves, the digest of its `content` and its `outcome`."""
-    records = validate_records(read_records(errors.select("id", "raw_data"), column="raw_data"))
+def _classify(errors: DataFrame, retried: DataFrame) -> DataFrame:
+    """Each error's `id`, `error_key`, customer and `outcome`."""
+    texts = errors.select("id", "error_key", "raw_data")
+    records = validate_records(read_records(texts, column="raw_data"))
     with cached(records.withColumn("content", digest(F.col("raw_data"))).drop("raw_data")) as rows:
         originals = split_rejected(rows)[0].groupBy("content").agg(F.min("id").alias("id"))
         marked = rows.join(originals.selectExpr("id", "true AS original"), "id", "left")
+        marked = marked.join(retried, "error_key", "left")
         outcome = f"""CASE WHEN blank OR malformed THEN 'unreadable'
                            WHEN {KEY} IS NULL THEN 'missing_key'
                            WHEN {REASON} IS NOT NULL THEN 'unfit'
+                           WHEN attempt IS NOT NULL THEN 'loaded_before'
                            WHEN original THEN 'loaded'
                            ELSE 'duplicate' END AS outcome"""
-        return materialize(marked.selectExpr("*", outcome))
+        return materialize(marked.selectExpr("id", "error_key", KEY, outcome))
 
 
 def quarantine_messages(spark: SparkSession, data: Data) -> DataFrame:

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from churnline.model.record import KEY
-from churnline.model.tables import CHILD_TABLES, CUSTOMERS, STORED_TABLES
+from churnline.model.tables import (
+    CHILD_TABLES,
+    CUSTOMERS,
+    FINISHED_RETRIES,
+    RETRIED_ERRORS,
+    STORED_TABLES,
+)
 from churnline.plans.churn_view import VIEW_COLUMNS, VIEW_NAME
 from churnline.storage import JdbcStore, TableStore
 
@@ -13,11 +19,12 @@ def create_schema(store: TableStore) -> None:
     store.create_missing(STORED_TABLES)
     if isinstance(store, JdbcStore):
         columns = ", ".join(f'"{name}"' for name in VIEW_COLUMNS)
-        joins = " ".join(f'LEFT JOIN {table.name} USING ("{KEY}")' for table in CHILD_TABLES)
-        store.create_view(VIEW_NAME, f"SELECT {columns} FROM {CUSTOMERS.name} {joins}")
+        parent, *children = map(store.name_of, [CUSTOMERS, *CHILD_TABLES])
+        joins = " ".join(f'LEFT JOIN {child} USING ("{KEY}")' for child in children)
+        store.create_view(VIEW_NAME, f"SELECT {columns} FROM {parent} {joins}")
 
 
 def copy_tables(store: TableStore, destination: TableStore) -> None:
     """Copy all stored tables. A scan packs small files together, so this also compacts them."""
-    present = filter(store.exists, STORED_TABLES)
+    present = filter(store.exists, [*STORED_TABLES, RETRIED_ERRORS, FINISHED_RETRIES])
     destination.write_new({table: store.read(table) for table in present})

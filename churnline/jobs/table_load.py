@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnline.model.load import Load
+from churnline.model.record import KEY
 from churnline.model.tables import CHILD_TABLES, CUSTOMER_TABLES, CUSTOMERS, ERRORS, Table
 from churnline.operators.constraints import REASON, conform_to_table, split_rejected
-from churnline.operators.keys import assign_surrogate_keys, extent_of, number_rows
+from churnline.operators.keys import assign_surrogate_keys, number_messages, partition_extents
 from churnline.operators.normalize import validate_messages, with_stored_values
 from churnline.operators.records import drop_null_keys
 from churnline.operators.skew import in_few_partitions
 from churnline.storage import TableStore
+from churnline.storage.key_index import KeyIndex
 from churnline.workspace import cached, in_parallel
 
 log = logging.getLogger(__name__)
 
+_ARRIVAL = "arrival"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -33,44 +37,52 @@ class TableLoader:
     """Appends loads to the six tables and the error table, which it creates if they are absent.
 
     Each accepted message adds a row to every child table. An unknown customer is added once, from
-    their first accepted message, and stored rows never change. With `keep_keyless`, messages
-    without a customer id reach the child tables too.
+    their first accepted message in the order of the SQL expression `first_by`, and stored rows
+    never change. With `keep_keyless`, messages without a customer id reach the child tables too.
 
     A failed write raises. Doing that load again fills only the tables that it had not reached.
     """
 
-    def __init__(self, store: TableStore, keep_keyless: bool = False):
+    def __init__(self, store: TableStore, keep_keyless: bool = False, first_by: str = "message_id"):
         self._store = store
         self._keep_keyless = keep_keyless
+        self._first_by = first_by
         store.create_missing([*CUSTOMER_TABLES, ERRORS])
+        numbered = [*CHILD_TABLES, ERRORS]
         # Read once and then counted on, so that no batch scans the child tables.
-        self._last_keys = store.highest_keys([*CHILD_TABLES, ERRORS])
+        self._last_keys = store.highest_keys(numbered)
+        self._ids_per_row = store.ids_per_new_row(numbered)
+        self._customers = KeyIndex(lambda: store.read(CUSTOMERS).select(KEY), KEY)
 
     def check(self, messages: DataFrame) -> DataFrame:
-        """Parse, validate and convert rows with `message_id` and `value`; works on streams too."""
-        checked = validate_messages(messages.select("message_id", "value"), self._keep_keyless)
+        """Parse, validate and convert a topic's messages; works on streams too."""
+        needed = ["message_id", "topic_partition", "value", f"{self._first_by} AS {_ARRIVAL}"]
+        checked = validate_messages(messages.selectExpr(*needed), self._keep_keyless)
         return with_stored_values(checked)
 
     def write(self, checked: DataFrame, load: Load) -> LoadReport:
         """Store the rows from `check`. They are read and parsed once for all seven tables."""
         with cached(checked):
-            extent, failed = checked.selectExpr(extent_of("message_id"), f"count({REASON})").first()
-            passed = extent.rows - failed
-            numbered, ids_used = number_rows(checked, "message_id", self._store.ids_per_row, extent)
+            if not (extents := partition_extents(checked, f"count({REASON}) AS failed")):
+                return LoadReport(0, {})
+            parsed, failed = (sum(extent[name] for extent in extents) for name in ("rows", "failed"))
+            numbered, ids_used = number_messages(checked, extents, self._ids_per_row)
             after = self._reserve_ids(ids_used)
             accepted, rejected = split_rejected(numbered)
 
-            offered = dict.fromkeys(CHILD_TABLES, (accepted, passed))
+            offered = dict.fromkeys(CHILD_TABLES, (accepted, parsed - failed))
             offered[ERRORS] = (rejected.withColumn("batch_id", F.lit(load.batch_id)), failed)
 
             def add(table: Table) -> tuple[str, int]:
-                return table.name, self._add_rows(table, *offered[table], after[table], load)
+                rows, count = offered[table]
+                rows = in_few_partitions(rows, count, scanned=parsed)
+                return table.name, self._add_rows(table, rows, count, after[table], load)
 
             # Customers come first, so that no child row is ever without its parent.
-            written = {CUSTOMERS.name: self._add_customers(accepted, passed, load)}
+            written = {CUSTOMERS.name: self._add_customers(accepted, parsed - failed, load)}
             written.update(in_parallel(self._store.spark, add, offered))
-        log.info("Batch %d: parsed %d messages, wrote %s", load.batch_id, extent.rows, written)
-        return LoadReport(extent.rows, written)
+        log.info("Batch %d: parsed %d messages, wrote %s", load.batch_id, parsed, written)
+        return LoadReport(parsed, written)
 
     def _reserve_ids(self, count: int) -> dict[Table, int]:
         """Take the next `count` ids of every table; returns the ids after which they begin."""
@@ -81,11 +93,11 @@ class TableLoader:
     def _add_customers(self, accepted: DataFrame, count: int, load: Load) -> int:
         if count == 0:
             return 0
-        rows = conform_to_table(drop_null_keys(accepted), CUSTOMERS, load, "message_id")
-        return self._store.append_absent(CUSTOMERS, rows, "message_id", count, load)
+        rows = conform_to_table(drop_null_keys(accepted), CUSTOMERS, load, _ARRIVAL)
+        return self._store.append_absent(CUSTOMERS, rows, _ARRIVAL, count, load, self._customers)
 
     def _add_rows(self, table: Table, rows: DataFrame, count: int, after: int, load: Load) -> int:
         if count == 0:
             return 0
-        keyed = assign_surrogate_keys(in_few_partitions(rows, count), table, after)
-        return count if self._store.append(table, conform_to_table(keyed, table, load), load) else 0
+        keyed = conform_to_table(assign_surrogate_keys(rows, table, after), table, load)
+        return count if self._store.append_new(table, keyed, load) else 0

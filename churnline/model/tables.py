@@ -10,7 +10,7 @@ class Field:
     """A column: its Spark type and the rules that its values must meet.
 
     `width` limits text in characters. A `stamped` column takes the load time when a row omits it,
-    any other takes its `default`.
+    any other takes its `default`. A database numbers a `generated` key itself.
     """
 
     name: str
@@ -20,6 +20,7 @@ class Field:
     unique: bool = False
     indexed: bool = False
     stamped: bool = False
+    generated: bool = False
     default: str | None = None
 
 
@@ -71,7 +72,11 @@ CUSTOMERS = Table(
 def _child_table(name: str, key: str, *fields: Field) -> Table:
     return Table(
         name,
-        (Field(key, "bigint"), Field("customer_id", "bigint", indexed=True), *fields),
+        (
+            Field(key, "bigint", generated=True),
+            Field("customer_id", "bigint", indexed=True),
+            *fields,
+        ),
         ForeignKey("customer_id", CUSTOMERS, cascade=True),
     )
 
@@ -123,7 +128,7 @@ FEATURES = _child_table(
 ERRORS = Table(
     "data_quality_errors",
     (
-        Field("id", "bigint"),
+        Field("id", "bigint", generated=True),
         Field("batch_id", "bigint", indexed=True),
         Field("error_reason", "string", width=255, indexed=True),
         Field("error_timestamp", "timestamp_ntz", indexed=True, stamped=True),
@@ -134,7 +139,7 @@ ERRORS = Table(
 USERS = Table(
     "registry_users",
     (
-        Field("id", "bigint"),
+        Field("id", "bigint", generated=True),
         Field("nombre", "string", width=100, required=True),
         Field("email", "string", width=150, required=True, unique=True),
         Field("fecha_creacion", "timestamp_ntz", stamped=True),
@@ -143,7 +148,7 @@ USERS = Table(
 PROJECTS = Table(
     "registry_projects",
     (
-        Field("id", "bigint"),
+        Field("id", "bigint", generated=True),
         Field("nombre_proyecto", "string", width=200, required=True),
         Field("descripcion", "string"),
         Field("usuario_id", "bigint"),
@@ -154,6 +159,10 @@ PROJECTS = Table(
     ForeignKey("usuario_id", USERS),
 )
 
+# Which errors each attempt at reprocessing has taken on, and which attempts have been completed.
+RETRIED_ERRORS = Table("retried_errors", (Field("error_key", "bigint"), Field("attempt", "bigint")))
+FINISHED_RETRIES = Table("finished_retries", (Field("attempt", "bigint"),))
+
 CHILD_TABLES = (SUBSCRIPTIONS, USAGE, SUPPORT, PAYMENTS, FEATURES)
 CUSTOMER_TABLES = (CUSTOMERS, *CHILD_TABLES)
 STORED_TABLES = (*CUSTOMER_TABLES, ERRORS, USERS, PROJECTS)
@@ -192,5 +201,8 @@ REQUESTS = Table(
     ),
 )
 
+# Kafka orders messages only within a partition, so its ids are offset * this + partition.
+MAX_KAFKA_PARTITIONS = 2**16
+
 # Newer messages have a later `sent_at`; of two sent at once, the later arrival is the newer.
 NEWEST_LAST = ("sent_at", "message_id")

@@ -1,10 +1,10 @@
-"""Cut JSON files into the values that are published as messages. None of this shuffles."""
+"""Cut JSON files into the values that are published as messages. No content is shuffled."""
 
 from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnline.functions.json_text import array_elements, is_json
@@ -21,11 +21,14 @@ def split_files(files: DataFrame) -> DataFrame:
 
     A file that is exactly one JSON value is an `array` (giving its elements), an `object` (giving
     itself) or a `scalar` (giving nothing). Any other is read as `lines`, where a line that is no
-    JSON value becomes a failure, with its `line_number` and `line`.
+    JSON value becomes a failure, with its `line_number` and `line`. A file without content is
+    `unreadable`. Rows may also be the parts of files that a `LandingFolder` gives.
     """
+    if "part" not in files.columns:
+        files = files.selectExpr("*", "0L AS part", "false AS as_lines")
     for columns in _splitting_steps():
         files = files.withColumns(columns)
-    return files.drop("_text", "_lines")
+    return files.drop("as_lines", "_text", "_all_lines", "_lines")
 
 
 def line_value(line: Column) -> Column:
@@ -37,13 +40,14 @@ def line_value(line: Column) -> Column:
 def _splitting_steps() -> list[dict[str, Column]]:
     content, text, layout, lines = map(F.col, ["content", "_text", "layout", "_lines"])
     detected = (
-        F.when(~is_json(text), "lines")
+        F.when(content.isNull(), "unreadable")
+        .when(F.col("as_lines") | ~is_json(text), "lines")
         .when(text.startswith("["), "array")
         .when(text.startswith("{"), "object")
         .otherwise("scalar")
     )
     numbered = F.transform(
-        split_lines(content),
+        "_all_lines",
         lambda line, i: F.struct((i + 1).alias("line_number"), strip(line).alias("line")),
     )
     judged = F.transform(
@@ -59,8 +63,9 @@ def _splitting_steps() -> list[dict[str, Column]]:
     return [
         {"_text": strip(content)},
         {"layout": detected},
-        {"_lines": F.when(layout == "lines", judged).otherwise(F.array())},
-        {"values": values, "failures": failures},
+        {"_all_lines": F.when(layout == "lines", split_lines(content)).otherwise(F.array())},
+        {"_lines": judged},
+        {"values": values, "failures": failures, "line_ends": F.size("_all_lines") - 1},
     ]
 
 
@@ -85,26 +90,28 @@ def array_values(files: DataFrame) -> DataFrame:
     return explode_with_file(files, F.when(content.rlike(r"\A\s*+\["), elements), "value")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """`file_path`, `position` and `line` for each line of each file."""
-    return explode_with_file(files, split_lines(F.col("content")), "line")
-
+def failed_lines(split: DataFrame) -> DataFrame:
+    """`file_path`, `line_number` within the whole file, and `line` of each failure."""
+    earlier = F.sum("line_ends").over(Window.partitionBy("file_path").orderBy("part"))
+    offsets = split.select("file_path", "part", (earlier - F.col("line_ends")).alias("offset"))
+    failures = split.select("file_path", "part", F.inline("failures"))
+    return failures.join(offsets, ["file_path", "part"]).selectExpr(
+        "file_path", "offset + line_number AS line_number", "line"
+    )
 
-def raw_values(lines: DataFrame) -> DataFrame:
-    """`file_path` and the stripped `value` of each line that isn't blank. Nothing is parsed."""
-    return lines.select("file_path", strip(F.col("line")).alias("value")).where("value != ''")
 
+def raw_lines() -> Column:
+    """The stripped lines of `content` that aren't blank. Nothing is parsed."""
+    return F.array_remove(F.transform(split_lines(F.col("content")), strip), "")
 
-def raw_line_count() -> Column:
-    """The number of lines in a file that aren't blank."""
-    lines = F.filter(split_lines(F.col("content")), lambda line: strip(line) != "")
-    return F.size(lines).cast("bigint")
 
+def file_counts(split: DataFrame, *kept: str) -> DataFrame:
+    """`file_path`, the `kept` columns, `layout`, `sent` and `failed` of each file.
 
-def file_counts(split: DataFrame) -> DataFrame:
-    """Replace the contents of split files by the counts `sent` and `failed`."""
-    return split.selectExpr(
-        "* EXCEPT (values, failures)",
-        "CAST(size(values) AS bigint) AS sent",
-        "CAST(size(failures) AS bigint) AS failed",
-    ).drop("content")
+    What could not be read counts as one failure.
+    """
+    return split.groupBy("file_path", *kept).agg(
+        F.expr("max(layout) AS layout"),
+        F.expr("sum(size(values)) AS sent"),
+        F.expr("sum(size(failures) + int(layout = 'unreadable')) AS failed"),
+    )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from churnline.model.tables import Table
-from churnline.operators.joins import narrow_to
+from churnline.model.tables import MAX_KAFKA_PARTITIONS, Table
+from churnline.operators.joins import can_broadcast
 from churnline.operators.sequences import Sequences
 from churnline.workspace import materialize
 
@@ -38,32 +40,19 @@ def _one_per_key(
     return grouped.agg(F.expr(row)).selectExpr(*keys, "_row.*")
 
 
-def insert_if_absent(
-    rows: DataFrame, stored: DataFrame, key: str, order: str, row_count: int
-) -> DataFrame:
-    """The rows to append so that `key` stays unique: the first of each key that `stored` lacks.
-
-    `row_count` is at least the number of `rows`.
-    """
-    taken = narrow_to(stored.select(key), rows, key, row_count)
-    return first_per_key(rows, [key], [order]).join(taken, key, "left_anti")
-
+def insert_if_absent(rows: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
+    """The rows to append so that `key` stays unique: the first of each key that `stored` lacks."""
+    return first_per_key(rows, [key], [order]).join(stored.select(key), key, "left_anti")
 
-def extent_of(order: str) -> str:
-    """A SQL aggregate: the number of `rows`, and the `first` and `last` value of `order`."""
-    return f"struct(count(*) AS rows, nvl(min({order}), 1) AS first, nvl(max({order}), 0) AS last)"
 
-
-def number_rows(
-    rows: DataFrame, order: str, ids_per_row: int, extent: Row | None = None
-) -> tuple[DataFrame, int]:
+def number_rows(rows: DataFrame, order: str, ids_per_row: int) -> tuple[DataFrame, int]:
     """Add `ORDINAL`, a positive number that rises with the unique integer column `order`.
 
     Returns the rows and the highest number. The gaps of `order` are kept, which needs no shuffle,
-    unless that would use up more than `ids_per_row` numbers per row. `rows` is scanned repeatedly;
-    a caller who has computed `extent_of(order)` saves one scan by passing it.
+    unless that would use up more than `ids_per_row` numbers per row. `rows` is scanned repeatedly.
     """
-    count, first, last = extent or rows.selectExpr(extent_of(order)).first()[0]
+    extent = rows.selectExpr("count(*)", f"nvl(min({order}), 1)", f"nvl(max({order}), 0)")
+    count, first, last = extent.first()
     span = last - first + 1
     if span <= count * ids_per_row:
         return rows.withColumn(ORDINAL, F.col(order) - first + 1), span
@@ -71,6 +60,50 @@ def number_rows(
     return materialize(ranked.selectExpr(*rows.columns, f"_rank + 1 AS {ORDINAL}")), count
 
 
+def partition_extents(messages: DataFrame, *aggregates: str) -> list[Row]:
+    """Per topic partition, its `rows`, its `first` and `last` id, and further SQL `aggregates`."""
+    own = [
+        "count(*) AS rows",
+        "min(message_id) AS first",
+        "max(message_id) AS last",
+        f"every(message_id % {MAX_KAFKA_PARTITIONS} <=> topic_partition) AS from_kafka",
+    ]
+    return messages.groupBy("topic_partition").agg(*map(F.expr, [*own, *aggregates])).collect()
+
+
+def number_messages(
+    messages: DataFrame, extents: Sequence[Row], ids_per_row: int
+) -> tuple[DataFrame, int]:
+    """`number_rows` by `message_id`, given the `partition_extents` of at least one message.
+
+    The ids of Kafka and of published folders leave wide gaps between partitions, but their offsets
+    are dense. Each partition then gets a range of numbers of its own, so nothing is sorted.
+    """
+    allowed = ids_per_row * sum(extent.rows for extent in extents)
+    extents = sorted(extents, key=lambda extent: extent.first)
+    first, last = extents[0].first, max(extent.last for extent in extents)
+    if last - first < allowed:
+        return messages.withColumn(ORDINAL, F.col("message_id") - first + 1), last - first + 1
+
+    from_kafka = all(extent.from_kafka for extent in extents)
+    step = MAX_KAFKA_PARTITIONS if from_kafka else 1
+    spans = ((extent.last - extent.first) // step + 1 for extent in extents)
+    *before, used = accumulate(spans, initial=0)
+    interleaved = any(earlier.last > later.first for earlier, later in pairwise(extents))
+    if used > allowed or (interleaved and not from_kafka):
+        return number_rows(messages, "message_id", ids_per_row)
+
+    columns = [[e.topic_partition for e in extents], [e.first for e in extents], before]
+    names = ["_partition", "_first", "_before"]
+    table = pa.table([pa.array(column, pa.int64()) for column in columns], names)
+    ranges = messages.sparkSession.createDataFrame(table)
+    if can_broadcast(ranges, len(extents)):
+        ranges = F.broadcast(ranges)
+    joined = messages.join(ranges, F.expr("topic_partition <=> _partition"))
+    ordinal = f"_before + (message_id - _first) DIV {step} + 1 AS {ORDINAL}"
+    return joined.selectExpr(*messages.columns, ordinal), used
+
+
 def assign_surrogate_keys(numbered: DataFrame, table: Table, after: int) -> DataFrame:
     """Give the rows from `number_rows` unique keys of `table`, all above `after`."""
     return numbered.withColumn(table.key, F.col(ORDINAL) + after)

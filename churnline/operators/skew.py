@@ -38,9 +38,15 @@ def piece_size(spark: SparkSession, total: int) -> int:
     return min(piece_rows(spark), max(balanced, MIN_PIECE_ROWS))
 
 
-def in_few_partitions(rows: DataFrame, count: int) -> DataFrame:
-    """Merge the partitions of `count` cached rows, so that a small batch writes few files."""
-    return rows.coalesce(max(1, math.ceil(count / piece_rows(rows.sparkSession))))
+def in_few_partitions(rows: DataFrame, count: int, scanned: int | None = None) -> DataFrame:
+    """Bring `count` cached rows into few partitions, so that a small batch writes few files.
+
+    If they are a small part of `scanned` rows, all tasks filter and only the result is gathered.
+    """
+    size = piece_rows(rows.sparkSession)
+    partitions = max(1, math.ceil(count / size))
+    selective = (scanned or count) > 2 * partitions * size
+    return rows.repartition(partitions) if selective else rows.coalesce(partitions)
 
 
 @dataclass(frozen=True)

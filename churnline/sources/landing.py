@@ -1,81 +1,130 @@
 """The folder in which exported JSON files land.
 
-A file is taken if it lies directly in the folder and its name ends in `.json`, in any letter case.
-Spark passes over empty files and over names that begin with `_` or `.`.
+Every file is taken that lies directly in the folder and whose name ends in `.json`, in any letter
+case. The folder is listed, and read by tasks, through Arrow's file systems: local or mounted disks,
+HDFS, S3, GCS and Azure.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnline.functions.json_text import is_json
+from churnline.functions.text import strip
 from churnline.model.tables import LANDING_FILES
-from churnline.sources.scans import file_stream_options, in_utc, stream_parquet
+from churnline.sources import file_parts
+from churnline.sources.file_parts import LINES, WHOLE, plan_parts, read_part
+from churnline.sources.scans import stream_parquet
 from churnline.storage import Data, ParquetStore, open_store
 from churnline.storage.folders import Location
-from churnline.workspace import spread
+from churnline.workspace import materialize, spread
 
-_JSON_FILES = {"pathGlobFilter": "*.[jJ][sS][oO][nN]", "recursiveFileLookup": "true"}
+# The reading code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(file_parts)
 
-_FILE_PATH = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_path"
+# A larger file is shared among tasks in parts of about this size. No result depends on it.
+PART_BYTES = 16 * 2**20
+
+LISTING = "file_path string, modified_at timestamp_ntz, file_size bigint"
 
 
 class LandingFolder:
-    """Reads the files of a folder, or one file, whole or line by line."""
+    """Reads the files of a folder, or one file, in parts of bounded size."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, part_bytes: int = PART_BYTES):
         self.spark = spark
         self._location = Location(spark, path)
-
-    def files(self) -> DataFrame:
-        """One row per file: the columns of `LANDING_FILES`, and `file_size`."""
-        found = self.spark.read.load(self._location.path, "binaryFile", **_JSON_FILES)
-        return self._as_text(found)
-
-    def file_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The same rows as a stream. Files must be moved into the folder once they are complete."""
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        options = _JSON_FILES | file_stream_options(files_per_batch)
-        found = self.spark.readStream.load(self._location.path, "binaryFile", schema, **options)
-        return self._as_text(found)
-
-    def lines(self) -> DataFrame:
-        """`file_path`, `file_size` and `line` for each line. Many tasks share a large file.
-
-        `first_split` marks the lines that the task at the beginning of the file reads.
+        self._part_bytes = part_bytes
+
+    def listing(self) -> DataFrame:
+        """One row of `LISTING` per file. A missing folder is an error."""
+        files, path = FileSystem.from_uri(self._uri())
+        found = files.get_file_info([path] if self._location.is_file() else FileSelector(path))
+        taken = [file for file in found if file.is_file and file.base_name.lower().endswith(".json")]
+        columns = {
+            "file_path": pa.array([file.base_name for file in taken], pa.string()),
+            "modified_at": pa.array([file.mtime for file in taken], pa.timestamp("us")),
+            "file_size": pa.array([file.size for file in taken], pa.int64()),
+        }
+        return self.spark.createDataFrame(pa.table(columns), LISTING)
+
+    def parts(self, listing: DataFrame | None = None, as_lines: bool = False) -> DataFrame:
+        """The columns of `LANDING_FILES` for the listed files, in the order of path and place.
+
+        A large file has several rows, told apart by `part`. Each holds some of its lines, and then
+        has `as_lines` set, or if the file is one array, an array of some of its elements. The
+        `content` of what can't be read is null. No content is shuffled.
         """
-        found = self.spark.read.load(self._location.path, "text", **_JSON_FILES)
-        return self._top_level(found).selectExpr(
-            _FILE_PATH,
-            "_metadata.file_size",
-            "_metadata.file_block_start = 0 AS first_split",
-            f"{_marked_text('value')} AS line",
+        listing = self.listing() if listing is None else listing
+        large = F.col("file_size") > self._part_bytes
+        total, any_large = listing.agg(F.sum("file_size"), F.bool_or(large)).first()
+        ranges = listing.where(~large).selectExpr(
+            "file_path", "modified_at", f"'{WHOLE}' AS kind", "0L AS start", "file_size AS end"
         )
-
-    def _as_text(self, found: DataFrame) -> DataFrame:
-        return self._top_level(found).selectExpr(
-            _FILE_PATH,
-            f"{in_utc('modificationTime')} AS modified_at",
-            f"{_marked_text('CAST(content AS string)')} AS content",
-            "_metadata.file_size",
+        if any_large:
+            ranges = ranges.unionByName(self._cut(listing.where(large), total, as_lines))
+        return self._read(ranges, total or 0)
+
+    def _cut(self, listing: DataFrame, total: int, as_lines: bool) -> DataFrame:
+        """The ranges of large files: those of one value if all of them are valid, else lines."""
+        folder, part_bytes = self._folder_uri(), self._part_bytes
+        arrow_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+
+        @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
+        def planned(names: pa.Array, sizes: pa.Array) -> pa.Array:
+            files = zip(names.to_pylist(), sizes.to_pylist())
+            return pa.array([plan_parts(folder, *file, part_bytes) for file in files], arrow_type)
+
+        spread_out = listing.repartition(self._tasks(total))
+        plan = F.inline(planned("file_path", "file_size"))
+        ranges = materialize(spread_out.select("file_path", "modified_at", plan))
+        is_lines = F.col("kind") == LINES
+        if as_lines:
+            return ranges.where(is_lines)
+        valid = is_json(strip(F.col("content"))).eqNullSafe(True)
+        tried = self._read(ranges.where(~is_lines), total).groupBy("file_path")
+        judged = ranges.join(tried.agg(F.bool_and(valid).alias("valid")), "file_path", "left")
+        return materialize(judged.where(is_lines != F.col("valid").eqNullSafe(True)).drop("valid"))
+
+    def _read(self, ranges: DataFrame, total: int) -> DataFrame:
+        folder, part_bytes = self._folder_uri(), self._part_bytes
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places = batch.select(["file_path", "kind", "start", "end"]).to_pylist()
+                texts, held = [], 0
+                for row, place in enumerate(places, start=1):
+                    texts.append(read_part(folder, *place.values()))
+                    held += place["end"] - place["start"]
+                    if held >= part_bytes or row == len(places):
+                        content = pa.array(texts, pa.string())
+                        yield batch[row - len(texts) : row].append_column("content", content)
+                        texts, held = [], 0
+
+        order = ["file_path", "start"]
+        ordered = ranges.repartitionByRange(self._tasks(total), *order).sortWithinPartitions(*order)
+        schema = f"{ordered.schema.toDDL()}, content string"
+        return ordered.mapInArrow(read, schema).selectExpr(
+            *LANDING_FILES.columns, "start AS part", f"kind = '{LINES}' AS as_lines"
         )
 
-    def _top_level(self, found: DataFrame) -> DataFrame:
-        """A filter on file metadata, so that files in subfolders are never opened."""
-        depth = len(re.split("/+", self._location.qualified()))
-        if not self._location.is_file():
-            depth += 1
-        return found.where(F.size(F.split("_metadata.file_path", "/+")) == depth)
-
+    def _tasks(self, total: int) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(cores, math.ceil(total / (8 * PART_BYTES)))
 
-def _marked_text(text: str) -> str:
-    """SQL that puts the substitute character U+001A for bytes that are not UTF-8.
+    def _uri(self) -> str:
+        return re.sub("^s3[an]:", "s3:", self._location.uri())
 
-    JSON allows it nowhere, so a damaged line fails instead of being loaded with altered text.
-    """
-    return rf"coalesce(try_validate_utf8({text}), regexp_replace({text}, r'\x{{FFFD}}', char(26)))"
+    def _folder_uri(self) -> str:
+        return self._uri().rpartition("/")[0] if self._location.is_file() else self._uri()
 
 
 def stored_files(spark: SparkSession, data: Data) -> DataFrame:
@@ -88,4 +137,4 @@ def stored_file_stream(
 ) -> DataFrame:
     """The `landing_files` table of a data folder, as a stream of arriving files."""
     location = Location(spark, ParquetStore(spark, folder).path(LANDING_FILES))
-    return stream_parquet(location, LANDING_FILES, files_per_batch)
+    return stream_parquet(location, LANDING_FILES.schema, LANDING_FILES.key, files_per_batch)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from churnline.model.tables import Table
 from churnline.storage.folders import LoadFolder, Location
 from churnline.workspace import spread
 
@@ -14,21 +13,26 @@ def in_utc(instant: str) -> str:
     return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
 
 
-def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
-    """Options for a file stream that takes every new file, however old its modification time."""
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return options
-
+def stream_parquet(
+    location: Location,
+    schema: str,
+    key: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """A Parquet folder, or a single Parquet file, as a stream that takes the oldest files first.
 
-def stream_parquet(location: Location, table: Table, files_per_batch: int | None) -> DataFrame:
-    """A Parquet folder, or a single Parquet file, as a stream."""
+    Either limit only defers files to later batches; `files_per_batch` goes before the other.
+    """
     path = location.path
     if location.is_file():
         # A file stream refuses the path of a file, but takes a pattern that matches it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    options = file_stream_options(files_per_batch)
-    stream = location.spark.readStream.load(path, "parquet", table.schema, **options)
-    return spread(stream, table.key, like=LoadFolder(location, table.schema).read())
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    elif bytes_per_batch:
+        options["maxBytesPerTrigger"] = str(bytes_per_batch)
+    stream = location.spark.readStream.load(path, "parquet", schema, **options)
+    return spread(stream, key, like=LoadFolder(location, schema).read())

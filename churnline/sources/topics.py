@@ -5,6 +5,7 @@ Both give the columns of `MESSAGES`. `message_id` is unique and states the order
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -13,20 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnline.model.load import Load
-from churnline.model.tables import MESSAGES
+from churnline.model.tables import MAX_KAFKA_PARTITIONS, MESSAGES
 from churnline.sources.scans import in_utc, stream_parquet
 from churnline.storage import Data, ParquetStore, open_store
 from churnline.storage.folders import LoadFolder, Location
 from churnline.workspace import spread
 
-# Kafka orders messages only within a partition, so its ids interleave the partitions' offsets.
-MAX_KAFKA_PARTITIONS = 2**16
+# A stream that has fallen behind takes a folder topic in batches of this size.
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 # `monotonically_increasing_id` keeps a task's row number in this many low bits.
 _ROW_BITS = 33
 
 
 class Topic(Protocol):
+    # Whether every batch of a stream must have higher ids than the batches before it.
+    ids_ascend: bool
+
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
@@ -50,6 +54,7 @@ class KafkaTopic:
     name: str
     tolerate_lost_offsets: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
+    ids_ascend = False
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self.read_options()))
@@ -88,25 +93,39 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet: an export of a Kafka topic, or a link between two jobs.
 
-    Newer files must hold higher ids. Gaps in ids and offsets do no harm. `files_per_batch` limits
-    the size of a stream's batches, and publishing, by one job at a time, takes each load once.
+    A stream takes the oldest files first, so newer files must hold higher ids; `publish` sees to
+    that, and takes each load once, from one job at a time. Gaps in ids and offsets do no harm.
+
+    A batch has `files_per_batch` files or else, if `bounded`, a size that suits the cluster.
+    `extra_columns` is the DDL of any columns that are published, and read, beside `value`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    ids_ascend = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        bounded: bool = True,
+        extra_columns: str = "",
+    ):
         self.spark = spark
         self.files_per_batch = files_per_batch
+        self._bounded = bounded
         self._location = Location(spark, path)
-        self._loads = LoadFolder(self._location, MESSAGES.schema)
-        self._highest_id = -1
+        schema = ", ".join(filter(None, [MESSAGES.schema, extra_columns]))
+        self._loads = LoadFolder(self._location, schema)
+        self._highest_id = self._newest_time = -1
         self._last_load: Load | None = None
 
-    def read(self, extra_columns: str = "") -> DataFrame:
-        """`extra_columns` is the DDL of any columns that were published beside `value`."""
-        schema = ", ".join(filter(None, [MESSAGES.schema, extra_columns]))
-        return LoadFolder(self._location, schema).read()
+    def read(self) -> DataFrame:
+        return self._loads.read()
 
     def read_stream(self) -> DataFrame:
-        return stream_parquet(self._location, MESSAGES, self.files_per_batch)
+        size = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        limits = self.files_per_batch, size if self._bounded else None
+        return stream_parquet(self._location, self._loads.schema, MESSAGES.key, *limits)
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         """Each task writes a new topic partition, so ids follow the order of `messages`."""
@@ -119,23 +138,35 @@ class FolderTopic:
             f"{load.time_sql} AS sent_at",
             "CAST(value AS binary) AS value",
         )
-        self._loads.append(rows, load)
+
+        def write(folder: Location) -> None:
+            rows.write.parquet(folder.path)
+            folder.date_parts_in_order(after=max(self._newest_time, time.time_ns() // 10**6))
+
+        self._loads.append_with(write, load)
         self._last_load = load
 
     def _next_partition(self) -> int:
         """Only the first call scans the whole topic; later ones look at the last load."""
         self._location.create_folder()
         unseen = self._loads.read(only=self._last_load)
-        (highest,) = unseen.selectExpr("nvl(max(message_id), -1)").first()
+        highest, newest = unseen.selectExpr(
+            "nvl(max(message_id), -1)", "nvl(max(unix_millis(_metadata.file_modification_time)), -1)"
+        ).first()
         self._highest_id = max(self._highest_id, highest)
+        self._newest_time = max(self._newest_time, newest)
         return (self._highest_id >> _ROW_BITS) + 1
 
 
 def stored_topic(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> FolderTopic:
-    """The `topic_messages` table of a data folder, as a topic."""
-    return FolderTopic(spark, ParquetStore(spark, folder).path(MESSAGES), files_per_batch)
+    """The `topic_messages` table of a data folder, as a topic.
+
+    The times of a copied table's files tell nothing about their ids, so it is one batch by default.
+    """
+    path = ParquetStore(spark, folder).path(MESSAGES)
+    return FolderTopic(spark, path, files_per_batch, bounded=False)
 
 
 def stored_messages(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,10 +1,13 @@
 """Folders that take each load exactly once, on any file system that Hadoop can reach.
 
-Nothing here overwrites or deletes. Like a streaming checkpoint, it relies on atomic renames.
+No load is ever overwritten or deleted. Like a streaming checkpoint, this relies on atomic renames.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +37,9 @@ class Location:
         """The bytes of a file."""
         return self._files.getFileStatus(self._path).getLen()
 
-    def qualified(self) -> str:
-        """The absolute path, with its scheme."""
-        return self._files.makeQualified(self._path).toString()
+    def uri(self) -> str:
+        """The absolute path with its scheme, and with escapes for special characters."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -45,6 +48,28 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
+    def remove_scratch(self) -> None:
+        """Delete a scratch folder. Only the code that made it, in the same run, may call this."""
+        self._files.delete(self._path, True)
+
+    def date_parts_in_order(self, after: int) -> None:
+        """Give Spark's part files here modification times from `after` ms on, in their order."""
+        written = self.spark.read.schema("unused int").parquet(self.path).inputFiles()
+        names = sorted(
+            (path.rpartition("/")[2] for path in written),
+            key=lambda name: [int(n) for n in re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()],
+        )
+
+        def date(position: int) -> None:
+            self._files.setTimes(self._path.suffix(f"/{names[position]}"), after + 1 + position, -1)
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(date, range(len(names))))
+
+    def names(self) -> list[str]:
+        """The names of the entries of a small folder."""
+        return [status.getPath().getName() for status in self._matching("*")]
+
     def count(self, pattern: str) -> int:
         """The number of entries in this folder whose name matches a glob pattern."""
         return len(self._matching(pattern))
@@ -89,11 +114,16 @@ class LoadFolder:
 
     def append(self, rows: DataFrame, load: Load) -> bool:
         """Add `rows` unless this load is there already. Returns whether they were written."""
+        return self.append_with(lambda to: rows.write.save(to.path, self.file_format), load)
+
+    def append_with(self, write: Callable[[Location], None], load: Load) -> bool:
+        """The same for files that `write` puts into the folder that it is given."""
         if self.has(load):
             return False
         staging = self.location / f"_staging-{uuid4().hex}"
-        rows.write.save(staging.path, self.file_format)
-        staging.rename_to(self._place_of(load))
+        write(staging / "files")
+        (staging / "files").rename_to(self._place_of(load))
+        staging.remove_scratch()
         return True
 
     def _place_of(self, load: Load) -> Location:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from threading import Lock
 from uuid import uuid4
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnline.model.load import Load
 from churnline.model.tables import Field, Table
 from churnline.operators.keys import first_per_key
+from churnline.storage.key_index import KeyIndex
 from churnline.storage.stores import TableStore
 
 log = logging.getLogger(__name__)
@@ -22,12 +23,16 @@ FINISHED_LOADS = Table("finished_loads", (Field("load_key", "string", width=200)
 
 STAGING_ATTEMPTS = 3
 
+# PostgreSQL would refuse a whole load over one U+0000. No ordinary text has this private character.
+NUL_STAND_IN = "\U00100000"
+
 
 class JdbcStore(TableStore):
     """A database reached through Spark's JDBC source.
 
     `options` go to that source unchanged: `user`, `password`, `batchsize`, `fetchsize`,
-    `numPartitions` and so on. `text_type` is the database's type for text of any length.
+    `numPartitions` and so on. `text_type` is the database's type for text of any length. `names`
+    maps declared table names to those that an existing database uses.
 
     Spark commits each partition on its own, so a failed write would leave part of a load behind.
     The executors therefore fill a staging table, and one transaction moves its rows over.
@@ -42,22 +47,29 @@ class JdbcStore(TableStore):
         url: str,
         options: Mapping[str, str] | None = None,
         text_type: str = "TEXT",
+        names: Mapping[str, str] | None = None,
     ):
         super().__init__(spark)
         self.url = url
         self.options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
         self.text_type = text_type
+        self._names = dict(names or {})
         self._ledger_lock = Lock()
 
+    def name_of(self, table: Table) -> str:
+        """What the database calls the table."""
+        return self._names.get(table.name, table.name)
+
     def exists(self, table: Table) -> bool:
         with self._transaction() as database:
-            return database.has_table(table.name)
+            return database.has_table(self.name_of(table))
 
     def create(self, table: Table) -> None:
+        name = self.name_of(table)
         with self._transaction() as database:
-            database.run(create_table_sql(table, self.text_type))
-            for name in (field.name for field in table.fields if field.indexed):
-                database.run(f'CREATE INDEX {table.name}_by_{name} ON {table.name} ("{name}")')
+            database.run(create_table_sql(table, self.name_of, self.text_type))
+            for column in (field.name for field in table.fields if field.indexed):
+                database.run(f'CREATE INDEX {name}_by_{column} ON {name} ("{column}")')
 
     def create_view(self, name: str, query: str) -> None:
         """Define a view in the database, unless it has one of this name."""
@@ -69,9 +81,8 @@ class JdbcStore(TableStore):
         """Read in parallel, by ranges of the key."""
         lowest, highest = self._key_range(table)
         ranges = int(self.options.get("numPartitions", self.spark.sparkContext.defaultParallelism))
-        rows = self.spark.read.jdbc(
-            self.url, table.name, table.key, lowest, highest, ranges, properties=self.options
-        )
+        source = (self.url, self.name_of(table), table.key, lowest, highest, ranges)
+        rows = self.spark.read.jdbc(*source, properties=self.options)
         return rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
 
     def append(self, table: Table, rows: DataFrame, load: Load) -> bool:
@@ -80,13 +91,32 @@ class JdbcStore(TableStore):
         self._insert(table, rows, load)
         return True
 
+    def append_new(self, table: Table, rows: DataFrame, load: Load) -> bool:
+        """Leave the ids to the database if it generates them, so that other clients can insert."""
+        if self._has_taken(table, load):
+            return False
+        self._insert(table, rows, load, keep_ids=False)
+        return True
+
+    def ids_per_new_row(self, tables: Sequence[Table]) -> int:
+        with self._transaction() as database:
+            renumbered = all(database.generates(self.name_of(t), t.key) for t in tables)
+        return TableStore.ids_per_row if renumbered else self.ids_per_row
+
     # The database answers the next two from its index, without sending all its keys to Spark.
     def append_absent(
-        self, table: Table, rows: DataFrame, order: str, count: int, load: Load
+        self,
+        table: Table,
+        rows: DataFrame,
+        order: str,
+        count: int,
+        load: Load,
+        keys: KeyIndex | None = None,
     ) -> int:
         if self._has_taken(table, load):
             return 0
-        taken = f'SELECT 1 FROM {table.name} kept WHERE kept."{table.key}" = staged."{table.key}"'
+        key = f'"{table.key}"'
+        taken = f"SELECT 1 FROM {self.name_of(table)} kept WHERE kept.{key} = staged.{key}"
         firsts = first_per_key(rows, [table.key], [order])
         return self._insert(table, firsts, load, where=f"NOT EXISTS ({taken})")
 
@@ -96,7 +126,7 @@ class JdbcStore(TableStore):
     def _key_range(self, table: Table) -> list[int]:
         key = f'"{table.key}"'
         with self._transaction() as database:
-            return database.numbers(f"SELECT min({key}), max({key}) FROM {table.name}")
+            return database.numbers(f"SELECT min({key}), max({key}) FROM {self.name_of(table)}")
 
     def _has_taken(self, table: Table, load: Load) -> bool:
         with self._ledger_lock:
@@ -105,12 +135,20 @@ class JdbcStore(TableStore):
             finished = f'SELECT count(*) FROM {FINISHED_LOADS.name} WHERE "load_key" = ?'
             return database.numbers(finished, _load_key(table, load)) != [0]
 
-    def _insert(self, table: Table, rows: DataFrame, load: Load, where: str = "1 = 1") -> int:
-        columns = ", ".join(f'"{name}"' for name in table.columns)
+    def _insert(
+        self, table: Table, rows: DataFrame, load: Load, where: str = "1 = 1", keep_ids: bool = True
+    ) -> int:
+        name, key = self.name_of(table), table.key
         staged = self._staged(table, rows.selectExpr(*map(_without_nul, table.fields)))
         with staged as staging, self._transaction() as database:
-            chosen = f"SELECT {columns} FROM {staging} staged WHERE {where}"
-            inserted = database.run(f"INSERT INTO {table.name} ({columns}) {chosen}")
+            _report_nuls(database, table, staging)
+            generated = database.generates(name, key)
+            sent = table.columns[1:] if generated and not keep_ids else table.columns
+            columns = ", ".join(f'"{column}"' for column in sent)
+            chosen = f'SELECT {columns} FROM {staging} staged WHERE {where} ORDER BY "{key}"'
+            inserted = database.run(f"INSERT INTO {name} ({columns}) {chosen}")
+            if generated and keep_ids:
+                database.advance_generator(name, key)
             database.run(f"INSERT INTO {FINISHED_LOADS.name} VALUES (?)", _load_key(table, load))
         return inserted
 
@@ -182,6 +220,21 @@ class _Transaction:
         with closing(catalog.getTables(None, schema, stored_name, None)) as found:
             return found.next()
 
+    def generates(self, table: str, column: str) -> bool:
+        """Whether the database fills a column itself when an insert omits it."""
+        with closing(self._prepare(f'SELECT "{column}" FROM {table} WHERE 1 = 0', ())) as statement:
+            return statement.executeQuery().getMetaData().isAutoIncrement(1)
+
+    def advance_generator(self, table: str, column: str) -> None:
+        """Make a generated column go on above the values that were put into it."""
+        following = max(self.numbers(f'SELECT max("{column}") FROM {table}')[0], 0) + 1
+        if self._connection.getMetaData().getDatabaseProductName() == "PostgreSQL":
+            # This also serves SERIAL columns, which the standard statement does not.
+            restart = f"SELECT setval(pg_get_serial_sequence(?, ?), {following}, false)"
+            self.numbers(restart, table, column)
+        else:
+            self.run(f'ALTER TABLE {table} ALTER COLUMN "{column}" RESTART WITH {following}')
+
     def _prepare(self, sql: str, parameters: tuple[str, ...]):
         statement = self._connection.prepareStatement(sql)
         for position, value in enumerate(parameters, start=1):
@@ -194,13 +247,19 @@ def _load_key(table: Table, load: Load) -> str:
 
 
 def _without_nul(field: Field) -> str:
-    """SQL that puts U+FFFD for U+0000 in text. PostgreSQL would refuse the whole load over one."""
     if field.type != "string":
         return field.name
-    return f"replace({field.name}, char(0), '\N{REPLACEMENT CHARACTER}') AS {field.name}"
+    return f"replace({field.name}, char(0), '{NUL_STAND_IN}') AS {field.name}"
+
+
+def _report_nuls(database: _Transaction, table: Table, staging: str) -> None:
+    if texts := [f'"{field.name}" LIKE ?' for field in table.fields if field.type == "string"]:
+        query = f"SELECT count(*) FROM {staging} WHERE {' OR '.join(texts)}"
+        if altered := database.numbers(query, *[f"%{NUL_STAND_IN}%"] * len(texts))[0]:
+            log.warning("%d rows for %s have U+100000 in place of U+0000", altered, table.name)
 
 
-def create_table_sql(table: Table, text_type: str = "TEXT") -> str:
+def create_table_sql(table: Table, name_of: Callable[[Table], str], text_type: str = "TEXT") -> str:
     """Standard `CREATE TABLE` with the declared types, keys and defaults."""
 
     def column(field: Field) -> str:
@@ -211,6 +270,8 @@ def create_table_sql(table: Table, text_type: str = "TEXT") -> str:
             parts.append(f"DEFAULT CURRENT_{sql_type.upper()}")
         if field.default is not None:
             parts.append(f"DEFAULT '{field.default}'")
+        if field.generated:
+            parts.append("GENERATED BY DEFAULT AS IDENTITY")
         if field.name == table.key:
             parts.append("NOT NULL PRIMARY KEY")
         if field.required:
@@ -218,9 +279,9 @@ def create_table_sql(table: Table, text_type: str = "TEXT") -> str:
         if field.unique:
             parts.append("UNIQUE")
         if (link := table.foreign_key) and link.column == field.name:
-            parts.append(f'REFERENCES {link.parent.name} ("{link.parent.key}")')
+            parts.append(f'REFERENCES {name_of(link.parent)} ("{link.parent.key}")')
             if link.cascade:
                 parts.append("ON DELETE CASCADE")
         return " ".join(parts)
 
-    return f"CREATE TABLE {table.name} ({', '.join(map(column, table.fields))})"
+    return f"CREATE TABLE {name_of(table)} ({', '.join(map(column, table.fields))})"

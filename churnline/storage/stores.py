@@ -13,6 +13,7 @@ from churnline.operators.joins import union_all
 from churnline.operators.keys import insert_if_absent
 from churnline.operators.skew import in_few_partitions
 from churnline.storage.folders import LoadFolder, Location
+from churnline.storage.key_index import KeyIndex
 from churnline.workspace import cached, in_parallel
 
 
@@ -41,16 +42,34 @@ class TableStore(ABC):
     def append(self, table: Table, rows: DataFrame, load: Load) -> bool:
         """Add all of `rows` or none. Returns false if the table has taken this load already."""
 
+    def append_new(self, table: Table, rows: DataFrame, load: Load) -> bool:
+        """`append` rows whose ids only state their order, so that a store may number them anew."""
+        return self.append(table, rows, load)
+
+    def ids_per_new_row(self, tables: Sequence[Table]) -> int:
+        """`ids_per_row` for what is given to `append_new`."""
+        return self.ids_per_row
+
     def append_absent(
-        self, table: Table, rows: DataFrame, order: str, count: int, load: Load
+        self,
+        table: Table,
+        rows: DataFrame,
+        order: str,
+        count: int,
+        load: Load,
+        keys: KeyIndex | None = None,
     ) -> int:
         """Append the first row, by `order`, of each key that the table lacks; returns how many.
 
-        `count` is at least the number of `rows`.
+        `count` is at least the number of `rows`. A stream passes its index of the table's `keys`.
         """
-        with cached(insert_if_absent(rows, self.read(table), table.key, order, count)) as new:
+        keys = keys or KeyIndex(lambda: self.read(table).select(table.key), table.key)
+        with cached(insert_if_absent(rows, keys.rows_for(rows, count), table.key, order)) as new:
             added = new.count()
-            return added if added and self.append(table, in_few_partitions(new, added), load) else 0
+            if not (added and self.append(table, in_few_partitions(new, added), load)):
+                return 0
+            keys.add(new.select(table.key), added)
+            return added
 
     def highest_keys(self, tables: Sequence[Table]) -> dict[Table, int]:
         """The id after which each table's new ids begin: its highest key, and at least 0."""

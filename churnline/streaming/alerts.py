@@ -10,7 +10,7 @@ from churnline.functions.flags import reported_churn
 from churnline.model.load import Load
 from churnline.model.record import KEY
 from churnline.model.tables import AMOUNT, FEATURES, SUBSCRIPTIONS
-from churnline.operators.joins import lookup_join, narrow_to, union_all
+from churnline.operators.joins import lookup_join, union_all
 from churnline.operators.keys import latest_per_key
 from churnline.operators.records import keyed_records
 from churnline.operators.sequences import Sequences
@@ -18,8 +18,14 @@ from churnline.plans.current import latest_rows
 from churnline.sources.topics import Topic, stored_topic
 from churnline.storage import TableStore, open_store
 from churnline.storage.folders import LoadFolder, Location
+from churnline.storage.key_index import KeyIndex
 from churnline.streaming.keyed_table import KeyedTable
-from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_batches
+from churnline.streaming.runner import (
+    AS_SOON_AS_POSSIBLE,
+    UNTIL_CAUGHT_UP,
+    start_batches,
+    start_ordered_batches,
+)
 from churnline.workspace import cached, new_run_folder
 
 TRANSITION = "message_id bigint, customer_id bigint, sent_at timestamp_ntz, transition string"
@@ -49,21 +55,26 @@ def start_transitions(
     )
     stored = latest_rows(store, FEATURES, ["churn"]).dropna()
     statuses.create(stored.selectExpr(KEY, "churn AS status", "-1L AS batch_id"))
+    index = KeyIndex(statuses.read_versions, KEY)
 
     def raise_events(reports: DataFrame, load: Load) -> None:
         with cached(reports):
             if not (count := reports.count()):
                 return
-            known = statuses.resolve(narrow_to(statuses.read_versions(), reports, KEY, count))
+            known = statuses.resolve(index.rows_for(reports, count))
             # Events come first: a redone batch must find them written or the statuses unchanged.
             events.append(_transitions(reports, known), load)
             last = latest_per_key(reports, [KEY], ["message_id"])
-            statuses.merge(last.selectExpr(KEY, "status", f"{load.batch_id}L AS batch_id"), load)
+            last = last.selectExpr(KEY, "status", f"{load.batch_id}L AS batch_id")
+            with cached(last.join(known, [KEY, "status"], "left_anti")) as changed:
+                statuses.merge(changed, load)
+                index.add(changed, count)
 
     reports = keyed_records(topic.read_stream(), ["churn"]).select(
         "message_id", KEY, "sent_at", reported_churn(F.col("churn")).alias("status")
     )
-    return start_batches(reports.where("status IS NOT NULL"), raise_events, checkpoint, interval)
+    reports = reports.where("status IS NOT NULL")
+    return start_ordered_batches(topic, reports, raise_events, checkpoint, interval)
 
 
 def _transitions(reports: DataFrame, known: DataFrame) -> DataFrame:
@@ -96,13 +107,13 @@ def start_billing_changes(
     )
     latest = latest_rows(store, SUBSCRIPTIONS, ["plan_type", "monthly_charges"])
     baseline.append(latest.toDF(KEY, "stored_plan", "stored_charges"), Load(id="start"))
-    stored = baseline.read()
+    stored = KeyIndex(baseline.read, KEY)
 
     def raise_events(offers: DataFrame, load: Load) -> None:
         with cached(offers):
             if not (count := offers.count()):
                 return
-            subscribed = narrow_to(stored, offers, KEY, count)
+            subscribed = stored.rows_for(offers, count)
             changes = (
                 lookup_join(offers, subscribed, [KEY], "inner", "message_id")
                 .where("new_plan != stored_plan OR new_charges != stored_charges")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,8 @@ def start_profile_export(
     """Write one JSON line per message. Null leaves are omitted, so an unreadable message is `{}`.
 
     The job resumes where it stopped. With `afresh` it begins a new generation of the output and of
-    the checkpoint at the earliest message; earlier generations no longer count and may be deleted.
+    the checkpoint at the earliest message. Earlier output is moved to `<output>-superseded`, so any
+    reader of `output` finds each message once.
     """
     messages = topic.read_stream()
     folder, progress = (Location(messages.sparkSession, path) for path in (output, checkpoint))
@@ -33,6 +36,10 @@ def start_profile_export(
     generation = max(used, default=-1) + 1 if afresh else max(used, default=0)
     lines = _lines(folder, generation)
     lines.location.create_folder()
+    for earlier in folder.generations()[1:]:
+        archive = Location(folder.spark, f"{folder.path}-superseded") / uuid4().hex[:12]
+        archive.create_folder()
+        folder.generation(earlier).rename_to(archive.generation(earlier))
 
     def write(batch: DataFrame, load: Load) -> None:
         if not batch.isEmpty():

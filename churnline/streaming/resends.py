@@ -15,7 +15,8 @@ from churnline.operators.keys import insert_if_absent
 from churnline.operators.records import read_records
 from churnline.sources.topics import FolderTopic, Topic, stored_topic
 from churnline.storage.folders import LoadFolder, Location
-from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_batches
+from churnline.storage.key_index import KeyIndex
+from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_ordered_batches
 from churnline.workspace import cached, new_run_folder
 
 
@@ -24,22 +25,24 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Keep the first of all non-blank messages with the same bytes, however far apart they are.
 
-    `output` can be read as a `FolderTopic`. Its column of digests is also the memory of what has
+    `output` can be read as an unbounded `FolderTopic`, and its digests are the memory of what has
     been seen. Spark's own `dropDuplicates` would keep any one copy of a batch, not the first.
     """
     value = F.col("value")
     messages = topic.read_stream().where(~is_blank(decode_value(value)))
     kept = LoadFolder(Location(messages.sparkSession, output), f"{MESSAGES.schema}, digest binary")
     kept.location.create_folder()
+    seen = KeyIndex(lambda: kept.read().select("digest"), "digest")
 
     def keep_new(batch: DataFrame, load: Load) -> None:
         with cached(batch):
             if count := batch.count():
-                new = insert_if_absent(batch, kept.read(), "digest", "message_id", count)
-                kept.append(new, load)
+                new = insert_if_absent(batch, seen.rows_for(batch, count), "digest", "message_id")
+                if kept.append(new, load):
+                    seen.add(kept.read(only=load).select("digest"), count)
 
     digested = messages.withColumn("digest", digest(value))
-    return start_batches(digested, keep_new, checkpoint, interval)
+    return start_ordered_batches(topic, digested, keep_new, checkpoint, interval)
 
 
 def read_kept(spark: SparkSession, output: str) -> DataFrame:

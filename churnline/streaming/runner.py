@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from churnline.model.load import Load
+from churnline.sources.topics import Topic
+from churnline.storage.folders import Location
+from churnline.workspace import cached
 
 # A job's `interval` is a duration such as "10 seconds", or one of these.
 AS_SOON_AS_POSSIBLE = "0 seconds"
@@ -43,3 +46,32 @@ def start_batches(
         .foreachBatch(handle_batch)
         .start()
     )
+
+
+def start_ordered_batches(
+    topic: Topic,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Load], object],
+    checkpoint: str,
+    interval: str,
+) -> StreamingQuery:
+    """`start_batches` for a job whose result depends on the order of `message_id`.
+
+    The stream ends, before anything is written, at a batch with ids below those of a finished one.
+    """
+
+    def handle_in_order(batch: DataFrame, load: Load) -> None:
+        marks = Location(batch.sparkSession, checkpoint) / "highest-ids"
+        earlier = [int(name) for name in (marks / str(load.batch_id - 1)).names()]
+        with cached(batch):
+            first, last = batch.selectExpr("min(message_id)", "max(message_id)").first()
+            if first is not None and earlier and first < max(earlier):
+                raise ValueError(
+                    f"Message {first} comes after message {max(earlier)}: the topic's newer files"
+                    " must hold the higher ids. Publish it anew, or read it in one batch."
+                )
+            handle(batch, load)
+        for highest in earlier if last is None else [last]:
+            (marks / f"{load.batch_id}/{highest}").create_folder()
+
+    return start_batches(stream, handle_in_order if topic.ids_ascend else handle, checkpoint, interval)

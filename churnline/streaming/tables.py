@@ -12,7 +12,7 @@ from churnline.model.tables import CUSTOMER_TABLES
 from churnline.operators.joins import union_all
 from churnline.sources.topics import Topic, stored_topic
 from churnline.storage import LayeredStore, TableStore, new_store, open_store
-from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_batches
+from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_ordered_batches
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -23,14 +23,16 @@ def start_table_load(
     checkpoint: str,
     interval: str | None = None,
     keep_keyless: bool = False,
+    first_by: str = "message_id",
 ) -> StreamingQuery:
     """Load a topic from its earliest message on, by the rules of `TableLoader`.
 
     By default a batch starts every ten seconds, or with `keep_keyless` as soon as possible.
     """
     interval = interval or (AS_SOON_AS_POSSIBLE if keep_keyless else DEFAULT_INTERVAL)
-    loader = TableLoader(store, keep_keyless)
-    return start_batches(loader.check(topic.read_stream()), loader.write, checkpoint, interval)
+    loader = TableLoader(store, keep_keyless, first_by)
+    checked = loader.check(topic.read_stream())
+    return start_ordered_batches(topic, checked, loader.write, checkpoint, interval)
 
 
 def stream_to_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import time
+from itertools import count
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnline.jobs.file_load import published_files
 from churnline.model.load import Load
-from churnline.operators.files import loadable_files
-from churnline.sources.landing import stored_file_stream
+from churnline.operators.files import file_counts, loadable_files
+from churnline.sources.landing import LISTING, LandingFolder, stored_file_stream
 from churnline.sources.topics import FolderTopic, Topic
 from churnline.storage.folders import LoadFolder, Location
 from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_batches
@@ -36,12 +40,57 @@ def start_folder_watch(
 
     def publish(batch: DataFrame, load: Load) -> None:
         if not handled.has(load):
-            with published_files(batch, topic, load) as counts:
-                handled.append(counts.hint("rebalance"), load)
+            _publish(batch, topic, handled, load)
 
     return start_batches(loadable_files(files), publish, checkpoint, interval)
 
 
+def watch_landing_folder(
+    folder: LandingFolder,
+    topic: Topic,
+    report: str,
+    checkpoint: str,
+    interval: str = AS_SOON_AS_POSSIBLE,
+    files_per_batch: int | None = None,
+) -> None:
+    """The same for the files of a real folder, which must be moved there once they are complete.
+
+    Spark's file stream would overlook some of them, so the folder is polled. The files of a batch
+    are noted in `checkpoint` before they are published, and a restart redoes exactly that batch.
+    """
+    spark, progress = folder.spark, Location(folder.spark, checkpoint)
+    handled, batches = handled_files(spark, report), LoadFolder(progress / "batches", LISTING)
+    handled.location.create_folder()
+    batches.location.create_folder()
+    watcher = next(iter((progress / "watcher").names()), uuid4().hex)
+    (progress / "watcher" / watcher).create_folder()
+
+    for number in count(max(batches.count() - 1, 0)):
+        name = Load(f"{watcher}-{number}")
+        while not batches.has(name):
+            new = folder.listing().join(batches.read(), "file_path", "left_anti")
+            if files_per_batch:
+                new = new.orderBy("modified_at", "file_path").limit(files_per_batch)
+            if not new.isEmpty():
+                batches.append(new, name)
+            elif interval == UNTIL_CAUGHT_UP:
+                return
+            else:
+                time.sleep(max(_seconds(spark, interval), 1))
+        if not handled.has(name):
+            _publish(folder.parts(batches.read(only=name)), topic, handled, Load(name.id, number))
+
+
+def _publish(files: DataFrame, topic: Topic, handled: LoadFolder, load: Load) -> None:
+    with published_files(files, topic, load) as split:
+        handled.append(file_counts(split, "modified_at"), load)
+
+
+def _seconds(spark: SparkSession, interval: str) -> int:
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_seconds(later)).first()[0]
+
+
 def stream_watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a data folder's landed files as they arrive; returns the totals per landing day."""
     run = new_run_folder(spark, "watch")

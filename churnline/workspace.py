@@ -90,6 +90,9 @@ def materialize_for_passes(rows: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during the block. Lost blocks are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

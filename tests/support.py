@@ -21,7 +21,7 @@ from churnline.model.tables import MESSAGES, Table
 from churnline.operators.joins import BROADCAST_KEYS_SETTING
 from churnline.operators.skew import PIECE_ROWS_SETTING
 
-ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, Table)]
+ALL_TABLES = [*tables.STORED_TABLES, MESSAGES, tables.LANDING_FILES, tables.REQUESTS]
 
 START = datetime(2024, 1, 1)
 

@@ -66,7 +66,8 @@ def test_a_topic_is_streamed_into_a_database(spark, tmp_path, run):
 
 def test_a_refused_line_fails_the_load_but_not_the_other_lines(spark, tmp_path, run):
     (tmp_path / "a.json").write_text("1\noops\n2")
-    assert run("load-files --input ~ --topic ~/values --result ~/report") == 1
+    assert run("load-files --input ~ --topic ~/values --result ~/report --failed-lines ~/bad") == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad")) == [("a.json", 2, "oops")]
     assert run("load-files --input ~ --topic ~/lines --raw-lines") == 0
     counts = [FolderTopic(spark, tmp_path / name).read().count() for name in ("values", "lines")]
     assert counts == [2, 3]
@@ -77,6 +78,16 @@ def test_a_refused_line_fails_the_load_but_not_the_other_lines(spark, tmp_path,
     ]
 
 
+def test_the_report_of_a_load_is_always_kept_whole(spark, tmp_path, run, capsys):
+    names = [f"customer_export_2024_01_{day:02d}.json" for day in range(1, 31)]
+    for name in names:
+        (tmp_path / name).write_text("{}")
+    assert run("load-files --input ~ --topic ~/values") == 0
+    shown = capsys.readouterr().out
+    assert all(name in shown for name in names)
+    assert spark.read.parquet(shown.split()[-1]).count() == len(names) + 1
+
+
 def test_requests_are_applied_on_top_of_a_base(spark, tmp_path, run):
     # The user is made up for the test.
     new_row = json.dumps({"nombre": "Ana", "email": "ana@a.example"})

@@ -7,8 +7,8 @@ import os
 from datetime import datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from churnline.functions.json_text import is_json
@@ -16,14 +16,16 @@ from churnline.jobs import file_load
 from churnline.jobs.chains import build_analysis
 from churnline.model.tables import ERRORS, LANDING_FILES
 from churnline.operators.files import array_values, split_files
+from churnline.sources import file_parts
 from churnline.sources.landing import LandingFolder
 from churnline.sources.topics import FolderTopic
 from churnline.storage import ParquetStore
+from churnline.storage.folders import LoadFolder
 from churnline.streaming.runner import UNTIL_CAUGHT_UP
-from churnline.streaming.watch_folder import handled_files, start_folder_watch
+from churnline.streaming.watch_folder import handled_files, watch_landing_folder
 from tests import brute_force
 from tests.odd_json import NOT_JSON, ODD_VALUES, odd_file
-from tests.support import data_folder, frame, physical_plan, record, rows_of, settings
+from tests.support import data_folder, frame, physical_plan, record, rows_of
 
 
 def landed(contents) -> list[dict]:
@@ -131,20 +133,33 @@ def test_published_values_are_those_of_the_files(spark, tmp_path, odd_files):
     ]
 
 
-def test_only_json_files_directly_in_the_folder_are_read(spark, inbox):
-    names = ["a.json", "B.JSON", "c d+e%20.json", "x.txt", "y.jsonl", "sub/n.json", "k=v/n.json"]
-    for name in [*names, "folder.json/n.json"]:
+def test_all_json_files_directly_in_the_folder_are_read(spark, inbox):
+    taken = ["a.json", "B.JSON", "c d+e%20[é].json", "_f.json", ".g.json"]
+    for name in [*taken, "x.txt", "y.jsonl", "sub/n.json", "k=v/n.json", "folder.json/n.json"]:
         (inbox / name).parent.mkdir(exist_ok=True)
         (inbox / name).write_text("{}")
         os.utime(inbox / name, (86_400, 86_400))
-    folder = LandingFolder(spark, inbox)
-    taken = sorted(names[:3])
-    assert rows_of(folder.lines(), "file_path", "line") == [(name, "{}") for name in taken]
-    assert rows_of(folder.files(), "file_path", "modified_at") == [
-        (name, datetime(1970, 1, 2)) for name in taken
+    assert rows_of(LandingFolder(spark, inbox).parts(), *LANDING_FILES.columns) == [
+        (name, datetime(1970, 1, 2), "{}") for name in sorted(taken)
     ]
 
 
+def test_a_real_folder_gives_what_the_table_of_its_files_gives(spark, data_root, inbox, topic):
+    data = data_root / "sf0.001"
+    for file in pq.read_table(data / "landing_files.parquet").to_pylist():
+        (inbox / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / file["file_path"]).write_bytes(file["content"].encode())
+    folder, dry_run = LandingFolder(spark, inbox, 1000), file_load.file_load_report(spark, data)
+    per_file = dry_run.where("file_path IS NOT NULL")
+
+    counts, failed_lines = file_load.publish_folder(folder, topic)
+    assert rows_of(counts) == rows_of(per_file, *counts.columns)
+    assert rows_of(failed_lines) == rows_of(file_load.failed_json_lines(spark, data))
+    assert sent_to(topic) == [v for (v,) in rows_of(file_load.files_to_topic(spark, data), "value")]
+    raw = file_load.publish_raw_lines(folder.parts(as_lines=True), topic)
+    assert rows_of(raw, "file_path", "sent") == rows_of(per_file, "file_path", "raw_lines")
+
+
 def test_a_single_file_can_be_loaded(spark, inbox, topic):
     (inbox / "a.json").write_text("[1, 2]")
     (inbox / "b.json").write_text("[3]")
@@ -152,63 +167,86 @@ def test_a_single_file_can_be_loaded(spark, inbox, topic):
     assert sent_to(topic) == ["1", "2"]
 
 
-def test_a_line_that_is_not_utf8_fails_alone(spark, inbox, topic):
-    (inbox / "a.json").write_bytes('"é"\n'.encode() + b'"\xe9"\n2')
-    counts = file_load.publish_folder(LandingFolder(spark, inbox), topic)
-    assert rows_of(counts) == [("a.json", "lines", 2, 1)]
-    assert sent_to(topic) == ['"é"', "2"]
+@pytest.mark.parametrize("part_bytes", [3, 700, 10**6])
+def test_no_result_depends_on_how_files_are_cut(spark, inbox, topic, odd_files, part_bytes, monkeypatch):
+    values = [record(number, location='\\"],[\\') for number in range(30)]
+    array = f"[{','.join(values)}]"
+    texts = [
+        "\n\n" + ",\r\n".join(values) + "\roops",
+        "# export\n" + "\n".join(values),
+        values[0][:20] + "\n" + "\n".join(values),
+        " \n" + json.dumps(list(map(json.loads, values)), indent=1) + "　",
+        *(array + "\n", array + "\n1\n", array[:-1], array[:-1] + ", ]", array[:-1] + "}"),
+        *(array.replace(values[20], "\noops\n"), array.replace(values[20], " ")),
+        *("﻿1\n2\n3", "[\n,\n]\n,", "", " \n" * 9, f"[{' ' * 9}]", '"a scalar"\n'),
+        *(file["content"] for file in odd_files[:100]),
+    ]
+    contents = {file["file_path"]: file["content"].encode() for file in landed(texts)}
+    contents["bad byte.json"] = '"é"\n"�"\n'.encode() + b'"\xe9"\n2'
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+    monkeypatch.setattr(file_parts, "_SCAN_BYTES", 97)
+    counts, failed_lines = file_load.publish_folder(LandingFolder(spark, inbox, part_bytes), topic)
+
+    contents["bad byte.json"] = contents["bad byte.json"].replace(b"\xe9", b"\x1a")
+    expected = [(name, *brute_force.split_file(data.decode())) for name, data in contents.items()]
+    assert sent_to(topic) == sorted(value for _, _, found, _ in expected for value in found)
+    assert rows_of(counts) == [(*file[:2], len(file[2]), len(file[3])) for file in expected]
+    assert rows_of(failed_lines) == [(name, *line) for name, *_, bad in expected for line in bad]
 
 
-def test_large_line_files_are_shared_among_tasks(spark, inbox, topic):
+def test_large_files_are_never_held_whole(spark, inbox):
     values = [record(number) for number in range(300)]
-    contents = {
-        "lines.json": "\n\n" + ",\r\n".join(values) + "\noops",
-        "header.json": "# export\n" + "\n".join(values),
-        "array.json": json.dumps(list(map(json.loads, values)), indent=1),
-        "one-line.json": f"[{','.join(values)}]\n",
-        "long-first-line.json": f"[{','.join(values)}]\n1\n",
-        "small.json": "[1, 2]",
-    }
-    for name, content in contents.items():
-        (inbox / name).write_bytes(content.encode())
-    folder = LandingFolder(spark, inbox)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert folder.lines().where("file_path = 'lines.json'").rdd.getNumPartitions() == 4
-        counts = file_load.publish_folder(folder, topic, whole_file_bytes=100)
-    expected = {name: brute_force.split_file(content) for name, content in contents.items()}
-    assert sent_to(topic) == sorted(value for _, found, _ in expected.values() for value in found)
-    assert rows_of(counts) == sorted(
-        (name, layout, len(found), len(failed))
-        for name, (layout, found, failed) in expected.items()
-    )
-
-
-def test_large_line_files_and_subfolders_are_never_read_whole(spark, inbox, topic):
-    (inbox / "archive").mkdir()
-    for name in ("lines.json", "archive/lines.json"):
-        (inbox / name).write_text("{}\n" * 100)
-    (inbox / "small.json").write_text("[1]")
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
-        counts = file_load.publish_folder(LandingFolder(spark, inbox), topic, whole_file_bytes=50)
-    assert rows_of(counts, "file_path", "sent") == [("lines.json", 100), ("small.json", 1)]
+    (inbox / "array.json").write_text(f"[{','.join(values)}]")
+    (inbox / "lines.json").write_text("\n".join([values[0][:-1], *values]))
+    parts = LandingFolder(spark, inbox, part_bytes=200).parts()
+    longest, tasks = parts.withColumn("task", F.spark_partition_id()).selectExpr(
+        "max(length(content))", "count(DISTINCT task)"
+    ).first()
+    assert longest < 250 and tasks > 1
+
+
+def test_an_unreadable_file_is_reported_and_stops_no_other(spark, inbox, topic):
+    (inbox / "a.json").write_text("[1]")
+    folder = LandingFolder(spark, inbox, part_bytes=100)
+    gone = spark.sql("VALUES ('gone.json', NULL, 5L), ('large and gone.json', NULL, 500L)")
+    assert rows_of(file_load.publish_files(folder.parts(folder.listing().union(gone)), topic)) == [
+        ("a.json", "array", 1, 0),
+        ("gone.json", "unreadable", 0, 1),
+        ("large and gone.json", "unreadable", 0, 1),
+    ]
+
+
+def test_the_line_loader_reports_files_that_send_nothing(spark, topic):
+    counts = file_load.publish_raw_lines(frame(spark, LANDING_FILES, landed(["", " \n"])), topic)
+    total = file_load.log_total(counts)
+    assert (total.files, total.sent, total.outcome) == (2, 0, "clean")
 
 
 def test_an_empty_folder_is_reported_and_a_missing_one_raises(spark, inbox, topic):
-    total = file_load.log_total(file_load.publish_folder(LandingFolder(spark, inbox), topic))
+    total = file_load.log_total(file_load.publish_folder(LandingFolder(spark, inbox), topic).counts)
     assert (total.files, total.sent, total.outcome) == (0, 0, "empty")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         file_load.publish_folder(LandingFolder(spark, inbox / "missing"), topic)
 
 
-def test_a_watched_file_is_published_once_across_restarts(spark, tmp_path, inbox, topic):
+def test_a_watched_file_is_published_once_across_restarts(spark, tmp_path, inbox, topic, monkeypatch):
     def watch() -> None:
-        files = LandingFolder(spark, inbox).file_stream(files_per_batch=1)
         places = (tmp_path / "report", tmp_path / "checkpoint")
-        start_folder_watch(files, topic, *places, UNTIL_CAUGHT_UP).awaitTermination()
+        folder = LandingFolder(spark, inbox, part_bytes=6)
+        watch_landing_folder(folder, topic, *places, UNTIL_CAUGHT_UP, files_per_batch=1)
+
+    def crash_before_the_report(self, rows, load, append=LoadFolder.append):
+        if "layout" in rows.columns:
+            monkeypatch.undo()
+            raise OSError("power cut")
+        return append(self, rows, load)
 
     (inbox / "a.json").write_text("[1, 2]")
-    (inbox / "b.json").write_text("3\noops")
-    watch()
+    (inbox / "_b.json").write_text("3\noops!")
+    monkeypatch.setattr(LoadFolder, "append", crash_before_the_report)
+    with pytest.raises(OSError, match="power cut"):
+        watch()
     (inbox / "old copy.json").write_text("[1, 2]")
     os.utime(inbox / "old copy.json", (86_400, 86_400))
     watch()
@@ -217,8 +255,8 @@ def test_a_watched_file_is_published_once_across_restarts(spark, tmp_path, inbox
     assert topic.read().select("message_id").distinct().count() == 5
     handled = handled_files(spark, tmp_path / "report").read()
     assert rows_of(handled, "file_path", "sent", "failed") == [
+        ("_b.json", 1, 1),
         ("a.json", 2, 0),
-        ("b.json", 1, 1),
         ("old copy.json", 2, 0),
     ]
 
@@ -226,7 +264,18 @@ def test_a_watched_file_is_published_once_across_restarts(spark, tmp_path, inbox
 def test_from_folder_to_view(spark, tmp_path, inbox):
     (inbox / "b.json").write_text(f"{record(1, age=50)}\n{record(None)}\n{record(2, age=20)}")
     (inbox / "a.json").write_text(f"[{record(1, age=30)}]")
-    view = build_analysis(LandingFolder(spark, inbox).files(), tmp_path / "out")
+    view = build_analysis(LandingFolder(spark, inbox).parts(), tmp_path / "out")
     assert rows_of(view.groupBy("customer_id", "age").count()) == [(1, 30, 32), (2, 20, 1)]
     errors = ParquetStore(spark, tmp_path / "out").read(ERRORS)
     assert rows_of(errors, "error_reason", "raw_data") == [("missing_key", record(None))]
+
+
+def test_the_first_file_by_path_wins_without_a_shuffle_of_contents(spark, tmp_path, monkeypatch):
+    def publish_in_place(self, messages, load, publish=FolderTopic.publish):
+        assert "Exchange" not in physical_plan(messages)
+        publish(self, messages, load)
+
+    monkeypatch.setattr(FolderTopic, "publish", publish_in_place)
+    files = landed([f"[{record(1, age=30)}, {record(1, age=40)}]", record(1, age=50)])
+    view = build_analysis(frame(spark, LANDING_FILES, reversed(files)), tmp_path)
+    assert rows_of(view.groupBy("age").count()) == [(30, 3**5)]

@@ -32,7 +32,6 @@ from tests.support import (
     physical_plan,
     record,
     rows_of,
-    settings,
 )
 
 NOW = datetime(2024, 2, 1, 12)
@@ -200,29 +199,51 @@ def test_reprocessing_loads_each_sound_record_once(spark, store_of):
     assert [row[0] for row in outcomes if row[3]] == [4]
     assert rows_of(remaining.read(ERRORS)) == rows_of(store.read(ERRORS))[:3]
 
-    quarantine.reprocess_errors(store, new_store(spark, "test"), Load())
+    again = quarantine.reprocess_errors(store, new_store(spark, "test"), Load())
+    assert rows_of(again.where("outcome LIKE 'loaded%'"), "outcome") == [("loaded_before",)] * 3
     assert rows_of(store.read(CUSTOMERS), KEY, "age") == [(1, None), (2, 5)]
     assert {store.read(table).count() for table in CHILD_TABLES} == {3}
     last = quarantine.reprocess_errors(remaining, new_store(spark, "test"), Load())
     assert last.where("outcome = 'loaded'").count() == 0
 
 
+def test_reprocessing_repeats_nothing_after_a_crash_or_a_new_error(spark, store_of, monkeypatch):
+    store = store_of(data_quality_errors=[{"raw_data": record(1)}])
+
+    def refuse_payments(table, rows, load, append=store.append):
+        if table == PAYMENTS:
+            monkeypatch.undo()
+            raise OSError("disk full")
+        return append(table, rows, load)
+
+    monkeypatch.setattr(store, "append", refuse_payments)
+    with pytest.raises(OSError, match="disk full"):
+        quarantine.reprocess_errors(store, new_store(spark, "test"), Load())
+    for new in (2, 3):
+        store.append(ERRORS, frame(spark, ERRORS, [{"id": new, "raw_data": record(new)}]), Load())
+        quarantine.reprocess_errors(store, new_store(spark, "test"), Load())
+        for table in CHILD_TABLES:
+            assert rows_of(store.read(table), KEY) == [(n,) for n in range(1, new + 1)]
+
+
 def test_the_customer_layout_skips_buckets_and_shuffles(spark, sample, tmp_path, as_if_large):
     layout = lookups.CustomerLayout(spark, "layout_under_test")
     layout.write(sample, str(tmp_path))
     for table in CUSTOMER_TABLES:
         assert rows_of(layout.tables()[table]) == rows_of(sample.read(table))
-    customer = sample.read(PAYMENTS).dropna().first()[KEY]
-    one = layout.fetch(ids(spark, customer))[PAYMENTS]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
-        files_read = [rows.rdd.getNumPartitions() for rows in (one, layout.tables()[PAYMENTS])]
-    assert files_read == [1, lookups.MIN_BUCKETS]
-    many = layout.fetch(spark.range(-lookups.MAX_LITERAL_IDS, 0).union(ids(spark, customer)))
-    assert rows_of(many[PAYMENTS]) == rows_of(one) != []
     view = join_tables(layout.tables())
     assert "Exchange" not in physical_plan(view)
     assert rows_of(view) == rows_of(churn_analysis(spark, sample))
 
+    in_two_buckets = f"pmod(hash({KEY}), {lookups.MIN_BUCKETS}) < 2"
+    wanted = sample.read(PAYMENTS).select(KEY).union(spark.range(9000)).where(in_two_buckets)
+    expected = rows_of(sample.read(PAYMENTS).where(in_two_buckets).dropna(subset=KEY))
+    # The files of all other buckets are spoilt on purpose, so opening one would raise.
+    for file in tmp_path.glob("payments.parquet/bucket=[2-9]/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    assert wanted.count() > 2000
+    assert rows_of(layout.fetch(wanted)[PAYMENTS]) == expected != []
+
 
 def test_the_churn_and_error_layouts_are_complete_and_prune_folders(sample, tmp_path):
     features = lookups.write_features_by_churn(sample.read(FEATURES), f"{tmp_path}/features")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -27,6 +28,7 @@ from churnline.model.tables import (
 from churnline.plans.churn_view import churn_analysis
 from churnline.sources.topics import KafkaTopic, from_kafka
 from churnline.storage import JdbcStore, ParquetStore
+from churnline.storage.jdbc import NUL_STAND_IN
 from churnline.workspace import SHARED_FOLDER_SETTING, new_run_folder, shared_folder
 from tests.support import data_folder, frame, messages, record, rows_of
 
@@ -96,15 +98,48 @@ def test_a_database_and_a_folder_get_the_same_load(spark, tmp_path, database):
             loader = TableLoader(store)
             loader.write(loader.check(frame(spark, MESSAGES, messages(values))), load)
     for table in (*CUSTOMER_TABLES, ERRORS):
-        assert rows_of(database.read(table)) == rows_of(folder.read(table))
+        # The database numbers new rows itself, in the same order but without gaps.
+        given = slice(table.fields[0].generated, None)
+        found, expected = (rows_of(store.read(table)) for store in (database, folder))
+        assert [row[given] for row in found] == [row[given] for row in expected]
     own_view = spark.read.jdbc(database.url, "churn_analysis")
     assert rows_of(own_view) == rows_of(churn_analysis(spark, database.url))
     assert own_view.count() == 2**5 + 1
 
 
-def test_text_sent_to_a_database_holds_no_nul(spark, database):
-    database.write_new({CUSTOMERS: frame(spark, CUSTOMERS, [{"gender": "a\0b"}])})
-    assert rows_of(database.read(CUSTOMERS), "gender") == [("a\N{REPLACEMENT CHARACTER}b",)]
+def test_text_sent_to_a_database_holds_no_nul(spark, database, caplog):
+    rows = [{"gender": "a\0b"}, {"gender": "a\ufffdb"}]
+    database.write_new({CUSTOMERS: frame(spark, CUSTOMERS, rows)})
+    assert rows_of(database.read(CUSTOMERS), "gender") == [("a\ufffdb",), (f"a{NUL_STAND_IN}b",)]
+    assert "1 rows for customers have U+100000" in caplog.text
+
+
+def run_as_another_client(database: JdbcStore, *statements: str) -> None:
+    with closing(database.spark._jvm.java.sql.DriverManager.getConnection(database.url)) as client:
+        for statement in statements:
+            client.createStatement().execute(statement)
+
+
+def test_other_clients_can_insert_without_ids_between_copies_and_loads(spark, database):
+    insert = 'INSERT INTO payments ("payment_failures") VALUES (9)'
+    create_schema(database)
+    database.append(PAYMENTS, frame(spark, PAYMENTS, [{"payment_id": 40}]), Load())
+    loader = TableLoader(database)
+    for _ in range(2):
+        run_as_another_client(database, insert)
+        batch = messages([record(1, payment_failures=count) for count in (1, 2, 3)])
+        loader.write(loader.check(frame(spark, MESSAGES, reversed(batch))), Load())
+    payments = rows_of(database.read(PAYMENTS), PAYMENTS.key, "payment_failures")
+    assert payments == list(enumerate([None, 9, 1, 2, 3, 9, 1, 2, 3], start=40))
+
+
+def test_an_existing_table_is_read_under_its_own_name(spark, database):
+    renamed = JdbcStore(spark, database.url, text_type="CLOB", names={USERS.name: "accounts"})
+    create_schema(renamed)
+    # The user is made up for the test.
+    run_as_another_client(database, """INSERT INTO accounts ("nombre", "email") VALUES ('A', 'a@b')""")
+    assert rows_of(renamed.read(USERS), "id", "email") == [(1, "a@b")]
+    assert not database.exists(USERS)
 
 
 def test_the_database_enforces_its_keys_on_a_whole_load(spark, database):

@@ -96,8 +96,7 @@ def test_profiles_resume_or_start_afresh(spark, tmp_path):
     def export(afresh: bool, output: Path = tmp_path / "out") -> list[str]:
         job = (FolderTopic(spark, tmp_path / "topic"), output, tmp_path / "checkpoint")
         profiles.start_profile_export(*job, UNTIL_CAUGHT_UP, afresh).awaitTermination()
-        files = profiles.read_profiles(spark, output).inputFiles()
-        return [line for (line,) in rows_of(spark.read.text(files))]
+        return sorted(line for file in output.rglob("*.json") for line in file.read_text().split())
 
     deliver(tmp_path / "topic", [])
     assert export(afresh=False) == []
@@ -107,7 +106,8 @@ def test_profiles_resume_or_start_afresh(spark, tmp_path):
     deliver(tmp_path / "topic", messages([record(1, churn=2, age=None)], first_id=2))
     both = ['{"customer_id":1,"churn":2}', "{}"]
     assert [export(afresh) for afresh in (False, True, False)] == [both] * 3
-    assert Location(spark, tmp_path / "out").generations() == [1, 0]
+    assert Location(spark, tmp_path / "out").generations() == [1]
+    assert list((tmp_path / "out-superseded").rglob("*.json"))
     assert export(afresh=True, output=tmp_path / "elsewhere") == both
 
 

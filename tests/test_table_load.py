@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -37,6 +38,7 @@ from tests.support import (
     frame,
     message,
     messages,
+    physical_plan,
     record,
     rows_of,
 )
@@ -103,6 +105,39 @@ def test_ids_stay_small_and_ordered_when_message_ids_are_far_apart(spark, tmp_pa
     assert rows_of(store.read(PAYMENTS), PAYMENTS.key, KEY) == expected
 
 
+class WatchedStore(ParquetStore):
+    """Keeps the plan of what is appended to each table."""
+
+    def __init__(self, spark, folder):
+        super().__init__(spark, folder)
+        self.plans = {}
+
+    def append(self, table, rows, load):
+        self.plans[table] = physical_plan(rows)
+        return super().append(table, rows, load)
+
+
+@pytest.mark.parametrize("message_id", ["`offset` * 65536 + part", "shiftleft(part, 33) + `offset`"])
+def test_ids_of_several_partitions_need_no_sort_or_checkpoint(spark, tmp_path, message_id):
+    places = spark.range(12).selectExpr("id", "id DIV 4 AS part", "id DIV 4 * 1000000 + id AS `offset`")
+    batch = places.selectExpr(
+        f"{message_id} AS message_id",
+        "int(part) AS topic_partition",
+        "to_json(struct(id AS customer_id)) AS value",
+    )
+    store = WatchedStore(spark, tmp_path)
+    load_batch(TableLoader(store), batch, Load())
+    assert rows_of(store.read(PAYMENTS), PAYMENTS.key, KEY) == list(enumerate(range(12), start=1))
+    assert not re.search(r"\bSort\b|ExistingRDD|partitioning", store.plans[PAYMENTS])
+
+
+def test_all_tasks_share_the_search_for_a_few_rejects(spark, tmp_path, as_if_large):
+    store, values = WatchedStore(spark, tmp_path), [*map(record, range(100)), "oops"]
+    load_batch(TableLoader(store), frame(spark, MESSAGES, messages(values)), Load())
+    assert "Coalesce" not in store.plans[ERRORS]
+    assert store.plans[ERRORS].index("Exchange") < store.plans[ERRORS].index("Filter")
+
+
 def test_keyless_messages_can_be_kept(spark, tmp_path):
     store = ParquetStore(spark, tmp_path)
     keyless = ["oops", record(None, payment_failures=2), record(None, gender="x" * 11)]
