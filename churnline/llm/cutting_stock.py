@@ -8,16 +8,17 @@ length, so its size depends on the capacity and not on the number of pieces.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 
-# The search ends when the plan is proven to be within this share, or one sequence, of the best.
+# The search ends when the plan is proven to be within this share of the best, when `_PATIENCE`
+# pricings have gained less than that, or after `MAX_PRICINGS`. Every basis is a complete plan.
 TOLERANCE = 1e-4
-# It also ends after this many pivots per distinct length. Every basis is a complete plan.
-PIVOTS_PER_LENGTH = 4
+MAX_PRICINGS = 200
+_PATIENCE = 20
 
-_COLUMNS_PER_PRICING = 64
+_PIVOTS_PER_PRICING = 50
 _EPSILON = 1e-7
 
 
@@ -51,37 +52,45 @@ def solve_relaxation(
     patterns, uses = _first_basis(lengths, demand, capacity)
     inverse = np.linalg.inv(patterns.T)
     bound = max(demand @ lengths / capacity, demand[2 * lengths > capacity].sum())
-    pivots = max(PIVOTS_PER_LENGTH * len(lengths), 1000)
-    while pivots > 0 and uses.sum() - bound > max(tolerance * bound, 1 if tolerance else _EPSILON):
+    totals = []
+    for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
-        columns = list(_best_columns(lengths, prices, capacity))
-        if not columns:
-            break
+        pool = _best_patterns(lengths, prices, capacity)
+        totals.append(uses.sum())
         # Prices scaled down until no pattern is worth more than a sequence give a lower bound.
-        bound = max(bound, uses.sum() / (prices @ columns[0]))
-        for column in columns:
-            held = np.flatnonzero(column)
-            if (gain := prices[held] @ column[held] - 1) <= _EPSILON:
-                continue
-            direction = inverse[:, held] @ column[held]
-            shrinking = np.flatnonzero(direction > _EPSILON)
-            leaving = shrinking[np.argmin((uses[shrinking] + _EPSILON) / direction[shrinking])]
-            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-            inverse[moved] -= np.outer(direction[moved], row)
-            uses = np.maximum(uses - step * direction, 0)
-            inverse[leaving], uses[leaving], patterns[leaving] = row, step, column
-            prices -= gain * row
-            pivots -= 1
+        bound = max(bound, totals[-1] / (pool @ prices).max())
+        progress = totals[-_PATIENCE] - totals[-1] if len(totals) >= _PATIENCE else np.inf
+        if min(totals[-1] - bound, progress) < tolerance * bound + _EPSILON:
+            break
+
+        rows, items = np.nonzero(pool)
+        for _ in range(_PIVOTS_PER_PRICING):
+            gains = np.bincount(rows, pool[rows, items] * prices[items]) - 1
+            if (gain := gains.max()) <= _EPSILON:
+                break
+            column = pool[gains.argmax()]
+            leaving = _pivot(inverse, uses, column)
+            patterns[leaving] = column
+            prices -= gain * inverse[leaving]
     return patterns, uses
 
 
-def _best_columns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
-    """Patterns that are worth more than a sequence at these prices, the best of all first.
+def _pivot(inverse: np.ndarray, uses: np.ndarray, column: np.ndarray) -> int:
+    """Bring a column into the basis, in place; returns the position of the one that it replaces."""
+    held = np.flatnonzero(column)
+    direction = inverse[:, held] @ column[held]
+    shrinking = np.flatnonzero(direction > _EPSILON)
+    leaving = shrinking[np.argmin((uses[shrinking] + _EPSILON) / direction[shrinking])]
+    step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+    moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
+    inverse[moved] -= np.outer(direction[moved], row)
+    np.maximum(uses - step * direction, 0, out=uses)
+    inverse[leaving], uses[leaving] = row, step
+    return leaving
+
 
-    One unbounded knapsack table holds the best filling of every amount of room, and so the best
-    pattern around each length.
-    """
+def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each length, the most valuable pattern that holds it, from one unbounded knapsack table."""
     worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(lengths[0], capacity + 1):
@@ -89,15 +98,15 @@ def _best_columns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Ite
         if options[best := options.argmax()] > 0:
             worth[room], choice[room] = options[best], best
 
-    around = prices + worth[capacity - lengths]
-    for first in np.argsort(-around, stable=True)[:_COLUMNS_PER_PRICING]:
-        if around[first] > 1 + 2 * _EPSILON:
-            column, room, item = np.zeros(len(lengths), np.int64), capacity, first
-            while item >= 0:
-                column[item] += 1
-                room -= lengths[item]
-                item = choice[room]
-            yield column
+    pool = np.zeros((len(lengths), len(lengths)))
+    rows = items = np.arange(len(lengths))
+    rooms = np.full(len(lengths), capacity)
+    while len(rows):
+        pool[rows, items] += 1
+        rooms[rows] -= lengths[items]
+        rows = rows[choice[rooms[rows]] >= 0]
+        items = choice[rooms[rows]]
+    return pool
 
 
 def _first_basis(
