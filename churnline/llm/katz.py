@@ -39,7 +39,7 @@ from churnline.llm.corpus import whole_text
 from churnline.llm.shards import (
     BLOCKS,
     SHARD_BYTES,
-    Records,
+    Channel,
     Shard,
     Shards,
     group_count,
@@ -58,9 +58,10 @@ _SIGN_BIT = np.iinfo(np.int64).min
 # A fact about a rare word is looked up as a pair of the word and one of these reserved codes.
 _FACTS = {"count": 1 << 30, "total": (1 << 30) + 1, "backoff": (1 << 30) + 2}
 
-_ENTRIES = Records(("context", "word", "value"), ascending=("context",))
-_QUESTIONS = Records(("context", "word", "shard"), ascending=("context",))
-_ANSWERS = Records(("bucket", "value"))
+_ENTRIES = Channel(("context", "word", "value"), ascending=("context",))
+_QUESTIONS = Channel(("context", "word", "shard"), ascending=("context",))
+_ANSWERS = Channel(("bucket", "value"))
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -134,8 +135,12 @@ def train_katz(
     ranked = ranked.sort_by([("count", "descending"), ("hash", "ascending")])
     common = spark.sparkContext.broadcast(pd.Index(ranked["hash"].to_numpy()))
     buckets = group_count(spark, tokens, _BUCKET_RECORDS)
-    partial_counts = texts.mapInArrow(partial(_count_pairs, common, buckets), BLOCKS)
-    pairs = per_target(partial_counts, _sum_pairs, "context long, word long, count long")
+    channel = _ENTRIES.to(spark, buckets)
+    if channel.open_bits:
+        # A repeated task has to form the same blocks, or it would pick other relays.
+        texts = texts.sortWithinPartitions("text")
+    counted = texts.mapInArrow(partial(_count_pairs, common, buckets, channel), BLOCKS)
+    pairs = per_target(channel.deliver(counted), _sum_pairs, "context long, word long, count long")
     pairs = write_table(pairs, f"{folder}/pairs")
 
     pair_frequencies = _frequencies(pairs)
@@ -180,17 +185,14 @@ def score_documents(
     shards = Shards(documents, shard_bytes)
     records = max(summary.distinct_pairs, shards.bytes / _BYTES_PER_QUESTION)
     buckets = group_count(spark, records + summary.distinct_words, _BUCKET_RECORDS)
+    scorer = _Scorer(spark, summary, common, shards.count, buckets)
     rare_words = model.words.where("code < 0").select("code", *_FACTS)
-    entries = model.pairs.mapInArrow(partial(_pack_entries, buckets, _pair_entries), BLOCKS).union(
-        rare_words.mapInArrow(partial(_pack_entries, buckets, _word_entries), BLOCKS)
-    )
-    questions = shards.apply(partial(_ask, common, buckets), BLOCKS)
+    entries = model.pairs.mapInArrow(scorer.pack_pairs, BLOCKS)
+    entries = scorer.entries.deliver(entries.union(rare_words.mapInArrow(scorer.pack_words, BLOCKS)))
+    questions = scorer.questions.deliver(shards.apply(scorer.ask, BLOCKS))
     by_bucket = questions.groupBy("target").cogroup(entries.groupBy("target"))
-    return shards.apply_with(
-        by_bucket.applyInArrow(_answer, BLOCKS),
-        partial(_score_shard, common, buckets, summary),
-        "doc_id long, n_tokens long, n_known long, base_score double, score double",
-    )
+    answers = by_bucket.applyInArrow(lambda asked, known: scorer.answer(asked, known), BLOCKS)
+    return shards.apply_with(scorer.answers.deliver(answers), scorer.score, _SCORES)
 
 
 def _frequencies(ngrams: DataFrame) -> dict[int, int]:
@@ -263,14 +265,18 @@ class _Pairs:
 
     def questions(self) -> tuple[np.ndarray, np.ndarray]:
         """What has to be looked up: the facts of each rare word, and then each pair."""
-        contexts, facts = _fact_keys(self.codes[self.codes < 0])
-        return np.append(contexts, self.codes[self.contexts]), np.append(facts, self.codes[self.words])
+        rare, facts = _fact_keys(self.codes[self.codes < 0])
+        return np.append(rare, self.codes[self.contexts]), np.append(facts, self.codes[self.words])
 
 
 def _fact_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(codes, len(_FACTS)), np.tile(list(_FACTS.values()), len(codes))
 
 
+def _bucket(contexts: np.ndarray, words: np.ndarray, buckets: int) -> np.ndarray:
+    return combine_hashes(contexts, words) % buckets
+
+
 def _sliced_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     for batch in batches:
         for part in text_slices(batch["text"], SHARD_BYTES):
@@ -284,12 +290,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_pairs(
-    common: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
+    common: Broadcast, buckets: int, channel: Channel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for texts in _sliced_texts(batches):
         pairs = _Pairs(texts, common.value)
         keys = pairs.codes[pairs.contexts], pairs.codes[pairs.words]
-        yield from _ENTRIES.pack(combine_hashes(*keys) % buckets, *keys, pairs.counts).to_batches()
+        yield from channel.pack(_bucket(*keys, buckets), *keys, pairs.counts).to_batches()
 
 
 def _sum_pairs(blocks: pa.Table) -> pa.Table:
@@ -303,82 +309,85 @@ def _sum_pairs(blocks: pa.Table) -> pa.Table:
     return pa.table({"context": context_codes[contexts], "word": word_codes[words], "count": sums})
 
 
-def _pair_entries(pairs: pa.Table) -> Sequence[np.ndarray]:
-    return [pairs[name].to_numpy() for name in ("context", "word", "count")]
-
-
-def _word_entries(words: pa.Table) -> Sequence[np.ndarray]:
-    facts = np.column_stack([words[name].to_numpy().view(np.int64) for name in _FACTS])
-    return [*_fact_keys(words["code"].to_numpy()), facts.ravel()]
-
-
-def _pack_entries(
-    buckets: int,
-    entries_of: Callable[[pa.Table], Sequence[np.ndarray]],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for rows in gathered(batches, _BUCKET_RECORDS // 2):
-        *keys, values = entries_of(rows)
-        yield from _ENTRIES.pack(combine_hashes(*keys) % buckets, *keys, values).to_batches()
-
-
-def _ask(common: Broadcast, buckets: int, shard: Shard) -> pa.Table:
-    keys = _Pairs(shard.texts, common.value.index).questions()
-    return _QUESTIONS.pack(combine_hashes(*keys) % buckets, *keys, shard.number)
-
-
-def _answer(bucket: tuple[pa.Scalar], questions: pa.Table, entries: pa.Table) -> pa.Table:
-    """Send each shard the values for its questions in their order, zero where there is none."""
-    *keys, values = _ENTRIES.unpack(entries)
-    known, values = pa.array(combine_hashes(*keys)), pa.array(values)
-    answers = [questions[:0]]
-    sizes = pc.binary_length(questions["block"]).to_numpy()
-    for part in slices_by_weight(sizes, _QUESTION_BYTES_AT_ONCE):
-        *keys, shards = _QUESTIONS.unpack(questions[part])
-        found = values.take(pc.index_in(combine_hashes(*keys), known)).fill_null(0)
-        answers.append(_ANSWERS.pack(shards, bucket[0].as_py(), found.to_numpy()))
-    return pa.concat_tables(answers, promote_options="permissive")
-
-
-def _score_shard(
-    common: Broadcast, buckets: int, summary: Summary, shard: Shard, answers: pa.Table
-) -> pa.Table:
-    pairs = _Pairs(shard.texts, common.value.index)
-    asked = combine_hashes(*pairs.questions()) % buckets
-    answered, found = _ANSWERS.unpack(answers)
-    values = np.empty_like(asked)
-    values[stable_order(asked)] = found[stable_order(answered)]
-    rare_facts, pair_counts = np.split(values, [len(values) - len(pairs.words)])
-
-    common_facts = common.value.iloc[pairs.codes[pairs.codes >= 0]]
-    counts, totals, backoffs = (
-        np.append(rare.view(common_facts[name].dtype), common_facts[name])
-        for name, rare in zip(_FACTS, rare_facts.reshape(-1, len(_FACTS)).T)
-    )
-    backoffs[counts == 0] = 1.0
-    orders = [
-        (pair_counts, summary.pair_discounts, totals[pairs.contexts], backoffs[pairs.contexts]),
-        (counts[pairs.words], summary.word_discounts, summary.word_total, 1.0),
-    ]
-    log_probabilities = np.log10(_probabilities(orders, summary.unknown_probability))
-    add_one = np.log10((counts + 1) / (summary.tokens + summary.distinct_words + 1))
-
-    def per_text(per_token: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_token, pairs.offsets[:-1])
-
-    return pa.table(
-        {
-            "doc_id": shard.doc_ids,
-            "n_tokens": np.diff(pairs.offsets),
-            "n_known": per_text(np.sign(counts)[pairs.tokens]),
-            "base_score": per_text(add_one[pairs.tokens]),
-            "score": per_text(log_probabilities[pairs.of_tokens()]),
-        }
-    )
+class _Scorer:
+    """The steps of scoring: shards ask buckets of the tables, and evaluate what they answer."""
+
+    def __init__(
+        self, spark: SparkSession, summary: Summary, common: Broadcast, shards: int, buckets: int
+    ):
+        self._summary, self._common, self._buckets = summary, common, buckets
+        self.entries = _ENTRIES.to(spark, buckets)
+        self.questions = _QUESTIONS.to(spark, buckets)
+        self.answers = _ANSWERS.to(spark, shards)
+
+    def pack_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in gathered(batches, _BUCKET_RECORDS // 2):
+            *keys, counts = (pairs[name].to_numpy() for name in ("context", "word", "count"))
+            yield from self.entries.pack(_bucket(*keys, self._buckets), *keys, counts).to_batches()
+
+    def pack_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in gathered(batches, _BUCKET_RECORDS // 2 // len(_FACTS)):
+            keys = _fact_keys(words["code"].to_numpy())
+            facts = np.ravel([words[name].to_numpy().view(np.int64) for name in _FACTS], order="F")
+            yield from self.entries.pack(_bucket(*keys, self._buckets), *keys, facts).to_batches()
+
+    def ask(self, shard: Shard) -> pa.Table:
+        keys = _Pairs(shard.texts, self._common.value.index).questions()
+        return self.questions.pack(_bucket(*keys, self._buckets), *keys, shard.number)
+
+    def answer(self, questions: pa.Table, entries: pa.Table) -> pa.Table:
+        """Send each shard the values for its questions in their order, zero where there is none."""
+        *keys, values = self.entries.unpack(entries)
+        known, values = pa.array(combine_hashes(*keys)), pa.array(values)
+        answers = [questions[:0]]
+        sizes = pc.binary_length(questions["block"]).to_numpy()
+        for part in slices_by_weight(sizes, _QUESTION_BYTES_AT_ONCE):
+            *keys, shards = self.questions.unpack(questions[part])
+            found = values.take(pc.index_in(combine_hashes(*keys), known)).fill_null(0).to_numpy()
+            answers.append(self.answers.pack(shards, questions["target"][0].as_py(), found))
+        return pa.concat_tables(answers, promote_options="permissive")
+
+    def score(self, shard: Shard, answers: pa.Table) -> pa.Table:
+        summary, pairs = self._summary, _Pairs(shard.texts, self._common.value.index)
+        pair_counts, counts, totals, backoffs = self._looked_up(pairs, answers)
+        orders = [
+            (pair_counts, summary.pair_discounts, totals[pairs.contexts], backoffs[pairs.contexts]),
+            (counts[pairs.words], summary.word_discounts, summary.word_total, 1.0),
+        ]
+        log_probabilities = np.log10(_probabilities(orders, summary.unknown_probability))
+        add_one = np.log10((counts + 1) / (summary.tokens + summary.distinct_words + 1))
+
+        def per_text(per_token: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(per_token, pairs.offsets[:-1])
+
+        return pa.table(
+            {
+                "doc_id": shard.doc_ids,
+                "n_tokens": np.diff(pairs.offsets),
+                "n_known": per_text(np.sign(counts)[pairs.tokens]),
+                "base_score": per_text(add_one[pairs.tokens]),
+                "score": per_text(log_probabilities[pairs.of_tokens()]),
+            }
+        )
+
+    def _looked_up(self, pairs: _Pairs, answers: pa.Table) -> tuple[np.ndarray, ...]:
+        """The count of each distinct pair, and the count, total and backoff of each code."""
+        asked = _bucket(*pairs.questions(), self._buckets)
+        answered, found = self.answers.unpack(answers)
+        values = np.empty_like(asked)
+        values[stable_order(asked)] = found[stable_order(answered)]
+        rare_facts, pair_counts = np.split(values, [len(values) - len(pairs.words)])
+
+        common_facts = self._common.value.iloc[pairs.codes[pairs.codes >= 0]]
+        counts, totals, backoffs = (
+            np.append(rare.view(common_facts[name].dtype), common_facts[name])
+            for name, rare in zip(_FACTS, rare_facts.reshape(-1, len(_FACTS)).T)
+        )
+        return pair_counts, counts, totals, np.where(counts > 0, backoffs, 1.0)
 
 
 def _probabilities(orders: Sequence[tuple], unknown: float) -> np.ndarray | float:
-    """Katz's recursion over counts, discounts, totals and backoffs, from the longest n-gram down."""
+    """Katz's recursion over counts, discounts, totals and backoffs, longest n-grams first."""
     if not orders:
         return unknown
     (counts, discounts, totals, backoffs), *shorter = orders

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,15 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from churnline.llm.batches import run_starts, stable_order
+from churnline.llm.batches import combine_hashes, run_starts, stable_order
 from churnline.llm.corpus import document_id, whole_text
 
 SHARD_BYTES = 4 << 20
 BLOCKS = "target long, block binary"
 
+FAN_OUT_BITS_SETTING = "spark.churnline.fanOutBits"
+DEFAULT_FAN_OUT_BITS = 13
+
 # What a row weighs beside its text, so that empty texts fill shards too.
 _ROW_BYTES = 32
 # How much smaller than asked for a group may get in order to keep more tasks busy.
@@ -45,8 +49,8 @@ class Shards:
     def __init__(self, documents: DataFrame, shard_bytes: int = SHARD_BYTES):
         rows = documents.select(document_id(), whole_text())
         self.bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        count = group_count(documents.sparkSession, self.bytes, shard_bytes)
-        self._rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+        self.count = group_count(documents.sparkSession, self.bytes, shard_bytes)
+        self._rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), self.count))
 
     def apply(self, function: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         def on_shard(rows: pa.Table) -> pa.Table:
@@ -82,7 +86,9 @@ class Shard:
         return cls(rows["shard"][0].as_py(), doc_ids, texts)
 
 
-def per_target(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def per_target(
+    blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Apply `function` to all the blocks of each target."""
 
     def on_target(rows: pa.Table) -> pa.Table:
@@ -92,37 +98,76 @@ def per_target(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], sche
 
 
 @dataclass(frozen=True)
-class Records:
-    """Records of 64-bit integers that travel as one compressed row per sender and target.
+class Channel:
+    """Takes records of 64-bit integers to numbered targets, as one compressed row per target.
 
     Small numbers, and the differences within the `ascending` columns, shrink to a byte or two,
     where a row per record would take several times the size of the corpus.
+
+    With very many targets those rows would hold one record each. A sender then tells targets apart
+    only down to their last `open_bits`, and sends each row to some member of that range, which
+    sorts the records on. Each such relay is one more shuffle, as in a radix sort.
     """
 
     columns: tuple[str, ...]
     ascending: tuple[str, ...] = ()
+    open_bits: int = 0
+    bits_per_relay: int = DEFAULT_FAN_OUT_BITS
+
+    def to(self, spark: SparkSession, targets: int) -> Channel:
+        """This channel with as many relays as the number of `targets` calls for."""
+        most = int(spark.conf.get(FAN_OUT_BITS_SETTING, str(DEFAULT_FAN_OUT_BITS)))
+        bits = max((targets - 1).bit_length(), 1)
+        hops = math.ceil(bits / most)
+        step = math.ceil(bits / hops)
+        return replace(self, open_bits=(hops - 1) * step, bits_per_relay=step)
 
     def pack(self, targets: np.ndarray, *columns: np.ndarray | int) -> pa.Table:
-        """Rows of `BLOCKS`. The records of one target keep their order."""
-        order = stable_order(targets)
-        values = np.empty((len(self.columns), len(order)), np.int64)
-        for row, column in zip(values, columns, strict=True):
+        """Rows of `BLOCKS`, to be passed to `deliver`. The records for one target stay in order."""
+        ranges = targets >> self.open_bits
+        order = stable_order(ranges)
+        if self.open_bits:
+            columns = (*columns, targets)
+        values = np.empty((len(columns), len(order)), np.int64)
+        for row, column in zip(values, columns):
             row[:] = column if np.isscalar(column) else column[order]
-        starts = run_starts(targets[order])
-        compressor, blocks = zstandard.ZstdCompressor(level=1), []
-        for part in np.split(values, starts, axis=1)[1:]:
-            part = part.copy()
-            for index in map(self.columns.index, self.ascending):
-                part[index, 1:] = np.diff(part[index])
-            by_significance = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
-            blocks.append(compressor.compress(by_significance.copy()))
-        target = pa.array(targets[order[starts]], pa.int64())
-        return pa.table({"target": target, "block": pa.array(blocks, pa.binary())})
+
+        starts = run_starts(ranges[order])
+        receivers = ranges[order[starts]] << self.open_bits
+        if self.open_bits and len(starts):
+            # A sum ignores the order of the records, so a repeated task picks the same relays.
+            sums = np.add.reduceat(reduce(combine_hashes, values), starts)
+            receivers |= sums & ((1 << self.open_bits) - 1)
+        compressor = zstandard.ZstdCompressor(level=1)
+        parts = np.split(values, starts, axis=1)[1:]
+        blocks = pa.array([compressor.compress(self._planes(part)) for part in parts], pa.binary())
+        return pa.table({"target": pa.array(receivers, pa.int64()), "block": blocks})
+
+    def deliver(self, blocks: DataFrame) -> DataFrame:
+        """Relay packed rows until each has the `target` of its records."""
+        if not self.open_bits:
+            return blocks
+        onward = replace(self, open_bits=self.open_bits - self.bits_per_relay)
+
+        def relay(rows: pa.Table) -> pa.Table:
+            *columns, targets = self._records(rows, len(self.columns) + 1)
+            return onward.pack(targets, *columns)
+
+        return onward.deliver(per_target(blocks, relay, BLOCKS))
 
     def unpack(self, blocks: pa.Table) -> np.ndarray:
-        """One row of integers per column, with the records of all blocks in turn."""
-        decompressor, width = zstandard.ZstdDecompressor(), len(self.columns)
-        parts = [np.empty((width, 0), np.int64)]
+        """One row of integers per column, with the records of all delivered blocks in turn."""
+        return self._records(blocks, len(self.columns))
+
+    def _planes(self, records: np.ndarray) -> np.ndarray:
+        """For each column, the first bytes of all its values, then the second bytes, and so on."""
+        records = records.copy()
+        for index in map(self.columns.index, self.ascending):
+            records[index, 1:] = np.diff(records[index])
+        return records.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1).copy()
+
+    def _records(self, blocks: pa.Table, width: int) -> np.ndarray:
+        decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((width, 0), np.int64)]
         for block in blocks["block"]:
             planes = np.frombuffer(decompressor.decompress(block.as_py()), np.uint8)
             part = planes.reshape(width, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]

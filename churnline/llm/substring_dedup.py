@@ -15,13 +15,13 @@ work grows in step with the corpus. Hashes can never cause a removal. Two window
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from churnline.llm.batches import (
     changes,
@@ -37,7 +37,7 @@ from churnline.llm.batches import (
 from churnline.llm.shards import (
     BLOCKS,
     SHARD_BYTES,
-    Records,
+    Channel,
     Shard,
     Shards,
     group_count,
@@ -54,12 +54,6 @@ _PHRASE_WINDOWS = 128
 _AUTOMATON_WORDS = 250_000
 _LETTER_BITS = 5
 
-_ANCHORS = Records(("anchor", "shard"), ascending=("anchor",))
-_SHARED_ANCHORS = Records(("anchor",), ascending=("anchor",))
-_WINDOWS = Records(
-    ("hash", "doc_id", "shard", "start", "repeated", "attached"), ascending=("doc_id", "start")
-)
-_OWNED_WINDOWS = Records(("start", "attached", "owner_id", "owner_shard", "owner_start"))
 _PLACE = ["owner_shard", "owner_start", "words"]
 _PLACE_TYPES = "owner_shard long, owner_start long, words long"
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
@@ -82,14 +76,13 @@ def remove_repeated_passages(
         raise ValueError("A window has at least two words")
     shards = Shards(documents, shard_bytes)
     buckets = group_count(documents.sparkSession, shards.bytes, _SHARDS_PER_BUCKET * shard_bytes)
+    search = _Search(documents.sparkSession, window, shards.count, buckets)
 
-    anchors = shards.apply(partial(_list_anchors, window, buckets), BLOCKS)
-    shared = per_target(anchors, _shared_anchors, BLOCKS)
-    suspects = shards.apply_with(shared, partial(_list_suspects, window, buckets), BLOCKS)
-    owned = per_target(suspects, _find_owners, BLOCKS)
-    needed = per_target(
-        owned, partial(_merge_windows, window), f"target long, owner_id long, {_PLACE_TYPES}"
-    )
+    anchors = search.anchors.deliver(shards.apply(search.list_anchors, BLOCKS))
+    shared = search.shared.deliver(per_target(anchors, search.keep_shared, BLOCKS))
+    suspects = search.suspects.deliver(shards.apply_with(shared, search.list_suspects, BLOCKS))
+    owned = search.owned.deliver(per_target(suspects, search.find_owners, BLOCKS))
+    needed = per_target(owned, search.merge_windows, f"target long, owner_id long, {_PLACE_TYPES}")
 
     # An owner reads out each phrase once, however many shards need it.
     places = needed.select(_PLACE).distinct().selectExpr("owner_shard AS target", *_PLACE)
@@ -128,78 +121,87 @@ def _shifted(values: np.ndarray, width: int) -> list[np.ndarray]:
     return [values[shift : shift + runs] for shift in range(width)]
 
 
-def _list_anchors(window: int, buckets: int, shard: Shard) -> pa.Table:
-    """Each anchor of the shard once, or twice if it recurs there."""
-    windows = _Windows(shard, window, buckets)
-    found = windows.anchors[changes(windows.anchors, windows.doc_ids)]
-    anchors, counts = np.unique(found, return_counts=True)
-    anchors = np.repeat(anchors, np.minimum(counts, 2))
-    return _ANCHORS.pack(anchors >> 32, anchors, shard.number)
-
-
-def _shared_anchors(blocks: pa.Table) -> pa.Table:
-    anchors, shards = _ANCHORS.unpack(blocks)
-    order = np.argsort(anchors)
-    first = changes(anchors[order])
-    shared = order[~(first & np.roll(first, -1))]
-    return _SHARED_ANCHORS.pack(shards[shared], anchors[shared])
-
-
-def _list_suspects(window: int, buckets: int, shard: Shard, blocks: pa.Table) -> pa.Table:
-    """The first occurrence in the shard of each distinct window whose anchor recurs.
-
-    A window is `attached` if it and the one before it never occur apart in this shard. Only then
-    does a phrase with both find every occurrence of either.
-    """
-    windows = _Windows(shard, window, buckets)
-    (shared,) = _SHARED_ANCHORS.unpack(blocks)
-    suspect = pc.is_in(windows.anchors, pa.array(shared)).to_numpy(zero_copy_only=False)
-    starts, doc_ids = windows.starts[suspect], windows.doc_ids[suspect]
-    hashes = windows.hashes(starts)
-    _, firsts, numbers, counts = np.unique_all(hashes)
-
-    before = np.where(np.diff(starts, prepend=-2) == 1, np.roll(numbers, 1), -1)
-    usual = before[firsts]
-    attached = (usual >= 0) & (counts[usual] == counts)
-    attached[numbers[before != usual[numbers]]] = False
-    repeated = np.zeros(len(firsts), bool)
-    repeated[numbers[doc_ids != doc_ids[firsts][numbers]]] = True
-
-    rows = np.sort(firsts)
-    targets = combine_hashes(hashes[rows], windows.anchors[suspect][rows]) % buckets
-    flags = repeated[numbers[rows]], attached[numbers[rows]]
-    return _WINDOWS.pack(targets, hashes[rows], doc_ids[rows], shard.number, starts[rows], *flags)
-
-
-def _find_owners(blocks: pa.Table) -> pa.Table:
-    """Tell each shard that has a window in a later document where that window was first seen."""
-    records = _WINDOWS.unpack(blocks)
-    hashes, doc_ids, shards, starts, repeated, attached = records[:, np.lexsort(records[2::-1])]
-    first = changes(hashes)
-    owners = np.flatnonzero(first)[np.cumsum(first) - 1]
-    late = (doc_ids > doc_ids[owners]) | (repeated > 0)
-    owners = owners[late]
-    return _OWNED_WINDOWS.pack(
-        shards[late], starts[late], attached[late], doc_ids[owners], shards[owners], starts[owners]
-    )
-
-
-def _merge_windows(window: int, blocks: pa.Table) -> pa.Table:
-    """The places of a shard's phrases: runs of windows that are in a row in their owner too."""
-    records = _OWNED_WINDOWS.unpack(blocks)
-    starts, attached, owner_ids, owner_shards, owner_starts = records[:, np.argsort(records[0])]
-    steps = np.arange(len(starts))
-    broken = changes(starts - steps, owner_starts - steps, owner_shards, owner_ids)
-    heads = np.flatnonzero(broken | (attached == 0) | (owner_starts % _PHRASE_WINDOWS == 0))
-    return pa.table(
-        {
-            "target": pa.repeat(blocks["target"][0], len(heads)),
-            "owner_id": owner_ids[heads],
-            "owner_shard": owner_shards[heads],
-            "owner_start": owner_starts[heads],
-            "words": np.diff(heads, append=len(starts)) + window - 1,
-        }
-    )
+class _Search:
+    """The steps from texts to the places of recurring phrases, and the channels between them."""
+
+    def __init__(self, spark: SparkSession, window: int, shards: int, buckets: int):
+        self._window, self._buckets = window, buckets
+        self.anchors = Channel(("anchor", "shard"), ascending=("anchor",)).to(spark, buckets)
+        self.shared = Channel(("anchor",), ascending=("anchor",)).to(spark, shards)
+        suspect = ("hash", "doc_id", "shard", "start", "repeated", "attached")
+        self.suspects = Channel(suspect, ascending=("doc_id", "start")).to(spark, buckets)
+        owned = ("start", "attached", "owner_id", "owner_shard", "owner_start")
+        self.owned = Channel(owned).to(spark, shards)
+
+    def list_anchors(self, shard: Shard) -> pa.Table:
+        """Each anchor of the shard once, or twice if it recurs there."""
+        windows = _Windows(shard, self._window, self._buckets)
+        found = windows.anchors[changes(windows.anchors, windows.doc_ids)]
+        anchors, counts = np.unique(found, return_counts=True)
+        anchors = np.repeat(anchors, np.minimum(counts, 2))
+        return self.anchors.pack(anchors >> 32, anchors, shard.number)
+
+    def keep_shared(self, blocks: pa.Table) -> pa.Table:
+        """Send the anchors that were listed more than once back to their shards."""
+        anchors, shards = self.anchors.unpack(blocks)
+        order = np.argsort(anchors)
+        first = changes(anchors[order])
+        shared = order[~(first & np.roll(first, -1))]
+        return self.shared.pack(shards[shared], anchors[shared])
+
+    def list_suspects(self, shard: Shard, blocks: pa.Table) -> pa.Table:
+        """The first occurrence in the shard of each distinct window whose anchor recurs.
+
+        A window is `attached` if it and the one before it never occur apart in this shard. Only
+        then does a phrase with both find every occurrence of either.
+        """
+        windows = _Windows(shard, self._window, self._buckets)
+        (shared,) = self.shared.unpack(blocks)
+        suspect = pc.is_in(windows.anchors, pa.array(shared)).to_numpy(zero_copy_only=False)
+        starts, doc_ids = windows.starts[suspect], windows.doc_ids[suspect]
+        hashes = windows.hashes(starts)
+        _, firsts, numbers, counts = np.unique_all(hashes)
+
+        before = np.where(np.diff(starts, prepend=-2) == 1, np.roll(numbers, 1), -1)
+        usual = before[firsts]
+        attached = (usual >= 0) & (counts[usual] == counts)
+        attached[numbers[before != usual[numbers]]] = False
+        repeated = np.zeros(len(firsts), bool)
+        repeated[numbers[doc_ids != doc_ids[firsts][numbers]]] = True
+
+        rows = np.sort(firsts)
+        targets = combine_hashes(hashes[rows], windows.anchors[suspect][rows]) % self._buckets
+        places = doc_ids[rows], shard.number, starts[rows]
+        flags = repeated[numbers[rows]], attached[numbers[rows]]
+        return self.suspects.pack(targets, hashes[rows], *places, *flags)
+
+    def find_owners(self, blocks: pa.Table) -> pa.Table:
+        """Tell each shard that has a window in a later document where that was first seen."""
+        records = self.suspects.unpack(blocks)
+        by_hash_and_id = np.lexsort(records[2::-1])
+        hashes, doc_ids, shards, starts, repeated, attached = records[:, by_hash_and_id]
+        first = changes(hashes)
+        owners = np.flatnonzero(first)[np.cumsum(first) - 1]
+        late = (doc_ids > doc_ids[owners]) | (repeated > 0)
+        places = (column[owners[late]] for column in (doc_ids, shards, starts))
+        return self.owned.pack(shards[late], starts[late], attached[late], *places)
+
+    def merge_windows(self, blocks: pa.Table) -> pa.Table:
+        """The places of a shard's phrases: runs of windows that are in a row in their owner too."""
+        records = self.owned.unpack(blocks)
+        starts, attached, owner_ids, owner_shards, owner_starts = records[:, np.argsort(records[0])]
+        steps = np.arange(len(starts))
+        broken = changes(starts - steps, owner_starts - steps, owner_shards, owner_ids)
+        heads = np.flatnonzero(broken | (attached == 0) | (owner_starts % _PHRASE_WINDOWS == 0))
+        return pa.table(
+            {
+                "target": pa.repeat(blocks["target"][0], len(heads)),
+                "owner_id": owner_ids[heads],
+                "owner_shard": owner_shards[heads],
+                "owner_start": owner_starts[heads],
+                "words": np.diff(heads, append=len(starts)) + self._window - 1,
+            }
+        )
 
 
 def _read_phrases(shard: Shard, places: pa.Table) -> pa.Table:

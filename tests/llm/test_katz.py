@@ -10,9 +10,10 @@ import pytest
 
 from churnline.llm import queries
 from churnline.llm.katz import KatzModel, good_turing_discounts, score_documents, train_katz
+from churnline.llm.shards import FAN_OUT_BITS_SETTING
 from churnline.sql_statements import statement
 from tests.llm.support import ascii_words, corpus, odd_rows, prose, stored_documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 
 class PlainKatz:
@@ -65,14 +66,16 @@ def test_discounts_free_the_mass_of_the_singletons():
     assert good_turing_discounts({}, 2) == good_turing_discounts({1: 1, 3: 9}, 2) == [1, 1]
 
 
-@pytest.mark.parametrize("common_words", [0, 50, 10**6])
-def test_scores_match_the_plain_model_whatever_is_broadcast(spark, tmp_path, common_words):
+@pytest.mark.parametrize("common_words, fan_out_bits", [(0, 13), (50, 2), (10**6, 13)])
+def test_scores_match_the_plain_model(spark, tmp_path, common_words, fan_out_bits):
     training = [(n, prose(n, 200, vocabulary=400)) for n in range(40)] + odd_rows()
     training += [(n, "Always THE same") for n in range(100, 130)]
     rows = [*training, (-5, prose(555, 300, vocabulary=9000)), (-6, "always never same É é")]
-    train_katz(corpus(spark, training), str(tmp_path), common_words=common_words)
-    model, plain = KatzModel.load(spark, str(tmp_path)), PlainKatz(text for _, text in training)
-    scored = score_documents(corpus(spark, rows), model, shard_bytes=20_000)
+    with settings(spark, {FAN_OUT_BITS_SETTING: str(fan_out_bits)}):
+        train_katz(corpus(spark, training), str(tmp_path), common_words=common_words)
+        model = KatzModel.load(spark, str(tmp_path))
+        scored = score_documents(corpus(spark, rows), model, shard_bytes=20_000)
+    plain = PlainKatz(text for _, text in training)
     assert_same_rows(rows_of(scored), [(doc_id, *plain.row(text)) for doc_id, text in rows])
 
     vocabulary = [*plain.after[()], "unseen word"]

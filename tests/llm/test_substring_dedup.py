@@ -6,10 +6,11 @@ import duckdb
 import pytest
 
 from churnline.llm import queries
+from churnline.llm.shards import FAN_OUT_BITS_SETTING
 from churnline.llm.substring_dedup import remove_repeated_passages
 from churnline.sql_statements import statement
 from tests.llm.support import ascii_words, corpus, odd_rows, prose, runs
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, settings
 
 
 def by_listing_all_windows(rows, window):
@@ -40,10 +41,11 @@ def spliced_documents():
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize("shard_bytes", [4_000, 10**9])
-def test_matches_listing_all_windows(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, fan_out_bits", [(10**9, 13), (4_000, 13), (4_000, 3)])
+def test_matches_listing_all_windows(spark, shard_bytes, fan_out_bits):
     rows = [*spliced_documents(), *odd_rows(), (None, prose(77, 60)), (9999, odd_rows()[5][1])]
-    result = remove_repeated_passages(corpus(spark, rows), shard_bytes=shard_bytes)
+    with settings(spark, {FAN_OUT_BITS_SETTING: str(fan_out_bits)}):
+        result = remove_repeated_passages(corpus(spark, rows), shard_bytes=shard_bytes)
     assert_same_rows(rows_of(result), by_listing_all_windows(rows, 13))
 
 
