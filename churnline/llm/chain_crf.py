@@ -82,7 +82,8 @@ def fit_crf(chains: Chains, labels: np.ndarray, penalty: float) -> ChainCrf:
     # The inputs are strongly correlated, so their second moments are the first guess of curvature.
     moments = len(labels) * np.eye(chains.inputs.shape[1] + 4)
     moments[:-4, :-4] = chains.inputs.T @ chains.inputs
-    return field(_minimize(objective, np.linalg.inv(moments / 100 + penalty * np.eye(len(moments)))))
+    curvature = moments / 100 + penalty * np.eye(len(moments))
+    return field(_minimize(objective, np.linalg.inv(curvature)))
 
 
 def _minimize(

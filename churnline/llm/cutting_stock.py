@@ -90,7 +90,7 @@ def _pivot(inverse: np.ndarray, uses: np.ndarray, column: np.ndarray) -> int:
 
 
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each length, the most valuable pattern that holds it, from one unbounded knapsack table."""
+    """For each length, the most valuable pattern that holds it, from one knapsack table."""
     worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(lengths[0], capacity + 1):

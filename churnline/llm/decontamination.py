@@ -139,7 +139,7 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(shingles: DataFrame, item_shingles: DataFrame, min_containment: float) -> DataFrame:
-    """The pairs of `blob` and `item` whose sketches agree enough, with one `supplier` of the text."""
+    """The pairs of `blob` and `item` whose sketches agree enough, and a `supplier` of the text."""
     sketches = scratch_table(_item_sketches(item_shingles, min_containment), "item-sketches")
     partitions = sketches.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
     in_sketch = F.lit(False)

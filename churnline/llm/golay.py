@@ -2,11 +2,11 @@
 
 The (23, 12) Golay code is perfect: every 23-bit segment is within three bits of exactly one
 codeword. A segment one bit away is within four bits of that codeword, and no segment has more than
-six codewords that near. So the 12-bit indices of those codewords are a hash that forgives one error.
+six codewords that near. So their 12-bit indices are a hash that forgives one error.
 
 A fingerprint is cut into two such segments and two short ones. By the pigeonhole principle,
-however three errors fall among them, one of the `LAYOUTS` has no error in the segments that it takes
-exactly and at most one in each that it decodes. Its keys have 30 to 35 bits.
+however three errors fall among them, one of the `LAYOUTS` has no error in the segments that it
+takes exactly and at most one in each that it decodes. Its keys have 30 to 35 bits.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ like the pairs, so neither the vocabulary nor the model has to fit on one machin
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -92,7 +92,8 @@ class KatzModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
         summary = Summary(**json.loads(spark.read.text(f"{folder}/summary").first()[0]))
-        return cls(summary, *(spark.read.parquet(f"{folder}/{name}") for name in ("words", "pairs")))
+        words, pairs = (spark.read.parquet(f"{folder}/{name}") for name in ("words", "pairs"))
+        return cls(summary, words, pairs)
 
 
 def good_turing_discounts(frequencies: Mapping[int, int], max_count: int) -> list[float]:
@@ -188,7 +189,8 @@ def score_documents(
     scorer = _Scorer(spark, summary, common, shards.count, buckets)
     rare_words = model.words.where("code < 0").select("code", *_FACTS)
     entries = model.pairs.mapInArrow(scorer.pack_pairs, BLOCKS)
-    entries = scorer.entries.deliver(entries.union(rare_words.mapInArrow(scorer.pack_words, BLOCKS)))
+    entries = entries.union(rare_words.mapInArrow(scorer.pack_words, BLOCKS))
+    entries = scorer.entries.deliver(entries)
     questions = scorer.questions.deliver(shards.apply(scorer.ask, BLOCKS))
     by_bucket = questions.groupBy("target").cogroup(entries.groupBy("target"))
     answers = by_bucket.applyInArrow(lambda asked, known: scorer.answer(asked, known), BLOCKS)

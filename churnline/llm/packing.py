@@ -184,7 +184,8 @@ def _slots(
 def _place(ranked: DataFrame, slots: DataFrame, capacity: int) -> DataFrame:
     """Put each piece at its slot's position, in two parts if it crosses the end of a sequence."""
     # A plan has a few patterns per distinct length, so `capacity` bounds the number of slots.
-    slotted = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
+    offered = ranked.join(F.broadcast(slots), "length")
+    slotted = offered.where("rank >= first_rank AND rank < end_rank")
     position = F.expr(
         "first_position + (rank - first_rank) DIV per_step * step"
         " + (rank - first_rank) % per_step * length"

@@ -88,7 +88,7 @@ def drop_low_quality(
 
 
 def label_lines(documents: DataFrame, model: ChainCrf) -> DataFrame:
-    """`doc_id`, `line_number`, `length`, `probability` and `good` for each line that isn't blank."""
+    """`doc_id`, `line_number`, `length`, `probability` and `good` for each non-blank line."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

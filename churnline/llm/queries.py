@@ -15,6 +15,7 @@ from churnline.llm.katz import score_documents, train_katz
 from churnline.llm.packing import pack_documents
 from churnline.llm.quality import MIN_SCORE, score_quality, train_quality_model
 from churnline.llm.simhash import near_duplicate_groups
+from churnline.llm.spotsigs import match_documents
 from churnline.llm.substring_dedup import remove_repeated_passages
 from churnline.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from churnline.workspace import new_run_folder
@@ -102,6 +103,13 @@ def near_duplicates(spark: SparkSession, data_folder: str) -> DataFrame:
     return groups.select("doc_id", digits, "component_id")
 
 
+def similar_documents(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The pairs of documents with similar spot signatures, one for each set of equal ones."""
+    _, links = match_documents(read_documents(spark, data_folder))
+    ends = (F.col(f"{end}.class_id").alias(f"{end}_id") for end in ("first", "second"))
+    return links.select(*ends, "similarity")
+
+
 def quality_model(spark: SparkSession, data_folder: str) -> ChainCrf:
     """The classifier fitted to the folder's `labels`, except for the held-out ones."""
     labels = read_table(spark, data_folder, "labels").where(~in_fold(*QUALITY_HELD_OUT))

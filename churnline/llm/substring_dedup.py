@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already has, with sharded Aho-Corasick automata.
 
 1. Every window of words has an anchor, the least hash among its shorter runs. Equal windows have
-   equal anchors and neighbours share theirs, so a small census of anchors clears most of the corpus.
+   equal anchors and neighbours share theirs, so a small census of them clears most of the corpus.
 2. The remaining windows are matched by hash, and the least `doc_id` becomes the owner of each.
 3. Recurring windows that always occur in a row are merged into phrases, which are then read from
    their owners' texts.

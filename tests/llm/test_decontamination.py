@@ -48,7 +48,8 @@ def test_matches_comparing_all_pairs(spark, at_both_sizes):
     rows, items = planted()
     expected = list(by_all_pairs(rows, items))
     assert 150 < sum(row[1] for row in expected) < 300
-    assert_same_rows(rows_of(mark_contaminated(corpus(spark, rows), _benchmark(spark, items))), expected)
+    marked = mark_contaminated(corpus(spark, rows), _benchmark(spark, items))
+    assert_same_rows(rows_of(marked), expected)
 
 
 def test_only_contaminated_rows_are_dropped(spark):

@@ -27,7 +27,8 @@ class PlainKatz:
                 self.after[()][word] += 1
         self.discounts, self.seen, self.backoff = {}, {}, {}
         for order in (0, 1):
-            counts = (c for key, row in self.after.items() if len(key) == order for c in row.values())
+            rows = (row for context, row in self.after.items() if len(context) == order)
+            counts = (count for row in rows for count in row.values())
             self.discounts[order] = dict(enumerate(good_turing_discounts(Counter(counts), 5), 1))
         for context in sorted(self.after, key=len):
             counts, discounts = self.after[context], self.discounts[len(context)]

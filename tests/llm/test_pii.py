@@ -74,7 +74,8 @@ def test_long_runs_take_linear_time(text):
 def test_odd_rows_each_get_a_row(spark):
     rows = [*odd_rows(), (1, "word " * 100_000 + "end@example.org")]
     documents = corpus(spark, rows)
-    found = [(row.doc_id, str([*map(tuple, row.spans)])) for row in find_personal_data(documents).collect()]
+    result = find_personal_data(documents).collect()
+    found = [(row.doc_id, str([*map(tuple, row.spans)])) for row in result]
     assert_same_rows(found, [(doc_id, str(by_regex(text))) for doc_id, text in rows])
 
     masked = mask_personal_data(documents)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from tests.llm.support import CLASHING_NAMES, prose
 from tests.llm.test_quality import junk
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def _data_folder(path, rows, labels, items):
@@ -26,12 +26,14 @@ def _data_folder(path, rows, labels, items):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     item = prose(5000, 30)
-    clean = [(n, prose(n, 60)) for n in range(60)] + [(None, prose(60, 60)), (61, prose(61, 20_000))]
+    clean = [(n, prose(n, 60)) for n in range(60)]
+    clean += [(None, prose(60, 60)), (61, prose(61, 20_000))]
     rejected = [(100 + n, junk(n, 60)) for n in range(30)] + [(130, None), (131, "")]
     copies = [clean[0], (200, clean[1][1]), (201, clean[-1][1] + " End.")]
     leak, private = (300, f"{prose(300, 80)} {item}"), (400, f"{prose(400, 80)} ann@example.org")
     labels = [(n, 1) for n in range(60)] + [(100 + n, 0) for n in range(30)]
-    folder = _data_folder(tmp_path, [*clean, *rejected, *copies, leak, private], labels, [(1, item)])
+    rows = [*clean, *rejected, *copies, leak, private]
+    folder = _data_folder(tmp_path, rows, labels, [(1, item)])
 
     masked = (400, f"{prose(400, 80)} <EMAIL>")
     expected = [[*copies, leak, private], [leak, private], [private], [masked]]
@@ -41,7 +43,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         docs = spark.read.parquet(f"{folder}/{name}")
         assert docs.schema == documents.schema
         wanted = [(doc_id, text, len(text)) for doc_id, text in [*clean, *others]]
-        assert sorted(rows_of(docs, "doc_id", "text", "n_chars"), key=str) == sorted(wanted, key=str)
+        assert_same_rows(rows_of(docs, "doc_id", "text", "n_chars"), wanted)
 
     pieces = corpus_pipeline.pack(spark, docs, folder)
     assert {row.doc_id for row in pieces.collect()} == {doc_id for doc_id, _ in [*clean, masked]}

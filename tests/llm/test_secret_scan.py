@@ -11,8 +11,12 @@ from churnline.llm.secret_scan import BASE_RULES, BlobLedger, scan_secrets
 from tests.llm.support import corpus, jumbles, odd_rows, stored_documents
 from tests.support import assert_same_rows, rows_of
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+NAMES = "password|passwd|secret|token|api_?key"
+PATTERNS = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def by_regex(text):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import xxhash
 
 from churnline.llm import golay, queries
-from churnline.llm.components import connected_components
+from churnline.llm.components import EDGES, connected_components
 from churnline.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from churnline.operators.skew import PIECE_ROWS_SETTING
 from tests.llm.support import ascii_words, corpus, odd_rows, prose, runs, stored_documents
@@ -33,7 +33,7 @@ def groups_of(nodes, edges):
 
 
 def by_all_pairs(values):
-    close = (pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) & MASK).bit_count() <= 3)
+    close = ((a, b) for a, b in combinations(values, 2) if ((a ^ b) & MASK).bit_count() <= 3)
     return groups_of(values, close)
 
 
@@ -71,20 +71,22 @@ def test_links_connect_what_all_pairs_would_even_under_crowded_keys(spark):
     values = {*centres, *(flipped(centre, chance.choice([1, 2, 3, 3, 3, 4])) for centre in centres)}
     values |= {flipped(centres[0], chance.randint(3, 5)) for _ in range(400)}
     signed = np.array(sorted(values), np.uint64).view(np.int64)
-    links = link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": signed})), slice_size=16)
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": signed}))
+    links = link_fingerprints(fingerprints, slice_size=16)
     assert groups_of(signed.tolist(), links.collect()) == by_all_pairs(signed.tolist())
 
 
 def test_components_of_chains_and_stars_over_several_passes(spark):
     edges = [(n, n + 1) for n in range(150) if n != 70] + [(-1, -n) for n in range(2, 100)]
     with settings(spark, {PIECE_ROWS_SETTING: "40"}):
-        labels = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
+        labels = dict(connected_components(spark.createDataFrame(edges, EDGES)).collect())
     assert groups_of(labels, labels.items()) == groups_of(labels, edges)
 
 
 def test_groups_and_survivors_with_copies_and_odd_rows(spark):
     base = prose(1, 1500)
-    rows = [(n, base + " more" * (n % 3)) for n in range(10, 70)] + [(5, base.upper()), (None, base)]
+    rows = [(n, base + " more" * (n % 3)) for n in range(10, 70)]
+    rows += [(5, base.upper()), (None, base)]
     rows += [(100 + n, prose(n, 30)) for n in range(20)] + odd_rows()
     documents, expected = corpus(spark, rows), expected_rows(rows)
     groups = near_duplicate_groups(documents).collect()

@@ -59,7 +59,8 @@ def test_sets_of_unlike_length_are_pruned(spark):
 
 def test_matcher_finds_the_links_of_all_pairs(spark):
     chance = random.Random(5)
-    rows = [(n, prose(n % 6, 150)[: chance.randint(600, 1100)] + " " + prose(n, 8)) for n in range(90)]
+    cuts = [prose(n % 6, 150)[: chance.randint(600, 1100)] for n in range(90)]
+    rows = [(n, f"{cut} {prose(n, 8)}") for n, cut in enumerate(cuts)]
     rows += [(n, prose(0, 150)) for n in range(100, 150)] + odd_rows()
     signed = [(doc_id, plain_signatures(text)) for doc_id, text in rows]
     named = {
@@ -73,7 +74,7 @@ def test_matcher_finds_the_links_of_all_pairs(spark):
     ]
     members, links = match_documents(corpus(spark, rows))
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", physical_plan(links))
-    found = [(*sorted([a.class_id, b.class_id]), similarity) for a, b, similarity in links.collect()]
+    found = [(*sorted([a.class_id, b.class_id]), share) for a, b, share in links.collect()]
     assert len(expected) > 50
     assert_same_rows(found, expected)
     assert_same_rows(rows_of(members, "doc_id", "class_id"), [(n, named[its]) for n, its in signed])

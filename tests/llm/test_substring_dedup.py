@@ -30,7 +30,8 @@ def by_listing_all_windows(rows, window):
 def spliced_documents():
     """Overlapping cuts of a few passages, periodic texts and copies, under shuffled ids."""
     chance = random.Random(3)
-    passages = [prose(seed, 400).split() for seed in range(4)] + [["ha"] * 400, ["a", "b", "c"] * 140]
+    passages = [prose(seed, 400).split() for seed in range(4)]
+    passages += [["ha"] * 400, ["a", "b", "c"] * 140]
     texts = [prose(77, 60)] * 60
     for number in range(200):
         parts = [prose(1000 + number, chance.randint(0, 20))]

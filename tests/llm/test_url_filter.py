@@ -48,7 +48,7 @@ def test_odd_urls(spark):
     cases = [
         (1, None, "", "", None, "allow"),
         (2, "example.net/en/", "", "", None, "allow"),
-        (3, "HTTP://M.Example.NET/en/X?u=a://b", "m.example.net", "/en/X", "example.net/en/", "allow"),
+        (3, "X://M.Example.NET/en/X?a://b", "m.example.net", "/en/X", "example.net/en/", "allow"),
         (4, "http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         (4, "http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         (None, "http://É.example.com/de/\n", "É.example.com", "/de/\n", "example.com/de/", "block"),
