@@ -37,7 +37,7 @@ def reprocess_errors(store: TableStore, destination: TableStore, load: Load) ->
     """Load the sound records of the error table into `store`, and write the rest to `destination`.
 
     Returns each error's `outcome` (unreadable, missing_key, unfit, duplicate, loaded_before or
-    loaded) and whether it added a `new_customer`. The written table is meant to replace the old one.
+    loaded) and whether it added a `new_customer`. The written table should replace the old one.
 
     No error is ever loaded twice. An attempt notes its errors in `store` before it loads them, and
     one that was cut short is completed by the next run.

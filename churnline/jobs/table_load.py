@@ -65,7 +65,8 @@ class TableLoader:
         with cached(checked):
             if not (extents := partition_extents(checked, f"count({REASON}) AS failed")):
                 return LoadReport(0, {})
-            parsed, failed = (sum(extent[name] for extent in extents) for name in ("rows", "failed"))
+            parsed = sum(extent.rows for extent in extents)
+            failed = sum(extent.failed for extent in extents)
             numbered, ids_used = number_messages(checked, extents, self._ids_per_row)
             after = self._reserve_ids(ids_used)
             accepted, rejected = split_rejected(numbered)

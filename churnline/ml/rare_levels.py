@@ -29,7 +29,9 @@ def with_rare_levels(model: LogisticModel, customers: DataFrame, label: str) ->
     """`model` with an effect for each category value whose `label` it predicts badly."""
     slots = F.array(*(F.expr(_slot(name)) for name in CATEGORIES))
     scored = customers.where(F.col(label).isNotNull()).select(
-        F.col(label).cast("int").alias("outcome"), model.probability().alias("risk"), slots.alias("slots")
+        F.col(label).cast("int").alias("outcome"),
+        model.probability().alias("risk"),
+        slots.alias("slots"),
     )
     sums = (
         scored.select("outcome", "risk", F.posexplode("slots").alias("attribute", "slot"))

@@ -126,7 +126,8 @@ def _join_in_pieces(tables: Mapping[Table, DataFrame], large: DataFrame) -> Data
     view = view.repartition(tasks, KEY, PIECE)
     for position, table in enumerate(CHILD_TABLES):
         scattered = F.col("largest").eqNullSafe(position)
-        placed = F.when(scattered, F.array(F.pmod(F.hash(table.key), pieces))).otherwise(every_piece)
+        own_piece = F.array(F.pmod(F.hash(table.key), pieces))
+        placed = F.when(scattered, own_piece).otherwise(every_piece)
         rows = tables[table].join(large, KEY, "left").withColumn(PIECE, F.explode(placed))
         # A piece to which no row was scattered must not look like a customer without rows.
         view = view.join(rows.drop("pieces", "largest"), [KEY, PIECE], "left").where(

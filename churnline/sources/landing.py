@@ -35,6 +35,8 @@ PART_BYTES = 16 * 2**20
 
 LISTING = "file_path string, modified_at timestamp_ntz, file_size bigint"
 
+_RANGES = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+
 
 class LandingFolder:
     """Reads the files of a folder, or one file, in parts of bounded size."""
@@ -48,7 +50,7 @@ class LandingFolder:
         """One row of `LISTING` per file. A missing folder is an error."""
         files, path = FileSystem.from_uri(self._uri())
         found = files.get_file_info([path] if self._location.is_file() else FileSelector(path))
-        taken = [file for file in found if file.is_file and file.base_name.lower().endswith(".json")]
+        taken = [file for file in found if file.is_file and file.path.lower().endswith(".json")]
         columns = {
             "file_path": pa.array([file.base_name for file in taken], pa.string()),
             "modified_at": pa.array([file.mtime for file in taken], pa.timestamp("us")),
@@ -76,12 +78,11 @@ class LandingFolder:
     def _cut(self, listing: DataFrame, total: int, as_lines: bool) -> DataFrame:
         """The ranges of large files: those of one value if all of them are valid, else lines."""
         folder, part_bytes = self._folder_uri(), self._part_bytes
-        arrow_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
         @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
         def planned(names: pa.Array, sizes: pa.Array) -> pa.Array:
             files = zip(names.to_pylist(), sizes.to_pylist())
-            return pa.array([plan_parts(folder, *file, part_bytes) for file in files], arrow_type)
+            return pa.array([plan_parts(folder, *file, part_bytes) for file in files], _RANGES)
 
         spread_out = listing.repartition(self._tasks(total))
         plan = F.inline(planned("file_path", "file_size"))

@@ -151,7 +151,8 @@ class FolderTopic:
         self._location.create_folder()
         unseen = self._loads.read(only=self._last_load)
         highest, newest = unseen.selectExpr(
-            "nvl(max(message_id), -1)", "nvl(max(unix_millis(_metadata.file_modification_time)), -1)"
+            "nvl(max(message_id), -1)",
+            "nvl(max(unix_millis(_metadata.file_modification_time)), -1)",
         ).first()
         self._highest_id = max(self._highest_id, highest)
         self._newest_time = max(self._newest_time, newest)

@@ -38,7 +38,7 @@ class KeyIndex:
     lookup reads the table itself, and the copy is made only if a second one follows.
 
     Added rows are merged with earlier runs until each run is over twice the size of the next. A
-    lookup then reads a few row groups per key from a logarithmic number of runs, and lists no files.
+    lookup then reads a few row groups per key from logarithmically many runs, and lists no files.
     """
 
     def __init__(self, read_table: Callable[[], DataFrame], key: str):

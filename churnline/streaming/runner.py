@@ -74,4 +74,5 @@ def start_ordered_batches(
         for highest in earlier if last is None else [last]:
             (marks / f"{load.batch_id}/{highest}").create_folder()
 
-    return start_batches(stream, handle_in_order if topic.ids_ascend else handle, checkpoint, interval)
+    handler = handle_in_order if topic.ids_ascend else handle
+    return start_batches(stream, handler, checkpoint, interval)

@@ -168,21 +168,23 @@ def test_a_single_file_can_be_loaded(spark, inbox, topic):
 
 
 @pytest.mark.parametrize("part_bytes", [3, 700, 10**6])
-def test_no_result_depends_on_how_files_are_cut(spark, inbox, topic, odd_files, part_bytes, monkeypatch):
+def test_no_result_depends_on_how_files_are_cut(
+    spark, inbox, topic, odd_files, part_bytes, monkeypatch
+):
     values = [record(number, location='\\"],[\\') for number in range(30)]
     array = f"[{','.join(values)}]"
     texts = [
         "\n\n" + ",\r\n".join(values) + "\roops",
         "# export\n" + "\n".join(values),
         values[0][:20] + "\n" + "\n".join(values),
-        " \n" + json.dumps(list(map(json.loads, values)), indent=1) + "　",
+        " \n" + json.dumps(list(map(json.loads, values)), indent=1) + "\u3000",
         *(array + "\n", array + "\n1\n", array[:-1], array[:-1] + ", ]", array[:-1] + "}"),
         *(array.replace(values[20], "\noops\n"), array.replace(values[20], " ")),
-        *("﻿1\n2\n3", "[\n,\n]\n,", "", " \n" * 9, f"[{' ' * 9}]", '"a scalar"\n'),
+        *("\ufeff1\n2\n3", "[\n,\n]\n,", "", " \n" * 9, f"[{' ' * 9}]", '"a scalar"\n'),
         *(file["content"] for file in odd_files[:100]),
     ]
     contents = {file["file_path"]: file["content"].encode() for file in landed(texts)}
-    contents["bad byte.json"] = '"é"\n"�"\n'.encode() + b'"\xe9"\n2'
+    contents["bad byte.json"] = '"é"\n"\ufffd"\n'.encode() + b'"\xe9"\n2'
     for name, content in contents.items():
         (inbox / name).write_bytes(content)
     monkeypatch.setattr(file_parts, "_SCAN_BYTES", 97)
@@ -199,10 +201,8 @@ def test_large_files_are_never_held_whole(spark, inbox):
     values = [record(number) for number in range(300)]
     (inbox / "array.json").write_text(f"[{','.join(values)}]")
     (inbox / "lines.json").write_text("\n".join([values[0][:-1], *values]))
-    parts = LandingFolder(spark, inbox, part_bytes=200).parts()
-    longest, tasks = parts.withColumn("task", F.spark_partition_id()).selectExpr(
-        "max(length(content))", "count(DISTINCT task)"
-    ).first()
+    parts = LandingFolder(spark, inbox, 200).parts().withColumn("task", F.spark_partition_id())
+    longest, tasks = parts.selectExpr("max(length(content))", "count(DISTINCT task)").first()
     assert longest < 250 and tasks > 1
 
 
@@ -230,7 +230,9 @@ def test_an_empty_folder_is_reported_and_a_missing_one_raises(spark, inbox, topi
         file_load.publish_folder(LandingFolder(spark, inbox / "missing"), topic)
 
 
-def test_a_watched_file_is_published_once_across_restarts(spark, tmp_path, inbox, topic, monkeypatch):
+def test_a_watched_file_is_published_once_across_restarts(
+    spark, tmp_path, inbox, topic, monkeypatch
+):
     def watch() -> None:
         places = (tmp_path / "report", tmp_path / "checkpoint")
         folder = LandingFolder(spark, inbox, part_bytes=6)

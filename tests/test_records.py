@@ -115,11 +115,11 @@ def test_long_and_deep_texts(spark):
 
 
 def test_lone_surrogates_stay_apart_from_each_other_and_from_other_text(spark):
-    written = [r"\ud800", r"\uD801", r"\udc00", "?", r"�", r"😀", r"\\ud800"]
+    written = [r"\ud800", r"\uD801", r"\udc00", "?", r"\ufffd", r"\ud83d\ude00", r"\\ud800"]
     values = [record(1, gender="_").replace('"_"', f'"{text}"') for text in written]
     read = read_records(frame(spark, MESSAGES, messages(values)))
     genders = [gender for _, gender in rows_of(read, "message_id", "gender")]
-    assert genders == ["\U0010e000", "\U0010e001", "\U0010f000", "?", "�", "😀", r"\ud800"]
+    assert genders == ["\U0010e000", "\U0010e001", "\U0010f000", "?", "\ufffd", "😀", r"\ud800"]
 
 
 def test_a_record_with_very_many_fields(spark, tmp_path):

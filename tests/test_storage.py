@@ -137,7 +137,8 @@ def test_an_existing_table_is_read_under_its_own_name(spark, database):
     renamed = JdbcStore(spark, database.url, text_type="CLOB", names={USERS.name: "accounts"})
     create_schema(renamed)
     # The user is made up for the test.
-    run_as_another_client(database, """INSERT INTO accounts ("nombre", "email") VALUES ('A', 'a@b')""")
+    insert = """INSERT INTO accounts ("nombre", "email") VALUES ('A', 'a@b')"""
+    run_as_another_client(database, insert)
     assert rows_of(renamed.read(USERS), "id", "email") == [(1, "a@b")]
     assert not database.exists(USERS)
 

@@ -71,7 +71,8 @@ def scanned(result) -> tuple[int, int]:
     leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = [leaves.apply(number).metrics() for number in range(leaves.size())]
     of_files = [found for found in metrics if found.contains("numFiles")]
-    return tuple(sum(m.apply(name).value() for m in of_files) for name in ("numFiles", "numOutputRows"))
+    names = ("numFiles", "numOutputRows")
+    return tuple(sum(found.apply(name).value() for found in of_files) for name in names)
 
 
 def test_what_a_lookup_scans_stays_flat_while_the_table_grows(spark):

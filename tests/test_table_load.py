@@ -117,9 +117,9 @@ class WatchedStore(ParquetStore):
         return super().append(table, rows, load)
 
 
-@pytest.mark.parametrize("message_id", ["`offset` * 65536 + part", "shiftleft(part, 33) + `offset`"])
+@pytest.mark.parametrize("message_id", ["place * 65536 + part", "shiftleft(part, 33) + place"])
 def test_ids_of_several_partitions_need_no_sort_or_checkpoint(spark, tmp_path, message_id):
-    places = spark.range(12).selectExpr("id", "id DIV 4 AS part", "id DIV 4 * 1000000 + id AS `offset`")
+    places = spark.range(12).selectExpr("id", "id DIV 4 AS part", "part * 1000000 + id AS place")
     batch = places.selectExpr(
         f"{message_id} AS message_id",
         "int(part) AS topic_partition",
