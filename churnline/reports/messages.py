@@ -14,7 +14,7 @@ from churnline.operators.records import drop_blank, keyed_records, read_records
 from churnline.operators.sequences import Sequences, total
 from churnline.sources.topics import stored_messages
 from churnline.storage import Data, open_store
-from churnline.workspace import materialize
+from churnline.workspace import materialize, scratch_table
 
 _PERSONAL = ", ".join(PERSONAL_LEAVES)
 
@@ -27,7 +27,9 @@ def parse_records(spark: SparkSession, data: Data) -> DataFrame:
 
 def normalize_records(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run of the load: the rows, in stored types, that the topic offers each table."""
-    offered = normalize(materialize(accepted_records(stored_messages(spark, data)).select(*LEAVES)))
+    records = accepted_records(stored_messages(spark, data)).select(*LEAVES)
+    # Stored by column, so that each table reads only its own leaves.
+    offered = normalize(scratch_table(records, "accepted-records"))
     named = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in offered.items())
     return union_all(named).selectExpr("table_name", *LEAVES)
 
