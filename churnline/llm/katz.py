@@ -1,10 +1,11 @@
 """A Katz backoff model of word bigrams, counted over a whole corpus and kept in Parquet tables.
 
     P(w | v) = d(c(v, w)) c(v, w) / c(v)    if the pair was seen, else    backoff(v) P(w)
-    P(w)     = d(c(w)) c(w) / N             if the word was seen, else    the mass left over
+    P(w)     = d(c(w)) c(w) / N             if the word was seen, else    the mass left over / U
 
 `d` is the Good-Turing discount of a small count, and each backoff weight is chosen so that the
-probabilities after its context sum to exactly one. No count is pruned.
+probabilities after its context sum to exactly one. U estimates how many words were not seen, so
+that gibberish is improbable. No count is pruned.
 
 Words are known by codes. The commonest, up to a fixed number, are broadcast and have their rank as
 a short code. All others have a negative code made of their hash, and are looked up in the tables
@@ -112,6 +113,12 @@ def good_turing_discounts(frequencies: Mapping[int, int], max_count: int) -> lis
     return discounts
 
 
+def unseen_words(frequencies: Mapping[int, int]) -> int:
+    """Chao's estimate of the words that a sample lacks, from those that it has once or twice."""
+    once, twice = frequencies.get(1, 0), frequencies.get(2, 0)
+    return max(1, once * (once - 1) // (2 * (twice + 1)))
+
+
 def train_katz(
     documents: DataFrame,
     folder: str,
@@ -155,7 +162,7 @@ def train_katz(
         word_discounts=discounts,
         pair_discounts=good_turing_discounts(pair_frequencies, max_discounted_count),
         word_total=word_total,
-        unknown_probability=(freed or 1) / word_total,
+        unknown_probability=(freed or 1) / word_total / unseen_words(frequencies),
     )
 
     @F.arrow_udf("long")

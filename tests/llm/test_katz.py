@@ -9,7 +9,13 @@ import pyarrow as pa
 import pytest
 
 from churnline.llm import queries
-from churnline.llm.katz import KatzModel, good_turing_discounts, score_documents, train_katz
+from churnline.llm.katz import (
+    KatzModel,
+    good_turing_discounts,
+    score_documents,
+    train_katz,
+    unseen_words,
+)
 from churnline.llm.shards import FAN_OUT_BITS_SETTING
 from churnline.sql_statements import statement
 from tests.llm.support import ascii_words, corpus, odd_rows, prose, stored_documents
@@ -25,6 +31,7 @@ class PlainKatz:
             for context, word in self.pairs(text):
                 self.after[context,][word] += 1
                 self.after[()][word] += 1
+        self.unseen = unseen_words(Counter(self.after[()].values()))
         self.discounts, self.seen, self.backoff = {}, {}, {}
         for order in (0, 1):
             rows = (row for context, row in self.after.items() if len(context) == order)
@@ -46,7 +53,8 @@ class PlainKatz:
     def probability(self, context, word):
         if word in self.seen.get(context, {}):
             return self.seen[context][word]
-        return self.backoff.get(context, 1) * (self.probability((), word) if context else 1)
+        shorter = self.probability((), word) if context else 1 / self.unseen
+        return self.backoff.get(context, 1) * shorter
 
     def row(self, text):
         pairs, counts = self.pairs(text), self.after[()]
@@ -79,11 +87,18 @@ def test_scores_match_the_plain_model(spark, tmp_path, common_words, fan_out_bit
     plain = PlainKatz(text for _, text in training)
     assert_same_rows(rows_of(scored), [(doc_id, *plain.row(text)) for doc_id, text in rows])
 
-    vocabulary = [*plain.after[()], "unseen word"]
+    vocabulary = [*plain.after[()], *["unseen word"] * plain.unseen]
     for context in ["", "the", "always", "one", "unseen word"]:
         assert sum(plain.probability((context,), word) for word in vocabulary) == pytest.approx(1)
 
 
+def test_gibberish_is_less_probable_than_new_prose(spark, tmp_path):
+    model = train_katz(corpus(spark, [(n, prose(n, 200)) for n in range(30)]), str(tmp_path))
+    texts = [(1, prose(99, 100)), (2, " ".join(f"xq{n}z" for n in range(100)))]
+    scores = dict(rows_of(score_documents(corpus(spark, texts), model), "doc_id", "score"))
+    assert scores[2] < scores[1]
+
+
 def test_empty_tables(spark, tmp_path):
     model = train_katz(corpus(spark, []), str(tmp_path))
     assert rows_of(score_documents(corpus(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
