@@ -132,8 +132,10 @@ def link_fingerprints(
     slices = F.coalesce("slices", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), slices), F.col("other")
     tile = F.least(own, other) * slices + F.greatest(own, other)
+    # A fingerprint has some 46 keys, so the splits of the small table would make too few tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _keyed(fingerprints)
+        _keyed(fingerprints.repartition(tasks, "fingerprint"))
         .join(build_side(crowded), "key", "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select("key", tile.alias("tile"), "fingerprint", "home")
