@@ -88,13 +88,13 @@ def _value_parts(file: pa.NativeFile, size: int, part_bytes: int) -> list[Range]
     An array is cut at commas between its elements. A file of many lines is given up at its second.
     """
     first = _skip_space(file, 0, size)
-    cuts, end = [first], size
+    cuts, end = [first], None
     for commas, closing in _scan_value(file, first, size):
         while (due := np.searchsorted(commas, cuts[-1] + part_bytes)) < len(commas):
             cuts.append(int(commas[due]))
         if closing is not None:
             end = closing + 1
-    if first == size or _skip_space(file, end, size) < size:
+    if end is None or _skip_space(file, end, size) < size:
         return []
     if len(cuts) == 1 or file.read_at(1, first) + file.read_at(1, end - 1) != b"[]":
         return [(WHOLE, first, end)]
@@ -105,10 +105,11 @@ def _value_parts(file: pa.NativeFile, size: int, part_bytes: int) -> list[Range]
 def _scan_value(
     file: pa.NativeFile, first: int, size: int
 ) -> Iterator[tuple[np.ndarray, int | None]]:
-    """Block by block, the value's own commas and finally the bracket or line end that ends it."""
+    """Block by block, the value's own commas and, if it ends at all, finally its last byte."""
     depth, quotes, escaping = 0, 0, False
     for position in range(first, size, _SCAN_BYTES):
-        block = file.read_at(_SCAN_BYTES, position)
+        if not (block := file.read_at(min(_SCAN_BYTES, size - position), position)):
+            raise OSError("The file has shrunk since it was listed")
         block = _ESCAPE.sub(b"__", b"_" + block[1:] if escaping else block)
         data = np.frombuffer(block, np.uint8)
         outside = (quotes + np.cumsum(data == ord('"'))) % 2 == 0
@@ -118,8 +119,9 @@ def _scan_value(
         if len(ends):
             yield position + commas[commas < ends[0]], position + int(ends[0])
             return
-        yield position + commas, None
         depth, quotes, escaping = depths[-1], int(not outside[-1]), block.endswith(b"\\")
+        scalar_ends = position + len(block) == size and depth == quotes == 0
+        yield position + commas, size - 1 if scalar_ends else None
 
 
 def _skip_space(file: pa.NativeFile, start: int, end: int) -> int:

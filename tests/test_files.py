@@ -204,6 +204,9 @@ def test_large_files_are_never_held_whole(spark, inbox):
     parts = LandingFolder(spark, inbox, 200).parts().withColumn("task", F.spark_partition_id())
     longest, tasks = parts.selectExpr("max(length(content))", "count(DISTINCT task)").first()
     assert longest < 250 and tasks > 1
+    for file in inbox.iterdir():
+        tried = file_parts.plan_parts(inbox.as_uri(), file.name, file.stat().st_size, 200)
+        assert all(end - start < 250 for kind, start, end in tried if kind != file_parts.LINES)
 
 
 def test_an_unreadable_file_is_reported_and_stops_no_other(spark, inbox, topic):
