@@ -129,7 +129,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         """Each task writes a new topic partition, so ids follow the order of `messages`."""
-        first_id = self._next_partition() << _ROW_BITS
+        self._catch_up()
+        first_id = ((self._highest_id >> _ROW_BITS) + 1) << _ROW_BITS
         numbered = messages.withColumn("message_id", F.monotonically_increasing_id() + first_id)
         rows = numbered.selectExpr(
             "* EXCEPT (value)",
@@ -138,16 +139,24 @@ class FolderTopic:
             f"{load.time_sql} AS sent_at",
             "CAST(value AS binary) AS value",
         )
+        self._append(rows, load)
 
+    def forward(self, messages: DataFrame, load: Load) -> bool:
+        """Append whole messages of another topic under their own ids, unless this load is there."""
+        self._catch_up()
+        return self._append(messages.orderBy("message_id"), load)
+
+    def _append(self, rows: DataFrame, load: Load) -> bool:
         def write(folder: Location) -> None:
             rows.write.parquet(folder.path)
             folder.date_parts_in_order(after=max(self._newest_time, time.time_ns() // 10**6))
 
-        self._loads.append_with(write, load)
+        written = self._loads.append_with(write, load)
         self._last_load = load
+        return written
 
-    def _next_partition(self) -> int:
-        """Only the first call scans the whole topic; later ones look at the last load."""
+    def _catch_up(self) -> None:
+        """Find the highest id and file time. Only the first call has to scan the whole topic."""
         self._location.create_folder()
         unseen = self._loads.read(only=self._last_load)
         highest, newest = unseen.selectExpr(
@@ -156,7 +165,6 @@ class FolderTopic:
         ).first()
         self._highest_id = max(self._highest_id, highest)
         self._newest_time = max(self._newest_time, newest)
-        return (self._highest_id >> _ROW_BITS) + 1
 
 
 def stored_topic(

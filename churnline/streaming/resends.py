@@ -10,11 +10,11 @@ from churnline.functions.json_text import is_blank
 from churnline.functions.text import decode_value, digest
 from churnline.model.load import Load
 from churnline.model.record import KEY
-from churnline.model.tables import MESSAGES
+from churnline.operators.joins import can_broadcast
 from churnline.operators.keys import insert_if_absent
 from churnline.operators.records import read_records
 from churnline.sources.topics import FolderTopic, Topic, stored_topic
-from churnline.storage.folders import LoadFolder, Location
+from churnline.storage.folders import Location
 from churnline.storage.key_index import KeyIndex
 from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_ordered_batches
 from churnline.workspace import cached, new_run_folder
@@ -25,21 +25,25 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Keep the first of all non-blank messages with the same bytes, however far apart they are.
 
-    `output` can be read as an unbounded `FolderTopic`, and its digests are the memory of what has
+    `output` is a `FolderTopic` in its turn, and its digests are also the memory of what has
     been seen. Spark's own `dropDuplicates` would keep any one copy of a batch, not the first.
     """
     value = F.col("value")
     messages = topic.read_stream().where(~is_blank(decode_value(value)))
-    kept = LoadFolder(Location(messages.sparkSession, output), f"{MESSAGES.schema}, digest binary")
-    kept.location.create_folder()
+    Location(messages.sparkSession, output).create_folder()
+    kept = FolderTopic(messages.sparkSession, output, extra_columns="digest binary")
     seen = KeyIndex(lambda: kept.read().select("digest"), "digest")
 
     def keep_new(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            if count := batch.count():
-                new = insert_if_absent(batch, seen.rows_for(batch, count), "digest", "message_id")
-                if kept.append(new, load):
-                    seen.add(kept.read(only=load).select("digest"), count)
+            if not (count := batch.count()):
+                return
+            offered, known = batch.select("digest", "message_id"), seen.rows_for(batch, count)
+            with cached(insert_if_absent(offered, known, "digest", "message_id")) as new:
+                ids = new.select("message_id")
+                ids = F.broadcast(ids) if can_broadcast(ids, count) else ids
+                if kept.forward(batch.join(ids, "message_id", "left_semi"), load):
+                    seen.add(new.select("digest"), count)
 
     digested = messages.withColumn("digest", digest(value))
     return start_ordered_batches(topic, digested, keep_new, checkpoint, interval)

@@ -47,15 +47,15 @@ def run_roughly(spark, stream: Stream, folder: Path, tmp_path: Path, monkeypatch
     rows = pq.read_table(folder / "topic_messages.parquet").sort_by("message_id").to_pylist()
     for part in (rows[:200], rows[200:400], rows[400:]):
         deliver(tmp_path / "topic", part)
-    append = LoadFolder.append
+    append = LoadFolder.append_with
 
-    def append_and_crash(self, rows, load):
-        written = append(self, rows, load)
+    def append_and_crash(self, write, load):
+        written = append(self, write, load)
         if written and load.batch_id == 1:
             raise OSError("power cut")
         return written
 
-    monkeypatch.setattr(LoadFolder, "append", append_and_crash)
+    monkeypatch.setattr(LoadFolder, "append_with", append_and_crash)
     topic = FolderTopic(spark, tmp_path / "topic", files_per_batch=1)
     places = (str(tmp_path / "output"), str(tmp_path / "checkpoint"))
     sources = [topic, ParquetStore(spark, folder)] if stream.needs_tables else [topic]
