@@ -8,8 +8,7 @@ large enough to contain, and so grows with the document.
 
 A contained item lacks only so many shingles, hence only so many values of its sketch. Pairs that
 share the rest are the candidates, and their shingles are then compared as text. No pair is missed.
-Everything runs in built-in functions, and only matching shingles are shuffled while the benchmark
-is small enough to broadcast.
+Everything runs in built-in functions, and only shingles that may match are shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnline.llm.corpus import content_address, document_id, plain_words, whole_text
-from churnline.operators.joins import build_side
+from churnline.operators.joins import build_side, can_broadcast
 from churnline.workspace import scratch_table
 
 SHINGLE_WORDS = 5
@@ -30,6 +29,8 @@ MIN_CONTAINMENT = 0.8
 _MIN_SHARED = 2
 # A shingle of more items than this comes from a template, and is the last to enter a sketch.
 _TEMPLATE_ITEMS = 16
+# The 64-bit cells of the Bloom filter that stands in for a benchmark too large to broadcast.
+_FILTER_CELLS = 1 << 21
 
 
 def contained_items(
@@ -63,9 +64,7 @@ def contained_items(
 
     suppliers = candidates.select("blob", "supplier")
     suspects = texts.join(build_side(suppliers), suppliers.columns, "left_semi")
-    present = _shingles(suspects, shingle_words).join(
-        build_side(item_shingles.select("hash")), "hash", "left_semi"
-    )
+    present = _by_hash(_shingles(suspects, shingle_words), item_shingles.select("hash"), "semi")
     verified = (
         candidates.join(item_shingles, "item")
         .join(present.select("blob", "shingle"), ["blob", "shingle"], "left_semi")
@@ -146,7 +145,7 @@ def _candidates(shingles: DataFrame, item_shingles: DataFrame, min_containment:
     for _, needed, highest in partitions:
         in_sketch |= (F.col("length") >= needed) & (F.col("hash") <= highest)
 
-    hits = shingles.where(in_sketch).join(build_side(sketches), "hash")
+    hits = _by_hash(shingles.where(in_sketch), sketches, "inner")
     return (
         hits.where(F.col("length") >= F.col("needed"))
         .groupBy("blob", "item", "min_shared")
@@ -156,6 +155,17 @@ def _candidates(shingles: DataFrame, item_shingles: DataFrame, min_containment:
     )
 
 
+def _by_hash(shingles: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """Join the corpus's shingles to stored rows of a fixed width without shuffling them all."""
+    if can_broadcast(wanted, wanted.count()):
+        return shingles.join(F.broadcast(wanted), "hash", how)
+    cell = F.pmod("hash", F.lit(_FILTER_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {low} & 63))" for low in (24, 30, 36)))
+    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return shingles.join(F.broadcast(cells), passes, "semi").join(wanted, "hash", how)
+
+
 def _item_sketches(item_shingles: DataFrame, min_containment: float) -> DataFrame:
     """The least hashes of each item. Partition p has the items of 2^p to 2^(p+1) - 1 shingles."""
     templates = item_shingles.groupBy("hash").count().where(F.col("count") > _TEMPLATE_ITEMS)
