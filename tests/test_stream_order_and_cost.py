@@ -8,11 +8,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from churnline.cli import STREAMS
 from churnline.model.load import Load
 from churnline.model.record import KEY
-from churnline.model.tables import CUSTOMERS
+from churnline.model.tables import CUSTOMER_TABLES, CUSTOMERS
 from churnline.sources.topics import FolderTopic
 from churnline.storage import ParquetStore
+from churnline.storage.folders import LoadFolder
 from churnline.storage.key_index import SLOT_ROWS_SETTING, KeyIndex
 from churnline.streaming import alerts, resends
 from churnline.streaming.runner import UNTIL_CAUGHT_UP
@@ -66,6 +68,31 @@ def test_a_batch_with_ids_below_a_finished_one_is_refused(spark, tmp_path):
     assert rows_of(resends.read_kept(spark, places[0]), KEY) == [(1,)]
 
 
+@pytest.mark.parametrize("name", ["load", "drop-resends", "transitions", "billing"])
+def test_later_batches_list_no_folder_of_history(spark, tmp_path, monkeypatch, name):
+    batches = []
+
+    def note_the_batch(self, only=None, read=LoadFolder.read):
+        if only is None:
+            batches.append(spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
+        return read(self, only)
+
+    for number in range(4):
+        deliver(tmp_path / "topic", messages([record(number % 3, churn=number % 2)], number))
+    topic = FolderTopic(spark, tmp_path / "topic", files_per_batch=1)
+    store = ParquetStore(spark, tmp_path / "tables")
+    store.create_missing(CUSTOMER_TABLES)
+    output, pace = str(tmp_path / "output"), (str(tmp_path / "progress"), UNTIL_CAUGHT_UP)
+    monkeypatch.setattr(LoadFolder, "read", note_the_batch)
+    if name == "load":
+        query = start_table_load(topic, store, *pace)
+    else:
+        query = STREAMS[name].start(topic, *[store] * STREAMS[name].needs_tables, output, *pace)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 3 and set(batches) - {None} == {"0", "1"}
+    assert store.read(CUSTOMERS).count() == (3 if name == "load" else 0)
+
+
 def scanned(result) -> tuple[int, int]:
     """The files opened and the rows read from them by a query that has run."""
     leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
