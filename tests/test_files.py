@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from churnline.functions.json_text import is_json
+from churnline.functions.json_text import array_elements, is_json, object_members
 from churnline.jobs import file_load
 from churnline.jobs.chains import build_analysis
 from churnline.model.tables import ERRORS, LANDING_FILES
@@ -97,6 +97,27 @@ def test_one_unusual_element_costs_an_array_nothing(spark, odd):
     assert split_files(files).first()["values"] == values
 
 
+def test_parts_are_found_at_any_depth(spark):
+    random = Random(3)
+
+    def nested(depth: int):
+        if depth == 0:
+            return random.choice([1, None, [], {}, '😀\\",]}', "[{"])
+        inside = [nested(random.randrange(depth)) for _ in range(random.randrange(3))]
+        inside.insert(random.randint(0, len(inside)), nested(depth - 1))
+        return inside if random.random() < 0.5 else {f'{n},"': v for n, v in enumerate(inside)}
+
+    values = [nested(1 + number % 9) for number in range(400)]
+    texts = [json.dumps(v, indent=random.choice([None, 1]), ensure_ascii=False) for v in values]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    followed = F.concat(F.lit(" "), "text", F.lit(', "x": [1, "'))
+    for text, elements, members in rows.select(
+        "text", array_elements(F.col("text")), object_members(followed)
+    ).collect():
+        assert elements == (brute_force.parts(text) if text[0] == "[" else [])
+        assert members == brute_force.members(text)
+
+
 def test_splitting_needs_no_shuffle(spark, data_root):
     files = ParquetStore(spark, data_root / "sf0.001").read(LANDING_FILES)
     assert "Exchange" not in physical_plan(split_files(files))
