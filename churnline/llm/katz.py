@@ -46,7 +46,8 @@ from churnline.llm.shards import (
     group_count,
     per_target,
 )
-from churnline.workspace import scratch_table, write_table
+from churnline.storage.folders import Location
+from churnline.workspace import new_run_folder, write_table
 
 MAX_DISCOUNTED_COUNT = 5
 COMMON_WORDS = 1_000_000
@@ -134,7 +135,9 @@ def train_katz(
     """
     spark, texts = documents.sparkSession, documents.select(whole_text())
     counts = texts.mapInArrow(_count_words, "hash long, count long")
-    counts = scratch_table(counts.groupBy("hash").agg(F.sum("count").alias("count")), "word-counts")
+    scratch = Location(spark, new_run_folder(spark, "word-counts"))
+    counts = counts.groupBy("hash").agg(F.sum("count").alias("count"))
+    counts = write_table(counts, f"{scratch.path}/counted")
     # N tokens can have no more than the square root of 2N different counts.
     frequencies = _frequencies(counts)
     tokens = sum(count * words for count, words in frequencies.items())
@@ -169,11 +172,12 @@ def train_katz(
     def code_of(hashes: pa.Array) -> pa.Array:
         return pa.array(_codes(hashes.to_numpy(), common.value))
 
-    coded = scratch_table(counts.withColumn("code", code_of("hash")), "word-codes")
+    coded = write_table(counts.withColumn("code", code_of("hash")), f"{scratch.path}/coded")
     words = write_table(coded.join(_backoffs(pairs, coded, summary), "code"), f"{folder}/words")
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary))))
     line.write.text(f"{folder}/summary")
     common.destroy()
+    scratch.remove_scratch()
     return KatzModel(summary, words, pairs)
 
 
@@ -283,7 +287,8 @@ def _fact_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bucket(contexts: np.ndarray, words: np.ndarray, buckets: int) -> np.ndarray:
-    return combine_hashes(contexts, words) % buckets
+    """Spread the pairs evenly. The facts of one word stay together, and share its long code."""
+    return combine_hashes(contexts, np.minimum(words, _FACTS["count"])) % buckets
 
 
 def _sliced_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
