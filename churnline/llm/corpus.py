@@ -12,6 +12,8 @@ from churnline.storage.folders import Location
 # A single file up to this size has too few row groups to keep all cores busy.
 _SMALL_FILE_BYTES = 64 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_folder}/{name}.parquet")
@@ -26,6 +28,15 @@ def read_documents(spark: SparkSession, data_folder: str) -> DataFrame:
     return documents
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has chosen a size itself.
+
+    By default a batch holds up to 64 MB, of which each task keeps several copies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnline.llm.batches import offsets_of, ranges, text_slices
-from churnline.llm.corpus import document_id, whole_text
+from churnline.llm.corpus import document_id, limit_arrow_batches, whole_text
 from churnline.llm.cutting_stock import plan_patterns
 from churnline.llm.tokenizing import ID_TYPE, Encoder
 from churnline.operators.joins import build_side
@@ -58,6 +58,7 @@ def pack_documents(
     default in the folder `TOKENIZER_DIR`; only the submitting machine reads it.
     """
     spark = documents.sparkSession
+    limit_arrow_batches(spark)
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     cut = documents.select(document_id(), whole_text()).mapInArrow(
@@ -121,6 +122,8 @@ def _cut_documents(
                     "number": numbers[:-1],
                 }
             )
+        # The encoder's growing tables leave freed blocks behind that no later one fits into.
+        pa.default_memory_pool().release_unused()
 
 
 def _own_sequences(full: DataFrame, first_id: int) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnline.llm.corpus import document_id, whole_text
+from churnline.llm.corpus import document_id, limit_arrow_batches, whole_text
 
 Span = tuple[str, int, int]
 
@@ -151,6 +151,7 @@ def find_personal_data(documents: DataFrame, parsers: Sequence[Parser] = PARSERS
         for texts in batches:
             yield pa.array([scanner.spans(text.as_py()) for text in texts], _ARROW_SPANS)
 
+    limit_arrow_batches(documents.sparkSession)
     return documents.select(document_id(), spans(whole_text()).alias("spans"))
 
 
@@ -166,6 +167,7 @@ def mask_personal_data(documents: DataFrame, parsers: Sequence[Parser] = PARSERS
         for texts in batches:
             yield pa.array([scanner.masked(text.as_py()) for text in texts], pa.string())
 
+    limit_arrow_batches(documents.sparkSession)
     return documents.withColumn("text", F.coalesce(masked(whole_text()), "text"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnline.llm.batches import group_numbers, offsets_of, ranges, text_slices
 from churnline.llm.chain_crf import ChainCrf, Chains, fit_crf
-from churnline.llm.corpus import document_id, whole_text
+from churnline.llm.corpus import document_id, limit_arrow_batches, whole_text
 from churnline.llm.line_features import FEATURES, Lines, describe_lines
 
 MIN_SCORE = 0.3
@@ -39,6 +39,7 @@ def train_quality_model(
     or another value than 0 or 1 are ignored, and of conflicting ones 0 counts. Without any usable
     label, every line is as likely good as bad.
     """
+    limit_arrow_batches(documents.sparkSession)
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     drawn = (
         usable.groupBy(document_id())
@@ -77,6 +78,7 @@ def quality_score(model: ChainCrf) -> Column:
 
 def score_quality(documents: DataFrame, model: ChainCrf) -> DataFrame:
     """`doc_id` and `score` for every input row, repeated rows and null ids included."""
+    limit_arrow_batches(documents.sparkSession)
     return documents.select(document_id(), quality_score(model).alias("score"))
 
 
@@ -84,6 +86,7 @@ def drop_low_quality(
     documents: DataFrame, model: ChainCrf, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows, with all their columns, that score at least `min_score`."""
+    limit_arrow_batches(documents.sparkSession)
     return documents.where(quality_score(model) >= min_score)
 
 

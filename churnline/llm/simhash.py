@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from churnline.llm import golay
 from churnline.llm.batches import HASH_SEED, ranges, run_starts, slices_by_weight
 from churnline.llm.components import EDGES, connected_components, least_reachable
-from churnline.llm.corpus import content_address, document_id, whole_text
+from churnline.llm.corpus import content_address, document_id, limit_arrow_batches, whole_text
 from churnline.operators.joins import build_side, lookup_join
 from churnline.workspace import scratch_table
 
@@ -62,6 +62,7 @@ def near_duplicate_groups(
     `component_id` is null only if its whole group lacks ids. `component`, one of the group's
     fingerprints, tells such groups apart, and `blob` is the content address of the text.
     """
+    limit_arrow_batches(documents.sparkSession)
     hashed = documents.select(
         document_id(),
         simhash(whole_text(), shingle_words).alias("fingerprint"),
