@@ -13,11 +13,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnline.llm.batches import offsets_of, utf8_bytes
 from churnline.llm.corpus import content_address, whole_text
 from churnline.model.load import Load
 from churnline.operators.joins import build_side, lookup_join
@@ -91,16 +93,16 @@ class BlobLedger:
         return self._folder.read()
 
     def unseen(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """The rows of distinct `blobs` that some rules have not seen, with those `versions`."""
+        """The rows of distinct `blobs` that some rules have not seen.
+
+        `due` has a digit per rule, 1 if it is yet to be applied, which keeps these rows narrow.
+        """
         scanned = F.flatten(F.collect_list("versions")).alias("scanned")
         known = self.entries().groupBy("blob").agg(scanned)
-        wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
-        missing = F.array_except(wanted, F.coalesce("scanned", F.array()))
-        return (
-            blobs.join(known, "blob", "left")
-            .select(*blobs.columns, missing.alias("versions"))
-            .where(F.size("versions") > 0)
-        )
+        seen = (F.array_contains("scanned", rule.version) for rule in rules)
+        due = F.concat(*(F.when(has_seen, "0").otherwise("1") for has_seen in seen))
+        marked = blobs.join(known, "blob", "left").select(*blobs.columns, due.alias("due"))
+        return marked.where(F.col("due").contains("1"))
 
     def record(self, entries: DataFrame) -> None:
         self._folder.append(entries, Load())
@@ -139,22 +141,28 @@ def scan_secrets(
         texts = offered.join(build_side(unseen), ["blob", "supplier"])
         ledger.record(texts.mapInArrow(partial(_scan, rules), _ENTRY).distinct())
 
-    found = lookup_join(paths, ledger.spans(rules), ["blob"], "left", row_id="path")
+    spans = scratch_table(ledger.spans(rules), "blob-spans")
+    found = lookup_join(paths, spans, ["blob"], "left", row_id="path")
     return found.select("path", "blob", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    versions = [rule.version for rule in rules]
     for batch in batches:
-        texts, versions = batch["text"], batch["versions"]
-        findings = [[] for _ in range(len(batch))]
-        for rule in rules:
-            version = rule.version
-            due = pc.list_parent_indices(versions).filter(pc.equal(versions.flatten(), version))
-            due_texts = texts if len(due) == len(texts) else texts.take(due)
-            for row in due.filter(pc.match_substring_regex(due_texts, rule.pattern)).to_pylist():
+        texts, findings = batch["text"], [[] for _ in range(len(batch))]
+        due = utf8_bytes(batch["due"])[0].reshape(len(batch), len(rules)) == ord("1")
+        for rule, version, wanted in zip(rules, versions, due.T):
+            offered = texts if wanted.all() else texts.filter(wanted)
+            matching = pc.indices_nonzero(pc.match_substring_regex(offered, rule.pattern))
+            for row in np.flatnonzero(wanted)[matching.to_numpy()]:
                 findings[row] += [(version, *span) for span in rule.spans(texts[row].as_py())]
+        applied = pa.array(versions).take(np.nonzero(due)[1])
         yield pa.record_batch(
-            {"blob": batch["blob"], "versions": versions, "findings": pa.array(findings, _FINDINGS)}
+            {
+                "blob": batch["blob"],
+                "versions": pa.ListArray.from_arrays(offsets_of(due.sum(axis=1)), applied),
+                "findings": pa.array(findings, _FINDINGS),
+            }
         )
 
 
