@@ -19,6 +19,7 @@ from churnline.operators.skew import MAX_SAMPLE, group_hash, sample_pieces
 
 _SLICE = "_slice"
 _UNCUT = -1
+_SLICES_PER_TASK = 3
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -103,8 +104,9 @@ class Sequences:
 
     def _choose_slices(self, rows: DataFrame) -> Column | None:
         """The slice number of a row, or None if no sequence needs cutting."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        sample = sample_pieces(rows, min_pieces=1 if self._keys else cores)
+        # Slices are hashed to tasks, so a single sequence needs several per task to fill them all.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sample = sample_pieces(rows, min_pieces=1 if self._keys else _SLICES_PER_TASK * tasks)
         if sample is None:
             return None
         group = group_hash(self._keys)
