@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +44,6 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
-def content_address(text: Column) -> Column:
-    """The 32 bytes of SHA-256, which stand for a text wherever it is grouped or joined."""
-    return F.unhex(F.sha2(text, 256))
-
-
 def plain_words(text: Column) -> Column:
     """The runs of letters and digits in lower case, so that layout and punctuation don't count."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -59,8 +52,3 @@ def plain_words(text: Column) -> Column:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even if `body` uses it for each array element."""
-    return F.transform(F.array(value), body)[0]

@@ -18,7 +18,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnline.llm.corpus import content_address, document_id, plain_words, whole_text
+from churnline.functions.text import digest
+from churnline.llm.corpus import document_id, plain_words, whole_text
 from churnline.operators.joins import build_side, can_broadcast
 from churnline.workspace import scratch_table
 
@@ -41,7 +42,7 @@ def contained_items(
 ) -> DataFrame:
     """`blob`, `item_id` and `containment` for each distinct text and each item that it contains.
 
-    `benchmark` has `item_id` and `text`, and `blob` is a document text's `content_address`.
+    `benchmark` has `item_id` and `text`, and `blob` is a document text's `digest`.
     Containment is the share of an item's distinct shingles that the whole text has. Words are runs
     of letters and digits, in any case. A text with fewer than `shingle_words` words, null and empty
     ones included, has no shingles and matches nothing. Repeated items count once, and of different
@@ -49,13 +50,13 @@ def contained_items(
     """
     if not 0 < min_containment <= 1:
         raise ValueError("The least containment must be above 0 and at most 1")
-    items = benchmark.select("item_id", content_address(whole_text()).alias("item"), whole_text())
+    items = benchmark.select("item_id", digest(whole_text()).alias("item"), whole_text())
     shingled = _shingles(items.drop("item_id"), shingle_words).drop("length").distinct()
     sized = shingled.withColumn("size", F.count("*").over(Window.partitionBy("item")))
     item_shingles = scratch_table(sized, "item-shingles")
 
     texts = documents.select(
-        content_address(whole_text()).alias("blob"),
+        digest(whole_text()).alias("blob"),
         F.xxhash64("doc_id").alias("supplier"),
         whole_text(),
     )
@@ -94,7 +95,7 @@ def mark_contaminated(
         F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id"),
         F.max("containment").alias("containment"),
     )
-    rows = documents.select(document_id(), content_address(whole_text()).alias("blob"))
+    rows = documents.select(document_id(), digest(whole_text()).alias("blob"))
     return rows.join(build_side(scratch_table(per_text, "contaminated")), "blob", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -114,7 +115,7 @@ def drop_contaminated(
     matches = contained_items(documents, benchmark, min_containment, shingle_words)
     blob = f"blob_{uuid4().hex}"
     blobs = scratch_table(matches.select(F.col("blob").alias(blob)).distinct(), "contaminated")
-    return documents.join(build_side(blobs), content_address(whole_text()) == F.col(blob), "anti")
+    return documents.join(build_side(blobs), digest(whole_text()) == F.col(blob), "anti")
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnline.functions.text import digest
 from churnline.llm.batches import offsets_of, utf8_bytes
-from churnline.llm.corpus import content_address, whole_text
+from churnline.llm.corpus import whole_text
 from churnline.model.load import Load
 from churnline.operators.joins import build_side, lookup_join
 from churnline.storage.folders import LoadFolder, Location
@@ -128,7 +129,7 @@ def scan_secrets(
     then as `rules` are. A null or empty text has no spans; a long one is read to its end.
     """
     addressed = history.select(
-        F.struct(*path).alias("path"), content_address(whole_text()).alias("blob"), whole_text()
+        F.struct(*path).alias("path"), digest(whole_text()).alias("blob"), whole_text()
     )
     paths = scratch_table(addressed.drop("text"), "blob-paths")
 

@@ -18,10 +18,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnline.functions.text import digest
 from churnline.llm import golay
 from churnline.llm.batches import HASH_SEED, ranges, run_starts, slices_by_weight
 from churnline.llm.components import EDGES, connected_components, least_reachable
-from churnline.llm.corpus import content_address, document_id, limit_arrow_batches, whole_text
+from churnline.llm.corpus import document_id, limit_arrow_batches, whole_text
 from churnline.operators.joins import build_side, lookup_join
 from churnline.workspace import scratch_table
 
@@ -66,7 +67,7 @@ def near_duplicate_groups(
     hashed = documents.select(
         document_id(),
         simhash(whole_text(), shingle_words).alias("fingerprint"),
-        content_address(whole_text()).alias("blob"),
+        digest(whole_text()).alias("blob"),
     )
     rows = scratch_table(hashed, "simhashes")
     firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
@@ -103,7 +104,7 @@ def drop_near_duplicates(
 
     def rows_of(keepers: DataFrame) -> DataFrame:
         same_id = F.col("doc_id").eqNullSafe(F.col(keeper)["doc_id"])
-        same_text = content_address(whole_text()) == F.col(keeper)["blob"]
+        same_text = digest(whole_text()) == F.col(keeper)["blob"]
         return documents.join(build_side(keepers), same_id & same_text)
 
     # Only the texts of repeated rows have to be brought together to pick one.

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnline.llm.corpus import bind, content_address, document_id, plain_words, whole_text
+from churnline.functions.json_text import let
+from churnline.functions.text import digest
+from churnline.llm.corpus import document_id, plain_words, whole_text
 from churnline.operators.joins import lookup_join
 from churnline.workspace import scratch_table
 
@@ -68,12 +70,12 @@ def spot_signatures(
 
             spots = F.array_compact(F.transform(F.array_compact(places), spot))
             whole = F.array(F.hash(words))
-            body = bind(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+            body = let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
             return F.array_union(body, F.array(chain(F.lit("^"), content, F.lit(0))))
 
-        return bind(F.filter(words, lambda word: ~word.isin(skipped)), of_content)
+        return let(F.filter(words, lambda word: ~word.isin(skipped)), of_content)
 
-    return F.sort_array(bind(plain_words(F.coalesce(text, F.lit(""))), of_words))
+    return F.sort_array(let(plain_words(F.coalesce(text, F.lit(""))), of_words))
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -98,7 +100,7 @@ def pruned_jaccard(first: Column, second: Column, min_similarity: float) -> Colu
     sizes = F.size(first), F.size(second)
     possible = (F.abs(gap) <= 1) & (F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
     shared = F.size(F.array_intersect(first, second))
-    jaccard = bind(shared, lambda count: count / (sizes[0] + sizes[1] - count))
+    jaccard = let(shared, lambda count: count / (sizes[0] + sizes[1] - count))
     return F.when(possible, jaccard).otherwise(0.0)
 
 
@@ -117,7 +119,7 @@ def match_documents(
     signed = documents.select(
         document_id(), spot_signatures(whole_text(), chain_words).alias("signatures")
     )
-    keyed = signed.withColumn("class_key", content_address(fingerprint(F.col("signatures"))))
+    keyed = signed.withColumn("class_key", digest(fingerprint(F.col("signatures"))))
     rows = scratch_table(keyed, "spot-signatures")
     classes = rows.groupBy("class_key", "signatures").agg(F.min("doc_id").alias("class_id"))
     classes = scratch_table(classes, "signature-classes")
