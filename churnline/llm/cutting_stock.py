@@ -24,6 +24,8 @@ _EPSILON = 1e-7
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[tuple[int, ...]]:
     """How often to use each pattern, longest piece first, to place exactly the pieces counted."""
+    if not histogram:
+        return Counter()
     lengths = np.array(sorted(histogram), np.int64)
     left = np.array([histogram[length] for length in lengths.tolist()], np.int64)
     plan = Counter()
