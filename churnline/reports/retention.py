@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnline.model.record import KEY
@@ -11,23 +11,65 @@ from churnline.operators.joins import lookup_join
 from churnline.operators.sequences import Sequences, product, total
 from churnline.plans.current import current_values, labelled_customers, latest_rows
 from churnline.reports.churn_rates import churn_counts
-from churnline.storage import Data, open_store
+from churnline.storage import Data, TableStore, open_store
 from churnline.workspace import materialize
 
 CALLS_PER_LOCATION = 20
 UNHAPPY_SCORE = 2
+HORIZON_MONTHS = 36
 
 
 def churn_survival_curve(spark: SparkSession, data: Data) -> DataFrame:
     """Per plan, the Kaplan-Meier share of customers who stay beyond each month of tenure."""
-    months = materialize(
-        labelled_customers(open_store(spark, data), ["plan_type", "tenure_months"])
-        .where("tenure_months >= 0")
-        .groupBy("plan_type", "tenure_months")
-        .agg(*churn_counts())
-        .selectExpr("*", "-tenure_months AS longest_first")
+    months = _by_tenure(_with_tenure(open_store(spark, data)))
+    life_table, staying = _life_table(months), F.expr("1 - churned / at_risk")
+    return (
+        Sequences(months, ["plan_type"], ["tenure_months"])
+        .preceding(life_table, before=product(staying))
+        .select(*life_table.columns, (F.col("before") * staying).alias("survival"))
+    )
+
+
+def customer_lifetime_value(
+    spark: SparkSession, data: Data, horizon: int = HORIZON_MONTHS
+) -> DataFrame:
+    """How many of the next 36 months each active customer should stay, and what they would pay.
+
+    The chance of staying each further month is read from the survival curve of the customer's plan,
+    which is level beyond its last tenure. Charges are taken as constant and bear no interest;
+    without charges the value is null.
+    """
+    if horizon < 1:
+        raise ValueError("The horizon is at least one month")
+    customers = materialize(_with_tenure(open_store(spark, data), "monthly_charges"))
+    # As part of a struct, a null plan joins like any other.
+    peers = F.struct("plan_type", "tenure_months").alias("peers")
+    outlook = _expected_months(_life_table(_by_tenure(customers)), horizon)
+    outlook = outlook.select(peers, "expected_months")
+    active = customers.where("NOT churn").select("*", peers)
+    return lookup_join(active, outlook, ["peers"], "inner", KEY).selectExpr(
+        KEY,
+        "plan_type",
+        "tenure_months",
+        "monthly_charges",
+        "expected_months",
+        "expected_months * double(monthly_charges) AS lifetime_value",
     )
-    life_table = (
+
+
+def _with_tenure(store: TableStore, *columns: str) -> DataFrame:
+    customers = labelled_customers(store, ["plan_type", "tenure_months", *columns])
+    return customers.where("tenure_months >= 0")
+
+
+def _by_tenure(customers: DataFrame) -> DataFrame:
+    counts = customers.groupBy("plan_type", "tenure_months").agg(*churn_counts())
+    return materialize(counts.selectExpr("*", "-tenure_months AS longest_first"))
+
+
+def _life_table(months: DataFrame) -> DataFrame:
+    """Per plan and tenure, how many reached it, and how many left or are still there at it."""
+    return (
         Sequences(months, ["plan_type"], ["longest_first"])
         .preceding(months, longer=total(F.col("customers")))
         .selectExpr(
@@ -38,11 +80,27 @@ def churn_survival_curve(spark: SparkSession, data: Data) -> DataFrame:
             "customers - churned AS censored",
         )
     )
-    staying = F.expr("1 - churned / at_risk")
+
+
+def _expected_months(life_table: DataFrame, horizon: int) -> DataFrame:
+    """Add `expected_months` to the tenures at which some customers are still there.
+
+    Only the next `horizon` months matter. So a plan is cut into stretches of that length, each with
+    a copy of the next, and no group has more than twice `horizon` rows.
+    """
+    own = f"tenure_months DIV {horizon}"
+    stretched = life_table.selectExpr(
+        "*", "bigint(tenure_months) AS month", f"explode(array({own}, {own} - 1)) AS stretch"
+    )
+    ahead = Window.partitionBy("plan_type", "stretch").orderBy("month").rangeBetween(1, horizon)
+    shares = F.collect_list(F.expr("struct(month, 1 - churned / at_risk)")).over(ahead)
+    # From the last month backwards: whoever stays a month gains it and all that may follow it.
+    expected = f"""aggregate(sequence(month + {horizon}, month + 1, -1), 0D,
+                             (later, m) -> nvl(try_element_at(staying, m), 1D) * (1 + later))"""
     return (
-        Sequences(months, ["plan_type"], ["tenure_months"])
-        .preceding(life_table, before=product(staying))
-        .select(*life_table.columns, (F.col("before") * staying).alias("survival"))
+        stretched.withColumn("staying", F.map_from_entries(shares))
+        .where(f"stretch = {own} AND censored > 0")
+        .select(*life_table.columns, F.expr(expected).alias("expected_months"))
     )
 
 
