@@ -49,17 +49,12 @@ class JdbcStore(TableStore):
         text_type: str = "TEXT",
         names: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark)
+        super().__init__(spark, names)
         self.url = url
         self.options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
         self.text_type = text_type
-        self._names = dict(names or {})
         self._ledger_lock = Lock()
 
-    def name_of(self, table: Table) -> str:
-        """What the database calls the table."""
-        return self._names.get(table.name, table.name)
-
     def exists(self, table: Table) -> bool:
         with self._transaction() as database:
             return database.has_table(self.name_of(table))
@@ -86,14 +81,21 @@ class JdbcStore(TableStore):
         return rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
 
     def append(self, table: Table, rows: DataFrame, load: Load) -> bool:
-        if self._has_taken(table, load):
+        if self.has_taken(table, load):
             return False
         self._insert(table, rows, load)
         return True
 
+    def has_taken(self, table: Table, load: Load) -> bool:
+        with self._ledger_lock:
+            self.create_missing([FINISHED_LOADS])
+        with self._transaction() as database:
+            finished = f'SELECT count(*) FROM {FINISHED_LOADS.name} WHERE "load_key" = ?'
+            return database.numbers(finished, self._load_key(table, load)) != [0]
+
     def append_new(self, table: Table, rows: DataFrame, load: Load) -> bool:
         """Leave the ids to the database if it generates them, so that other clients can insert."""
-        if self._has_taken(table, load):
+        if self.has_taken(table, load):
             return False
         self._insert(table, rows, load, keep_ids=False)
         return True
@@ -113,7 +115,7 @@ class JdbcStore(TableStore):
         load: Load,
         keys: KeyIndex | None = None,
     ) -> int:
-        if self._has_taken(table, load):
+        if self.has_taken(table, load):
             return 0
         key = f'"{table.key}"'
         taken = f"SELECT 1 FROM {self.name_of(table)} kept WHERE kept.{key} = staged.{key}"
@@ -128,12 +130,8 @@ class JdbcStore(TableStore):
         with self._transaction() as database:
             return database.numbers(f"SELECT min({key}), max({key}) FROM {self.name_of(table)}")
 
-    def _has_taken(self, table: Table, load: Load) -> bool:
-        with self._ledger_lock:
-            self.create_missing([FINISHED_LOADS])
-        with self._transaction() as database:
-            finished = f'SELECT count(*) FROM {FINISHED_LOADS.name} WHERE "load_key" = ?'
-            return database.numbers(finished, _load_key(table, load)) != [0]
+    def _load_key(self, table: Table, load: Load) -> str:
+        return f"{self.name_of(table)}/{load.id}"
 
     def _insert(
         self, table: Table, rows: DataFrame, load: Load, where: str = "1 = 1", keep_ids: bool = True
@@ -149,7 +147,8 @@ class JdbcStore(TableStore):
             inserted = database.run(f"INSERT INTO {name} ({columns}) {chosen}")
             if generated and keep_ids:
                 database.advance_generator(name, key)
-            database.run(f"INSERT INTO {FINISHED_LOADS.name} VALUES (?)", _load_key(table, load))
+            finished = self._load_key(table, load)
+            database.run(f"INSERT INTO {FINISHED_LOADS.name} VALUES (?)", finished)
         return inserted
 
     @contextmanager
@@ -242,10 +241,6 @@ class _Transaction:
         return statement
 
 
-def _load_key(table: Table, load: Load) -> str:
-    return f"{table.name}/{load.id}"
-
-
 def _without_nul(field: Field) -> str:
     if field.type != "string":
         return field.name

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +18,21 @@ from churnline.workspace import cached, in_parallel
 
 
 class TableStore(ABC):
-    """A set of tables. One job at a time may write to it; any number may read."""
+    """A set of tables. One job at a time may write to it; any number may read.
+
+    `names` maps declared table names to those that this store uses instead.
+    """
 
     # How freely generated ids may leave gaps. At this rate, 64 bits last for 9 * 10^14 rows.
     ids_per_row = 10_000
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, names: Mapping[str, str] | None = None):
         self.spark = spark
+        self._names = dict(names or {})
+
+    def name_of(self, table: Table) -> str:
+        """What the store calls the table."""
+        return self._names.get(table.name, table.name)
 
     @abstractmethod
     def exists(self, table: Table) -> bool:
@@ -42,6 +50,15 @@ class TableStore(ABC):
     def append(self, table: Table, rows: DataFrame, load: Load) -> bool:
         """Add all of `rows` or none. Returns false if the table has taken this load already."""
 
+    @abstractmethod
+    def has_taken(self, table: Table, load: Load) -> bool:
+        """Whether this load has been appended to the table."""
+
+    def for_each(self, tables: Iterable[Table], action: Callable[[Table], object]) -> None:
+        """Act on the tables in order, or all at once where no constraint or lock links them."""
+        for table in tables:
+            action(table)
+
     def append_new(self, table: Table, rows: DataFrame, load: Load) -> bool:
         """`append` rows whose ids only state their order, so that a store may number them anew."""
         return self.append(table, rows, load)
@@ -82,9 +99,7 @@ class TableStore(ABC):
 
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Create those of the tables that are absent. Parents must come before their children."""
-        for table in tables:
-            if not self.exists(table):
-                self.create(table)
+        self.for_each([table for table in tables if not self.exists(table)], self.create)
 
     def write_new(self, contents: Mapping[Table, DataFrame]) -> None:
         """Write whole tables that the store must not have yet, parents before their children."""
@@ -102,12 +117,12 @@ class TableStore(ABC):
 class ParquetStore(TableStore):
     """A data folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None):
+        super().__init__(spark, names)
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+        return f"{self.folder}/{self.name_of(table)}.parquet"
 
     def exists(self, table: Table) -> bool:
         return self._loads(table).location.exists()
@@ -127,14 +142,17 @@ class ParquetStore(TableStore):
             )
         return loads.append(rows.selectExpr(*table.columns), load)
 
+    def has_taken(self, table: Table, load: Load) -> bool:
+        return self._loads(table).has(load)
+
     # Folders enforce no foreign keys, so their tables can be written at the same time.
-    def create_missing(self, tables: Iterable[Table]) -> None:
-        in_parallel(self.spark, self.create, [table for table in tables if not self.exists(table)])
+    def for_each(self, tables: Iterable[Table], action: Callable[[Table], object]) -> None:
+        in_parallel(self.spark, action, tables)
 
     def write_new(self, contents: Mapping[Table, DataFrame]) -> None:
         self._require_absent(contents)
         load = Load()
-        in_parallel(self.spark, lambda table: self.append(table, contents[table], load), contents)
+        self.for_each(contents, lambda table: self.append(table, contents[table], load))
 
     def _loads(self, table: Table) -> LoadFolder:
         return LoadFolder(Location(self.spark, self.path(table)), table.schema)
@@ -172,3 +190,6 @@ class LayeredStore(TableStore):
 
     def append(self, table: Table, rows: DataFrame, load: Load) -> bool:
         return self.additions.append(table, rows, load)
+
+    def has_taken(self, table: Table, load: Load) -> bool:
+        return self.additions.has_taken(table, load)
