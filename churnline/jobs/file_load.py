@@ -19,7 +19,7 @@ from churnline.operators.records import read_records
 from churnline.sources.landing import LandingFolder, stored_files
 from churnline.sources.topics import FolderTopic, Topic
 from churnline.storage import Data
-from churnline.workspace import cached, materialize, new_run_folder
+from churnline.workspace import cached, in_parallel, materialize, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,18 +30,40 @@ _COUNTS = ("files", "sent", "failed", "raw_lines")
 
 
 class FolderReport(NamedTuple):
-    """A row per file, and a row per refused line with its number."""
+    """A row per file, per refused line with its number, and per unreadable file with its cause."""
 
     counts: DataFrame
     failed_lines: DataFrame
+    unreadable: DataFrame
+
+    def counts_with_causes(self) -> DataFrame:
+        return self.counts.join(self.unreadable, "file_path", "left")
+
+    def account(self) -> DataFrame:
+        """All of it in one table, by `file_path` and `line_number`.
+
+        A file's own row has no line number. It tells how many messages were `sent`, and has the
+        `outcome` `unreadable` (with its `cause`), `failed` if a line was refused, or `clean`.
+        Each such `line` has a row too, with the outcome `refused`.
+        """
+        files = self.counts_with_causes().selectExpr(
+            "*",
+            """CASE WHEN layout = 'unreadable' THEN 'unreadable'
+                    WHEN failed > 0 THEN 'failed'
+                    ELSE 'clean' END AS outcome""",
+        )
+        lines = self.failed_lines.selectExpr("*", "'refused' AS outcome", "0L AS sent")
+        columns = ["file_path", "line_number", "outcome", "sent", "cause", "line"]
+        return union_all([files, lines]).select(columns)
 
 
 @contextmanager
 def published_files(files: DataFrame, topic: Topic, load: Load) -> Iterator[DataFrame]:
     """Publish each JSON value of `files`. In the block, the split files need no new read."""
     with cached(file_ops.split_files(files).drop("content")) as split:
-        topic.publish(file_ops.file_values(split), load)
-        yield split
+        whole = file_ops.withhold_torn_files(split) if "part" in files.columns else split
+        topic.publish(file_ops.file_values(whole), load)
+        yield whole
 
 
 def publish_files(files: DataFrame, topic: Topic) -> DataFrame:
@@ -53,8 +75,16 @@ def publish_files(files: DataFrame, topic: Topic) -> DataFrame:
 def publish_folder(folder: LandingFolder, topic: Topic) -> FolderReport:
     """`publish_files` for a folder. No file, however large or damaged, stops the others."""
     with published_files(folder.parts(), topic, Load()) as split:
-        counts, failed = file_ops.file_counts(split), file_ops.failed_lines(split)
-        return FolderReport(materialize(counts), materialize(failed))
+        reports = file_ops.file_counts, file_ops.failed_lines, file_ops.unreadable_files
+        return FolderReport(*in_parallel(folder.spark, materialize, [of(split) for of in reports]))
+
+
+def load_folder(folder: LandingFolder, topic: Topic, account_path: str) -> DataFrame:
+    """Publish a folder, and return the `FolderReport.account`, which is saved to a new path."""
+    report = publish_folder(folder, topic)
+    report.account().write.parquet(account_path)
+    log_total(report.counts)
+    return folder.spark.read.parquet(account_path)
 
 
 def publish_raw_lines(files: DataFrame, topic: Topic) -> DataFrame:

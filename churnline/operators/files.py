@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnline.functions.json_text import array_elements, is_json
 from churnline.functions.text import drop_trailing_comma, is_filler, split_lines, strip
+from churnline.operators.joins import KeySet
 
 
 def loadable_files(files: DataFrame) -> DataFrame:
@@ -31,6 +32,20 @@ def split_files(files: DataFrame) -> DataFrame:
     return files.drop("as_lines", "_text", "_all_lines", "_lines")
 
 
+def withhold_torn_files(split: DataFrame) -> DataFrame:
+    """Of a file with an unreadable part, leave only such parts, so that it sends nothing at all.
+
+    It can then be loaded again without repeating a message. `split` should be cached.
+    """
+    lost = F.col("layout") == "unreadable"
+    per_file = split.groupBy("file_path").agg((F.bool_or(lost) & F.bool_or(~lost)).alias("torn"))
+    torn = per_file.where("torn").select("file_path")
+    if torn.isEmpty():
+        return split
+    marked = KeySet(torn).mark(split, "file_path", "part", "_torn")
+    return marked.where(lost | F.col("_torn").isNull()).drop("_torn")
+
+
 def line_value(line: Column) -> Column:
     """A stripped line less one final comma if that is exactly one JSON value, and else null."""
     return F.get(F.filter(F.array(drop_trailing_comma(line)), is_json), 0)
@@ -100,6 +115,12 @@ def failed_lines(split: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_files(split: DataFrame) -> DataFrame:
+    """`file_path` and the first `cause` of each file that a `LandingFolder` could not read."""
+    lost = split.where("cause IS NOT NULL")
+    return lost.groupBy("file_path").agg(F.min_by("cause", "part").alias("cause"))
+
+
 def raw_lines() -> Column:
     """The stripped lines of `content` that aren't blank. Nothing is parsed."""
     return F.array_remove(F.transform(split_lines(F.col("content")), strip), "")
@@ -108,10 +129,10 @@ def raw_lines() -> Column:
 def file_counts(split: DataFrame, *kept: str) -> DataFrame:
     """`file_path`, the `kept` columns, `layout`, `sent` and `failed` of each file.
 
-    What could not be read counts as one failure.
+    A file that could not be read counts as one failure.
     """
     return split.groupBy("file_path", *kept).agg(
         F.expr("max(layout) AS layout"),
         F.expr("sum(size(values)) AS sent"),
-        F.expr("sum(size(failures) + int(layout = 'unreadable')) AS failed"),
+        F.expr("sum(size(failures)) + int(bool_or(layout = 'unreadable')) AS failed"),
     )

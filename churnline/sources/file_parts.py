@@ -10,6 +10,7 @@ import codecs
 import re
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ _BAD_BYTE = re.compile("[\udc80-\udcff]")
 _SCAN_BYTES = 1 << 20
 _READ_ATTEMPTS = 3
 _MAX_ROW_BYTES = 2**31 - 2**16
+_SHRUNK = "The file has shrunk since it was listed"
 
 _DEPTH_CHANGE = np.zeros(256, np.int64)
 _DEPTH_CHANGE[list(b"[{")], _DEPTH_CHANGE[list(b"]}")] = 1, -1
@@ -33,6 +35,13 @@ _DEPTH_CHANGE[list(b"[{")], _DEPTH_CHANGE[list(b"]}")] = 1, -1
 Range = tuple[str, int, int]
 
 
+class Reading(NamedTuple):
+    """The text of a part, or else why there is none."""
+
+    content: str | None = None
+    cause: str | None = None
+
+
 def plan_parts(folder: str, name: str, size: int, part_bytes: int) -> list[Range]:
     """The kind, start and end of a large file's parts: as lines, and as one value if it may be."""
     try:
@@ -42,20 +51,30 @@ def plan_parts(folder: str, name: str, size: int, part_bytes: int) -> list[Range
         return [(LINES, 0, size)]
 
 
-def read_part(folder: str, name: str, kind: str, start: int, end: int) -> str | None:
-    """The text of a part, or None if it can't be read or is one value too large for any message.
+def read_part(folder: str, name: str, kind: str, start: int, end: int) -> Reading:
+    """The text of a part, unless it can't be read or is one value too large for any message.
 
     Each byte that is not UTF-8 becomes the substitute character U+001A. JSON allows that nowhere,
     so a damaged line fails, alone, instead of being loaded with altered text.
     """
-    for _ in range(_READ_ATTEMPTS if end - start <= _MAX_ROW_BYTES else 0):
+    for _ in range(_READ_ATTEMPTS):
         try:
-            with _open(folder, name) as file:
-                text = _decode(file.read_at(end - start, start))
-        except OSError:
-            continue
-        return f"[{text}]" if kind == ELEMENTS else text
-    return None
+            text = _decode(_fetch(folder, name, start, end))
+        except OSError as failure:
+            cause = f"{type(failure).__name__}: {failure}"
+        else:
+            return Reading(f"[{text}]" if kind == ELEMENTS else text)
+    return Reading(cause=cause)
+
+
+def _fetch(folder: str, name: str, start: int, end: int) -> bytes:
+    with _open(folder, name) as file:
+        if end - start > _MAX_ROW_BYTES:
+            raise OSError(f"A line or value of {end - start} bytes is too large for a message")
+        data = file.read_at(end - start, start)
+    if len(data) < end - start:
+        raise OSError(_SHRUNK)
+    return data
 
 
 def _open(folder: str, name: str) -> pa.NativeFile:
@@ -109,7 +128,7 @@ def _scan_value(
     depth, quotes, escaping = 0, 0, False
     for position in range(first, size, _SCAN_BYTES):
         if not (block := file.read_at(min(_SCAN_BYTES, size - position), position)):
-            raise OSError("The file has shrunk since it was listed")
+            raise OSError(_SHRUNK)
         block = _ESCAPE.sub(b"__", b"_" + block[1:] if escaping else block)
         data = np.frombuffer(block, np.uint8)
         outside = (quotes + np.cumsum(data == ord('"'))) % 2 == 0

@@ -8,11 +8,12 @@ HDFS, S3, GCS and Azure.
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,11 @@ class LandingFolder:
         self._part_bytes = part_bytes
 
     def listing(self) -> DataFrame:
-        """One row of `LISTING` per file. A missing folder is an error."""
+        """One row of `LISTING` per file or broken link. A missing folder is an error."""
         files, path = FileSystem.from_uri(self._uri())
         found = files.get_file_info([path] if self._location.is_file() else FileSelector(path))
+        if isinstance(files, LocalFileSystem) and os.path.isdir(path):
+            found += _broken_links(path)
         taken = [file for file in found if file.is_file and file.path.lower().endswith(".json")]
         columns = {
             "file_path": pa.array([file.base_name for file in taken], pa.string()),
@@ -63,7 +66,7 @@ class LandingFolder:
 
         A large file has several rows, told apart by `part`. Each holds some of its lines, and then
         has `as_lines` set, or if the file is one array, an array of some of its elements. The
-        `content` of what can't be read is null. No content is shuffled.
+        `content` of what can't be read is null, and `cause` says why. No content is shuffled.
         """
         listing = self.listing() if listing is None else listing
         large = F.col("file_size") > self._part_bytes
@@ -101,20 +104,21 @@ class LandingFolder:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 places = batch.select(["file_path", "kind", "start", "end"]).to_pylist()
-                texts, held = [], 0
+                readings, held = [], 0
                 for row, place in enumerate(places, start=1):
-                    texts.append(read_part(folder, *place.values()))
+                    readings.append(read_part(folder, *place.values()))
                     held += place["end"] - place["start"]
                     if held >= part_bytes or row == len(places):
-                        content = pa.array(texts, pa.string())
-                        yield batch[row - len(texts) : row].append_column("content", content)
-                        texts, held = [], 0
+                        content, cause = (pa.array(texts, pa.string()) for texts in zip(*readings))
+                        done = batch[row - len(readings) : row]
+                        yield done.append_column("content", content).append_column("cause", cause)
+                        readings, held = [], 0
 
         order = ["file_path", "start"]
         ordered = ranges.repartitionByRange(self._tasks(total), *order).sortWithinPartitions(*order)
-        schema = f"{ordered.schema.toDDL()}, content string"
+        schema = f"{ordered.schema.toDDL()}, content string, cause string"
         return ordered.mapInArrow(read, schema).selectExpr(
-            *LANDING_FILES.columns, "start AS part", f"kind = '{LINES}' AS as_lines"
+            *LANDING_FILES.columns, "cause", "start AS part", f"kind = '{LINES}' AS as_lines"
         )
 
     def _tasks(self, total: int) -> int:
@@ -128,6 +132,16 @@ class LandingFolder:
         return self._uri().rpartition("/")[0] if self._location.is_file() else self._uri()
 
 
+def _broken_links(folder: str) -> list[FileInfo]:
+    """Links whose target is gone, as on a lost mount. Arrow's listing would hide that loss."""
+    with os.scandir(folder) as entries:
+        return [
+            FileInfo(entry.path, FileType.File, mtime=os.lstat(entry).st_mtime, size=0)
+            for entry in entries
+            if entry.is_symlink() and not os.path.exists(entry)
+        ]
+
+
 def stored_files(spark: SparkSession, data: Data) -> DataFrame:
     """The `landing_files` table, ready to be split on all cores."""
     return spread(open_store(spark, data).read(LANDING_FILES), LANDING_FILES.key)

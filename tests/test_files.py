@@ -173,7 +173,7 @@ def test_a_real_folder_gives_what_the_table_of_its_files_gives(spark, data_root,
     folder, dry_run = LandingFolder(spark, inbox, 1000), file_load.file_load_report(spark, data)
     per_file = dry_run.where("file_path IS NOT NULL")
 
-    counts, failed_lines = file_load.publish_folder(folder, topic)
+    counts, failed_lines, _ = file_load.publish_folder(folder, topic)
     assert rows_of(counts) == rows_of(per_file, *counts.columns)
     assert rows_of(failed_lines) == rows_of(file_load.failed_json_lines(spark, data))
     assert sent_to(topic) == [v for (v,) in rows_of(file_load.files_to_topic(spark, data), "value")]
@@ -209,7 +209,8 @@ def test_no_result_depends_on_how_files_are_cut(
     for name, content in contents.items():
         (inbox / name).write_bytes(content)
     monkeypatch.setattr(file_parts, "_SCAN_BYTES", 97)
-    counts, failed_lines = file_load.publish_folder(LandingFolder(spark, inbox, part_bytes), topic)
+    folder = LandingFolder(spark, inbox, part_bytes)
+    counts, failed_lines, _ = file_load.publish_folder(folder, topic)
 
     contents["bad byte.json"] = contents["bad byte.json"].replace(b"\xe9", b"\x1a")
     expected = [(name, *brute_force.split_file(data.decode())) for name, data in contents.items()]
@@ -241,6 +242,38 @@ def test_an_unreadable_file_is_reported_and_stops_no_other(spark, inbox, topic):
     ]
 
 
+def test_the_account_has_every_file_refused_line_and_cause(spark, tmp_path, inbox, topic):
+    (inbox / "_a.json").write_text("[1, 1]")
+    (inbox / "b.json").write_text("2,\n\noops\n3")
+    (inbox / "empty.json").touch()
+    for name in ("lost.json", "lost.txt"):
+        (inbox / name).symlink_to(tmp_path / "unmounted" / name)
+    file_load.load_folder(LandingFolder(spark, inbox), topic, f"{tmp_path}/account")
+    account = spark.read.parquet(f"{tmp_path}/account")
+    assert rows_of(account.withColumn("cause", F.substring_index("cause", ":", 1))) == [
+        ("_a.json", None, "clean", 2, None, None),
+        ("b.json", None, "failed", 2, None, None),
+        ("b.json", 3, "refused", 0, None, "oops"),
+        ("empty.json", None, "clean", 0, None, None),
+        ("lost.json", None, "unreadable", 0, "FileNotFoundError", None),
+    ]
+    assert sent_to(topic) == ["1", "1", "2", "3"]
+
+
+@pytest.mark.parametrize("part_bytes", [8, 10**6])
+def test_a_file_that_breaks_off_sends_nothing(spark, inbox, topic, part_bytes, monkeypatch):
+    (inbox / "a.json").write_text("[1]")
+    (inbox / "torn.json").write_text("2\noops\n" * 20)
+    folder = LandingFolder(spark, inbox, part_bytes)
+    planned = folder.parts()
+    monkeypatch.setattr(folder, "parts", lambda: planned)
+    os.truncate(inbox / "torn.json", 50)
+    report = file_load.publish_folder(folder, topic)
+    assert sent_to(topic) == ["1"]
+    assert rows_of(report.counts) == [("a.json", "array", 1, 0), ("torn.json", "unreadable", 0, 1)]
+    assert report.failed_lines.isEmpty() and "shrunk" in report.unreadable.first().cause
+
+
 def test_the_line_loader_reports_files_that_send_nothing(spark, topic):
     counts = file_load.publish_raw_lines(frame(spark, LANDING_FILES, landed(["", " \n"])), topic)
     total = file_load.log_total(counts)
