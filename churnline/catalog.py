@@ -6,7 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnline.jobs import chains, export, file_load, lookups, maintenance, quarantine, registry
+from churnline.jobs import (
+    chains,
+    export,
+    file_load,
+    lookups,
+    maintenance,
+    migration,
+    quarantine,
+    registry,
+)
 from churnline.ml import discounts, lookalikes, pricing, ratios, risk, segments
 from churnline.plans import churn_view
 from churnline.reports import (
@@ -47,6 +56,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         maintenance.cascade_delete_customers,
         maintenance.upsert_customers,
         maintenance.remove_replayed_rows,
+        migration.migrate_stored_tables,
         quarantine.quarantine_messages,
         quarantine.reprocess_quarantine,
         registry.registry_insert_users,
@@ -92,6 +102,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         quality.flag_value_audit,
         quality.incoming_data_drift,
         retention.churn_survival_curve,
+        retention.customer_lifetime_value,
         retention.cohort_retention,
         retention.plan_migration_matrix,
         retention.retention_call_list,

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnline.catalog import QUERIES
 from churnline.jobs import chains, export, file_load, maintenance, quarantine, registry, schema
+from churnline.jobs.migration import OUTCOME, Migration
 from churnline.jobs.requests import requests_of
 from churnline.model.load import Load
 from churnline.model.record import KEY
@@ -63,14 +64,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def load_files(spark: SparkSession, options: Namespace) -> int:
-    """Publish the JSON files of a folder to a topic. Fails if any line was refused."""
+    """Publish the JSON files of a folder to a topic. Fails if a line or file was not sent."""
     folder, topic = LandingFolder(spark, options.input), _topic(spark, options)
     if options.raw_lines:
         counts = file_load.publish_raw_lines(folder.parts(as_lines=True), topic)
     else:
-        counts, failed_lines = file_load.publish_folder(folder, topic)
-        if options.failed_lines or not failed_lines.isEmpty():
-            _keep(failed_lines, options.failed_lines)
+        report = file_load.publish_folder(folder, topic)
+        counts = report.counts_with_causes()
+        if options.account:
+            _keep(report.account(), options.account)
+        if options.failed_lines or not (options.account or report.failed_lines.isEmpty()):
+            _keep(report.failed_lines, options.failed_lines)
     _keep(file_load.with_total(counts), options.result)
     return 1 if file_load.log_total(counts).failed else 0
 
@@ -164,6 +168,14 @@ def copy_tables(spark: SparkSession, options: Namespace) -> None:
     schema.copy_tables(_tables(spark, options), _store(spark, options, "destination"))
 
 
+def migrate_tables(spark: SparkSession, options: Namespace) -> None:
+    """Copy the rows that meet the table rules into empty tables, and set the others aside."""
+    source = _store(spark, options, "tables", options.source_name)
+    destination = _store(spark, options, "destination", options.destination_name)
+    outcomes = Migration(_on_base(source, options), destination, options.refused).run()
+    _keep(outcomes.groupBy("table_name", OUTCOME).count(), options.result)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named report, model or job on a data folder."""
     _present(QUERIES[options.name](spark, options.data), options)
@@ -176,20 +188,26 @@ def _topic(spark: SparkSession, options: Namespace) -> Topic:
     return KafkaTopic(spark, options.brokers, options.topic, tolerant, dict(options.kafka_option))
 
 
-def _store(spark: SparkSession, options: Namespace, role: str) -> TableStore:
+def _store(
+    spark: SparkSession, options: Namespace, role: str, names: Sequence[tuple[str, str]] = ()
+) -> TableStore:
     if (place := getattr(options, role)) is None:
         raise SystemExit(f"This command needs --{role}")
     if not place.startswith("jdbc:"):
-        return ParquetStore(spark, place)
+        return ParquetStore(spark, place, dict(names))
     connection = dict(options.jdbc_option)
     if PASSWORD_VARIABLE in os.environ:
         connection["password"] = os.environ[PASSWORD_VARIABLE]
-    return JdbcStore(spark, place, connection, options.text_type, dict(options.table_name))
+    in_database = dict([*options.table_name, *names])
+    return JdbcStore(spark, place, connection, options.text_type, in_database)
 
 
 def _tables(spark: SparkSession, options: Namespace) -> TableStore:
-    store = _store(spark, options, "tables")
-    return LayeredStore(_store(spark, options, "base"), store) if options.base else store
+    return _on_base(_store(spark, options, "tables"), options)
+
+
+def _on_base(store: TableStore, options: Namespace) -> TableStore:
+    return LayeredStore(_store(store.spark, options, "base"), store) if options.base else store
 
 
 def _pace(options: Namespace) -> tuple[str, str]:
@@ -254,7 +272,9 @@ def _parser() -> ArgumentParser:
         return added
 
     load = add(load_files, files, topic, result)
-    load.add_argument("--raw-lines", action="store_true", help="send each line without parsing it")
+    mode = load.add_mutually_exclusive_group()
+    mode.add_argument("--raw-lines", action="store_true", help="send each line without parsing it")
+    mode.add_argument("--account", help="write one table of all files and refused lines here")
     load.add_argument("--failed-lines", help="write the refused lines to this Parquet folder")
     add(watch_folder, files, topic, output, stream)
     add(load_tables, topic, tables, stream).add_argument(
@@ -277,6 +297,10 @@ def _parser() -> ArgumentParser:
     add(reprocess_errors, tables, destination, result)
     add(remove_copies, tables, destination)
     add(copy_tables, tables, destination)
+    migrate = add(migrate_tables, tables, destination, result)
+    migrate.add_argument("--refused", required=True, help="folder for the rows that break a rule")
+    migrate.add_argument("--source-name", **repeated, help="a table's name in --tables")
+    migrate.add_argument("--destination-name", **repeated, help="a table's name in --destination")
 
     names = add(query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():

@@ -78,6 +78,24 @@ def test_a_refused_line_fails_the_load_but_not_the_other_lines(spark, tmp_path,
     ]
 
 
+def test_the_cause_of_an_unreadable_file_is_saved(spark, tmp_path, run):
+    (tmp_path / "a.json").write_text("{}")
+    (tmp_path / "b.json").symlink_to(tmp_path / "unmounted")
+    assert run("load-files --input ~ --topic ~/values --result ~/report --account ~/account") == 1
+    for name in ("report", "account"):
+        explained = spark.read.parquet(f"{tmp_path}/{name}").where("cause IS NOT NULL")
+        assert rows_of(explained, "file_path", "sent") == [("b.json", 0)]
+
+
+def test_tables_are_migrated_under_other_names(spark, tmp_path, run):
+    data_folder(tmp_path / "old", customers=[{"gender": "F"}, {"gender": "x" * 11}])
+    first = "--tables ~/old --destination ~/new --destination-name customers=clients"
+    assert run(f"migrate-tables {first} --refused ~/refused") == 0
+    second = "--tables ~/new --source-name customers=clients --destination ~/newer"
+    assert run(f"migrate-tables {second} --refused ~/none --result ~/report") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [("clients", "copied", 1)]
+
+
 def test_the_report_of_a_load_is_always_kept_whole(spark, tmp_path, run, capsys):
     names = [f"customer_export_2024_01_{day:02d}.json" for day in range(1, 31)]
     for name in names:
