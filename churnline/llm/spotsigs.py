@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnline.functions.json_text import let
 from churnline.functions.text import digest
 from churnline.llm.corpus import document_id, plain_words, whole_text
-from churnline.operators.joins import lookup_join
+from churnline.operators.joins import build_side, lookup_join
 from churnline.workspace import scratch_table
 
 # Articles, auxiliary verbs and the commonest links of English, German, French and Spanish.
@@ -38,6 +38,9 @@ STOP_WORDS = """
 CHAIN_WORDS = 2
 MIN_SIMILARITY = 0.8
 
+# A signature with more index entries is cut into slices, and each pair of slices is joined apart.
+SLICE_ENTRIES = 512
+
 
 def spot_signatures(
     text: Column,
@@ -105,7 +108,10 @@ def pruned_jaccard(first: Column, second: Column, min_similarity: float) -> Colu
 
 
 def match_documents(
-    documents: DataFrame, min_similarity: float = MIN_SIMILARITY, chain_words: int = CHAIN_WORDS
+    documents: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    chain_words: int = CHAIN_WORDS,
+    slice_size: int = SLICE_ENTRIES,
 ) -> tuple[DataFrame, DataFrame]:
     """The classes of documents with equal fingerprints, and all similar pairs of classes.
 
@@ -114,7 +120,8 @@ def match_documents(
     has the `similarity` of each pair of classes `first` and `second` that reaches `min_similarity`.
 
     Two such sets must share one of the rarest few signatures of each. Only those are indexed,
-    within their length partition, so frequent signatures and copies bring no pairs together.
+    within their length partition, so frequent signatures and copies bring no pairs together. A
+    large group of near copies is shared among tasks; no result depends on `slice_size`.
     """
     signed = documents.select(
         document_id(), spot_signatures(whole_text(), chain_words).alias("signatures")
@@ -127,7 +134,7 @@ def match_documents(
         rows.drop("signatures"), classes.drop("signatures"), ["class_key"], "inner", "doc_id"
     )
 
-    pairs = _candidates(classes, min_similarity)
+    pairs = _candidates(_pruned_index(classes, min_similarity), min_similarity, slice_size)
     for side in ("first", "second"):
         sets = classes.select(
             F.col("class_key").alias(f"{side}_key"),
@@ -141,8 +148,8 @@ def match_documents(
     return members.select("doc_id", "class_key", "class_id"), links
 
 
-def _candidates(classes: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of class keys, the smaller set first, that meet in the pruned inverted index."""
+def _pruned_index(classes: DataFrame, min_similarity: float) -> DataFrame:
+    """The rarest signatures of each class, with how many are `remaining` from each of them on."""
     postings = classes.select(
         "class_key",
         F.size("signatures").alias("size"),
@@ -152,18 +159,47 @@ def _candidates(classes: DataFrame, min_similarity: float) -> DataFrame:
     frequencies = postings.groupBy("signature").count()
     counted = lookup_join(postings, frequencies, ["signature"], "inner", row_id="class_key")
     rank = F.row_number().over(Window.partitionBy("class_key").orderBy("count", "signature"))
-    remaining = (F.col("size") - F.col("rank") + 1) / F.col("size")
-    rarest = counted.withColumn("rank", rank).where(remaining >= min_similarity).where("count > 1")
-    index = scratch_table(rarest.drop("count", "rank"), "signature-index")
-
-    entry = F.struct("size", "class_key")
-    reach = F.explode(F.array("partition", F.col("partition") + 1)).alias("partition")
-    smaller = index.select("signature", reach, entry.alias("first"))
-    larger = index.select("signature", "partition", entry.alias("second"))
+    rarest = (
+        counted.withColumn("remaining", F.col("size") - rank + 1)
+        .where(F.col("remaining") / F.col("size") >= min_similarity)
+        .where("count > 1")
+    )
+    return scratch_table(rarest.drop("count"), "signature-index")
+
+
+def _candidates(index: DataFrame, min_similarity: float, slice_size: int) -> DataFrame:
+    """Pairs of class keys, the smaller set first, that meet in the index early enough.
+
+    From their rarest common signature on, two sets can share no more than either has remaining.
+    """
+
+    def can_match(first: Column, second: Column) -> Column:
+        shared = F.least(first["remaining"], second["remaining"])
+        return shared / (first["size"] + second["size"] - shared) >= min_similarity
+
+    needed = F.ceil(F.count("*") / slice_size).alias("slices")
+    crowded = index.groupBy("signature").agg(needed).where("slices > 1")
+    crowded = build_side(scratch_table(crowded, "crowded-signatures"))
+    slices = F.coalesce("slices", F.lit(1))
+    sliced = index.join(crowded, "signature", "left").select(
+        "signature",
+        "partition",
+        F.struct("size", "class_key", "remaining").alias("entry"),
+        F.pmod(F.xxhash64("class_key"), slices).alias("own"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
+    )
+
+    tile = ["signature", "partition", "first_slice", "second_slice"]
+    entry, reach = F.col("entry"), F.explode(F.array("partition", F.col("partition") + 1))
+    # What can't match a set of its own size can't match a larger one.
+    early = sliced.where(can_match(entry, entry))
+    smaller = early.select("signature", reach, "own", "other", entry)
+    larger = sliced.select("signature", "partition", "other", "own", entry)
     return (
-        smaller.join(larger, ["signature", "partition"])
+        smaller.toDF(*tile, "first")
+        .join(larger.toDF(*tile, "second"), tile)
         .where(F.col("first") < F.col("second"))
-        .where(F.col("first.size") / F.col("second.size") >= min_similarity)
+        .where(can_match(F.col("first"), F.col("second")))
         .selectExpr("first.class_key AS first_key", "second.class_key AS second_key")
         .distinct()
     )

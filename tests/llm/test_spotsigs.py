@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from churnline.llm import spotsigs
@@ -57,7 +58,8 @@ def test_sets_of_unlike_length_are_pruned(spark):
     assert rows_of(found) == [(0.4, 0.0)]
 
 
-def test_matcher_finds_the_links_of_all_pairs(spark):
+@pytest.mark.parametrize("least, slice_size", [(0.8, spotsigs.SLICE_ENTRIES), (0.8, 2), (0.5, 3)])
+def test_matcher_finds_the_links_of_all_pairs(spark, least, slice_size):
     chance = random.Random(5)
     cuts = [prose(n % 6, 150)[: chance.randint(600, 1100)] for n in range(90)]
     rows = [(n, f"{cut} {prose(n, 8)}") for n, cut in enumerate(cuts)]
@@ -70,9 +72,9 @@ def test_matcher_finds_the_links_of_all_pairs(spark):
     expected = [
         (*sorted([named[a], named[b]]), _jaccard(a, b))
         for a, b in combinations(named, 2)
-        if _jaccard(a, b) >= 0.8
+        if _jaccard(a, b) >= least
     ]
-    members, links = match_documents(corpus(spark, rows))
+    members, links = match_documents(corpus(spark, rows), least, slice_size=slice_size)
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", physical_plan(links))
     found = [(*sorted([a.class_id, b.class_id]), share) for a, b, share in links.collect()]
     assert len(expected) > 50
