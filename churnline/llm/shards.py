@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnline.llm.batches import combine_hashes, run_starts, stable_order
 from churnline.llm.corpus import document_id, whole_text
+from churnline.workspace import scratch_table
 
 SHARD_BYTES = 4 << 20
 BLOCKS = "target long, block binary"
@@ -44,13 +45,24 @@ class Shards:
 
     The functions that are applied get a shard's rows in the same order each time, ascending by
     id with null ids last. All uses within one query share one shuffle of the texts.
+
+    Equal rows hash alike. If the repeats of any id, null included, could overfill a shard, rows are
+    numbered and spread by their numbers, which are stored so that a repeated task sees the same.
     """
 
     def __init__(self, documents: DataFrame, shard_bytes: int = SHARD_BYTES):
         rows = documents.select(document_id(), whole_text())
-        self.bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+        weight = F.octet_length("text") + _ROW_BYTES
+        sizes = F.sum(weight).alias("bytes"), F.max(weight).alias("largest")
+        per_id = rows.groupBy("doc_id").agg(*sizes)
+        totals = per_id.selectExpr("nvl(sum(bytes), 0)", "nvl(max(bytes - largest), 0)")
+        self.bytes, most_repeated = totals.first()
         self.count = group_count(documents.sparkSession, self.bytes, shard_bytes)
-        self._rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), self.count))
+        if most_repeated > shard_bytes:
+            numbered = rows.withColumn("row", F.monotonically_increasing_id())
+            rows = scratch_table(numbered, "numbered-documents")
+        shard = F.pmod(F.xxhash64(*rows.columns), self.count)
+        self._rows = rows.select("doc_id", "text", shard.alias("shard"))
 
     def apply(self, function: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         def on_shard(rows: pa.Table) -> pa.Table:
