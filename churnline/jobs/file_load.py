@@ -61,7 +61,8 @@ class FolderReport(NamedTuple):
 def published_files(files: DataFrame, topic: Topic, load: Load) -> Iterator[DataFrame]:
     """Publish each JSON value of `files`. In the block, the split files need no new read."""
     with cached(file_ops.split_files(files).drop("content")) as split:
-        whole = file_ops.withhold_torn_files(split) if "part" in files.columns else split
+        lost = F.col("layout") == "unreadable"
+        whole = file_ops.withhold_torn_files(split, lost) if _in_parts(files) else split
         topic.publish(file_ops.file_values(whole), load)
         yield whole
 
@@ -89,15 +90,24 @@ def load_folder(folder: LandingFolder, topic: Topic, account_path: str) -> DataF
 
 def publish_raw_lines(files: DataFrame, topic: Topic) -> DataFrame:
     """Publish each stripped, non-blank line without parsing it; returns `sent` for every file."""
-    with cached(files.select("file_path", file_ops.raw_lines().alias("values"))) as split:
-        topic.publish(file_ops.file_values(split), Load())
-        counts = split.groupBy("file_path").agg(
+    with cached(files.withColumn("values", file_ops.raw_lines()).drop("content")) as split:
+        lost = F.col("values").isNull()
+        whole = file_ops.withhold_torn_files(split, lost) if _in_parts(files) else split
+        topic.publish(file_ops.file_values(whole), Load())
+        counts = whole.groupBy("file_path").agg(
             F.expr("nvl(sum(array_size(values)), 0) AS sent"),
-            F.expr("count_if(values IS NULL) AS failed"),
+            F.bool_or(lost).cast("bigint").alias("failed"),
         )
+        if _in_parts(files):
+            counts = counts.join(file_ops.unreadable_files(whole), "file_path", "left")
         return materialize(counts)
 
 
+def _in_parts(files: DataFrame) -> bool:
+    """Whether the rows come from a `LandingFolder`, not from a table of whole files."""
+    return "part" in files.columns
+
+
 def with_total(counts: DataFrame) -> DataFrame:
     """Add `files`, `outcome` and a total row, with a null `file_path`, to the counts per file."""
     per_file = counts.withColumn("files", F.lit(1).cast("bigint"))

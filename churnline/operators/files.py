@@ -32,12 +32,11 @@ def split_files(files: DataFrame) -> DataFrame:
     return files.drop("as_lines", "_text", "_all_lines", "_lines")
 
 
-def withhold_torn_files(split: DataFrame) -> DataFrame:
-    """Of a file with an unreadable part, leave only such parts, so that it sends nothing at all.
+def withhold_torn_files(split: DataFrame, lost: Column) -> DataFrame:
+    """Of a file with a `lost` part, leave only such parts, so that it sends nothing at all.
 
     It can then be loaded again without repeating a message. `split` should be cached.
     """
-    lost = F.col("layout") == "unreadable"
     per_file = split.groupBy("file_path").agg((F.bool_or(lost) & F.bool_or(~lost)).alias("torn"))
     torn = per_file.where("torn").select("file_path")
     if torn.isEmpty():

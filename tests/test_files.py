@@ -273,6 +273,10 @@ def test_a_file_that_breaks_off_sends_nothing(spark, inbox, topic, part_bytes, m
     assert rows_of(report.counts) == [("a.json", "array", 1, 0), ("torn.json", "unreadable", 0, 1)]
     assert report.failed_lines.isEmpty() and "shrunk" in report.unreadable.first().cause
 
+    raw = file_load.publish_raw_lines(planned, topic).where("cause IS NOT NULL")
+    assert rows_of(raw, "file_path", "sent", "failed") == [("torn.json", 0, 1)]
+    assert sent_to(topic) == ["1", "[1]"]
+
 
 def test_the_line_loader_reports_files_that_send_nothing(spark, topic):
     counts = file_load.publish_raw_lines(frame(spark, LANDING_FILES, landed(["", " \n"])), topic)
