@@ -36,7 +36,7 @@ from churnline.llm.batches import (
     stable_order,
     text_slices,
 )
-from churnline.llm.corpus import whole_text
+from churnline.llm.corpus import limit_arrow_batches, whole_text
 from churnline.llm.shards import (
     BLOCKS,
     SHARD_BYTES,
@@ -134,6 +134,7 @@ def train_katz(
     probability one. `common_words` bounds what is broadcast and has no effect on any score.
     """
     spark, texts = documents.sparkSession, documents.select(whole_text())
+    limit_arrow_batches(spark)
     counts = texts.mapInArrow(_count_words, "hash long, count long")
     scratch = Location(spark, new_run_folder(spark, "word-counts"))
     counts = counts.groupBy("hash").agg(F.sum("count").alias("count"))
