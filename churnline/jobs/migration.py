@@ -84,7 +84,7 @@ class Migration:
     def _move_together(self, tables: list[Table]) -> None:
         waiting = [table for table in tables if not self._is_moved(table)]
         parents = {
-            parent: KeySet(materialize(self.destination.read(parent).select(parent.key)))
+            parent: KeySet(self._copied_ids(parent), uses_at_once=len(waiting))
             for parent in {table.foreign_key.parent for table in waiting if table.foreign_key}
         }
 
@@ -97,6 +97,9 @@ class Migration:
 
         self.destination.for_each(waiting, move)
 
+    def _copied_ids(self, table: Table) -> DataFrame:
+        return materialize(self.destination.read(table).select(table.key))
+
     def _is_moved(self, table: Table) -> bool:
         return self.destination.has_taken(table, _LOAD) and self._refused(table).has(_LOAD)
 

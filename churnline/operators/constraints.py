@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnline.model.load import Load
 from churnline.model.tables import Field, Table
-from churnline.operators.joins import KeySet
+from churnline.operators.joins import KeySet, never_broadcast
 
 REASON = "error_reason"
 
@@ -74,9 +74,10 @@ def check_unique(
     """Reject a row if its `column` is in `stored` or in an accepted row with a lower `row_id`."""
     rows = reject(rows, {})
     firsts = split_rejected(rows)[0].groupBy(column).agg(F.min(row_id).alias(row_id))
-    winners = firsts.join(stored, column, "left_anti").selectExpr(row_id, "true AS _wins")
+    free = firsts.join(never_broadcast(stored), column, "left_anti")
+    winners = free.selectExpr(row_id, "true AS _wins")
     # Joining back on the id, not on the value, keeps a much-repeated value from filling one task.
-    marked = rows.join(winners, row_id, "left")
+    marked = rows.join(never_broadcast(winners), row_id, "left")
     return reject(marked, {reason: f"{column} IS NOT NULL AND _wins IS NULL"}).drop("_wins")
 
 

@@ -26,7 +26,8 @@ def cascade_delete(
     `keys` has one column. A key that the parent table lacks deletes nothing, not even orphans.
     """
     stored = tables[parent].select(parent.key)
-    doomed = KeySet(materialize(stored.join(keys.toDF(parent.key).distinct(), parent.key, "semi")))
+    found = materialize(stored.join(keys.toDF(parent.key).distinct(), parent.key, "semi"))
+    doomed = KeySet(found, uses_at_once=len(tables))
 
     def remaining(table: Table) -> DataFrame:
         column = table.key if table == parent else table.foreign_key.column

@@ -34,10 +34,13 @@ def lookup_join(
 class KeySet:
     """Distinct ids that rows are matched against: by broadcast if few, else by a salted join."""
 
-    def __init__(self, keys: DataFrame):
-        """`keys` has one column. It is counted here, and scanned again for each use."""
+    def __init__(self, keys: DataFrame, uses_at_once: int = 1):
+        """`keys` has one column. It is counted here, and scanned again for each use.
+
+        Each job builds a broadcast of its own, so `uses_at_once` jobs have to share the limit.
+        """
         self._keys = keys
-        self._few = can_broadcast(keys, keys.count())
+        self._few = can_broadcast(keys, keys.count() * uses_at_once)
 
     def present(self, rows: DataFrame, column: str, row_id: str) -> DataFrame:
         """The rows whose `column` is in the set."""
@@ -56,7 +59,7 @@ class KeySet:
         on = keys.columns[:1]
         if self._few:
             return rows.join(F.broadcast(keys), on, how)
-        return lookup_join(rows, keys, on, how, row_id)
+        return lookup_join(rows, never_broadcast(keys), on, how, row_id)
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
@@ -84,6 +87,14 @@ def build_side(narrow: DataFrame) -> DataFrame:
     return narrow.hint("broadcast" if few else "shuffle_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with `rows` shuffled and sorted, however small Spark takes them to be.
+
+    Its estimate is a share of the compressed files, by which millions of ids pass for a few MB.
+    """
+    return rows.hint("merge")
+
+
 def can_broadcast(keys: DataFrame, count: int) -> bool:
     """Whether `count` rows of a fixed width are within the session's limit for a broadcast."""
     limit = keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))

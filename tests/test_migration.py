@@ -9,8 +9,9 @@ import pytest
 from churnline.jobs.migration import Migration
 from churnline.model.load import Load
 from churnline.model.tables import CUSTOMERS, ERRORS, PAYMENTS, PROJECTS, STORED_TABLES, USERS
+from churnline.operators.joins import BROADCAST_KEYS_SETTING
 from churnline.storage import JdbcStore, ParquetStore
-from tests.support import data_folder, frame, rows_of
+from tests.support import data_folder, frame, physical_plan, rows_of, settings
 
 NAMES = {table.name: f"new_{table.name}" for table in STORED_TABLES}
 FULL_EMAIL = "a" * 140 + "@a.example"
@@ -73,6 +74,22 @@ def test_rows_are_copied_or_kept_whole(spark, tmp_path, migration_to, at_both_si
     ]
 
 
+@pytest.mark.parametrize("limit", ["0", "1"], ids=["too many ids", "too many tables at once"])
+def test_ids_beyond_the_limit_are_not_broadcast(spark, tmp_path, migration_to, limit):
+    plans = {}
+
+    class Watched(ParquetStore):
+        def append(self, table, rows, load):
+            plans[table.name] = physical_plan(rows)
+            return super().append(table, rows, load)
+
+    # Spark's own threshold is left as it is, and these files are far below it.
+    with settings(spark, {BROADCAST_KEYS_SETTING: limit}):
+        assert rows_of(migration_to(Watched(spark, tmp_path / "new")).run()) == OUTCOMES
+    assert "Join" in plans[PAYMENTS.name] and "Join" in plans[USERS.name]
+    assert sorted(name for name, plan in plans.items() if "Broadcast" in plan) == []
+
+
 def test_a_database_is_left_ready_for_other_writers(spark, migration_to):
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
     database = JdbcStore(spark, url, {"numPartitions": "1"}, "CLOB", NAMES)
