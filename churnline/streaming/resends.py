@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +18,17 @@ from churnline.operators.records import read_records
 from churnline.sources.topics import FolderTopic, Topic, stored_topic
 from churnline.storage.folders import Location
 from churnline.storage.key_index import KeyIndex
-from churnline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, start_ordered_batches
+from churnline.streaming.runner import (
+    AS_SOON_AS_POSSIBLE,
+    UNTIL_CAUGHT_UP,
+    sized_shuffles,
+    start_ordered_batches,
+)
 from churnline.workspace import cached, new_run_folder
 
+# About what a shuffled message takes beside its value: ids, time, digest and their offsets.
+_ENVELOPE_BYTES = 100
+
 
 def start_resend_filter(
     topic: Topic, output: str, checkpoint: str, interval: str = AS_SOON_AS_POSSIBLE
@@ -33,20 +43,29 @@ def start_resend_filter(
     Location(messages.sparkSession, output).create_folder()
     kept = FolderTopic(messages.sparkSession, output, extra_columns="digest binary")
     seen = KeyIndex(lambda: kept.read().select("digest"), "digest")
+    # Files are read again, since cached messages take about ten times their space. A broker's
+    # messages may expire between two readings, so those are held.
+    hold = not isinstance(topic, FolderTopic)
 
     def keep_new(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            if not (count := batch.count()):
-                return
-            offered, known = batch.select("digest", "message_id"), seen.rows_for(batch, count)
-            with cached(insert_if_absent(offered, known, "digest", "message_id")) as new:
-                ids = new.select("message_id")
-                ids = F.broadcast(ids) if can_broadcast(ids, count) else ids
-                if kept.forward(batch.join(ids, "message_id", "left_semi"), load):
-                    seen.add(new.select("digest"), count)
+        listed = batch.select("digest", "message_id", F.octet_length(value).alias("size"))
+        with cached(batch) if hold else nullcontext(), cached(listed):
+            count, size = listed.selectExpr("count(*)", f"sum(size + {_ENVELOPE_BYTES})").first()
+            if count:
+                with sized_shuffles(batch, size):
+                    forward_unseen(batch, listed.drop("size"), count, load)
+
+    def forward_unseen(batch: DataFrame, offered: DataFrame, count: int, load: Load) -> None:
+        known = seen.rows_for(offered, count)
+        with cached(insert_if_absent(offered, known, "digest", "message_id")) as new:
+            # Hashing the ids spares the whole messages a sort for this join.
+            method = "broadcast" if can_broadcast(new, count) else "shuffle_hash"
+            ids = new.select("message_id").hint(method)
+            if kept.forward(batch.join(ids, "message_id", "left_semi"), load):
+                seen.add(new.select("digest"), count)
 
     digested = messages.withColumn("digest", digest(value))
-    return start_ordered_batches(topic, digested, keep_new, checkpoint, interval)
+    return start_ordered_batches(topic, digested, keep_new, checkpoint, interval, cache=hold)
 
 
 def read_kept(spark: SparkSession, output: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,10 @@ from churnline.workspace import cached
 AS_SOON_AS_POSSIBLE = "0 seconds"
 UNTIL_CAUGHT_UP = "until caught up"
 
+PARTITION_BYTES_SETTING = "spark.churnline.partitionBytes"
+DEFAULT_PARTITION_BYTES = 64 * 2**20
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def start_batches(
     stream: DataFrame,
@@ -54,16 +60,18 @@ def start_ordered_batches(
     handle: Callable[[DataFrame, Load], object],
     checkpoint: str,
     interval: str,
+    cache: bool = True,
 ) -> StreamingQuery:
     """`start_batches` for a job whose result depends on the order of `message_id`.
 
     The stream ends, before anything is written, at a batch with ids below those of a finished one.
+    With `cache`, that check and `handle` share one reading of the batch.
     """
 
     def handle_in_order(batch: DataFrame, load: Load) -> None:
         marks = Location(batch.sparkSession, checkpoint) / "highest-ids"
         earlier = [int(name) for name in (marks / str(load.batch_id - 1)).names()]
-        with cached(batch):
+        with cached(batch) if cache else nullcontext():
             first, last = batch.selectExpr("min(message_id)", "max(message_id)").first()
             if first is not None and earlier and first < max(earlier):
                 raise ValueError(
@@ -76,3 +84,20 @@ def start_ordered_batches(
 
     handler = handle_in_order if topic.ids_ascend else handle
     return start_batches(stream, handler, checkpoint, interval)
+
+
+@contextmanager
+def sized_shuffles(batch: DataFrame, size: int) -> Iterator[None]:
+    """Give the shuffles of a micro-batch of `size` bytes more partitions if it needs them.
+
+    A backlog can be far larger than the batches that the session was set up for. Each stream runs
+    in its own copy of the session, so no other job is affected.
+    """
+    conf = batch.sparkSession.conf
+    share = int(conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+    before = int(conf.get(_PARTITIONS_SETTING))
+    conf.set(_PARTITIONS_SETTING, max(before, math.ceil(size / share)))
+    try:
+        yield
+    finally:
+        conf.set(_PARTITIONS_SETTING, before)

@@ -17,7 +17,7 @@ from churnline.storage import ParquetStore
 from churnline.storage.folders import LoadFolder
 from churnline.storage.key_index import SLOT_ROWS_SETTING, KeyIndex
 from churnline.streaming import alerts, resends
-from churnline.streaming.runner import UNTIL_CAUGHT_UP
+from churnline.streaming.runner import PARTITION_BYTES_SETTING, UNTIL_CAUGHT_UP
 from churnline.streaming.tables import start_table_load
 from tests.support import data_folder, deliver, messages, record, rows_of, settings
 
@@ -50,6 +50,29 @@ def test_the_first_published_copy_is_kept(spark, uneven_topic, tmp_path):
     assert kept == rows_of(uneven_topic.read(), "message_id")[:2]
 
 
+@pytest.mark.parametrize("distinct", [40, 160])
+def test_a_larger_backlog_gives_no_task_more_messages(spark, tmp_path, at_both_sizes, distinct):
+    # Made-up records of about 1 KB, each of which is sent twice.
+    sent = messages([record(number, location="x" * 1000) for number in range(distinct)] * 2)
+    deliver(tmp_path / "topic", sent)
+    topic, output = FolderTopic(spark, tmp_path / "topic"), str(tmp_path / "kept")
+    small_tasks = {
+        PARTITION_BYTES_SETTING: "20000",
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        query = resends.start_resend_filter(topic, output, f"{tmp_path}/progress", UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+    kept = FolderTopic(spark, output).read()
+    by_age = rows_of(kept, "_metadata.file_modification_time", "message_id", "value")
+    assert [row[1:] for row in by_age] == [(m["message_id"], m["value"]) for m in sent[:distinct]]
+    per_task = kept.groupBy("_metadata.file_name").count()
+    assert max(rows_of(per_task, "count")) <= (20,)
+
+
 def test_transitions_follow_the_order_of_publishing(spark, uneven_topic, tmp_path):
     store = ParquetStore(spark, data_folder(tmp_path / "tables"))
     places = (str(tmp_path / "events"), str(tmp_path / "progress"))
